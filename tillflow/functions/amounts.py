@@ -1,0 +1,9 @@
+"""Aggregates over money and quantities."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def total(value: Column | str) -> Column:
+    """A sum in which nulls count as 0, so that a sum over nothing is 0 too."""
+    return F.coalesce(F.sum(value), F.lit(0))

@@ -1,0 +1,16 @@
+"""Reporting how well a model did on data it has not seen."""
+
+import json
+import logging
+
+from pyspark.sql import SparkSession
+
+from tillflow.storage import Location
+
+log = logging.getLogger(__name__)
+
+
+def report_quality(spark: SparkSession, folder: str, figures: dict) -> None:
+    """Log ``figures`` and save them as ``quality.json`` in ``folder``."""
+    saved = Location(spark, folder).create_file("quality.json", json.dumps(figures, indent=2))
+    log.info("held-out quality %s, saved to %s", figures, saved.uri)
