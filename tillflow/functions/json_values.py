@@ -37,16 +37,14 @@ def parse_object(text: Column | str, object_type: str) -> Column:
     return F.get(F.transform(F.array(frame), only_value), 0)
 
 
-def is_given(value: Column) -> Column:
-    """Whether a variant field is present and not a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    named_alike = kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY")
-    return F.when(~is_given(value), "null").when(named_alike, F.lower(kind)).otherwise("number")
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), "null")
+        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+        .otherwise("number")
+    )
 
 
 def json_text(value: Column) -> Column:

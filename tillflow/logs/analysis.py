@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, MINUTE, interval_start, micros
 from tillflow.functions.words import count_word
-from tillflow.logs.events import group_by_event, opens_event
+from tillflow.logs.events import assemble_events, opens_event
 from tillflow.logs.lines import event_time, with_header
 from tillflow.operators.ordered import Ordering, RunningMax, RunningSum
 from tillflow.operators.rows import with_computed
@@ -31,14 +31,13 @@ def level_counts(lines: DataFrame) -> DataFrame:
 
 def summarize_exceptions(lines: DataFrame) -> DataFrame:
     """Stack traces grouped by the first exception they name and by the last, their root cause."""
-    named = lines.where(F.col("line_text").rlike(_EXCEPTION)).select(
-        "log_file", "line_no", F.regexp_extract("line_text", _EXCEPTION, 1).alias("name")
-    )
-    traces = group_by_event(
-        lines,
-        named,
-        F.min_by("name", "line_no").alias("exception_name"),
-        F.max_by("name", "line_no").alias("root_cause"),
+    text = F.col("line_text")
+    # Each line shrinks to its opening bracket or the name it holds before any event is assembled.
+    gist = F.when(opens_event(text), "[").otherwise(F.regexp_extract(text, _EXCEPTION, 1))
+    events = assemble_events(lines.withColumn("line_text", gist))
+    named = with_computed(events, "names", F.regexp_extract_all("message", F.lit(r"[^\[\n]+"), 0))
+    traces = named.where(F.size("names") > 0).withColumns(
+        {"exception_name": F.element_at("names", 1), "root_cause": F.element_at("names", -1)}
     )
     return traces.groupBy("exception_name", "root_cause").agg(
         F.count("*").alias("event_count"),
@@ -53,13 +52,14 @@ def search_events(lines: DataFrame, words: Sequence[str]) -> DataFrame:
     words = sorted({word.lower() for word in words})
     if not words:
         raise ValueError("give at least one word to search for")
-    counted = with_computed(lines, "counts", F.array(*(count_word("line_text", word) for word in words)))
-    matching = counted.where(F.array_max("counts") > 0).select("log_file", "line_no", "counts")
-
-    sums = [F.sum(F.col("counts")[place]) for place in range(len(words))]
-    events = group_by_event(lines, matching, F.array_min(F.array(*sums)).alias("fewest"), sum(sums).alias("hits"))
-    return events.where(F.col("fewest") > 0).select(
-        "log_file", "first_line", "host", F.col("line_text").alias("headline"), "hits"
+    counts = F.array(*(count_word("message", word) for word in words))
+    found = with_computed(assemble_events(lines), "counts", counts).where(F.array_min("counts") > 0)
+    return found.select(
+        "log_file",
+        "first_line",
+        "host",
+        F.left("message", "headline_length").alias("headline"),
+        F.aggregate("counts", F.lit(0).cast("bigint"), lambda hits, count: hits + count).alias("hits"),
     )
 
 
@@ -105,5 +105,5 @@ def alert_context(runs: DataFrame, lines: DataFrame, lead: timedelta = MINUTE) -
 
 def _headers(lines: DataFrame) -> DataFrame:
     """The distinct lines that have a header. Their text is left behind before the shuffle."""
-    headed = with_header(lines.where(opens_event("line_text"))).where(F.col("log_level").isNotNull())
+    headed = with_header(lines.where(opens_event(F.col("line_text")))).where(F.col("log_level").isNotNull())
     return headed.drop("line_text").distinct()

@@ -9,44 +9,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.times import floor_divide
 from tillflow.operators.ordered import Ordering, RunningMax
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import lookup, min_block_rows
 from tillflow.session import cached
 from tillflow.sinks.tables import AppendTable
 from tillflow.streaming.carry import CarriedState
 from tillflow.streaming.runner import StreamRun
 
-# host and read_at are those of the event's first line.
+# The last three columns describe the event's first line.
 LOG_EVENTS = (
     "log_file string, first_line bigint, last_line bigint, line_count bigint, message string, "
-    "host string, read_at timestamp"
+    "host string, read_at timestamp, headline_length int"
 )
 
+_LINES_PER_PAGE = 2048
 
-def opens_event(text: str) -> Column:
-    return F.col(text).startswith("[")
 
-
-def assemble_events(lines: DataFrame) -> DataFrame:
-    """One row of ``LOG_EVENTS`` per event, with its lines joined by newlines."""
-    return _join_pieces(_as_pieces(lines))
+def opens_event(text: Column) -> Column:
+    return text.startswith("[")
 
 
-def group_by_event(lines: DataFrame, picked: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate ``picked``, some of the ``lines``, per event, and attach each event's first line.
+def pages(lines: DataFrame) -> DataFrame:
+    """Each file in pages of consecutive line numbers, with a page's distinct ``lines`` as a sorted array.
 
-    Only the picked rows and the bare numbers of the opening lines are shuffled; no text is assembled.
+    This one shuffle drops repeats on the way, spreads a long file evenly, and keeps neighbours together.
     """
-    openers = lines.where(opens_event("line_text")).select("log_file", "line_no")
-    file_starts = lines.groupBy("log_file").agg(F.min("line_no").alias("line_no"))
-    starts = openers.union(file_starts).withColumn("_picked", F.lit(False))
-    rows = picked.withColumn("_picked", F.lit(True)).unionByName(starts, allowMissingColumns=True).distinct()
+    page_size = min(_LINES_PER_PAGE, min_block_rows(lines.sparkSession))
+    return lines.groupBy("log_file", floor_divide(F.col("line_no"), page_size).alias("page_no")).agg(
+        F.sort_array(F.collect_set(F.struct("line_no", "host", "line_text", "read_at"))).alias("lines")
+    )
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once. Neighbours stay together, so a task writes to few daily indices."""
+    return pages(lines).select("log_file", F.inline("lines"))
 
-    by_line = Ordering.numbered(["log_file"], "line_no", "_picked")
-    placed = by_line.annotate(rows, first_line=RunningMax(F.when(~F.col("_picked"), F.col("line_no"))))
-    events = placed.where("_picked").groupBy("log_file", "first_line").agg(*aggregates)
-    first_lines = lines.withColumnRenamed("line_no", "first_line")
-    return events.join(first_lines, ["log_file", "first_line"]).dropDuplicates(["log_file", "first_line"])
+
+def assemble_events(lines: DataFrame) -> DataFrame:
+    """One row of ``LOG_EVENTS`` per event, with its lines joined by newlines.
+
+    Events are put together inside their page. Only the pieces at a page's two edges travel any further.
+    """
+    pieces = _pieces(lines)
+    return pieces.where("is_whole").drop("is_whole").unionByName(_join_pieces(pieces.where("NOT is_whole")))
 
 
 class EventAssembly:
@@ -60,7 +66,7 @@ class EventAssembly:
         self._state = CarriedState(spark, run, LOG_EVENTS, ["log_file"])
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        return self._state.start(lines, self._step)
+        return self._state.start(lines, self._step, cache_rows=False)
 
     def finish(self) -> None:
         """Close every open event. Call this once the input has ended and the stream has stopped."""
@@ -72,11 +78,13 @@ class EventAssembly:
         fresh = lookup(lines, progress, ["log_file"]).where(
             F.col("_taken").isNull() | (F.col("line_no") > F.col("_taken"))
         )
-        pieces = _as_pieces(fresh).unionByName(carried.dropna(subset=["message"]))
-        with cached(_join_pieces(pieces)) as events:
-            ends = events.groupBy("log_file").agg(F.max("last_line").alias("last_line"))
-            self._output.append(events.join(ends, ["log_file", "last_line"], "left_anti"), batch_name)
-            self._state.update(events.join(ends, ["log_file", "last_line"], "left_semi"), batch_name)
+        with cached(_pieces(fresh)) as pieces:
+            edges = pieces.where("NOT is_whole").drop("is_whole").unionByName(carried.dropna(subset=["message"]))
+            with cached(_join_pieces(edges)) as joined:
+                file_ends = joined.groupBy("log_file").agg(F.max("last_line").alias("last_line"))
+                closed = joined.join(file_ends, file_ends.columns, "left_anti")
+                self._output.append(pieces.where("is_whole").drop("is_whole").unionByName(closed), batch_name)
+                self._state.update(joined.join(file_ends, file_ends.columns, "left_semi"), batch_name)
 
     def _close_all(self, batch_name: str) -> None:
         carried = self._state.read()
@@ -85,39 +93,51 @@ class EventAssembly:
         self._state.replace(carried.withColumn("message", F.lit(None).cast("string")), batch_name)
 
 
-def _as_pieces(lines: DataFrame) -> DataFrame:
-    """Each distinct line as an event of its own."""
-    return (
-        lines.select("log_file", "line_no", "line_text", "host", "read_at")
-        .distinct()
-        .select(
-            "log_file",
-            F.col("line_no").alias("first_line"),
-            F.col("line_no").alias("last_line"),
-            F.lit(1).cast("bigint").alias("line_count"),
-            F.col("line_text").alias("message"),
-            "host",
-            "read_at",
-        )
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Cut every page at its openers. A piece ``is_whole`` unless its event may go on in another page."""
+    page, starts = F.col("lines"), F.col("starts")
+
+    def starts_piece(place: Column) -> Column:
+        return (place == 1) | opens_event(F.element_at(page, place)["line_text"])
+
+    def piece_from(start: Column, number: Column) -> Column:
+        next_start = F.get(starts, number + 1)
+        piece = F.slice(page, start, F.coalesce(next_start - start, F.size(page)))
+        return F.struct(piece.alias("piece"), next_start.isNotNull().alias("has_ended"))
+
+    cut = (
+        pages(lines)
+        .withColumn("starts", F.filter(F.sequence(F.lit(1), F.size(page)), starts_piece))
+        .select("log_file", F.inline(F.transform(starts, piece_from)))
+    )
+    head = F.col("piece")[0]
+    return cut.select(
+        "log_file",
+        head["line_no"].alias("first_line"),
+        F.array_max("piece.line_no").alias("last_line"),
+        F.size("piece").cast("bigint").alias("line_count"),
+        F.array_join("piece.line_text", "\n").alias("message"),
+        head["host"].alias("host"),
+        head["read_at"].alias("read_at"),
+        F.length(head["line_text"]).alias("headline_length"),
+        (opens_event(head["line_text"]) & F.col("has_ended")).alias("is_whole"),
     )
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Join every piece that does not open an event to the piece before it."""
-    opener = RunningMax(F.when(opens_event("message"), F.col("first_line")))
-    placed = Ordering.numbered(["log_file"], "first_line").annotate(pieces, opener=opener)
+    opener = RunningMax(F.when(opens_event(F.col("message")), F.col("first_line")))
+    placed = Ordering.numbered(pieces, ["log_file"], ["first_line"]).annotate(pieces, opener=opener)
+    from_head = ["first_line", "host", "read_at", "headline_length"]
     events = placed.groupBy("log_file", "opener").agg(
         F.max("last_line").alias("last_line"),
         F.sum("line_count").alias("line_count"),
-        F.sort_array(F.collect_list(F.struct("first_line", "message", "host", "read_at"))).alias("pieces"),
+        F.sort_array(F.collect_list(F.struct(*from_head, "message"))).alias("pieces"),
     )
-    head = F.col("pieces")[0]
     return events.select(
         "log_file",
-        head["first_line"].alias("first_line"),
         "last_line",
         "line_count",
         F.array_join("pieces.message", "\n").alias("message"),
-        head["host"].alias("host"),
-        head["read_at"].alias("read_at"),
+        *(F.col("pieces")[0][name].alias(name) for name in from_head),
     )

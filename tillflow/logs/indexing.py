@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.json_values import json_object
-from tillflow.logs.events import assemble_events
+from tillflow.logs.events import assemble_events, distinct_lines
 from tillflow.logs.lines import parse_lines
 from tillflow.sinks import console
 from tillflow.sinks.index import Index, daily_index, documents
@@ -49,7 +49,7 @@ def ship_events(
     lines: DataFrame, index: Index, *, tags: Mapping[str, str] = DEFAULT_TAGS, drop: Sequence[str] = ()
 ) -> None:
     """Assemble, dissect and tag the events in ``lines``, and index each under the day it was collected."""
-    events = dissect_events(assemble_events(lines))
+    events = dissect_events(assemble_events(lines).drop("headline_length"))
     routed = events.withColumns(
         {
             "_index": daily_index(EVENT_INDEX_PREFIX, "read_at", _DAY_FORMAT),
@@ -66,16 +66,16 @@ def start_line_parsing(
     index: Index,
     run: StreamRun,
     *,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = distinct_lines,
     echo: bool = False,
 ) -> StreamingQuery:
     """Parse each streamed line and index it under the day it was logged.
 
-    ``prepare`` turns a micro-batch into rows of ``LOG_LINES`` if the source does not give them directly.
+    ``prepare`` turns a micro-batch into distinct rows of ``LOG_LINES``; text files need ``number_lines``.
     """
 
     def write_batch(batch: DataFrame, _: str) -> None:
-        parsed = parse_lines(prepare(batch) if prepare else batch.distinct())
+        parsed = parse_lines(prepare(batch))
         if echo:
             console.echo(parsed)
         index.upsert(

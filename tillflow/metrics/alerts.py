@@ -95,11 +95,11 @@ def start_alerting(samples: DataFrame, rule: AlertRule, topic: Topic, run: Strea
             F.col("_seen").isNull() | (F.col("scraped_at") > F.col("_seen"))
         )
         resumed = fresh.drop("_seen").withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-        with cached(_trace_runs(resumed, rule)) as traced:
+        with cached(resumed), cached(_trace_runs(resumed, rule)) as traced:
             topic.publish(keyed_json(_notifications(traced.where("is_new"), rule), "host"), batch_name)
             state.update(last_per_key(traced.select(*carried.columns), SERIES, ["scraped_at"]), batch_name)
 
-    return state.start(samples.where(rule.watches()), step)
+    return state.start(samples.where(rule.watches()), step, cache_rows=False)
 
 
 def _trace_runs(samples: DataFrame, rule: AlertRule) -> DataFrame:

@@ -10,13 +10,15 @@ from tillflow.metrics.rules import SERVER_RULES, Rule
 from tillflow.metrics.targets import with_target
 from tillflow.operators.rows import with_computed
 from tillflow.operators.skew import lookup
-from tillflow.sinks.warehouse import Table
+from tillflow.sinks.warehouse import Table, TableSpec
 from tillflow.storage import materialize
 
 SAMPLE_KEY = ("scraped_at", "host", "bean")
-TIME_SERIES = (
+TIME_SERIES = TableSpec(
+    "time_series",
     "scraped_at timestamp, host string, bean string, job string, instance string, "
-    "metric_name string, metric_type string, labels string, sample_value double"
+    "metric_name string, metric_type string, labels string, sample_value double",
+    SAMPLE_KEY,
 )
 
 
@@ -26,11 +28,8 @@ def name_samples(samples: DataFrame, rules: Sequence[Rule], *, taken_by: Sequenc
     Beans that match one of ``taken_by`` are left to those rules. The patterns backtrack heavily, so they
     run once per distinct bean rather than once per sample.
     """
-    beans = samples.select("bean").distinct()
-    for rule in taken_by:
-        beans = beans.where(~F.col("bean").rlike(_whole_bean(rule)))
     # Storing the names gives them a known size, which decides whether they can be broadcast.
-    names = materialize(_name_beans(beans, rules), "metric-names")
+    names = materialize(_name_beans(samples.select("bean").distinct(), rules, taken_by), "metric-names")
     named = lookup(samples, names, ["bean"], "inner")
     return named.select(*SAMPLE_KEY, "metric_name", "metric_type", "labels", "sample_value").distinct()
 
@@ -40,10 +39,12 @@ def export_metrics(readings: Sequence[DataFrame], store: Table, rules: Sequence[
     store.upsert(with_target(name_samples(reduce(DataFrame.unionByName, readings), rules)))
 
 
-def _name_beans(beans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _name_beans(beans: DataFrame, rules: Sequence[Rule], taken_by: Sequence[Rule]) -> DataFrame:
     if not rules:
         raise ValueError("give at least one rule")
     first_match = F.coalesce(*(F.when(F.col("bean").rlike(_whole_bean(rule)), _apply(rule)) for rule in rules))
+    for rule in taken_by:
+        first_match = F.when(~F.col("bean").rlike(_whole_bean(rule)), first_match)
     return (
         with_computed(beans, "metric", first_match)
         .where(F.col("metric").isNotNull())

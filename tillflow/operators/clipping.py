@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import balanced_block, lookup
+from tillflow.operators.skew import HotKeys, lookup
 from tillflow.session import ship_with_tasks
 from tillflow.storage import materialize
 
@@ -22,6 +22,8 @@ _OUTCOMES = (
     "key string, row_count bigint, kept bigint, rounds int, mean double, stddev double, "
     "low double, high double, settled boolean"
 )
+# How many blocks at either end of a hot key a task is given value by value.
+_END_BLOCKS = 2
 
 ship_with_tasks(__name__)
 
@@ -41,18 +43,19 @@ def clipped_statistics(df: DataFrame, key: str, value: str, deviations: float) -
         F.monotonically_increasing_id().alias("tie_breaker"),
     )
     values = materialize(values, "values")
+    hot = HotKeys.sample(values, ["key"], ["value", "tie_breaker"])
     remaining = values.withColumns({"row_count": F.lit(0), "rounds": F.lit(0)})
 
     settled = []
     while True:
-        clipped = _ends_and_bulk(remaining).mapInPandas(partial(_clip_batches, deviations), _OUTCOMES)
+        clipped = _ends_and_bulk(remaining, hot).mapInPandas(partial(_clip_batches, deviations), _OUTCOMES)
         outcomes = materialize(clipped, "clipped")
         settled.append(outcomes.where("settled"))
         unsettled = outcomes.where(~F.col("settled")).select("key", "row_count", "rounds", "low", "high")
         if unsettled.isEmpty():
             break
         in_range = F.col("value").between(F.col("low"), F.col("high"))
-        remaining = materialize(lookup(values, unsettled, ["key"], "inner").where(in_range), "values")
+        remaining = lookup(values.where(hot.is_hot()), unsettled, ["key"], "inner").where(in_range)
 
     removed = (F.col("row_count") - F.col("kept")).alias("removed")
     return reduce(DataFrame.unionByName, settled).select(
@@ -60,17 +63,17 @@ def clipped_statistics(df: DataFrame, key: str, value: str, deviations: float) -
     )
 
 
-def _ends_and_bulk(remaining: DataFrame) -> DataFrame:
-    """One row per key, with the values of its first and last block and a summary of the blocks between."""
-    blocked = remaining.withColumn("block", balanced_block(remaining, ["key"], ["value", "tie_breaker"]))
-    block = F.col("block")
+def _ends_and_bulk(remaining: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row per key, with the values of its outermost blocks and a summary of the blocks between."""
+    blocked = hot.with_block(remaining)
+    block = F.col("_block")
     hot_keys = (
-        blocked.where(block.isNotNull())
+        blocked.where(hot.is_hot())
         .groupBy("key")
-        .agg(F.min(block).alias("first_block"), F.max(block).alias("last_block"))
+        .agg((F.min(block) + _END_BLOCKS).alias("bulk_from"), (F.max(block) - _END_BLOCKS).alias("bulk_to"))
     )
-    bulk = F.when((block > F.col("first_block")) & (block < F.col("last_block")), F.col("value"))
-    # Only keys that the sample cut have blocks, and there are at most a few of those per task.
+    bulk = F.when(block.between(F.col("bulk_from"), F.col("bulk_to")), F.col("value"))
+    # There are at most a few hot keys per task, so their table is safe to broadcast.
     return (
         blocked.join(F.broadcast(hot_keys), "key", "left")
         .groupBy("key", "row_count", "rounds")

@@ -1,29 +1,35 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import lookup, min_block_rows
+from tillflow.session import ship_with_tasks
 from tillflow.storage import materialize
 
+ship_with_tasks(__name__)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that a row ``(a, b)`` of ``links`` ties to another node.
 
     ``component`` is one of the component's nodes. In each pass every node merges into the neighbour
     with the lowest hash. The graph shrinks by a constant factor on average, so even a long chain takes
-    a logarithmic number of passes, each cheaper than the one before.
+    a logarithmic number of passes, each cheaper than the one before. The last block's worth of edges is
+    finished in one step, which saves the many passes that would do almost nothing.
     """
     edges = _stored_edges(links)
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > min_block_rows(links.sparkSession):
         merge = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
         merges.append(merge)
         edges = _stored_edges(_follow(_follow(edges, "a", merge), "b", merge))
-    if not merges:
-        return edges.toDF("node", "component")
 
-    components = merges.pop()
+    last_merge = edges.coalesce(1).mapInPandas(_merge_remainder, edges.toDF("node", "component").schema)
+    components = materialize(last_merge, "components")
     while merges:
         components = materialize(_follow(merges.pop(), "component", components), "components")
     return components
@@ -47,3 +53,20 @@ def _follow(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they merged into."""
     moved = lookup(df, merge.select(F.col("node").alias(column), F.col("component").alias("_into")), [column])
     return moved.withColumn(column, F.coalesce("_into", column)).select(*df.columns)
+
+
+def _merge_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over a counted, small set of edges."""
+    parents = {}
+
+    def root(node: object) -> object:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for edges in batches:
+        for a, b in zip(edges["a"], edges["b"]):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})

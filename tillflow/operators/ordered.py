@@ -7,7 +7,7 @@ The rows are shuffled once, as they would be for the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import floor_divide
-from tillflow.operators.skew import balanced_block
-
-NUMBERS_PER_BLOCK = 1 << 14
+from tillflow.operators.skew import HotKeys, min_block_rows
 
 
 class Measure(Protocol):
@@ -92,43 +90,57 @@ class Previous:
 class Ordering:
     """Rows grouped by ``keys``, ascending by ``order`` and cut into blocks.
 
-    Rows that tie in ``order`` come in any sequence. Within a key, ``block`` either never falls as
-    ``order`` rises or is null throughout. Null is a key like any other.
+    Null is a key like any other, and rows that tie in ``order`` come in any sequence. ``with_block`` adds
+    the column ``_block``. ``is_cut`` picks out the keys that may have several blocks; None if there is none.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    with_block: Callable[[DataFrame], DataFrame]
+    is_cut: Column | None
 
     @classmethod
     def balanced(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
         """Cut the hot keys found in a sample of ``df``, which should be cheap to scan."""
-        return cls(keys, order, balanced_block(df, keys, order))
+        hot = HotKeys.sample(df, keys, order)
+        return cls(keys, order, hot.with_block, hot.is_hot() if hot else None)
+
+    @classmethod
+    def in_blocks(cls, keys: Sequence[str], order: Sequence[str], block: Column) -> Ordering:
+        """Cut by ``block``, which is known to keep blocks small and never falls as ``order`` rises."""
+        return cls(keys, order, lambda df: df.withColumn("_block", block), F.lit(True))
 
     @classmethod
-    def numbered(cls, keys: Sequence[str], number: str, *tie_breakers: str) -> Ordering:
-        """Order by a line number or offset, whose ranges bound the block size without a sample."""
-        return cls(keys, [number, *tie_breakers], floor_divide(F.col(number), NUMBERS_PER_BLOCK))
+    def numbered(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+        """For an order that starts with a line number or offset, whose ranges need no sample."""
+        return cls.in_blocks(keys, order, floor_divide(F.col(order[0]), min_block_rows(df.sparkSession)))
 
     def annotate(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        # Structs compare nulls as equal, and the join and the window can share one shuffle on them.
-        rows = df.withColumn("_cell", F.struct(*self.keys, self.block.alias("_block")))
+        if self.is_cut is None:
+            whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+            return df.withColumns(
+                {name: measure.within_block(whole_key, F.lit(None)) for name, measure in measures.items()}
+            )
+
+        blocked = self.with_block(df)
         in_block = Window.partitionBy("_cell").orderBy(*self.order)
-        return rows.join(self._carried(rows, measures), "_cell", "left").select(
-            *df.columns,
+        # Structs compare nulls as equal, and the join and the window can share one shuffle on them.
+        rows = blocked.withColumn("_cell", F.struct(*self.keys, "_block")).drop(*self.keys)
+        return rows.join(self._carried(blocked, measures), "_cell", "left").select(
+            *(F.col("_cell")[name].alias(name) if name in self.keys else name for name in df.columns),
             *(measure.within_block(in_block, F.col(name)).alias(name) for name, measure in measures.items()),
         )
 
-    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carried(self, blocked: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        cell = F.col("_cell")
         summaries = (
-            rows.where(cell["_block"].isNotNull())
-            .groupBy("_cell")
+            blocked.where(self.is_cut)
+            .groupBy(*self.keys, "_block")
             .agg(*(measure.block_summary(order).alias(name) for name, measure in measures.items()))
         )
-        blocks = Window.partitionBy(*(cell[key] for key in self.keys)).orderBy(cell["_block"])
+        blocks = Window.partitionBy(*self.keys).orderBy("_block")
         return summaries.select(
-            "_cell", *(measure.carried_in(blocks, F.col(name)).alias(name) for name, measure in measures.items())
+            F.struct(*self.keys, "_block").alias("_cell"),
+            *(measure.carried_in(blocks, F.col(name)).alias(name) for name, measure in measures.items()),
         )

@@ -3,20 +3,91 @@
 A sample decides how rows are spread, never what is computed: any sample gives the same result.
 """
 
+from __future__ import annotations
+
 import json
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillflow.functions.json_values import json_object
 from tillflow.session import byte_setting, estimated_bytes, task_count
 
+BLOCK_ROWS_SETTING = "spark.tillflow.minBlockRows"
+
 # Several blocks per task even out the luck of hashing blocks to tasks.
-BLOCKS_PER_TASK = 4
-SAMPLES_PER_BLOCK = 16
+_BLOCKS_PER_TASK = 4
+_SAMPLES_PER_BLOCK = 16
+
+
+def min_block_rows(spark: SparkSession) -> int:
+    """The number of rows that any task handles with ease, so that cutting them further is not worthwhile."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, "16384"))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that fill more than one block, and the places at which to cut them.
+
+    A block is a fraction of one task's share of the table. So the number of cuts follows the size of the
+    cluster, not that of the data.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts_per_key_hash: Counter[int]
+    places: Sequence[str]
+
+    @classmethod
+    def sample(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
+        """Count and sample ``df``, reading only the columns named."""
+        rows = df.select(_key_hash(keys), *order)
+        row_count = rows.count()
+        even_share = row_count / (task_count(df.sparkSession) * _BLOCKS_PER_TASK)
+        block_rows = max(even_share, min_block_rows(df.sparkSession))
+        if row_count < 2 * block_rows:
+            return cls(keys, order, Counter(), [])
+
+        step = min(_SAMPLES_PER_BLOCK, int(block_rows))
+        number = F.row_number().over(Window.partitionBy("key_hash").orderBy("key_hash", *order))
+        cuts = (
+            rows.sample(fraction=step / block_rows, seed=0)
+            .withColumn("_number", number)
+            .where(F.col("_number") % step == 0)
+            .select("key_hash", json_object("key_hash", *order).alias("place"))
+            .collect()
+        )
+        return cls(keys, order, Counter(cut.key_hash for cut in cuts), [cut.place for cut in cuts])
+
+    def __bool__(self) -> bool:
+        return bool(self.places)
+
+    def is_hot(self) -> Column:
+        return _key_hash(self.keys).isin(*self.cuts_per_key_hash)
+
+    def cut_count(self) -> Column:
+        """How often a row's key is cut; 0 unless it is hot."""
+        counts = F.from_json(F.lit(json.dumps(self.cuts_per_key_hash)), "map<string, int>")
+        count = F.try_element_at(counts.cast("map<bigint, int>"), _key_hash(self.keys))
+        return F.when(self.is_hot(), count).otherwise(0)
+
+    def with_block(self, df: DataFrame) -> DataFrame:
+        """Add ``_block``, the number of cuts up to the row. Within a key it rises with ``order``.
+
+        This is a binary search, unrolled into one projection per step so that it runs as generated code.
+        """
+        searching = df.withColumns({"_place": F.struct(_key_hash(self.keys), *self.order), "_block": F.lit(0)})
+        listed = F.lit(f"[{','.join(self.places)}]")
+        places = F.from_json(listed, ArrayType(searching.schema["_place"].dataType))
+        searching = searching.withColumn("_cuts", F.sort_array(places))
+        for bit in reversed(range(len(self.places).bit_length())):
+            step = F.expr(f"if(get(_cuts, _block + {2**bit - 1}) <= _place, _block + {2**bit}, _block)")
+            searching = searching.withColumn("_block", step)
+        return searching.drop("_place", "_cuts")
 
 
 def lookup(
@@ -38,54 +109,15 @@ def lookup(
     if estimated_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), list(on), how)
 
-    cuts = _sample_cuts(facts if sample_from is None else sample_from, on, order=())
-    cuts_per_key = Counter(cut.key_hash for cut in cuts)
-    if not cuts_per_key:
+    hot = HotKeys.sample(facts if sample_from is None else sample_from, on)
+    if not hot:
         return facts.join(dimension, list(on), how)
 
-    cuts_by_hash = F.from_json(F.lit(json.dumps(cuts_per_key)), "map<string, int>").cast("map<bigint, int>")
-    is_hot = _key_hash(on).isin(*cuts_per_key)
-    last_salt = F.when(is_hot, F.try_element_at(cuts_by_hash, _key_hash(on))).otherwise(0)
     # The salt comes from the row's content, so a retried task sends each row the same way again.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), last_salt + 1))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), hot.cut_count() + 1))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.cut_count())))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def balanced_block(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A block number that cuts each hot key of ``df`` into ranges of ``order`` of about equal size.
-
-    Within a key the number never falls as ``order`` rises. It is null for keys small enough to stay whole.
-    """
-    cuts = _sample_cuts(df, keys, order)
-    if not cuts:
-        return F.lit(None).cast("int")
-
-    place = F.struct(_key_hash(keys).alias("key_hash"), *order)
-    listed = F.lit("[" + ",".join(cut.place for cut in cuts) + "]")
-    places = F.sort_array(F.from_json(listed, ArrayType(df.select(place).schema[0].dataType)))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(places, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    halving_steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))))
-    cuts_passed = F.aggregate(halving_steps, F.lit(0), advance)
-    return F.when(_key_hash(keys).isin(*{cut.key_hash for cut in cuts}), cuts_passed)
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def _sample_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """One ``(key_hash, place)`` per block's worth of a key's rows; their number follows the cluster's size."""
-    places = df.select(_key_hash(keys).alias("key_hash"), *order)
-    wanted = task_count(df.sparkSession) * BLOCKS_PER_TASK * SAMPLES_PER_BLOCK
-    sample = places.sample(fraction=wanted / max(places.count(), wanted), seed=0)
-    number = F.row_number().over(Window.partitionBy("key_hash").orderBy("key_hash", *order))
-    return (
-        sample.withColumn("_number", number)
-        .where(F.col("_number") % SAMPLES_PER_BLOCK == 0)
-        .select("key_hash", json_object("key_hash", *order).alias("place"))
-        .collect()
-    )
+    return F.xxhash64(*keys).alias("key_hash")

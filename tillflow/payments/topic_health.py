@@ -19,10 +19,14 @@ from tillflow.functions.times import (
 )
 from tillflow.operators.ordered import Ordering, Previous, RunningSum
 from tillflow.payments.decoding import DECLARED_FIELDS
-from tillflow.sinks.warehouse import Table
+from tillflow.sinks.warehouse import Table, TableSpec
 from tillflow.streaming.runner import StreamRun, upsert_changes
 
-PARTITION_RATES = "partition_no bigint, interval_start timestamp, records bigint, per_second double"
+PARTITION_RATES = TableSpec(
+    "partition_rates",
+    "partition_no bigint, interval_start timestamp, records bigint, per_second double",
+    ("partition_no", "interval_start"),
+)
 
 
 def overall_throughput(messages: DataFrame) -> DataFrame:
@@ -30,7 +34,7 @@ def overall_throughput(messages: DataFrame) -> DataFrame:
     seconds = messages.groupBy(interval_start("received_at", SECOND).alias("second_start")).agg(
         F.count("*").alias("records")
     )
-    by_day = Ordering([], ["second_start"], block=interval_number("second_start", DAY))
+    by_day = Ordering.in_blocks([], ["second_start"], interval_number("second_start", DAY))
     return by_day.annotate(seconds, total_records=RunningSum("records"))
 
 
@@ -59,7 +63,8 @@ def start_partition_rates(
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between a partition's first and last message."""
     positions = messages.select("partition_no", "offset_no", "received_at")
-    steps = Ordering.numbered(["partition_no"], "offset_no").annotate(positions, before=Previous("offset_no"))
+    by_offset = Ordering.numbered(positions, ["partition_no"], ["offset_no"])
+    steps = by_offset.annotate(positions, before=Previous("offset_no"))
     missing = F.col("offset_no") - F.col("before") - 1
     return steps.where(missing > 0).select(
         "partition_no",

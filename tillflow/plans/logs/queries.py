@@ -9,8 +9,8 @@ from tillflow.metrics.alerts import REQUEST_LATENCY, breach_runs
 from tillflow.operators.rows import with_json_fields
 from tillflow.sinks.index import BulkFileIndex, index_day
 from tillflow.sinks.tables import AppendTable
-from tillflow.sources.replay import replay_table
-from tillflow.sources.tables import read_table
+from tillflow.sources.replay import replay_for_parsing
+from tillflow.sources.tables import read_for_parsing, read_table
 from tillflow.storage import work_folder
 from tillflow.streaming.runner import StreamRun, wait_for
 
@@ -41,7 +41,7 @@ def log_parsing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the streamed log lines into daily indices, and read them back."""
     folder = work_folder(spark, "log-lines")
     index = BulkFileIndex(spark, f"{folder}/index")
-    lines = replay_table(spark, data_dir, "log_lines")
+    lines = replay_for_parsing(spark, data_dir, "log_lines")
     wait_for(indexing.start_line_parsing(lines, index, StreamRun(f"{folder}/checkpoint")))
     fields = (
         "log_file string, line_no bigint, event_time timestamp, log_level string, component string, "
@@ -60,9 +60,9 @@ def assemble_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "assembled-logs")
     output = AppendTable(spark, f"{folder}/events", LOG_EVENTS)
     assembly = EventAssembly(spark, output, StreamRun(f"{folder}/checkpoint"))
-    wait_for(assembly.start(replay_table(spark, data_dir, "log_lines", ["line_no"])))
+    wait_for(assembly.start(replay_for_parsing(spark, data_dir, "log_lines", ["line_no"])))
     assembly.finish()
-    return output.read().drop("host", "read_at")
+    return output.read().select("log_file", "first_line", "last_line", "line_count", "message")
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +87,4 @@ def alert_log_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines")
+    return read_for_parsing(spark, data_dir, "log_lines")

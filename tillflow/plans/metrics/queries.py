@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.metrics import alerts, export, rules, series, targets
-from tillflow.sinks.tables import KeyedTable
 from tillflow.sinks.topics import FolderTopic
+from tillflow.sinks.warehouse import open_table
 from tillflow.sources.replay import replay_table
 from tillflow.sources.tables import read_table
 from tillflow.storage import work_folder
@@ -13,7 +13,7 @@ from tillflow.streaming.runner import StreamRun, wait_for
 
 def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw readings as named and labelled time series, and read them back."""
-    store = KeyedTable(spark, work_folder(spark, "time-series"), export.TIME_SERIES, export.SAMPLE_KEY)
+    store = open_table(spark, work_folder(spark, "metrics"), export.TIME_SERIES)
     export.export_metrics([_samples(spark, data_dir)], store)
     return store.read()
 

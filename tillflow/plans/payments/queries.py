@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.payments import decoding, merchants, payers, retries, topic_health
 from tillflow.schemas import ARRIVAL, POSITION
-from tillflow.sinks.tables import AppendTable, KeyedTable
+from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.topics import FolderTopic
-from tillflow.sources.replay import replay_messages, replay_table
-from tillflow.sources.tables import read_messages, read_table
+from tillflow.sinks.warehouse import open_table
+from tillflow.sources.replay import replay_for_parsing, replay_table
+from tillflow.sources.tables import read_for_parsing, read_table
 from tillflow.storage import work_folder
 from tillflow.streaming.runner import StreamRun, wait_for
 
@@ -18,7 +19,7 @@ def merchant_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the payments job, and return the last message that it published for each merchant."""
     folder = work_folder(spark, "merchant-totals")
     topic = FolderTopic(spark, f"{folder}/topic")
-    messages = replay_messages(spark, data_dir, _TOPIC, in_order=False)
+    messages = replay_for_parsing(spark, data_dir, _TOPIC)
     wait_for(merchants.start_merchant_totals(messages, topic, StreamRun(f"{folder}/checkpoint")))
     return merchants.published_totals(topic.read())
 
@@ -36,24 +37,24 @@ def merchant_net_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the consumer's fixed ten-field schema reads it."""
-    return decoding.decode_payments(read_messages(spark, data_dir, _TOPIC))
+    return decoding.decode_payments(read_for_parsing(spark, data_dir, _TOPIC))
 
 
 def normalize_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One payments table from the senders' different field names, types and time units."""
-    return decoding.normalize_payments(read_messages(spark, data_dir, _TOPIC))
+    return decoding.normalize_payments(read_for_parsing(spark, data_dir, _TOPIC))
 
 
 def payment_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and types that senders use, and which fall outside the consumer's schema."""
-    return topic_health.field_profile(read_messages(spark, data_dir, _TOPIC))
+    return topic_health.field_profile(read_for_parsing(spark, data_dir, _TOPIC))
 
 
 def dedup_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed payments without the retries that follow them within a day."""
     folder = work_folder(spark, "unique-payments")
     output = AppendTable(spark, f"{folder}/payments", retries.PAYMENTS)
-    payments = decoding.normalize_payments(replay_messages(spark, data_dir, _TOPIC, in_order=True))
+    payments = decoding.normalize_payments(replay_for_parsing(spark, data_dir, _TOPIC, ARRIVAL))
     wait_for(retries.start_retry_removal(payments, output, StreamRun(f"{folder}/checkpoint")))
     return output.read().select(*POSITION, "transaction_id", "user_id", "merchant_id", "amount", "transaction_ts")
 
@@ -71,7 +72,7 @@ def throughput_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def throughput_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's record rate on the stream, in five-second intervals."""
     folder = work_folder(spark, "partition-rates")
-    table = KeyedTable(spark, f"{folder}/rates", topic_health.PARTITION_RATES, ["partition_no", "interval_start"])
+    table = open_table(spark, folder, topic_health.PARTITION_RATES)
     messages = replay_table(spark, data_dir, _TOPIC, ARRIVAL)
     wait_for(topic_health.start_partition_rates(messages, table, StreamRun(f"{folder}/checkpoint")))
     return table.read()
@@ -93,4 +94,4 @@ def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return decoding.normalize_payments(read_messages(spark, data_dir, _TOPIC), columns)
+    return decoding.normalize_payments(read_for_parsing(spark, data_dir, _TOPIC), columns)

@@ -5,9 +5,9 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.plans.quality import report_quality
 from tillflow.sales import breakdowns, forecast, periods, search, tiers
 from tillflow.sales.recommendations import Recommender
+from tillflow.sinks.quality import report_quality
 from tillflow.sources.tables import read_table
 from tillflow.storage import materialize, work_folder
 

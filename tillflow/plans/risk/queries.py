@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.payments.decoding import normalize_payments
-from tillflow.plans.quality import report_quality
 from tillflow.risk import accounts, anomalies, fraud, velocity
+from tillflow.schemas import ARRIVAL
 from tillflow.sinks.topics import FolderTopic
-from tillflow.sources.replay import replay_messages
-from tillflow.sources.tables import read_messages, read_table
-from tillflow.storage import materialize, work_folder
+from tillflow.sources.replay import replay_for_parsing
+from tillflow.sources.tables import read_for_parsing, read_table
+from tillflow.storage import work_folder
 from tillflow.streaming.runner import StreamRun, wait_for
 
 _TOPIC = "payment_messages"
@@ -19,7 +19,7 @@ _TOPIC = "payment_messages"
 def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payments more than three standard deviations from their merchant's mean."""
     topic = FolderTopic(spark, work_folder(spark, "anomalies"))
-    payments = anomalies.merchant_amounts(read_messages(spark, data_dir, _TOPIC))
+    payments = anomalies.merchant_amounts(read_for_parsing(spark, data_dir, _TOPIC))
     anomalies.publish_anomalies(payments, topic, "archive")
     return topic.payloads(anomalies.ANOMALIES)
 
@@ -28,7 +28,7 @@ def payment_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the streamed payments that are unusual by their merchant's earlier ones."""
     folder = work_folder(spark, "live-anomalies")
     topic = FolderTopic(spark, f"{folder}/topic")
-    payments = anomalies.merchant_amounts(replay_messages(spark, data_dir, _TOPIC, in_order=True))
+    payments = anomalies.merchant_amounts(replay_for_parsing(spark, data_dir, _TOPIC, ARRIVAL))
     wait_for(anomalies.start_anomaly_watch(payments, topic, StreamRun(f"{folder}/checkpoint")))
     return topic.payloads(anomalies.LIVE_ANOMALIES)
 
@@ -36,12 +36,12 @@ def payment_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that are at least their user's fifth within a minute."""
     columns = ["transaction_id", "user_id", "transaction_ts", "amount"]
-    return velocity.velocity_alerts(normalize_payments(read_messages(spark, data_dir, _TOPIC), columns))
+    return velocity.velocity_alerts(normalize_payments(read_for_parsing(spark, data_dir, _TOPIC), columns))
 
 
 def robust_merchant_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's normal payment size, found by removing outliers until none is left."""
-    return anomalies.robust_baselines(anomalies.merchant_amounts(read_messages(spark, data_dir, _TOPIC)))
+    return anomalies.robust_baselines(anomalies.merchant_amounts(read_for_parsing(spark, data_dir, _TOPIC)))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud score for every payment, learned from the verdicts before 15 March 2025."""
-    features = fraud.payment_features(normalize_payments(read_messages(spark, data_dir, _TOPIC)))
+    payments = normalize_payments(read_for_parsing(spark, data_dir, _TOPIC))
     reviews = read_table(spark, data_dir, "payment_reviews")
-    labelled = materialize(fraud.with_verdicts(features, reviews, datetime(2025, 3, 15, tzinfo=UTC)), "features")
-
-    folder = work_folder(spark, "fraud")
-    model = fraud.FraudModel.train(labelled)
-    model.save(f"{folder}/model")
-    scored = model.score(labelled).select("transaction_id", "data_split", "is_fraud", "fraud_score")
-    report_quality(spark, folder, fraud.held_out_quality(scored))
-    return scored
+    test_from = datetime(2025, 3, 15, tzinfo=UTC)
+    return fraud.train_and_report(payments, reviews, test_from, work_folder(spark, "fraud-model"))

@@ -1,5 +1,6 @@
 """The sales topic and the warehouse that it feeds."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import utc_date
 from tillflow.operators.rows import labelled_union, with_json_fields
 from tillflow.sales import corrections, decoding, encoding, index_sync, streams, totals, validation, warehouse
-from tillflow.schemas import TABLES
+from tillflow.schemas import ARRIVAL, TABLES
 from tillflow.sinks.index import BulkFileIndex, index_day
-from tillflow.sinks.jdbc import Database, embedded_database
-from tillflow.sinks.tables import AppendTable, KeyedTable
+from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.topics import FolderTopic
-from tillflow.sources.replay import replay_messages
-from tillflow.sources.tables import read_messages, read_table, read_tables
+from tillflow.sinks.warehouse import open_table
+from tillflow.sources.database import Database, embedded_database
+from tillflow.sources.replay import replay_for_parsing
+from tillflow.sources.tables import read_for_parsing, read_table, read_tables
 from tillflow.storage import materialize, work_folder
 from tillflow.streaming.runner import StreamRun, wait_for
 
@@ -26,7 +28,7 @@ def sales_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "sales-warehouse")
     index = BulkFileIndex(spark, f"{folder}/index")
     stores = warehouse.SalesStores.open(spark, f"{folder}/tables", index, f"{folder}/dead_letters")
-    messages = replay_messages(spark, data_dir, "sale_messages", in_order=True)
+    messages = replay_for_parsing(spark, data_dir, "sale_messages", ARRIVAL)
     wait_for(warehouse.start_warehouse(messages, stores, StreamRun(f"{folder}/checkpoint")))
 
     indexed = with_json_fields(
@@ -93,20 +95,20 @@ def warehouse_index_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acceptable sale messages in the warehouse's twelve typed columns."""
-    return decoding.decode_sales(read_messages(spark, data_dir, "sale_messages"))
+    return decoding.decode_sales(read_for_parsing(spark, data_dir, "sale_messages"))
 
 
 def sales_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the sale messages that cannot be decoded, each with its reason."""
     quarantine = warehouse.open_dead_letters(spark, work_folder(spark, "dead-letters"))
-    inspected = decoding.inspect_messages(read_messages(spark, data_dir, "sale_messages"))
+    inspected = decoding.inspect_messages(read_for_parsing(spark, data_dir, "sale_messages"))
     quarantine.append(decoding.rejected_messages(inspected), "archive")
     return quarantine.read().drop("received_at")
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sales topic into a copy of the stored sales, and say what happened to each row."""
-    table = warehouse.open_transactions(spark, work_folder(spark, "warehouse"))
+    table = open_table(spark, work_folder(spark, "warehouse"), warehouse.TRANSACTIONS)
     stored = read_table(spark, data_dir, "stored_sales")
     table.upsert(stored)
     changes = materialize(warehouse.latest_sales(decode_sales(spark, data_dir)), "changes")
@@ -120,10 +122,10 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream sales into the database at ``spark.tillflow.database.url``, or else an embedded one."""
     url = spark.conf.get(DATABASE_SETTING, None)
-    table = warehouse.open_transactions(spark, Database(url) if url else embedded_database(spark))
+    table = open_table(spark, Database(url) if url else embedded_database(spark), warehouse.TRANSACTIONS)
     folder = work_folder(spark, "database-load")
     dead_letters = warehouse.open_dead_letters(spark, f"{folder}/dead_letters")
-    messages = replay_messages(spark, data_dir, "sale_messages", in_order=True)
+    messages = replay_for_parsing(spark, data_dir, "sale_messages", ARRIVAL)
     wait_for(warehouse.start_transactions_load(messages, table, dead_letters, StreamRun(f"{folder}/checkpoint")))
     return table.read()
 
@@ -151,7 +153,7 @@ def enrich_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed sale with its customer's segment and place and its product's catalogue category."""
     folder = work_folder(spark, "enriched-sales")
     output = AppendTable(spark, f"{folder}/sales", streams.ENRICHED_SALES)
-    sales = _streamed_sales(spark, data_dir, in_order=False)
+    sales = _streamed_sales(spark, data_dir)
     shoppers, products = read_tables(spark, data_dir, "shoppers", "products")
     wait_for(streams.start_enrichment(sales, shoppers, products, output, StreamRun(f"{folder}/checkpoint")))
     return output.read()
@@ -161,7 +163,7 @@ def corrected_sales_totals_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Streamed day and category totals in which a corrected sale replaces its earlier version."""
     folder = work_folder(spark, "corrected-totals")
     table = corrections.open_corrected_totals(spark, f"{folder}/totals")
-    sales = _streamed_sales(spark, data_dir, in_order=False)
+    sales = _streamed_sales(spark, data_dir)
     wait_for(corrections.start_corrected_totals(sales, table, StreamRun(f"{folder}/checkpoint")))
     return table.read().select("sales_date", "category", "total_sales", "transactions")
 
@@ -199,8 +201,8 @@ def running_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed daily totals that never close, and how much of each came late."""
     folder = work_folder(spark, "late-sales")
-    table = KeyedTable(spark, f"{folder}/days", streams.LATE_SALES, ["sales_date"])
-    sales = _streamed_sales(spark, data_dir, in_order=True)
+    table = open_table(spark, folder, streams.LATE_SALES)
+    sales = _streamed_sales(spark, data_dir, ARRIVAL)
     wait_for(streams.start_late_sales(sales, table, StreamRun(f"{folder}/checkpoint")))
     return table.read()
 
@@ -208,8 +210,8 @@ def late_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed category totals, booked on the day on which each sale arrived."""
     folder = work_folder(spark, "booked-sales")
-    table = KeyedTable(spark, f"{folder}/totals", streams.BOOKED_TOTALS, ["booking_date", "category"])
-    sales = _streamed_sales(spark, data_dir, in_order=False)
+    table = open_table(spark, folder, streams.BOOKED_TOTALS)
+    sales = _streamed_sales(spark, data_dir)
     wait_for(streams.start_booked_totals(sales, "received_at", table, StreamRun(f"{folder}/checkpoint")))
     return table.read()
 
@@ -218,16 +220,16 @@ def running_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category, day and month totals after every streamed sale."""
     folder = work_folder(spark, "running-totals")
     output = AppendTable(spark, f"{folder}/totals", streams.RUNNING_TOTALS)
-    sales = _streamed_sales(spark, data_dir, in_order=True)
+    sales = _streamed_sales(spark, data_dir, ARRIVAL)
     wait_for(streams.start_running_totals(sales, output, StreamRun(f"{folder}/checkpoint")))
     return output.read()
 
 
-def _streamed_sales(spark: SparkSession, data_dir: str, *, in_order: bool) -> DataFrame:
-    return decoding.decode_sales(replay_messages(spark, data_dir, "sale_messages", in_order=in_order))
+def _streamed_sales(spark: SparkSession, data_dir: str, order: Sequence[str] = ()) -> DataFrame:
+    return decoding.decode_sales(replay_for_parsing(spark, data_dir, "sale_messages", order))
 
 
 def _rebuilt_totals(spark: SparkSession, data_dir: str, level: totals.TotalsLevel) -> DataFrame:
-    table = warehouse.open_totals(spark, work_folder(spark, "warehouse"), level)
+    table = open_table(spark, work_folder(spark, "warehouse"), level)
     table.upsert(level.roll_up(totals.category_totals(read_table(spark, data_dir, "stored_sales"))))
     return table.read()

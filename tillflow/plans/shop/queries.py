@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.schemas import SHOP_EVENTS
 from tillflow.shop import activity, carts, dashboards, journeys
-from tillflow.sinks.tables import AppendTable, KeyedTable
+from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.topics import FolderTopic
+from tillflow.sinks.warehouse import open_table
 from tillflow.sources.replay import replay_table
 from tillflow.sources.tables import read_table
 from tillflow.storage import work_folder
@@ -15,7 +16,7 @@ from tillflow.streaming.runner import StreamRun, wait_for
 def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed activity and revenue in five-minute windows that slide by a minute."""
     folder = work_folder(spark, "sliding-windows")
-    windows = KeyedTable(spark, f"{folder}/windows", activity.WINDOWS, ["window_start"])
+    windows = open_table(spark, folder, activity.WINDOWS)
     set_aside = AppendTable(spark, f"{folder}/set_aside", SHOP_EVENTS)
     run = StreamRun(f"{folder}/checkpoint")
     wait_for(*activity.start_sliding_windows(_streamed_events(spark, data_dir), windows, set_aside, run))

@@ -17,6 +17,7 @@ from tillflow.operators.skew import lookup
 from tillflow.payments.merchants import is_refund
 from tillflow.payments.retries import first_attempts
 from tillflow.risk.velocity import USER_INSTANT, recent_activity
+from tillflow.sinks.quality import report_quality
 from tillflow.storage import materialize
 
 FEATURES = (
@@ -122,6 +123,16 @@ class FraudModel:
         return scored.select(*features.columns, vector_to_array("probability")[1].alias("fraud_score"))
 
 
+def train_and_report(payments: DataFrame, reviews: DataFrame, test_from: datetime, folder: str) -> DataFrame:
+    """Train a model, save it and its held-out quality in the new ``folder``, and score every transaction."""
+    labelled = materialize(with_verdicts(payment_features(payments), reviews, test_from), "features")
+    model = FraudModel.train(labelled)
+    model.save(folder)
+    scored = model.score(labelled).select("transaction_id", "data_split", "is_fraud", "fraud_score")
+    report_quality(payments.sparkSession, folder, held_out_quality(scored))
+    return scored
+
+
 def held_out_quality(scored: DataFrame) -> dict:
     """The test verdicts' counts, and the chance that a fraud among them outscores a non-fraud (AUC)."""
     tested = scored.where(F.col("data_split") == "test").select(

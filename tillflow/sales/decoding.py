@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.json_values import fields_type, is_given, json_int, json_number, json_text, parse_object
+from tillflow.functions.json_values import fields_type, json_int, json_type, parse_object
 from tillflow.operators.rows import with_computed
 from tillflow.schemas import MESSAGES
 
@@ -26,7 +26,17 @@ SALE_COLUMNS = tuple(SALE_FIELDS.values())
 
 DEAD_LETTERS = f"{MESSAGES}, reason string"
 
-_NUMBER_READERS = {"productPrice": json_number, "productQuantity": json_int, "totalAmount": json_number}
+_FIELD_TYPES = dict.fromkeys(SALE_FIELDS, "string") | {
+    "productPrice": "double",
+    "productQuantity": "int",
+    "totalAmount": "double",
+}
+# The everyday ways to write a JSON value of each type.
+_PLAIN_VALUES = {
+    "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    "double": r"-?(?:0|[1-9]\d{0,20})(?:\.\d{1,20})?",
+    "int": r"-?(?:0|[1-9]\d{0,8})",
+}
 
 _DAY_AND_HOUR = r"(?!0000)\d{4}-\d\d-\d\dT\d\d"
 _FULL_TIME = rf"^{_DAY_AND_HOUR}:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)\z"
@@ -46,38 +56,32 @@ def inspect_messages(messages: DataFrame, text_limit: int | None = None) -> Data
     id, a real time and no text longer than ``text_limit``. Only rejected messages keep their ``payload``,
     which halves a cached batch.
     """
-    as_sent = parse_object("payload", fields_type(dict.fromkeys(SALE_FIELDS, "variant")))
-    parsed = with_computed(messages, "sent", as_sent)
-    sent = F.col("sent")
-    fields = (_NUMBER_READERS.get(name, json_text)(sent[name]).alias(to) for name, to in SALE_FIELDS.items())
-    typed = with_computed(parsed, "sale", F.struct(*fields))
+    parsed = with_computed(messages, "sale", F.from_json("payload", fields_type(_FIELD_TYPES)))
     sale = F.col("sale")
-    timed = with_computed(typed, "time", _parse_time(sale["transaction_date"]))
-
-    unknown_fields = F.array_except(F.json_object_keys("payload"), F.lit(list(SALE_FIELDS)))
-    unfit = [sale[column].isNull() & is_given(sent[name]) for name, column in SALE_FIELDS.items()]
-    reason = (
-        F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
-        .when(sent.isNull(), "not_object")
-        .when(F.size(unknown_fields) > 0, "unknown_field")
-        .when(F.greatest(*unfit), "wrong_type")
-        .when(sale["transaction_id"].isNull(), "missing_id")
-        .when(F.col("time.instant").isNull(), "bad_time")
-    )
+    timed = with_computed(parsed, "time", _parse_time(sale["transactionDate"]))
+
+    # One pattern vouches for nearly all messages, so that only the rest are examined field by field.
+    problems = [
+        F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty"),
+        F.when(~F.col("payload").rlike(_plain_sale_pattern()), _shape_problem("payload")),
+        F.when(sale["transactionId"].isNull(), "missing_id"),
+        F.when(F.col("time.instant").isNull(), "bad_time"),
+    ]
     if text_limit is not None:
-        texts = [sale[column] for name, column in SALE_FIELDS.items() if name not in _NUMBER_READERS]
-        reason = reason.when(F.greatest(*map(F.length, texts)) > text_limit, "too_long")
+        lengths = [F.length(sale[name]) for name, kind in _FIELD_TYPES.items() if kind == "string"]
+        problems.append(F.when(F.greatest(*lengths) > text_limit, "too_long"))
     return (
-        with_computed(timed, "reason", reason)
+        with_computed(timed, "reason", F.coalesce(*problems))
         .select(*messages.columns, "sale.*", "time.*", "reason")
         .withColumns(
             {
-                "transaction_date": F.col("instant"),
+                "transactionDate": F.col("instant"),
                 "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
             }
         )
-        .fillna(0, [SALE_FIELDS[name] for name in _NUMBER_READERS])
         .drop("instant")
+        .fillna(0, list(SALE_FIELDS))
+        .withColumnsRenamed(SALE_FIELDS)
     )
 
 
@@ -101,6 +105,35 @@ def rejected_messages(inspected: DataFrame) -> DataFrame:
     )
 
 
+def _plain_sale_pattern() -> str:
+    """Matches only payloads without a shape problem, though not all of them."""
+    members = []
+    for kind, value in _PLAIN_VALUES.items():
+        names = "|".join(name for name in SALE_FIELDS if _FIELD_TYPES[name] == kind)
+        members.append(f'"(?:{names})": ?(?:{value}|null)')
+    return rf'^\{{(?:(?:{"|".join(members)})(?:, ?(?=")|(?=\}})))*+\}}\z'
+
+
+def _shape_problem(payload: str) -> Column:
+    """Why a payload is not an object of properly typed sale fields, or null if it is."""
+    numbers = [name for name, kind in _FIELD_TYPES.items() if kind == "double"]
+    whole_numbers = [name for name, kind in _FIELD_TYPES.items() if kind == "int"]
+
+    def field_problem(field: Column) -> Column:
+        name, sent_as = field["key"], json_type(field["value"])
+        fits = (
+            F.when(name.isin(whole_numbers), json_int(field["value"]).isNotNull())
+            .when(name.isin(numbers), sent_as == "number")
+            .otherwise(sent_as == "string")
+        )
+        unfit = ~fits & (sent_as != "null")
+        return F.when(~name.isin(*SALE_FIELDS), "unknown_field").when(unfit, "wrong_type")
+
+    problems = F.transform(F.map_entries(parse_object(payload, "map<string, variant>")), field_problem)
+    # Alphabetical order happens to be the order of precedence.
+    return F.array_min(F.coalesce(problems, F.array(F.lit("not_object"))))
+
+
 def _parse_time(text: Column) -> Column:
     is_full = text.rlike(_FULL_TIME)
     with_minutes = F.regexp_replace(text, _TIME_WITHOUT_MINUTES, "$1:00:$2.$3$4Z")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import ISO_MILLIS, json_object
-from tillflow.functions.times import micros
+from tillflow.functions.times import micros, utc_date
 from tillflow.sales.enrichment import with_shopper
 from tillflow.sinks.index import Index, daily_index, documents
+from tillflow.sinks.layout import clustered_by_day
 from tillflow.storage import Journal, Location
 
 INDEX_PREFIX = "sales"
@@ -45,7 +46,7 @@ def poll_warehouse(
 
 def _daily_documents(sales: DataFrame, shoppers: DataFrame, poll_no: int) -> DataFrame:
     return documents(
-        with_shopper(sales, shoppers, "segment"),
+        clustered_by_day(with_shopper(sales, shoppers, "segment"), utc_date(filing_time()), "transaction_id"),
         daily_index(INDEX_PREFIX, filing_time(), "yyyy-MM-dd"),
         F.col("transaction_id"),
         json_object(*sales.columns, "segment", F.lit(poll_no).alias("poll_no"), time_format=ISO_MILLIS),

@@ -12,7 +12,7 @@ from tillflow.sales.totals import booked_sales, category_totals
 from tillflow.schemas import ARRIVAL, POSITION
 from tillflow.session import cached
 from tillflow.sinks.tables import AppendTable
-from tillflow.sinks.warehouse import Table
+from tillflow.sinks.warehouse import Table, TableSpec
 from tillflow.streaming.carry import CarriedState
 from tillflow.streaming.runner import StreamRun, each_batch, upsert_changes
 
@@ -21,8 +21,14 @@ ENRICHED_SALES = (
     "total_amount double, known_customer boolean, segment string, country string, sales_region string, "
     "catalog_category string"
 )
-LATE_SALES = "sales_date date, sale_count bigint, total_sales double, late_count bigint, late_sales double"
-BOOKED_TOTALS = "booking_date date, category string, total_sales double"
+LATE_SALES = TableSpec(
+    "late_sales",
+    "sales_date date, sale_count bigint, total_sales double, late_count bigint, late_sales double",
+    ("sales_date",),
+)
+BOOKED_TOTALS = TableSpec(
+    "booked_totals", "booking_date date, category string, total_sales double", ("booking_date", "category")
+)
 RUNNING_TOTALS = (
     "partition_no bigint, offset_no bigint, transaction_id string, "
     "category_total double, day_total double, month_total double"

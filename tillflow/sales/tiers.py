@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_date
 from tillflow.sales.index_sync import filing_time
-from tillflow.sinks.layout import write_folders
+from tillflow.sinks.layout import batched_listing, clustered_by_day
 
+WARM_DAYS = 30
+COLD_DAYS = 180
 
-def write_tiers(sales: DataFrame, path: str, as_of: date, *, warm_days: int = 30, cold_days: int = 180) -> None:
+
+def write_tiers(
+    sales: DataFrame, path: str, as_of: date, *, warm_days: int = WARM_DAYS, cold_days: int = COLD_DAYS
+) -> None:
     """Write whole sales under the new folder ``path``, as ``tier=<tier>/index_date=<day>``.
 
     A day is hot until it is ``warm_days`` old on ``as_of``, and cold from ``cold_days``.
@@ -20,11 +25,13 @@ def write_tiers(sales: DataFrame, path: str, as_of: date, *, warm_days: int = 30
     day = utc_date(filing_time())
     age = F.datediff(F.lit(as_of), day)
     tier = F.when(age < warm_days, "hot").when(age < cold_days, "warm").otherwise("cold")
-    write_folders(sales.withColumns({"tier": tier, "index_date": day}), path, ["tier", "index_date"])
+    placed = clustered_by_day(sales, day, "transaction_id").withColumns({"tier": tier, "index_date": day})
+    placed.write.partitionBy("tier", "index_date").parquet(path)
 
 
 def tier_inventory(spark: SparkSession, path: str, as_of: date) -> DataFrame:
     """The age, tier and row count of each day in a written layout."""
-    layout = spark.read.schema("transaction_id string, tier string, index_date date").parquet(path)
+    with batched_listing(spark):
+        layout = spark.read.schema("transaction_id string, tier string, index_date date").parquet(path)
     age = F.datediff(F.lit(as_of), "index_date").alias("age_days")
     return layout.groupBy("index_date", age, "tier").agg(F.count("*").alias("row_count"))

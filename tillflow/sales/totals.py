@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.amounts import total
 from tillflow.functions.times import utc_date
 from tillflow.operators.ordered import Ordering, RunningSum
+from tillflow.sinks.warehouse import TableSpec
 
 # The clocks by which a sale can be booked: any timestamp column, or the time of processing.
 SALE_CLOCK = "transaction_date"
@@ -39,12 +40,9 @@ def month_totals(per_category: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class TotalsLevel:
+class TotalsLevel(TableSpec):
     """One of the warehouse's totals tables, and how its rows follow from the totals per day and category."""
 
-    name: str
-    schema: str
-    keys: tuple[str, ...]
     roll_up: Callable[[DataFrame], DataFrame]
 
 

@@ -14,11 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.times import HOUR, MINUTE, SECOND, interval_text, shifted
 from tillflow.shop.events import SESSION_GAP, is_timely, purchases, revenue
 from tillflow.sinks.tables import AppendTable
-from tillflow.sinks.warehouse import Table
+from tillflow.sinks.warehouse import Table, TableSpec
 from tillflow.streaming.runner import StreamRun, each_batch, upsert_changes
 
-WINDOWS = "window_start timestamp, window_end timestamp, event_count bigint, purchases bigint, revenue double"
-SESSIONS = "visitor_id string, session_start timestamp, session_end timestamp, event_count bigint, purchases bigint"
+WINDOWS = TableSpec(
+    "shop_activity",
+    "window_start timestamp, window_end timestamp, event_count bigint, purchases bigint, revenue double",
+    ("window_start",),
+)
+SESSIONS = (
+    "visitor_id string, session_start timestamp, session_end timestamp, event_count bigint, purchases bigint"
+)
 
 
 def start_sliding_windows(

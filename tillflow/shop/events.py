@@ -24,7 +24,8 @@ def is_type(*types: str) -> Column:
 
 
 def purchases() -> Column:
-    return F.count_if(is_type(PURCHASE)).alias("purchases")
+    # A sum, because Spark's state reader cannot tell two counts in one aggregate apart.
+    return total(is_type(PURCHASE).cast("int")).alias("purchases")
 
 
 def revenue() -> Column:

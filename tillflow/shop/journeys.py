@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import interval_number, micros, micros_between, utc_date
 from tillflow.operators.ordered import Ordering, Previous
-from tillflow.operators.skew import balanced_block
+from tillflow.operators.skew import HotKeys
 from tillflow.shop.events import (
     ADD_TO_CART,
     CHECKOUT,
@@ -100,18 +100,18 @@ def _funnel_progress(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     for every progress they could enter it with, and chaining those small tables gives the answer.
     """
     relevant = visitor_events(events).where(is_type(*steps))
-    block = balanced_block(relevant, ["visitor_id"], EVENT_ORDER).alias("block")
+    blocked = HotKeys.sample(relevant, ["visitor_id"], EVENT_ORDER).with_block(relevant)
     step_types = F.lit(list(steps))
 
     def advance(progress: Column, event: Column) -> Column:
         return F.when(F.get(step_types, progress) == event["event_type"], progress + 1).otherwise(progress)
 
-    blocks = relevant.groupBy("visitor_id", block).agg(
+    blocks = blocked.groupBy("visitor_id", "_block").agg(
         F.sort_array(F.collect_set(F.struct(*EVENT_ORDER, "event_type"))).alias("timeline")
     )
     exits = F.transform(F.sequence(F.lit(0), F.lit(len(steps))), lambda at: F.aggregate("timeline", at, advance))
     chains = blocks.groupBy("visitor_id").agg(
-        F.sort_array(F.collect_list(F.struct("block", exits.alias("exits")))).alias("blocks")
+        F.sort_array(F.collect_list(F.struct("_block", exits.alias("exits")))).alias("blocks")
     )
     progress = F.aggregate("blocks", F.lit(0), lambda at, passed: F.get(passed["exits"], at))
     return chains.select("visitor_id", progress.alias("progress"))

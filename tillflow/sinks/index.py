@@ -15,7 +15,7 @@ from tillflow.functions.json_values import json_object
 from tillflow.functions.times import utc_date
 from tillflow.operators.rows import with_computed
 from tillflow.session import ship_with_tasks
-from tillflow.sinks.layout import write_folders
+from tillflow.sinks.layout import batched_listing
 from tillflow.sinks.tables import KeyedTable
 
 DOCUMENTS = "index_name string, doc_id string, document string"
@@ -59,18 +59,20 @@ class BulkFileIndex(KeyedTable):
     """Documents in bulk files, ready to load into a search cluster, with one folder per index.
 
     The table's path is a stable alias: ``replace`` builds a whole new index folder and points readers at
-    it only once it is complete.
+    it only once it is complete. Documents are written as they are partitioned, so those that span many
+    indices should come clustered.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DOCUMENTS, ["doc_id"])
 
     def _write_segment(self, rows: DataFrame, folder: str) -> None:
-        write_folders(rows.select("index_name", _bulk_entry()), folder, ["index_name"], file_format="text")
+        rows.select("index_name", _bulk_entry()).write.partitionBy("index_name").text(folder)
 
     def _read_segment(self, folder: str) -> DataFrame:
         # Splitting at the start of each action keeps its two lines together, wherever a file is cut.
-        entries = self.spark.read.text(folder, lineSep=f"\n{_ACTION_START}", recursiveFileLookup=True)
+        with batched_listing(self.spark):
+            entries = self.spark.read.text(folder, lineSep=f"\n{_ACTION_START}", recursiveFileLookup=True)
         first_line = F.substring_index("value", "\n", 1)
         action = F.when(first_line.startswith(_ACTION_START), first_line).otherwise(
             F.concat(F.lit(_ACTION_START), first_line)

@@ -1,13 +1,19 @@
-"""Writing rows into one folder per value of some columns."""
+"""Helpers for tables that have one folder per day."""
 
-from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillflow.session import default_settings, task_count
 
-def write_folders(rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet") -> None:
-    """Write ``rows`` under the new folder ``path``, partitioned ``by`` the given columns.
 
-    Rebalancing gathers a small value's rows into one file and splits a large value over many tasks.
-    """
-    rows.hint("rebalance", *by).write.format(file_format).partitionBy(*by).save(path)
+def clustered_by_day(rows: DataFrame, day: Column, row_id: str) -> DataFrame:
+    """Arrange ``rows`` in even ranges, so that a quiet day becomes one file and a busy day is shared out."""
+    return rows.repartitionByRange(task_count(rows.sparkSession), day, row_id)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While open, readers list many folders per task instead of starting a task for each."""
+    return default_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    )

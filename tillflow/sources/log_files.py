@@ -36,7 +36,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     serve as the blocks of a running count.
     """
     in_read_order = lines.withColumn("read_no", F.monotonically_increasing_id())
-    ordering = Ordering(["log_file"], ["read_no"], block=F.col("split_start"))
+    ordering = Ordering.in_blocks(["log_file"], ["read_no"], F.col("split_start"))
     return ordering.annotate(in_read_order, line_no=RunningSum(F.lit(1))).select(
         "log_file",
         "line_no",

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.schemas import ARRIVAL, TABLES
+from tillflow.schemas import ROW_IDENTITY, TABLES
 from tillflow.session import byte_setting, estimated_bytes, task_count
-from tillflow.sources.tables import read_table, spread_messages
+from tillflow.sources.tables import read_table, spread_for_parsing
 from tillflow.storage import Location, work_folder
 
 BATCHES_SETTING = "spark.tillflow.replay.batches"
@@ -37,14 +37,13 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, order: Sequence[
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(in_place)
 
     files_per_batch = math.ceil(size / batches / split_bytes)
-    folder = _write_ranges(table, order or table.columns[:1], batches * files_per_batch)
+    folder = _write_ranges(table, order or ROW_IDENTITY[name], batches * files_per_batch)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_messages(spark: SparkSession, data_dir: str, name: str, *, in_order: bool) -> DataFrame:
-    """Stream an archived topic whose payloads are about to be decoded, in arrival order if asked."""
-    stream = replay_table(spark, data_dir, name, ARRIVAL if in_order else ())
-    return spread_messages(stream, read_table(spark, data_dir, name))
+def replay_for_parsing(spark: SparkSession, data_dir: str, name: str, order: Sequence[str] = ()) -> DataFrame:
+    """Like ``replay_table``, for messages or log lines whose text is about to be parsed."""
+    return spread_for_parsing(replay_table(spark, data_dir, name, order), data_dir, name)
 
 
 def _write_ranges(table: DataFrame, order: Sequence[str], files: int) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.schemas import POSITION, TABLES
+from tillflow.schemas import ROW_IDENTITY, TABLES
 from tillflow.session import byte_setting, estimated_bytes
 
 # Below this size one core decodes a table faster than a shuffle could hand it out.
@@ -18,22 +18,37 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an archived topic whose payloads are about to be decoded."""
-    archive = read_table(spark, data_dir, name)
-    return spread_messages(archive, archive)
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of messages or log lines whose text is about to be parsed."""
+    return spread_for_parsing(read_table(spark, data_dir, name), data_dir, name)
 
 
-def spread_messages(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    """Hand ``messages`` to all cores if the ``archive`` they come from has too few splits to occupy them.
+def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Hand the ``rows`` of a table to all cores if its files have too few splits to occupy them.
 
-    Decoding costs far more than reading, so this pays for an archive of a few files. A large archive is
-    left as it is.
+    Parsing costs far more than reading, so this pays for a table of a few files. A large table is left
+    as it is.
     """
-    spark = archive.sparkSession
+    spark = rows.sparkSession
+    table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(archive)
+    size = estimated_bytes(table)
     few_splits = size < byte_setting(spark, "spark.sql.files.maxPartitionBytes") * cores / 2
-    if size > _WORTH_SPREADING_BYTES and few_splits and len(archive.inputFiles()) < cores / 2:
-        return messages.repartition(cores, *POSITION)
-    return messages
+    if size > _WORTH_SPREADING_BYTES and few_splits and len(table.inputFiles()) < cores / 2:
+        return rows.repartition(cores, *ROW_IDENTITY[name])
+    return rows
+
+
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the Parquet files anywhere below ``path``."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def stream_folder(spark: SparkSession, path: str, schema: str, *, skip_lost_files: bool = False) -> DataFrame:
+    """Stream the Parquet files that are, or later appear, anywhere below ``path``. One file will do too."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return (
+        spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, ignoreMissingFiles=skip_lost_files)
+        .parquet(f"{parent}{slash}{{{name}}}")
+    )

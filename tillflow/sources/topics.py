@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import MESSAGES
+from tillflow.sources.tables import stream_folder
 
 
 @dataclass(frozen=True)
@@ -75,13 +76,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )
-
-
-def stream_folder(spark: SparkSession, path: str, schema: str, *, skip_lost_files: bool = False) -> DataFrame:
-    """Stream the Parquet files that are, or later appear, anywhere below ``path``. One file will do too."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return (
-        spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, ignoreMissingFiles=skip_lost_files)
-        .parquet(f"{parent}{slash}{{{name}}}")
-    )

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.session import is_local
+
 
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
@@ -105,7 +107,7 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
     return Location(spark, context.getCheckpointDir())

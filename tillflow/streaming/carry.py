@@ -6,6 +6,7 @@ keep what the next batch needs in a table inside the checkpoint folder.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +25,10 @@ class CarriedState:
         self._run = run
         self._table = KeyedTable(spark, f"{run.checkpoint}/carried", schema, keys)
 
-    def start(self, stream: DataFrame, step: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Call ``step(rows, batch_name)`` for every micro-batch, with the rows cached.
+    def start(
+        self, stream: DataFrame, step: Callable[[DataFrame, str], None], *, cache_rows: bool = True
+    ) -> StreamingQuery:
+        """Call ``step(rows, batch_name)`` for every micro-batch that is not complete yet.
 
         A step writes its outputs first and saves the state last. If it fails in between, it runs again
         on the same rows and the same state, so outputs that ignore a repeat get each result once.
@@ -33,7 +36,7 @@ class CarriedState:
 
         def once(rows: DataFrame, batch_name: str) -> None:
             if self.last_batch() != batch_name:
-                with cached(rows):
+                with cached(rows) if cache_rows else nullcontext():
                     step(rows, batch_name)
 
         return each_batch(stream, self._run, once)
