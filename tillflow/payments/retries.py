@@ -18,6 +18,7 @@ PAYMENTS = (
     "merchant_id string, amount double, transaction_ts timestamp, transaction_type string, location string, "
     "payment_method string, is_international boolean, currency string"
 )
+SEEN_IDS = "transaction_id string, seen_at timestamp"
 
 _IDENTITY = ("transaction_id", "_anonymous_position")
 
@@ -35,7 +36,7 @@ def start_retry_removal(
     ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy, and would not renew an id's lease
     when a retry arrives.
     """
-    state = CarriedState(payments.sparkSession, run, "transaction_id string, seen_at timestamp", ["transaction_id"])
+    state = CarriedState(payments.sparkSession, run, SEEN_IDS, ["transaction_id"])
 
     def step(batch: DataFrame, batch_name: str) -> None:
         output.append(_unseen_payments(batch, state.read_for(batch), retention), batch_name)

@@ -4,7 +4,7 @@ WITH events AS (
         string_agg(line_text, chr(10) ORDER BY line_no) AS message, arg_min(read_at, line_no) AS read_at
     FROM event_lines GROUP BY ALL
 ), dissected AS (
-    SELECT *, CASE WHEN message ~ '(?s)\[(.*?)\] (.*?) \[(.*?)\] (.*)'
+    SELECT *, CASE WHEN message SIMILAR TO '(?s)\[(.*?)\] (.*?) \[(.*?)\] (.*)'
         THEN regexp_extract(message, '(?s)^\[(.*?)\] (.*?) \[(.*?)\] (.*)', ['time', 'level', 'part', 'rest'])
     END AS parsed
     FROM events

@@ -2,7 +2,7 @@
 WITH spelled AS (
     SELECT *,
         coalesce(sent ->> 'transactionTime', sent ->> 'transaction_time') AS time_text,
-        CASE WHEN time_text ~ '\d+' THEN try_cast(time_text AS BIGINT) END AS epoch,
+        CASE WHEN time_text SIMILAR TO '\d+' THEN try_cast(time_text AS BIGINT) END AS epoch,
         lower(coalesce(
             sent ->> 'isInternational', sent ->> 'international',
             sent ->> 'IsInternational', sent ->> 'is_international_txn'
@@ -14,7 +14,7 @@ SELECT partition_no, offset_no, received_at,
     coalesce(sent ->> 'userId', sent ->> 'user_id') AS user_id,
     coalesce(sent ->> 'merchantId', sent ->> 'merchant_id') AS merchant_id,
     CASE WHEN json_type(sent, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-        OR (sent ->> 'amount') ~ '-?\d+(\.\d+)?' THEN (sent ->> 'amount')::DOUBLE END AS amount,
+        OR (sent ->> 'amount') SIMILAR TO '-?\d+(\.\d+)?' THEN (sent ->> 'amount')::DOUBLE END AS amount,
     make_timestamptz(CASE WHEN epoch < 1e11 THEN epoch * 1000000 WHEN epoch < 1e13 THEN epoch * 1000 END)
         AS transaction_ts,
     coalesce(sent ->> 'transactionType', sent ->> 'transaction_type') AS transaction_type,

@@ -5,10 +5,10 @@ WITH objects AS (
 ), timed AS (
     SELECT *,
         sent ->> 'transactionDate' AS time_text,
-        time_text ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(\.\d{6}|:\d{6}\+0000)' AS minute_missing,
+        time_text SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(\.\d{6}|:\d{6}\+0000)' AS minute_missing,
         CASE
             WHEN minute_missing THEN time_text[1:13] || ':00:' || time_text[15:16] || '.' || time_text[18:23] || 'Z'
-            WHEN time_text ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)'
+            WHEN time_text SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)'
                 THEN time_text
         END AS iso_time
     FROM objects

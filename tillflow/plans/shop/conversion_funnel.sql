@@ -10,7 +10,7 @@ WITH trails AS (
         (4, 'purchase', '.*product_view.*add_to_cart.*checkout.*purchase.*')
 ), reached AS (
     SELECT step_no, step_name, count(trail) AS visitors
-    FROM steps LEFT JOIN trails ON trail ~ pattern GROUP BY ALL
+    FROM steps LEFT JOIN trails ON trail SIMILAR TO pattern GROUP BY ALL
 )
 SELECT *, lag(visitors) OVER (ORDER BY step_no) - visitors AS dropped,
     visitors / nullif(lag(visitors) OVER (ORDER BY step_no), 0) AS step_rate

@@ -25,7 +25,7 @@ def is_type(*types: str) -> Column:
 
 def purchases() -> Column:
     # A sum, because Spark's state reader cannot tell two counts in one aggregate apart.
-    return total(is_type(PURCHASE).cast("int")).alias("purchases")
+    return F.sum(F.when(is_type(PURCHASE), 1).otherwise(0)).alias("purchases")
 
 
 def revenue() -> Column:

@@ -148,6 +148,8 @@ class AppendTable:
         """Add ``rows``, unless a batch of this name is already there."""
         target = self._folder / batch_name
         if target.exists():
+            # A stateful stream saves its state only as its batch is read, even a batch that is not needed.
+            rows.write.format("noop").mode("append").save()
             return
         draft = self._folder.new_child("_draft")
         try:
