@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import rows_of
 from tillflow.sinks.tables import AppendTable, KeyedTable
-from tillflow.storage import Journal, Location, materialize, shared_folder
+from tillflow.storage import Journal, Location, discarding_intermediates, materialize, shared_folder
 
 SCHEMA = "key string, value bigint"
 
@@ -103,3 +103,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 
     assert rows_of(stored) == [(0,), (1,), (2,)]
     assert all(shared_folder(spark).uri.removeprefix("file:") in file for file in stored.inputFiles())
+
+
+def test_only_the_intermediates_of_the_block_are_discarded(spark):
+    def is_stored(df):
+        return all(Location(spark, file).exists() for file in df.inputFiles())
+
+    outside = materialize(spark.range(3), "numbers")
+    with discarding_intermediates():
+        inside = materialize(spark.range(3), "numbers")
+        assert is_stored(inside)
+
+    assert is_stored(outside) and not is_stored(inside)

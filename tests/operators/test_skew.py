@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import rows_of
+from tillflow.operators import skew
+from tillflow.operators.ordered import Ordering, RunningSum
 from tillflow.operators.skew import HotKeys, lookup
 
 ROWS = 30_000
@@ -28,6 +30,15 @@ def test_blocks_cut_a_hot_key_even_when_all_its_times_tie(strained, hot_key):
     assert largest_group(hot.with_block(rows), "key", "_block") < ROWS / 12
 
 
+def test_the_thousands_of_cuts_of_a_large_cluster_still_make_a_workable_plan(strained, monkeypatch):
+    monkeypatch.setattr(skew, "task_count", lambda spark: 8000)
+    rows = one_third_hot(strained, 5000)
+
+    counted = Ordering.balanced(rows, ["key"], ["id"]).annotate(rows, number=RunningSum(F.lit(1)))
+
+    assert rows_of(counted.where("key = 5000").select(F.col("number") - F.col("id") / 3).distinct()) == [(1.0,)]
+
+
 def test_a_small_table_is_not_cut(spark):
     assert not HotKeys.sample(one_third_hot(spark, 5000), ["key"], ["id"])
 

@@ -16,7 +16,7 @@ from tests.building import arrow_table, at
 from tillflow.schemas import TABLES
 
 CATEGORIES = ["Lighting", "Lighting", "Lighting", "lighting", "Lighting ", "Café & Tea", "", None]
-NAMES = ['Compact 24" Desk-Lamp', "LAMP, compact\\", "Compact Clamp", "compact élamp", "茶 🫖\tBowl", "", None]
+NAMES = ['Compact 24" Desk-Lamp', "LAMP, compact\\", "Compact Clamp", "compact élamp 𠀀lamp", "🫖lamp compact", "茶 🫖\tBowl", "", None]
 AMOUNTS = [19.99, 0.25, 250.5, 1e7, 0.0, -12.75, None]
 BROKEN_PAYLOADS = [
     None,

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from tillflow.cli import monitoring, payments, queries, sales, shop
 from tillflow.session import create_session
+from tillflow.storage import discarding_intermediates
 
 JOBS = (*sales.JOBS, *payments.JOBS, *monitoring.JOBS, *shop.JOBS, *queries.JOBS)
 
@@ -25,4 +26,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)
-    args.job.run(create_session(f"tillflow {args.job.name}"), args)
+    with discarding_intermediates():
+        args.job.run(create_session(f"tillflow {args.job.name}"), args)

@@ -9,8 +9,9 @@ _WORD_CHARACTER = r"[\p{L}\p{N}]"
 def _whole_word(word: str) -> Column:
     if not word.isalnum():
         raise ValueError(f"a search word holds only letters and digits: {word!r}")
-    # The look-behind comes last so that the costly Unicode test runs only where the letters matched.
-    return F.lit(f"(?iu){word}(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}{word})")
+    # The look-behind comes last so that its costly Unicode test runs only where the letters matched. It
+    # may reach back two places because Java counts a letter beyond U+FFFF as two.
+    return F.lit(f"(?iu){word}(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}{{1,2}}{word})")
 
 
 def has_word(text: Column | str, word: str) -> Column:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import HotKeys, lookup
+from tillflow.operators.skew import lookup, min_block_rows
 from tillflow.session import ship_with_tasks
 from tillflow.storage import materialize
 
@@ -22,8 +22,10 @@ _OUTCOMES = (
     "key string, row_count bigint, kept bigint, rounds int, mean double, stddev double, "
     "low double, high double, settled boolean"
 )
-# How many blocks at either end of a hot key a task is given value by value.
-_END_BLOCKS = 2
+# A task is given at most this many blocks' worth of one key's values: 4 MB with the default block size.
+_DETAILED_BLOCKS = 32
+# The shares of a large key that may serve as each of its ends, widest first.
+_END_SHARES = (1 / 4, 1 / 16, 1 / 64, 1 / 256, 1 / 1024, 0.0)
 
 ship_with_tasks(__name__)
 
@@ -36,26 +38,23 @@ def clipped_statistics(df: DataFrame, key: str, value: str, deviations: float) -
     """
     if deviations < 1:
         raise ValueError("with less than one deviation a round could remove every value")
-    values = df.select(
-        F.col(key).alias("key"),
-        F.col(value).cast("double").alias("value"),
-        # Lets a long run of equal values be cut into blocks too.
-        F.monotonically_increasing_id().alias("tie_breaker"),
-    )
-    values = materialize(values, "values")
-    hot = HotKeys.sample(values, ["key"], ["value", "tie_breaker"])
-    remaining = values.withColumns({"row_count": F.lit(0), "rounds": F.lit(0)})
+    values = materialize(df.select(F.col(key).alias("key"), F.col(value).cast("double").alias("value")), "values")
+    sizes = values.groupBy("key").agg(F.count("*").alias("row_count"))
+    detail_limit = _DETAILED_BLOCKS * min_block_rows(df.sparkSession)
 
+    large_keys = materialize(sizes.where(F.col("row_count") > detail_limit).select("key"), "large-keys")
+    remaining = values.withColumns({"row_count": F.lit(0), "rounds": F.lit(0)})
+    of_large_keys = lookup(values, large_keys, ["key"], "inner")
     settled = []
     while True:
-        clipped = _ends_and_bulk(remaining, hot).mapInPandas(partial(_clip_batches, deviations), _OUTCOMES)
-        outcomes = materialize(clipped, "clipped")
+        condensed = _ends_and_bulk(remaining, _bulk_ranges(of_large_keys, detail_limit))
+        outcomes = materialize(condensed.mapInPandas(partial(_clip_batches, deviations), _OUTCOMES), "clipped")
         settled.append(outcomes.where("settled"))
         unsettled = outcomes.where(~F.col("settled")).select("key", "row_count", "rounds", "low", "high")
         if unsettled.isEmpty():
             break
         in_range = F.col("value").between(F.col("low"), F.col("high"))
-        remaining = lookup(values.where(hot.is_hot()), unsettled, ["key"], "inner").where(in_range)
+        remaining = of_large_keys = lookup(values, unsettled, ["key"], "inner").where(in_range)
 
     removed = (F.col("row_count") - F.col("kept")).alias("removed")
     return reduce(DataFrame.unionByName, settled).select(
@@ -63,19 +62,22 @@ def clipped_statistics(df: DataFrame, key: str, value: str, deviations: float) -
     )
 
 
-def _ends_and_bulk(remaining: DataFrame, hot: HotKeys) -> DataFrame:
-    """One row per key, with the values of its outermost blocks and a summary of the blocks between."""
-    blocked = hot.with_block(remaining)
-    block = F.col("_block")
-    hot_keys = (
-        blocked.where(hot.is_hot())
-        .groupBy("key")
-        .agg((F.min(block) + _END_BLOCKS).alias("bulk_from"), (F.max(block) - _END_BLOCKS).alias("bulk_to"))
+def _bulk_ranges(values: DataFrame, detail_limit: int) -> DataFrame:
+    """Per key, the range of values that leaves the widest ends that a task can take."""
+    fitting = (F.when(F.count("*") * 2 * share <= detail_limit, place) for place, share in enumerate(_END_SHARES))
+    widest = F.coalesce(*fitting)
+    quantiles = F.percentile_approx("value", [*_END_SHARES, *(1 - share for share in _END_SHARES)])
+    ranges = values.groupBy("key").agg(
+        F.get(quantiles, widest).alias("bulk_from"), F.get(quantiles, widest + len(_END_SHARES)).alias("bulk_to")
     )
-    bulk = F.when(block.between(F.col("bulk_from"), F.col("bulk_to")), F.col("value"))
-    # There are at most a few hot keys per task, so their table is safe to broadcast.
+    return materialize(ranges, "bulk-ranges")
+
+
+def _ends_and_bulk(remaining: DataFrame, bulk_ranges: DataFrame) -> DataFrame:
+    """One row per key, with a summary of the values in its bulk range, if it has one, and a list of the rest."""
+    bulk = F.when(F.col("value").between(F.col("bulk_from"), F.col("bulk_to")), F.col("value"))
     return (
-        blocked.join(F.broadcast(hot_keys), "key", "left")
+        lookup(remaining, bulk_ranges, ["key"])
         .groupBy("key", "row_count", "rounds")
         .agg(
             F.collect_list(F.when(bulk.isNull(), F.col("value"))).alias("ends"),

@@ -13,7 +13,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
-def labelled_union(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+def labelled_union(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """The rows of all parts, with the part's name in the column ``label`` and null for columns it lacks."""
     labelled = (part.withColumn(label, F.lit(name)) for name, part in parts.items())
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillflow.functions.json_values import json_object
+from tillflow.operators.rows import with_computed
 from tillflow.session import byte_setting, estimated_bytes, task_count
 
 BLOCK_ROWS_SETTING = "spark.tillflow.minBlockRows"
 
 # Several blocks per task even out the luck of hashing blocks to tasks.
 _BLOCKS_PER_TASK = 4
+_MAX_BLOCKS = 8192
 _SAMPLES_PER_BLOCK = 16
 
 
@@ -34,7 +36,7 @@ class HotKeys:
     """The keys of a table that fill more than one block, and the places at which to cut them.
 
     A block is a fraction of one task's share of the table. So the number of cuts follows the size of the
-    cluster, not that of the data.
+    cluster, up to a few thousand, and not that of the data.
     """
 
     keys: Sequence[str]
@@ -47,8 +49,8 @@ class HotKeys:
         """Count and sample ``df``, reading only the columns named."""
         rows = df.select(_key_hash(keys), *order)
         row_count = rows.count()
-        even_share = row_count / (task_count(df.sparkSession) * _BLOCKS_PER_TASK)
-        block_rows = max(even_share, min_block_rows(df.sparkSession))
+        blocks = min(task_count(df.sparkSession) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+        block_rows = max(row_count / blocks, min_block_rows(df.sparkSession))
         if row_count < 2 * block_rows:
             return cls(keys, order, Counter(), [])
 
@@ -67,7 +69,9 @@ class HotKeys:
         return bool(self.places)
 
     def is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(*self.cuts_per_key_hash)
+        # Written as SQL because a large cluster may list thousands of hashes.
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, self.cuts_per_key_hash))})")
 
     def cut_count(self) -> Column:
         """How often a row's key is cut; 0 unless it is hot."""
@@ -76,18 +80,17 @@ class HotKeys:
         return F.when(self.is_hot(), count).otherwise(0)
 
     def with_block(self, df: DataFrame) -> DataFrame:
-        """Add ``_block``, the number of cuts up to the row. Within a key it rises with ``order``.
-
-        This is a binary search, unrolled into one projection per step so that it runs as generated code.
-        """
-        searching = df.withColumns({"_place": F.struct(_key_hash(self.keys), *self.order), "_block": F.lit(0)})
+        """Add ``_block``: for a hot key the number of cuts up to the row, found by binary search, else 0."""
+        placed = with_computed(df, "_place", F.struct(_key_hash(self.keys), *self.order))
         listed = F.lit(f"[{','.join(self.places)}]")
-        places = F.from_json(listed, ArrayType(searching.schema["_place"].dataType))
-        searching = searching.withColumn("_cuts", F.sort_array(places))
-        for bit in reversed(range(len(self.places).bit_length())):
-            step = F.expr(f"if(get(_cuts, _block + {2**bit - 1}) <= _place, _block + {2**bit}, _block)")
-            searching = searching.withColumn("_block", step)
-        return searching.drop("_place", "_cuts")
+        cuts = F.sort_array(F.from_json(listed, ArrayType(placed.schema["_place"].dataType)))
+        halving_steps = F.lit([2**bit for bit in reversed(range(len(self.places).bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+
+        block = F.when(self.is_hot(), F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0)
+        return placed.withColumn("_block", block).drop("_place")
 
 
 def lookup(

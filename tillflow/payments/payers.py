@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.amounts import total
+
 
 def estimate_payers(payments: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Each merchant's payments and estimated distinct users; a null ``merchant_id`` marks the overall row.
@@ -20,6 +22,7 @@ def estimate_payers(payments: DataFrame, precision_bits: int = 14) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("user_id"), precision_bits).alias("users"),
         )
     )
-    return merchants.rollup("merchant_id").agg(
-        F.sum("payments").alias("payments"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("payers")
+    overall = merchants.agg(total("payments").alias("payments"), F.hll_union_agg("users").alias("users"))
+    return merchants.unionByName(overall, allowMissingColumns=True).select(
+        "merchant_id", "payments", F.hll_sketch_estimate("users").alias("payers")
     )

@@ -1,14 +1,15 @@
 """What visitors do in sequence. One visitor, such as a crawler, may hold any share of the events."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import interval_number, micros, micros_between, utc_date
 from tillflow.operators.ordered import Ordering, Previous
-from tillflow.operators.skew import HotKeys
+from tillflow.operators.rows import labelled_union
+from tillflow.operators.skew import lookup
 from tillflow.shop.events import (
     ADD_TO_CART,
     CHECKOUT,
@@ -80,8 +81,10 @@ def top_moves(events: DataFrame, count: int = 20, gap: timedelta = SESSION_GAP)
 
 def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
     """How many visitors went through each of the event types in ``steps`` in order, and the drop-off."""
-    reached = F.array(*(F.count_if(F.col("progress") > place) for place in range(len(steps))))
-    counts = _funnel_progress(events, steps).agg(reached.alias("reached"))
+    arrivals = labelled_union(dict(enumerate(_step_arrivals(visitor_events(events), steps))), "place")
+    # Counting the column that later steps use lets each step's shuffle serve both purposes.
+    per_step = (F.count(F.when(F.col("place") == place, F.col("reached_at"))) for place in range(len(steps)))
+    counts = arrivals.agg(F.array(*per_step).alias("reached"))
     rows = counts.select("reached", F.posexplode(F.lit(list(steps))).alias("place", "step_name"))
     visitors, before = F.get("reached", "place"), F.get("reached", F.col("place") - 1)
     return rows.select(
@@ -93,25 +96,18 @@ def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFra
     )
 
 
-def _funnel_progress(events: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """The number of steps that each visitor completed.
+def _step_arrivals(events: DataFrame, steps: Sequence[str]) -> Iterator[DataFrame]:
+    """For each step, the visitors who reached it and their earliest event that did.
 
-    A busy visitor's timeline is cut into blocks. Each block works out where it would leave the visitor
-    for every progress they could enter it with, and chaining those small tables gives the answer.
+    Taking the earliest leaves the most room for the later steps. It is a minimum per visitor, so no
+    timeline is ever gathered or sorted in one place.
     """
-    relevant = visitor_events(events).where(is_type(*steps))
-    blocked = HotKeys.sample(relevant, ["visitor_id"], EVENT_ORDER).with_block(relevant)
-    step_types = F.lit(list(steps))
-
-    def advance(progress: Column, event: Column) -> Column:
-        return F.when(F.get(step_types, progress) == event["event_type"], progress + 1).otherwise(progress)
-
-    blocks = blocked.groupBy("visitor_id", "_block").agg(
-        F.sort_array(F.collect_set(F.struct(*EVENT_ORDER, "event_type"))).alias("timeline")
-    )
-    exits = F.transform(F.sequence(F.lit(0), F.lit(len(steps))), lambda at: F.aggregate("timeline", at, advance))
-    chains = blocks.groupBy("visitor_id").agg(
-        F.sort_array(F.collect_list(F.struct("_block", exits.alias("exits")))).alias("blocks")
-    )
-    progress = F.aggregate("blocks", F.lit(0), lambda at, passed: F.get(passed["exits"], at))
-    return chains.select("visitor_id", progress.alias("progress"))
+    place = F.struct(*EVENT_ORDER)
+    reached = None
+    for step in steps:
+        candidates = events.where(is_type(step)).select("visitor_id", *EVENT_ORDER)
+        if reached is not None:
+            joined = lookup(candidates.distinct(), reached, ["visitor_id"], "inner", sample_from=candidates)
+            candidates = joined.where(place > F.col("reached_at"))
+        reached = candidates.groupBy("visitor_id").agg(F.min(place).alias("reached_at"))
+        yield reached

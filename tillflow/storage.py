@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import is_local
 
+_intermediates: ContextVar[list[OwnLocation]] = ContextVar("intermediates")
+
 
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
@@ -115,8 +120,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. An application's paths lie together, under its id."""
-    application = shared_folder(spark) / f"tillflow-{spark.sparkContext.applicationId}"
-    return application.new_child(purpose).uri
+    return _new_work_location(spark, purpose).uri
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -125,6 +129,24 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()``, the
     result has a known size and later steps read only the columns they need.
     """
-    folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    folder = _new_work_location(df.sparkSession, purpose)
+    _intermediates.get([]).append(folder)
+    df.write.parquet(folder.uri)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.uri)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` wrote within it."""
+    written: list[OwnLocation] = []
+    outer = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in written:
+            folder.discard()
+
+
+def _new_work_location(spark: SparkSession, purpose: str) -> OwnLocation:
+    return (shared_folder(spark) / f"tillflow-{spark.sparkContext.applicationId}").new_child(purpose)
