@@ -29,7 +29,8 @@ def test_a_resent_document_replaces_the_first_even_in_another_index(spark, tmp_p
 
 def test_documents_survive_wherever_a_file_is_split(spark, tmp_path):
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "53"})
-    rows = [("i", f"é{n}", json.dumps({"index": {"n": n}, "text": '\n{"index":{"_index":' * (n % 3)})) for n in range(40)]
+    lookalike = '\n{"index":{"_index":'
+    rows = [("i", f"é{n}", json.dumps({"index": {"n": n}, "text": lookalike * (n % 3)})) for n in range(40)]
     index = BulkFileIndex(session, str(tmp_path))
 
     index.replace(frame(session, DOCUMENTS, rows).coalesce(1))

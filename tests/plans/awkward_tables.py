@@ -16,7 +16,16 @@ from tests.building import arrow_table, at
 from tillflow.schemas import TABLES
 
 CATEGORIES = ["Lighting", "Lighting", "Lighting", "lighting", "Lighting ", "Café & Tea", "", None]
-NAMES = ['Compact 24" Desk-Lamp', "LAMP, compact\\", "Compact Clamp", "compact élamp 𠀀lamp", "🫖lamp compact", "茶 🫖\tBowl", "", None]
+NAMES = [
+    'Compact 24" Desk-Lamp',
+    "LAMP, compact\\",
+    "Compact Clamp",
+    "compact élamp 𠀀lamp",
+    "🫖lamp compact",
+    "茶 🫖\tBowl",
+    "",
+    None,
+]
 AMOUNTS = [19.99, 0.25, 250.5, 1e7, 0.0, -12.75, None]
 BROKEN_PAYLOADS = [
     None,
@@ -157,7 +166,8 @@ class TableMaker(Random):
 
     def stored_sales(self) -> list:
         # The days around a leap day, both clock changes, and the starts of quarters.
-        anchors = [(2023, 2, 27), (2023, 3, 31), (2024, 2, 27), (2024, 3, 9), (2024, 6, 30), (2024, 9, 29), (2024, 11, 2)]
+        anchors = [(2023, 2, 27), (2023, 3, 31), (2024, 2, 27), (2024, 3, 9)]
+        anchors += [(2024, 6, 30), (2024, 9, 29), (2024, 11, 2)]
 
         def moment() -> datetime:
             span = timedelta(hours=self.randrange(72), microseconds=self.choice([0, 0, -1]))
@@ -229,10 +239,8 @@ class TableMaker(Random):
         ]
 
     def shoppers(self) -> list:
-        return [
-            (f"c-{n}", self.choice(["home", "Home", None]), self.choice(["A", "B", None]), self.choice(["N", None]), None)
-            for n in range(20)
-        ]
+        details = (["home", "Home", None], ["A", "B", None], ["N", None], [None])
+        return [(f"c-{n}", *map(self.choice, details)) for n in range(20)]
 
     def products(self) -> list:
         return [

@@ -47,15 +47,9 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_text(value: Column) -> Column:
-    """A variant as text if it is a JSON string; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number; null for quoted numbers and everything else."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    """A variant as a double if it is a JSON number. Written out again, anything else fails the cast."""
+    return F.to_json(value).try_cast("double")
 
 
 def json_int(value: Column) -> Column:

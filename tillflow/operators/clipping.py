@@ -82,7 +82,8 @@ def _ends_and_bulk(remaining: DataFrame, bulk_ranges: DataFrame) -> DataFrame:
         .agg(
             F.collect_list(F.when(bulk.isNull(), F.col("value"))).alias("ends"),
             F.count(bulk).alias("bulk_count"),
-            F.zeroifnull(F.avg(bulk)).alias("bulk_mean"),
+            # Averaging distances keeps the mean of equal values exact, so rounding cannot make them outliers.
+            F.zeroifnull(F.min("bulk_from") + F.avg(bulk - F.col("bulk_from"))).alias("bulk_mean"),
             F.zeroifnull(F.var_pop(bulk)).alias("bulk_variance"),
             F.coalesce(F.min(bulk), F.lit(np.inf)).alias("bulk_min"),
             F.coalesce(F.max(bulk), F.lit(-np.inf)).alias("bulk_max"),

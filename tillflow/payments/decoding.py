@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.json_values import fields_type, json_number, json_text, parse_object
+from tillflow.functions.json_values import fields_type, json_number, parse_object
 from tillflow.operators.rows import with_computed
 from tillflow.schemas import POSITION
 
@@ -47,14 +47,10 @@ def decode_payments(messages: DataFrame) -> DataFrame:
     types = dict.fromkeys(DECLARED_FIELDS, "string") | {"amount": "variant", "transactionTime": "variant"}
     parsed = with_computed(messages, "sent", parse_object("payload", fields_type(types)))
     fields = parsed.select(*POSITION, "sent.*").withColumnsRenamed(DECLARED_FIELDS)
-    millis = json_number(F.col("transaction_ts"))
+    numbers = fields.withColumns({name: json_number(F.col(name)) for name in ("amount", "transaction_ts")})
+    millis = F.col("transaction_ts")
     plausible = (millis >= 0) & (millis < _MILLIS_LIMIT)
-    return fields.withColumns(
-        {
-            "amount": json_number(F.col("amount")),
-            "transaction_ts": F.when(plausible, F.timestamp_millis(F.col("transaction_ts").try_cast("bigint"))),
-        }
-    )
+    return numbers.withColumn("transaction_ts", F.when(plausible, F.timestamp_millis(F.floor(millis))))
 
 
 def normalize_payments(messages: DataFrame, columns: Sequence[str] = tuple(SPELLINGS)) -> DataFrame:
@@ -76,8 +72,8 @@ def normalize_payments(messages: DataFrame, columns: Sequence[str] = tuple(SPELL
 
 
 def _amount(sent: Column) -> Column:
-    text = json_text(sent)
-    return F.coalesce(json_number(sent), F.when(text.rlike(r"^-?\d+(?:\.\d+)?\z"), text.cast("double")))
+    quoted = F.regexp_extract(F.to_json(sent), r'^"(-?\d+(?:\.\d+)?)"\z', 1)
+    return F.coalesce(json_number(sent), quoted.try_cast("double"))
 
 
 def _epoch_time(text: Column) -> Column:

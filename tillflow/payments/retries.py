@@ -75,8 +75,8 @@ def _unseen_payments(batch: DataFrame, seen: DataFrame, retention: timedelta) ->
         )
     )
     interval_before = F.lag("last_at").over(Window.partitionBy(*_IDENTITY).orderBy("interval"))
-    silence = micros_between(interval_before, "first.received_at")
-    firsts = intervals.withColumn("silence", silence).where(F.coalesce(F.col("silence") > micros(retention), F.lit(True)))
+    is_retry = micros_between(interval_before, "first.received_at") <= micros(retention)
+    firsts = intervals.withColumn("is_retry", is_retry).where("is_retry IS NOT TRUE")
     earlier = seen.toDF("seen_id", "seen_at")
     seen_lately = (F.col("transaction_id") == F.col("seen_id")) & (
         micros_between("seen_at", "received_at") <= micros(retention)

@@ -47,6 +47,11 @@ def daily_sales_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.daily_sales_by_dimension(_sales(spark, data_dir), read_table(spark, data_dir, "shoppers"))
 
 
+def sales_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sales in each currency."""
+    return breakdowns.sales_by_currency(_sales(spark, data_dir))
+
+
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report, with subtotals down month, region, country and category."""
     return breakdowns.monthly_rollup(_sales(spark, data_dir), read_table(spark, data_dir, "shoppers"))

@@ -1,4 +1,4 @@
-"""Sales by product, place and customer segment."""
+"""Sales by product, currency, place and customer segment."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def daily_sales_by_dimension(sales: DataFrame, shoppers: DataFrame) -> DataFrame
     return by_dimension.groupBy("sales_date", "dimension", "dimension_value").agg(*_cell_sums())
 
 
+def sales_by_currency(sales: DataFrame) -> DataFrame:
+    """Each day's sales per currency. Unlike the warehouse's totals, these never add unlike amounts."""
+    return booked_sales(sales).groupBy("sales_date", "currency").agg(*count_and_total())
+
+
 def monthly_rollup(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Subtotals down month, region, country and category; ``depth`` says how many of them apply."""
     booked = booked_sales(sales).select(

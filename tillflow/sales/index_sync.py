@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import ISO_MILLIS, json_object
 from tillflow.functions.times import micros, utc_date
+from tillflow.sales.decoding import SALE_COLUMNS
 from tillflow.sales.enrichment import with_shopper
 from tillflow.sinks.index import Index, daily_index, documents
 from tillflow.sinks.layout import clustered_by_day
@@ -49,5 +50,5 @@ def _daily_documents(sales: DataFrame, shoppers: DataFrame, poll_no: int) -> Dat
         clustered_by_day(with_shopper(sales, shoppers, "segment"), utc_date(filing_time()), "transaction_id"),
         daily_index(INDEX_PREFIX, filing_time(), "yyyy-MM-dd"),
         F.col("transaction_id"),
-        json_object(*sales.columns, "segment", F.lit(poll_no).alias("poll_no"), time_format=ISO_MILLIS),
+        json_object(*SALE_COLUMNS, "updated_at", "segment", F.lit(poll_no).alias("poll_no"), time_format=ISO_MILLIS),
     )
