@@ -51,6 +51,19 @@ def test_the_warehouse_counts_every_sale_once_across_crashes(spark, source, run,
     assert rows_of(stores.dead_letters.read(), "offset_no", "payload", "reason") == [(5, "{", "not_object")]
 
 
+def test_an_older_sale_in_a_later_batch_counts_but_overwrites_nothing(spark, source, run, output_path):
+    stores = open_stores(spark, output_path, output_path)
+    newer, older = (1, 0, at(), None, sale("a", 1)), (0, 9, at(), None, sale("a", 2))
+
+    for delivery in ([newer], [older], messages("{")):
+        wait_for(start_warehouse(source.deliver(delivery), stores, run))
+
+    ((document,),) = rows_of(stores.index.read(), "document")
+    assert json.loads(document)["totalAmount"] == 1
+    assert rows_of(stores.transactions.read(), "total_amount") == [(1,)]
+    assert rows_of(stores.totals[PER_DAY].read()) == [(MARCH_1, 3)]
+
+
 def test_a_fresh_checkpoint_rebuilds_the_totals_instead_of_doubling_them(spark, source, output_path, capsys):
     stores = open_stores(spark, output_path, output_path)
     source.deliver(messages(sale("a", 5)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import rows_of
-from tillflow.sinks.tables import AppendTable, KeyedTable
+from tillflow.sinks.tables import AppendTable, KeyedTable, segments_to_keep
 from tillflow.storage import Journal, Location, discarding_intermediates, materialize, shared_folder
 
 SCHEMA = "key string, value bigint"
@@ -44,6 +44,18 @@ def test_small_upserts_leave_a_large_segment_alone(spark, table):
     assert table.read().count() == 20_001
 
 
+@pytest.mark.parametrize("batch_sizes", [[500] * 1000, range(2000, 1000, -1), range(1, 1001)])
+def test_segments_and_rewrites_stay_logarithmic(batch_sizes):
+    sizes, written = [], 0
+    for batch_size in batch_sizes:
+        kept = segments_to_keep(sizes, small_bytes=100)
+        sizes[kept:] = [sum(sizes[kept:]) + batch_size]
+        written += sizes[-1]
+        assert len(sizes) <= 11
+
+    assert written <= 11 * sum(batch_sizes)
+
+
 def test_a_failed_upsert_leaves_the_table_and_its_marks(spark, table):
     table.upsert(frame(spark, SCHEMA, [("a", 1)]), marks={"batch": 1})
 

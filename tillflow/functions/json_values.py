@@ -1,6 +1,7 @@
 """Strict reading and uniform writing of JSON objects."""
 
 from collections.abc import Mapping
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# The last field of the frame around a parsed text. No sender can guess it and close the frame early.
+_SEAL = f"end_{token_hex(8)}"
 
 
 def fields_type(fields: Mapping[str, str]) -> str:
@@ -27,11 +30,11 @@ def parse_object(text: Column | str, object_type: str) -> Column:
     one. Parsing the text inside a frame makes both an error. Use ``string`` and ``variant`` for the
     values: they accept anything, so that one unfit field does not spoil the others.
     """
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"body array<{object_type}>, closed boolean, fault string", _STANDARD_JSON)
+    framed = F.concat(F.lit('{"body":['), text, F.lit(f'],"{_SEAL}":true}}'))
+    frame = F.from_json(framed, f"body array<{object_type}>, {_SEAL} boolean, fault string", _STANDARD_JSON)
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["body"]) == 1)
+        whole = parsed[_SEAL] & parsed["fault"].isNull() & (F.size(parsed["body"]) == 1)
         return F.when(whole, F.get(parsed["body"], 0))
 
     return F.get(F.transform(F.array(frame), only_value), 0)

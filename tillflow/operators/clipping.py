@@ -22,6 +22,8 @@ _OUTCOMES = (
     "key string, row_count bigint, kept bigint, rounds int, mean double, stddev double, "
     "low double, high double, settled boolean"
 )
+# What a key carries from pass to pass, and its values before the first.
+_PROGRESS = {"row_count": 0, "rounds": 0, "low": -np.inf, "high": np.inf}
 # A task is given at most this many blocks' worth of one key's values: 4 MB with the default block size.
 _DETAILED_BLOCKS = 32
 # The shares of a large key that may serve as each of its ends, widest first.
@@ -43,14 +45,14 @@ def clipped_statistics(df: DataFrame, key: str, value: str, deviations: float) -
     detail_limit = _DETAILED_BLOCKS * min_block_rows(df.sparkSession)
 
     large_keys = materialize(sizes.where(F.col("row_count") > detail_limit).select("key"), "large-keys")
-    remaining = values.withColumns({"row_count": F.lit(0), "rounds": F.lit(0)})
+    remaining = values.withColumns({name: F.lit(start) for name, start in _PROGRESS.items()})
     of_large_keys = lookup(values, large_keys, ["key"], "inner")
     settled = []
     while True:
         condensed = _ends_and_bulk(remaining, _bulk_ranges(of_large_keys, detail_limit))
         outcomes = materialize(condensed.mapInPandas(partial(_clip_batches, deviations), _OUTCOMES), "clipped")
         settled.append(outcomes.where("settled"))
-        unsettled = outcomes.where(~F.col("settled")).select("key", "row_count", "rounds", "low", "high")
+        unsettled = outcomes.where(~F.col("settled")).select("key", *_PROGRESS)
         if unsettled.isEmpty():
             break
         in_range = F.col("value").between(F.col("low"), F.col("high"))
@@ -78,7 +80,7 @@ def _ends_and_bulk(remaining: DataFrame, bulk_ranges: DataFrame) -> DataFrame:
     bulk = F.when(F.col("value").between(F.col("bulk_from"), F.col("bulk_to")), F.col("value"))
     return (
         lookup(remaining, bulk_ranges, ["key"])
-        .groupBy("key", "row_count", "rounds")
+        .groupBy("key", *_PROGRESS)
         .agg(
             F.collect_list(F.when(bulk.isNull(), F.col("value"))).alias("ends"),
             F.count(bulk).alias("bulk_count"),
@@ -107,8 +109,7 @@ def _clip_keys(keys: pd.DataFrame, deviations: float) -> pd.DataFrame:
     per_key = partial(np.bincount, minlength=len(keys))
 
     row_count = np.maximum(keys["row_count"], bulk_count + per_key(owners))
-    rounds = keys["rounds"].to_numpy(copy=True)
-    low, high = np.full(len(keys), -np.inf), np.full(len(keys), np.inf)
+    rounds, low, high = (keys[name].to_numpy(copy=True) for name in ("rounds", "low", "high"))
     bulk_intact = np.ones(len(keys), dtype=bool)
     while True:
         kept = bulk_count + per_key(owners)

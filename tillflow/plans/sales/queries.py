@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import utc_date
 from tillflow.operators.rows import labelled_union, with_json_fields
 from tillflow.sales import corrections, decoding, encoding, index_sync, streams, totals, validation, warehouse
+from tillflow.sales.versions import latest_sales
 from tillflow.schemas import ARRIVAL, TABLES
 from tillflow.sinks.index import BulkFileIndex, index_day
 from tillflow.sinks.tables import AppendTable
@@ -111,7 +112,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_table(spark, work_folder(spark, "warehouse"), warehouse.TRANSACTIONS)
     stored = read_table(spark, data_dir, "stored_sales")
     table.upsert(stored)
-    changes = materialize(warehouse.latest_sales(decode_sales(spark, data_dir)), "changes")
+    changes = materialize(latest_sales(decode_sales(spark, data_dir)), "changes")
     table.upsert(changes)
 
     known = stored.select("transaction_id", F.lit("updated").alias("outcome"))
@@ -133,7 +134,7 @@ def database_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_sale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each transaction's last sale as a JSON document, and read the index back."""
     index = BulkFileIndex(spark, work_folder(spark, "sales-index"))
-    index.upsert(encoding.sale_documents(warehouse.latest_sales(decode_sales(spark, data_dir))))
+    index.upsert(encoding.sale_documents(latest_sales(decode_sales(spark, data_dir))))
     fields = "productName string, transactionDate bigint, totalAmount double"
     return with_json_fields(index.read().select("doc_id", "document"), "document", fields).toDF(
         "doc_id", "document", "product_name", "transaction_ms", "total_amount"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.amounts import total
-from tillflow.operators.rows import last_per_key
 from tillflow.sales.totals import booked_sales
+from tillflow.sales.versions import latest_sales
 from tillflow.schemas import ARRIVAL
 from tillflow.session import cached
 from tillflow.sinks.tables import KeyedTable
@@ -37,10 +37,7 @@ def start_corrected_totals(sales: DataFrame, totals: KeyedTable, run: StreamRun)
     state = CarriedState(sales.sparkSession, run, _VERSIONS, ["transaction_id"])
 
     def step(batch: DataFrame, batch_name: str) -> None:
-        with (
-            cached(state.read_for(batch)) as replaced,
-            cached(last_per_key(batch.unionByName(replaced), ["transaction_id"], ARRIVAL)) as current,
-        ):
+        with cached(state.read_for(batch)) as replaced, cached(latest_sales(batch.unionByName(replaced))) as current:
             # Changes must not be applied twice, so the totals remember which batch they last took.
             if totals.marks().get("batch") != batch_name:
                 entries = _entries(current, sign=1).unionByName(_entries(replaced, sign=-1))

@@ -68,7 +68,7 @@ def inspect_messages(messages: DataFrame, text_limit: int | None = None) -> Data
         F.when(F.col("time.instant").isNull(), "bad_time"),
     ]
     if text_limit is not None:
-        lengths = [F.length(sale[name]) for name, kind in _FIELD_TYPES.items() if kind == "string"]
+        lengths = [F.length(sale[name]) for name in _fields_of_type("string")]
         problems.append(F.when(F.greatest(*lengths) > text_limit, "too_long"))
     return (
         with_computed(timed, "reason", F.coalesce(*problems))
@@ -80,7 +80,7 @@ def inspect_messages(messages: DataFrame, text_limit: int | None = None) -> Data
             }
         )
         .drop("instant")
-        .fillna(0, list(SALE_FIELDS))
+        .fillna(0, _fields_of_type("double", "int"))
         .withColumnsRenamed(SALE_FIELDS)
     )
 
@@ -105,25 +105,27 @@ def rejected_messages(inspected: DataFrame) -> DataFrame:
     )
 
 
+def _fields_of_type(*kinds: str) -> list[str]:
+    return [name for name, kind in _FIELD_TYPES.items() if kind in kinds]
+
+
 def _plain_sale_pattern() -> str:
     """Matches only payloads without a shape problem, though not all of them."""
-    members = []
-    for kind, value in _PLAIN_VALUES.items():
-        names = "|".join(name for name in SALE_FIELDS if _FIELD_TYPES[name] == kind)
-        members.append(f'"(?:{names})": ?(?:{value}|null)')
-    return rf'^\{{(?:(?:{"|".join(members)})(?:, ?(?=")|(?=\}})))*+\}}\z'
+    member = "|".join(
+        f'"(?:{"|".join(_fields_of_type(kind))})": ?(?:{value}|null)' for kind, value in _PLAIN_VALUES.items()
+    )
+    comma_or_end = r', ?(?=")|(?=\})'
+    return rf"^\{{(?:(?:{member})(?:{comma_or_end}))*+\}}\z"
 
 
 def _shape_problem(payload: str) -> Column:
     """Why a payload is not an object of properly typed sale fields, or null if it is."""
-    numbers = [name for name, kind in _FIELD_TYPES.items() if kind == "double"]
-    whole_numbers = [name for name, kind in _FIELD_TYPES.items() if kind == "int"]
 
     def field_problem(field: Column) -> Column:
         name, sent_as = field["key"], json_type(field["value"])
         fits = (
-            F.when(name.isin(whole_numbers), json_int(field["value"]).isNotNull())
-            .when(name.isin(numbers), sent_as == "number")
+            F.when(name.isin(_fields_of_type("int")), json_int(field["value"]).isNotNull())
+            .when(name.isin(_fields_of_type("double")), sent_as == "number")
             .otherwise(sent_as == "string")
         )
         unfit = ~fits & (sent_as != "null")

@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,22 @@ from tillflow.session import cached
 from tillflow.storage import Journal, Location, OwnLocation
 
 
+def segments_to_keep(sizes: Sequence[int], small_bytes: int) -> int:
+    """How many of a table's segments, given oldest first, the next upsert leaves as they are.
+
+    A segment stays while it is not small and outweighs all newer ones together. So the number of segments,
+    and the number of times that a row is rewritten, both grow with the logarithm of the table's size.
+    """
+    outweighed = (age for age, size in enumerate(sizes) if size <= max(small_bytes, sum(sizes[age + 1 :])))
+    return next(outweighed, len(sizes))
+
+
 class KeyedTable:
     """A table with one row per key, in which null is a key value like any other.
 
     Each write goes to a new segment folder and counts only once a journal entry lists it, so a failed
     write leaves the previous table readable. Newer segments hide the rows of older ones. An upsert
-    rewrites just the newest segments, as long as they are small or of similar size, so its cost follows
-    the change rather than the table, and the number of segments stays logarithmic.
+    rewrites only the newest few, so its cost follows the change rather than the table.
     """
 
     text_limit = None
@@ -51,7 +61,7 @@ class KeyedTable:
         return [f"{self._folder.uri}/{name}" for name in self._journal.latest()[1].get("segments", {})]
 
     def marks(self) -> dict:
-        """The notes, such as a batch name, that writers saved together with their rows."""
+        """The notes, such as a batch name, that the last write saved together with its rows."""
         return self._journal.latest()[1].get("marks", {})
 
     def upsert(self, rows: DataFrame, *, marks: Mapping | None = None, keep: Column | None = None) -> None:
@@ -60,26 +70,20 @@ class KeyedTable:
         Rows that fail ``keep`` are left out of whatever this call writes, which lets old rows age out.
         """
         number, version = self._journal.latest()
-        segments = dict(version.get("segments", {}))
-        absorbed = [self._read_segment(f"{self._folder.uri}/{name}") for name in self._pop_absorbed(segments)]
-
-        def write(newest: DataFrame) -> dict[str, int]:
-            merged = self._overlay([*absorbed, newest])
-            return self._new_segment(merged if keep is None else merged.where(keep))
+        stored = list(version.get("segments", {}).items())
+        untouched = segments_to_keep([size for _, size in stored], self.small_segment_bytes)
+        absorbed = [self._read_segment(f"{self._folder.uri}/{name}") for name, _ in stored[untouched:]]
 
         rows = rows.select(*self.schema.names)
-        if absorbed:
-            with cached(rows):
-                segments |= write(rows)
-        else:
-            segments |= write(rows)
-        self._publish(number + 1, segments, {**version.get("marks", {}), **(marks or {})})
+        with cached(rows) if absorbed else nullcontext():
+            merged = self._overlay([*absorbed, rows])
+            written = self._new_segment(merged if keep is None else merged.where(keep))
+        self._publish(number + 1, dict(stored[:untouched]) | written, marks)
 
     def replace(self, rows: DataFrame, *, marks: Mapping | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        number, version = self._journal.latest()
-        segments = self._new_segment(rows.select(*self.schema.names))
-        self._publish(number + 1, segments, {**version.get("marks", {}), **(marks or {})})
+        number, _ = self._journal.latest()
+        self._publish(number + 1, self._new_segment(rows.select(*self.schema.names)), marks)
 
     def _write_segment(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -87,16 +91,6 @@ class KeyedTable:
     def _read_segment(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _pop_absorbed(self, segments: dict[str, int]) -> list[str]:
-        """Take out of ``segments`` (name to bytes, oldest first) those that the next write rewrites."""
-        absorbed, absorbed_bytes = [], 0
-        for name, size in reversed(list(segments.items())):
-            if size > max(self.small_segment_bytes, 2 * absorbed_bytes):
-                break
-            absorbed.insert(0, name)
-            absorbed_bytes += segments.pop(name)
-        return absorbed
-
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         """The rows of all layers, oldest first, without those whose key is in a later layer."""
         if not layers:
@@ -118,8 +112,8 @@ class KeyedTable:
         self._own_segments[segment.name] = segment
         return {segment.name: segment.size()}
 
-    def _publish(self, number: int, segments: dict[str, int], marks: dict) -> None:
-        entry = self._journal.add(number, {"segments": segments, "marks": marks})
+    def _publish(self, number: int, segments: dict[str, int], marks: Mapping | None) -> None:
+        entry = self._journal.add(number, {"segments": segments, "marks": dict(marks or {})})
         self._own_versions.append((entry, segments))
         if len(self._own_versions) > self.readable_versions:
             self._own_versions.popleft()[0].discard()
@@ -144,13 +138,13 @@ class AppendTable:
     def batch_names(self) -> list[str]:
         return self._folder.names()
 
-    def append(self, rows: DataFrame, batch_name: str) -> None:
-        """Add ``rows``, unless a batch of this name is already there."""
+    def append(self, rows: DataFrame, batch_name: str) -> bool:
+        """Add ``rows``, unless a batch of this name is already there. Returns whether they were added."""
         target = self._folder / batch_name
         if target.exists():
             # A stateful stream saves its state only as its batch is read, even a batch that is not needed.
             rows.write.format("noop").mode("append").save()
-            return
+            return False
         draft = self._folder.new_child("_draft")
         try:
             rows.select(*self.schema.names).write.parquet(draft.uri)
@@ -158,6 +152,7 @@ class AppendTable:
             draft.discard()
             raise
         draft.move_to(target)
+        return True
 
     def read(self) -> DataFrame:
         if not self._folder.exists():

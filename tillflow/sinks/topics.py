@@ -58,8 +58,8 @@ class FolderTopic:
                 "received_at": F.current_timestamp(),
             }
         )
-        self._table.append(placed, batch_name)
-        self._batches += 1
+        if self._table.append(placed, batch_name):
+            self._batches += 1
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -36,7 +36,7 @@ class StreamRun:
 
 
 def each_batch(
-    stream: DataFrame, run: StreamRun, write: Callable[[DataFrame, str], None], mode: str = "append"
+    stream: DataFrame, run: StreamRun, write: Callable[[DataFrame, str], object], mode: str = "append"
 ) -> StreamingQuery:
     """Call ``write(rows, batch_name)`` for every micro-batch.
 
