@@ -6,6 +6,8 @@ from secrets import token_hex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.logic import let
+
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -37,7 +39,7 @@ def parse_object(text: Column | str, object_type: str) -> Column:
         whole = parsed[_SEAL] & parsed["fault"].isNull() & (F.size(parsed["body"]) == 1)
         return F.when(whole, F.get(parsed["body"], 0))
 
-    return F.get(F.transform(F.array(frame), only_value), 0)
+    return let(frame, only_value)
 
 
 def json_type(value: Column) -> Column:

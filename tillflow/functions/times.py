@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.numbers import floor_divide
+
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -29,11 +31,6 @@ def shifted(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
-def floor_divide(number: Column, divisor: int) -> Column:
-    """Whole-number division that rounds down and stays exact for all 64-bit values."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def interval_number(time: Column | str, span: timedelta) -> Column:
     """Which epoch-aligned interval of length ``span`` holds ``time``."""
     return floor_divide(F.unix_micros(time), micros(span))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import floor_divide
+from tillflow.functions.logic import holds
+from tillflow.functions.numbers import floor_divide
 from tillflow.operators.ordered import Ordering, RunningMax
 from tillflow.operators.skew import lookup, min_block_rows
 from tillflow.session import cached
@@ -75,9 +76,7 @@ class EventAssembly:
     def _step(self, lines: DataFrame, batch_name: str) -> None:
         carried = self._state.read_for(lines)
         progress = carried.select("log_file", F.col("last_line").alias("_taken"))
-        fresh = lookup(lines, progress, ["log_file"]).where(
-            F.col("_taken").isNull() | (F.col("line_no") > F.col("_taken"))
-        )
+        fresh = lookup(lines, progress, ["log_file"]).where(~holds(F.col("line_no") <= F.col("_taken")))
         with cached(_pieces(fresh)) as pieces:
             edges = pieces.where("NOT is_whole").drop("is_whole").unionByName(carried.dropna(subset=["message"]))
             with cached(_join_pieces(edges)) as joined:

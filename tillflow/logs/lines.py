@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.logic import let
+
 # A line's opening time and level, and the layout of that time, which is in UTC.
 _HEADER = r"^\[([^\]]*)\] ([A-Z]+) "
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}\z"
@@ -63,7 +65,7 @@ def key_value_pairs(attributes: Column) -> Column:
         return F.when(F.size(pieces) > 0, F.map_from_entries(F.sort_array(entries)))
 
     last_first = F.reverse(F.regexp_extract_all(attributes, F.lit(r"(?<![^, ])[^, =]+=[^, ]+"), 0))
-    return F.get(F.transform(F.array(last_first), to_map), 0)
+    return let(last_first, to_map)
 
 
 def _capture(text: str, pattern: str, group: int) -> Column:

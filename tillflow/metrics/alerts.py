@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.logic import holds
 from tillflow.functions.times import MINUTE, SECOND, micros, micros_between
 from tillflow.metrics.series import SERIES, has_value
 from tillflow.operators.ordered import Ordering, Previous, RunningMax
@@ -45,7 +46,7 @@ class AlertRule:
 
     def held(self, since: str, until: str) -> Column:
         """Whether a run that began at ``since`` has fired by ``until``; false if there is no such run."""
-        return (micros_between(since, until) >= micros(self.hold)).eqNullSafe(True)
+        return holds(micros_between(since, until) >= micros(self.hold))
 
 
 REQUEST_LATENCY = AlertRule(r"kafka[.]request<type=Latency, name=Ms(, .+)?><>Value", limit=100)
@@ -91,9 +92,7 @@ def start_alerting(samples: DataFrame, rule: AlertRule, topic: Topic, run: Strea
     def step(batch: DataFrame, batch_name: str) -> None:
         carried = state.read_for(batch)
         progress = carried.select(*SERIES, F.col("scraped_at").alias("_seen"))
-        fresh = lookup(batch, progress, SERIES).where(
-            F.col("_seen").isNull() | (F.col("scraped_at") > F.col("_seen"))
-        )
+        fresh = lookup(batch, progress, SERIES).where(~holds(F.col("scraped_at") <= F.col("_seen")))
         resumed = fresh.drop("_seen").withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
         with cached(resumed), cached(_trace_runs(resumed, rule)) as traced:
             topic.publish(keyed_json(_notifications(traced.where("is_new"), rule), "host"), batch_name)
@@ -112,7 +111,7 @@ def _trace_runs(samples: DataFrame, rule: AlertRule) -> DataFrame:
         samples.distinct(), breach_before=Previous(F.when(rule.breached(), F.col("scraped_at")))
     )
     close_behind = micros_between("breach_before", "scraped_at") <= micros(rule.max_gap)
-    continues = rule.breached() & close_behind.eqNullSafe(True)
+    continues = rule.breached() & holds(close_behind)
     own_start = F.when(rule.breached() & ~continues, F.coalesce("pending_at", "scraped_at"))
     started = ordering.annotate(stepped, start_before=RunningMax(own_start, inclusive=False))
     return started.withColumns(

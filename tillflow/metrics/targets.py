@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import SECOND, floor_divide, micros, micros_between
+from tillflow.functions.numbers import floor_divide
+from tillflow.functions.times import SECOND, micros, micros_between
 from tillflow.operators.ordered import Ordering, Previous
 
 # The scrape configuration: job names, the port that servers expose, and how often they are asked.

@@ -14,7 +14,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import floor_divide
+from tillflow.functions.numbers import floor_divide
 from tillflow.operators.skew import HotKeys, min_block_rows
 
 

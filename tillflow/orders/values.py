@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.orders.lines import current_orders, priced_lines, with_product
 
 

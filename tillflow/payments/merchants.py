@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.operators.rows import last_per_key, with_json_fields
 from tillflow.payments.decoding import decode_payments
 from tillflow.payments.retries import first_attempts

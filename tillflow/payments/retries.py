@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.logic import holds
 from tillflow.functions.times import DAY, interval_number, micros, micros_between
 from tillflow.operators.rows import first_per_key
 from tillflow.schemas import ARRIVAL, POSITION
@@ -76,7 +77,7 @@ def _unseen_payments(batch: DataFrame, seen: DataFrame, retention: timedelta) ->
     )
     interval_before = F.lag("last_at").over(Window.partitionBy(*_IDENTITY).orderBy("interval"))
     is_retry = micros_between(interval_before, "first.received_at") <= micros(retention)
-    firsts = intervals.withColumn("is_retry", is_retry).where("is_retry IS NOT TRUE")
+    firsts = intervals.withColumn("is_retry", holds(is_retry)).where("NOT is_retry")
     earlier = seen.toDF("seen_id", "seen_at")
     seen_lately = (F.col("transaction_id") == F.col("seen_id")) & (
         micros_between("seen_at", "received_at") <= micros(retention)

@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.amounts import total
 from tillflow.functions.json_values import json_type, parse_object
-from tillflow.functions.times import (
-    DAY,
-    HOUR,
-    SECOND,
-    interval_number,
-    interval_start,
-    interval_text,
-    micros_between,
-)
+from tillflow.functions.logic import holds
+from tillflow.functions.numbers import total
+from tillflow.functions.times import DAY, HOUR, SECOND, interval_number, interval_start, interval_text, micros_between
 from tillflow.operators.ordered import Ordering, Previous, RunningSum
 from tillflow.payments.decoding import DECLARED_FIELDS
 from tillflow.sinks.warehouse import Table, TableSpec
@@ -135,4 +128,4 @@ def field_profile(messages: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
-    return profile.withColumn("in_schema", F.col("field_name").isin(*DECLARED_FIELDS).eqNullSafe(True))
+    return profile.withColumn("in_schema", holds(F.col("field_name").isin(*DECLARED_FIELDS)))

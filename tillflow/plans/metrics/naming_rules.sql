@@ -1,48 +1,45 @@
--- The naming rules in order, with \n for the n-th capture. The pair rules repeat for two, one and no pairs.
-WITH pairs (pair_count, pairs, first_may_be_empty, pair_labels) AS (
-    VALUES
-        (2, ', (.+)=(.+), (.+)=(.+)', ', (.+)=(.*), (.+)=(.+)', ['\4=\5', '\6=\7']),
-        (1, ', (.+)=(.+)', ', (.+)=(.*)', ['\4=\5']),
-        (0, '', '', [])
-), rules (family, place, pattern, name, metric_type, labels) AS (
-    SELECT * FROM (VALUES
-        ('client', 11,
-            'kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>Value',
-            'kafka_server_\1_\2', 'GAUGE', ['clientId=\3', 'topic=\4', 'partition=\5']),
-        ('client', 12,
-            'kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>Value',
-            'kafka_server_\1_\2', 'GAUGE', ['clientId=\3', 'broker=\4:\5']),
-        ('client', 13, 'kafka.coordinator.(\w+)<type=(.+), name=(.+)><>Value',
-            'kafka_coordinator_\1_\2_\3', 'GAUGE', []),
-        ('quota', 31, 'kafka.server<type=(.+), user=(.+), client-id=(.+)><>([a-z-]+)',
-            'kafka_server_quota_\4', 'GAUGE', ['resource=\1', 'user=\2', 'clientId=\3']),
-        ('quota', 32, 'kafka.server<type=(.+), client-id=(.+)><>([a-z-]+)',
-            'kafka_server_quota_\3', 'GAUGE', ['resource=\1', 'clientId=\2']),
-        ('quota', 33, 'kafka.server<type=(.+), user=(.+)><>([a-z-]+)',
-            'kafka_server_quota_\3', 'GAUGE', ['resource=\1', 'user=\2']),
-        ('percent', 61, 'kafka.(\w+)<type=(.+), name=(.+)Percent\w*><>MeanRate',
-            'kafka_\1_\2_\3_percent', 'GAUGE', []),
-        ('percent', 62, 'kafka.(\w+)<type=(.+), name=(.+)Percent\w*><>Value',
-            'kafka_\1_\2_\3_percent', 'GAUGE', []),
-        ('percent', 63, 'kafka.(\w+)<type=(.+), name=(.+)Percent\w*, (.+)=(.+)><>Value',
-            'kafka_\1_\2_\3_percent', 'GAUGE', ['\4=\5'])
-    )
-    UNION ALL
-    SELECT 'rate', 23 - pair_count, 'kafka.(\w+)<type=(.+), name=(.+)PerSec\w*' || pairs || '><>Count',
-        'kafka_\1_\2_\3_total', 'COUNTER', pair_labels
-    FROM pairs
-    UNION ALL
-    SELECT 'generic', 43 - pair_count, 'kafka.(\w+)<type=(.+), name=(.+)' || pairs || '><>Value',
-        'kafka_\1_\2_\3', 'GAUGE', pair_labels
-    FROM pairs
-    UNION ALL
-    SELECT 'summary', 53 - pair_count, 'kafka.(\w+)<type=(.+), name=(.+)' || pairs || '><>Count',
-        'kafka_\1_\2_\3_count', 'COUNTER', pair_labels
-    FROM pairs
-    UNION ALL
-    SELECT 'summary', 56 - pair_count,
-        'kafka.(\w+)<type=(.+), name=(.+)' || first_may_be_empty || '><>(\d+)thPercentile',
-        'kafka_\1_\2_\3', 'GAUGE', pair_labels || ['quantile=0.\' || (4 + 2 * pair_count)]
-    FROM pairs
-)
-SELECT * FROM rules
+-- The standard naming rules of a Kafka server's beans, in order, with \n for the n-th capture.
+SELECT * FROM (VALUES
+    (1, 'client', 'kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>Value',
+        'kafka_server_\1_\2', 'GAUGE', ['clientId=\3', 'topic=\4', 'partition=\5']),
+    (2, 'client', 'kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>Value',
+        'kafka_server_\1_\2', 'GAUGE', ['clientId=\3', 'broker=\4:\5']),
+    (3, 'client', 'kafka.coordinator.(\w+)<type=(.+), name=(.+)><>Value',
+        'kafka_coordinator_\1_\2_\3', 'GAUGE', []),
+    (4, 'rate', 'kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, (.+)=(.+), (.+)=(.+)><>Count',
+        'kafka_\1_\2_\3_total', 'COUNTER', ['\4=\5', '\6=\7']),
+    (5, 'rate', 'kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, (.+)=(.+)><>Count',
+        'kafka_\1_\2_\3_total', 'COUNTER', ['\4=\5']),
+    (6, 'rate', 'kafka.(\w+)<type=(.+), name=(.+)PerSec\w*><>Count',
+        'kafka_\1_\2_\3_total', 'COUNTER', []),
+    (7, 'quota', 'kafka.server<type=(.+), user=(.+), client-id=(.+)><>([a-z-]+)',
+        'kafka_server_quota_\4', 'GAUGE', ['resource=\1', 'user=\2', 'clientId=\3']),
+    (8, 'quota', 'kafka.server<type=(.+), client-id=(.+)><>([a-z-]+)',
+        'kafka_server_quota_\3', 'GAUGE', ['resource=\1', 'clientId=\2']),
+    (9, 'quota', 'kafka.server<type=(.+), user=(.+)><>([a-z-]+)',
+        'kafka_server_quota_\3', 'GAUGE', ['resource=\1', 'user=\2']),
+    (10, 'generic', 'kafka.(\w+)<type=(.+), name=(.+), (.+)=(.+), (.+)=(.+)><>Value',
+        'kafka_\1_\2_\3', 'GAUGE', ['\4=\5', '\6=\7']),
+    (11, 'generic', 'kafka.(\w+)<type=(.+), name=(.+), (.+)=(.+)><>Value',
+        'kafka_\1_\2_\3', 'GAUGE', ['\4=\5']),
+    (12, 'generic', 'kafka.(\w+)<type=(.+), name=(.+)><>Value',
+        'kafka_\1_\2_\3', 'GAUGE', []),
+    (13, 'summary', 'kafka.(\w+)<type=(.+), name=(.+), (.+)=(.+), (.+)=(.+)><>Count',
+        'kafka_\1_\2_\3_count', 'COUNTER', ['\4=\5', '\6=\7']),
+    (14, 'summary', 'kafka.(\w+)<type=(.+), name=(.+), (.+)=(.*), (.+)=(.+)><>(\d+)thPercentile',
+        'kafka_\1_\2_\3', 'GAUGE', ['\4=\5', '\6=\7', 'quantile=0.\8']),
+    (15, 'summary', 'kafka.(\w+)<type=(.+), name=(.+), (.+)=(.+)><>Count',
+        'kafka_\1_\2_\3_count', 'COUNTER', ['\4=\5']),
+    (16, 'summary', 'kafka.(\w+)<type=(.+), name=(.+), (.+)=(.*)><>(\d+)thPercentile',
+        'kafka_\1_\2_\3', 'GAUGE', ['\4=\5', 'quantile=0.\6']),
+    (17, 'summary', 'kafka.(\w+)<type=(.+), name=(.+)><>Count',
+        'kafka_\1_\2_\3_count', 'COUNTER', []),
+    (18, 'summary', 'kafka.(\w+)<type=(.+), name=(.+)><>(\d+)thPercentile',
+        'kafka_\1_\2_\3', 'GAUGE', ['quantile=0.\4']),
+    (19, 'percent', 'kafka.(\w+)<type=(.+), name=(.+)Percent\w*><>MeanRate',
+        'kafka_\1_\2_\3_percent', 'GAUGE', []),
+    (20, 'percent', 'kafka.(\w+)<type=(.+), name=(.+)Percent\w*><>Value',
+        'kafka_\1_\2_\3_percent', 'GAUGE', []),
+    (21, 'percent', 'kafka.(\w+)<type=(.+), name=(.+)Percent\w*, (.+)=(.+)><>Value',
+        'kafka_\1_\2_\3_percent', 'GAUGE', ['\4=\5'])
+) AS rules (place, family, pattern, name, metric_type, labels)

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.sales.enrichment import with_shopper
-from tillflow.sales.periods import count_and_total
-from tillflow.sales.totals import booked_sales
+from tillflow.sales.totals import booked_sales, count_and_total
 
 
 def daily_sales_by_dimension(sales: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.sales.totals import booked_sales
 from tillflow.sales.versions import latest_sales
 from tillflow.schemas import ARRIVAL

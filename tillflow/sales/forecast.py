@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.sales.totals import category_totals
 from tillflow.session import ship_with_tasks
 from tillflow.storage import materialize

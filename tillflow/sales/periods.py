@@ -6,21 +6,17 @@ bounded by the calendar rather than by the number of sales.
 
 from datetime import time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.functions.times import shifted, utc_date
-from tillflow.sales.totals import booked_sales, category_totals
+from tillflow.sales.totals import booked_sales, category_totals, count_and_total
 
 # Derived figures are rounded to this many decimals, so that a verdict never hangs on floating-point dust.
 _DECIMALS = 6
 
 
-def count_and_total() -> list[Column]:
-    return [F.count("*").alias("sale_count"), total("total_amount").alias("total_sales")]
-
-
 def daily_sales(sales: DataFrame) -> DataFrame:
     return booked_sales(sales).groupBy("sales_date").agg(total("total_amount").alias("total_sales"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.functions.times import utc_date
 from tillflow.operators.ordered import Ordering, RunningSum
 from tillflow.sales.enrichment import enrich_sales

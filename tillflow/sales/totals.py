@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import total
+from tillflow.functions.numbers import total
 from tillflow.functions.times import utc_date
 from tillflow.operators.ordered import Ordering, RunningSum
 from tillflow.sinks.warehouse import TableSpec
@@ -24,6 +24,10 @@ def booked_sales(sales: DataFrame, clock: str = SALE_CLOCK) -> DataFrame:
     )
 
 
+def count_and_total() -> list[Column]:
+    return [F.count("*").alias("sale_count"), total("total_amount").alias("total_sales")]
+
+
 def category_totals(sales: DataFrame, clock: str = SALE_CLOCK) -> DataFrame:
     """Totals per day and category, the finest level, from which the others are rolled up."""
     booked = booked_sales(sales, clock)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.logic import holds
 from tillflow.functions.times import HOUR, interval_number, micros, shifted
 from tillflow.operators.skew import lookup
 from tillflow.shop.events import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART, is_timely, is_type, visitor_events
@@ -99,6 +100,6 @@ def unsettled_additions(additions: DataFrame, settlements: DataFrame, patience:
     settled = (F.col("last_within") >= time) | (F.col("first_after") <= deadline)
     return (
         lookup(waiting, summaries, [*_ITEM, "interval"])
-        .where(~settled.eqNullSafe(True))
+        .where(~holds(settled))
         .select("event_id", *_ITEM, deadline.alias("abandoned_at"))
     )

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import total
+from tillflow.functions.logic import holds
+from tillflow.functions.numbers import total
 from tillflow.functions.times import MINUTE, micros, micros_between
 
 PRODUCT_VIEW = "product_view"
@@ -44,4 +45,4 @@ def visitor_events(events: DataFrame) -> DataFrame:
 
 def is_timely(max_drift: timedelta) -> Column:
     """Whether an event has a time within ``max_drift`` of its arrival, either way."""
-    return (F.abs(micros_between("event_time", "received_at")) <= micros(max_drift)).eqNullSafe(True)
+    return holds(F.abs(micros_between("event_time", "received_at")) <= micros(max_drift))

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.logic import holds
 from tillflow.functions.times import interval_number, micros, micros_between, utc_date
 from tillflow.operators.ordered import Ordering, Previous
 from tillflow.operators.rows import labelled_union
@@ -45,12 +46,12 @@ def cart_abandonment(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     timeline = Window.partitionBy("visitor_id").orderBy("first_at")
     continues = micros_between(F.lag("last_at").over(timeline), "first_at") <= micros(gap)
     sessions = (
-        intervals.withColumn("starts_at", F.when(~continues.eqNullSafe(True), F.col("first_at")))
+        intervals.withColumn("starts_at", F.when(~holds(continues), F.col("first_at")))
         .withColumn("session_start", F.max("starts_at").over(timeline))
         .groupBy("visitor_id", "session_start")
         .agg(F.max("last_addition").alias("last_addition"), F.max("last_purchase").alias("last_purchase"))
     )
-    abandoned = F.col("last_purchase").isNull() | (F.col("last_purchase") < F.col("last_addition"))
+    abandoned = ~holds(F.col("last_purchase") > F.col("last_addition"))
     days = (
         sessions.where(F.col("last_addition").isNotNull())
         .groupBy(utc_date("session_start").alias("session_date"))
