@@ -14,7 +14,7 @@ ROWS = 30_000
 
 def one_third_hot(spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
-    return spark.range(ROWS).select(key.alias("key"), "id", F.lit(at()).alias("time"))
+    return spark.range(ROWS, numPartitions=64).select(key.alias("key"), "id", F.lit(at()).alias("time"))
 
 
 def largest_group(df, *columns):
@@ -43,12 +43,12 @@ def test_a_small_table_is_not_cut(spark):
     assert not HotKeys.sample(one_third_hot(spark, 5000), ["key"], ["id"])
 
 
-@pytest.mark.parametrize("hot_key", [5, None])
-def test_lookup_spreads_a_hot_key_over_the_tasks(strained, hot_key):
+@pytest.mark.parametrize(("hot_key", "columns"), [(5, ["key", "id"]), (None, ["key", "id"]), (5, ["key"])])
+def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(strained, hot_key, columns):
     strained.conf.set("spark.sql.adaptive.enabled", "false")
     dimension = strained.range(1000).select(F.col("id").alias("key"), F.lit("x").alias("name"))
 
-    joined = lookup(one_third_hot(strained, hot_key), dimension, ["key"])
+    joined = lookup(one_third_hot(strained, hot_key).select(*columns), dimension, ["key"])
 
     assert largest_group(joined.select(F.spark_partition_id().alias("task")), "task") < ROWS / 4
 

@@ -1,8 +1,10 @@
 """Small building blocks for shaping rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +35,19 @@ def with_json_fields(df: DataFrame, column: str, schema: str) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.from_json(column, schema))))
 
 
+def thin_out_copies(df: DataFrame, row_id: str) -> DataFrame:
+    """Drop most repeats of an id without a shuffle, by keeping one per Arrow batch.
+
+    On a stream ``dropDuplicates`` has no such first step, and would send a flood of copies to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
+
+    return df.mapInArrow(first_of_each, df.schema)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least ``order``. Every task reduces its own rows before the shuffle."""
     return _one_per_key(df, keys, order, F.min_by)

@@ -116,8 +116,10 @@ def lookup(
     if not hot:
         return facts.join(dimension, list(on), how)
 
-    # The salt comes from the row's content, so a retried task sends each row the same way again.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), hot.cut_count() + 1))
+    # Nothing random goes into the salt, so a retried task sends each row the same way again. The task's
+    # number keeps exact copies from all meeting in one place.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), hot.cut_count() + 1)
+    salted = facts.withColumn("_salt", salt)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.cut_count())))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 

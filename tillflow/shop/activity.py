@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import HOUR, MINUTE, SECOND, interval_text, shifted
+from tillflow.operators.rows import thin_out_copies
 from tillflow.shop.events import SESSION_GAP, is_timely, purchases, revenue
 from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.warehouse import Table, TableSpec
@@ -104,7 +105,7 @@ class SessionTracking:
 
 def _each_once(events: DataFrame, max_drift: timedelta, *columns: str) -> DataFrame:
     return (
-        events.select("event_id", "event_time", *columns)
+        thin_out_copies(events.select("event_id", "event_time", *columns), "event_id")
         .withWatermark("event_time", interval_text(2 * max_drift + SECOND))
         .dropDuplicates(["event_id", "event_time"])
     )
