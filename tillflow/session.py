@@ -8,17 +8,21 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Every micro-batch plans its queries afresh. Recording call sites would slow that down, and with the
+    # default cache of 100 classes a job with many outputs would compile them all again each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(app_name: str) -> SparkSession:
     """The session of a command-line job. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        # Recording each expression's call site would slow the planning of every micro-batch.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS).getOrCreate()
+    spark.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -27,9 +31,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks share a wide stage: the shuffle partitions if configured, else the cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """How many tasks share a wide stage: the shuffle partitions, or on one machine by default its cores."""
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -65,7 +70,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield df
         return
-    df.persist()
+    # Lets a small result shrink to a few partitions, and so to a few files when it is written.
+    with default_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

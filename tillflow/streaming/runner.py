@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.session import default_settings, task_count
 from tillflow.sinks.warehouse import Table
+from tillflow.storage import Location
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,6 +18,14 @@ _STATE_SETTINGS = {
     # Merges a busy visitor's events into sessions inside each task, ahead of the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local or mounted disk, Hadoop keeps checksums of its own, and its default way of renaming starts
+# several processes per file. Together these take most of the time of a small micro-batch.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +60,10 @@ def each_batch(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", run.checkpoint)
     writer = writer.trigger(processingTime=run.interval) if run.interval else writer.trigger(availableNow=True)
-    with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    if Location(spark, run.checkpoint).scheme == "file":
+        settings |= _MOUNTED_DISK_SETTINGS
+    with default_settings(spark, settings):
         return writer.start()
 
 
