@@ -64,6 +64,17 @@ def test_an_older_sale_in_a_later_batch_counts_but_overwrites_nothing(spark, sou
     assert rows_of(stores.totals[PER_DAY].read()) == [(MARCH_1, 3)]
 
 
+def test_the_warehouse_can_book_by_the_wall_clock(spark, source, run, output_path):
+    stores = open_stores(spark, output_path, output_path)
+    started_on = datetime.now(UTC).date()
+
+    wait_for(start_warehouse(source.deliver(messages(sale(day="2001-01-01"), "{")), stores, run, clock=WALL_CLOCK))
+
+    ((booked_on, _, total),) = rows_of(stores.totals[PER_CATEGORY].read())
+    assert started_on <= booked_on <= datetime.now(UTC).date()
+    assert total == 10
+
+
 def test_a_fresh_checkpoint_rebuilds_the_totals_instead_of_doubling_them(spark, source, output_path, capsys):
     stores = open_stores(spark, output_path, output_path)
     source.deliver(messages(sale("a", 5)))

@@ -16,9 +16,13 @@ SALE_CLOCK = "transaction_date"
 WALL_CLOCK = "wall_clock"
 
 
+def clock_time(clock: str) -> Column:
+    return F.current_timestamp() if clock == WALL_CLOCK else F.col(clock)
+
+
 def booked_sales(sales: DataFrame, clock: str = SALE_CLOCK) -> DataFrame:
     """The sales that have a time on ``clock``, with its UTC day as ``sales_date`` and their ``category``."""
-    time = F.current_timestamp() if clock == WALL_CLOCK else F.col(clock)
+    time = clock_time(clock)
     return sales.where(time.isNotNull()).withColumns(
         {"sales_date": utc_date(time), "category": F.col("product_category")}
     )

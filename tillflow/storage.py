@@ -39,9 +39,6 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
