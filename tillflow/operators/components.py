@@ -1,35 +1,28 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import lookup, min_block_rows
-from tillflow.session import ship_with_tasks
+from tillflow.operators.skew import lookup
 from tillflow.storage import materialize
 
-ship_with_tasks(__name__)
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that a row ``(a, b)`` of ``links`` ties to another node.
 
-    ``component`` is one of the component's nodes. In each pass every node merges into the neighbour
-    with the lowest hash. The graph shrinks by a constant factor on average, so even a long chain takes
-    a logarithmic number of passes, each cheaper than the one before. The last block's worth of edges is
-    finished in one step, which saves the many passes that would do almost nothing.
+    ``component`` is one of the component's nodes. In each pass every node merges into a node of low hash
+    at most two steps away, until no edge is left. A pair, a star or a clique takes one pass. Any other
+    graph shrinks by a constant factor on average, so even a long chain takes a logarithmic number of
+    passes, each cheaper than the one before.
     """
     edges = _stored_edges(links)
     merges = []
-    while edges.count() > min_block_rows(links.sparkSession):
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
+    while not edges.isEmpty():
+        merge = _merge_targets(edges, seed=len(merges))
         merges.append(merge)
-        edges = _stored_edges(_follow(_follow(edges, "a", merge), "b", merge))
+        edges = _stored_edges(_follow(_follow(edges, "a", merge), "b", merge, sample_from=edges))
 
-    last_merge = edges.coalesce(1).mapInPandas(_merge_remainder, edges.toDF("node", "component").schema)
-    components = materialize(last_merge, "components")
+    components = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         components = materialize(_follow(merges.pop(), "component", components), "components")
     return components
@@ -42,31 +35,20 @@ def _stored_edges(links: DataFrame) -> DataFrame:
     return materialize(edges.distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
-    return offers.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
-
-
-def _follow(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those they merged into."""
-    moved = lookup(df, merge.select(F.col("node").alias(column), F.col("component").alias("_into")), [column])
-    return moved.withColumn(column, F.coalesce("_into", column)).select(*df.columns)
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, its neighbour of lowest hash or that neighbour's own choice, whichever is lower."""
 
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
 
-def _merge_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over a counted, small set of edges."""
-    parents = {}
+    both_ways = edges.toDF("node", "other").union(edges.select("b", "a"))
+    choices = materialize(both_ways.groupBy("node").agg(F.min(ranked("other"))["node"].alias("first")), "choices")
+    onward = lookup(choices, choices.toDF("first", "second"), ["first"], "inner")
+    target = F.least(ranked("first"), ranked("second"))["node"]
+    return materialize(onward.select("node", target.alias("component")), "merges")
 
-    def root(node: object) -> object:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for edges in batches:
-        for a, b in zip(edges["a"], edges["b"]):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+def _follow(df: DataFrame, column: str, merge: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """Replace the nodes in ``column`` by those they merged into."""
+    moved = lookup(df, merge.toDF(column, "_into"), [column], sample_from=sample_from)
+    return moved.withColumn(column, F.coalesce("_into", column)).select(*df.columns)
