@@ -127,8 +127,9 @@ class Ordering:
         in_block = Window.partitionBy("_cell").orderBy(*self.order)
         # Structs compare nulls as equal, and the join and the window can share one shuffle on them.
         rows = blocked.withColumn("_cell", F.struct(*self.keys, "_block")).drop(*self.keys)
-        return rows.join(self._carried(blocked, measures), "_cell", "left").select(
-            *(F.col("_cell")[name].alias(name) if name in self.keys else name for name in df.columns),
+        joined = rows.join(self._carried(blocked, measures), "_cell", "left")
+        return joined.withColumns({name: F.col("_cell")[name] for name in self.keys}).select(
+            *df.columns,
             *(measure.within_block(in_block, F.col(name)).alias(name) for name, measure in measures.items()),
         )
 

@@ -6,6 +6,7 @@ A sample decides how rows are spread, never what is computed: any sample gives t
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillflow.functions.json_values import json_object
-from tillflow.operators.rows import with_computed
+from tillflow.operators.rows import unused_name, with_computed
 from tillflow.session import byte_setting, estimated_bytes, task_count
 
 BLOCK_ROWS_SETTING = "spark.tillflow.minBlockRows"
@@ -118,10 +119,11 @@ def lookup(
 
     # Nothing random goes into the salt, so a retried task sends each row the same way again. The task's
     # number keeps exact copies from all meeting in one place.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), hot.cut_count() + 1)
-    salted = facts.withColumn("_salt", salt)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.cut_count())))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+    salt = unused_name()
+    salted = facts.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.cut_count() + 1))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.cut_count())))
+    return salted.join(repeated, [*on, salt], how).drop(salt)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
