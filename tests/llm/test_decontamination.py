@@ -48,7 +48,8 @@ def test_hits_equal_a_search_of_every_position(request, session):
 
 
 def test_nine_shared_words_are_clean_and_overlapping_windows_count_once(spark):
-    texts = [QUESTION.rsplit(" ", 3)[0], f"Quiz: {QUESTION.upper()}? Again: {QUESTION}", f"{prose(30_000, 1)} {QUESTION}"]
+    texts = [QUESTION.rsplit(" ", 3)[0], f"Quiz: {QUESTION.upper()}? Again: {QUESTION}"]
+    texts.append(f"{prose(30_000, 1)} {QUESTION}")
     found = find_contamination(documents(spark, texts), frame(spark, ITEMS, [(7, QUESTION)]))
     assert column(found, "n_hit") == [0, 24, 12]
     assert column(found, "spans") == [[], [(1, 13), (14, 26)], [(30_000, 30_012)]]
@@ -65,7 +66,8 @@ def test_odd_rows_are_each_judged_by_their_own_text(strained):
     rows = [(1, None), (2, ""), (3, QUESTION), (3, QUESTION), (3, "clean"), (None, QUESTION), (None, "no name")]
     docs = with_clutter(frame(strained, DOCUMENTS, rows), "key", "words", "n_hit", "item_id")
     items = frame(strained, ITEMS, [(1, QUESTION), (1, QUESTION), (2, None), (3, "?!"), (None, "no name")])
-    assert rows_of(find_contamination(docs, with_clutter(items, "window")), "doc_id", "n_words", "n_hit", "item_ids") == [
+    found = find_contamination(docs, with_clutter(items, "window"))
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [
         (None, 2, 2, []),
         (None, 12, 12, [1]),
         (1, 0, 0, []),

@@ -49,7 +49,8 @@ def test_groups_equal_those_of_all_pairs(request, session):
 
 def test_three_quarters_link_and_a_little_less_does_not(spark):
     first, second, long = words(104, 1), words(104, 2), words(40_000, 3)
-    texts = [" ".join(own) for own in (first, first[:79], second, second[:78], long, [*long[:20_000], *words(20_000, 4)])]
+    same_start = [*long[:20_000], *words(20_000, 4)]
+    texts = [" ".join(own) for own in (first, first[:79], second, second[:78], long, same_start)]
     assert column(find_near_duplicates(documents(spark, texts)), "component_id") == [0, 0, 2, 3, 4, 5]
 
 

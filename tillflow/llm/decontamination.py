@@ -10,7 +10,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.keys import row_key, sieve, without_keys
+from tillflow.llm.keys import row_key, without_keys
+from tillflow.operators.sieve import sieve
 from tillflow.operators.skew import lookup
 from tillflow.storage import materialize
 

@@ -1,45 +1,18 @@
-"""Telling rows apart, and picking out a few of them without shuffling the rest."""
-
-from uuid import uuid4
+"""Telling rows apart, and dropping a few of them without shuffling the rest."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.rows import unused_name
+from tillflow.operators.sieve import sieve
 from tillflow.operators.skew import lookup
 
-# A sieve has at most this many rows of 64 bits, whatever the number of keys.
-_SIEVE_SLOTS = 1 << 19
-
-
-def unused_name() -> str:
-    """A name for a passing column that cannot clash with one of the caller's."""
-    return f"_{uuid4().int}"
-
 
 def row_key(id_col: str, text_col: str) -> Column:
     """A document's id with a hash of its text. It is never null, and it tells apart texts that share an id."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
-def sieve(rows: DataFrame, key: Column, wanted: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: true for all rows whose ``key`` is in the one column of ``wanted``, and for a few others.
-
-    The keys are folded into a bit set of fixed size, which is all that is broadcast. Beyond some ten million
-    keys more and more rows are flagged needlessly, so an exact join must follow on the flagged rows.
-    """
-
-    def slot(value: Column) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(_SIEVE_SLOTS))
-
-    def bit(value: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(value), F.lit(64)).cast("int"))
-
-    number, mask, listed = unused_name(), unused_name(), F.col("listed")
-    bits = wanted.toDF("listed").groupBy(slot(listed).alias(number)).agg(F.bit_or(bit(listed)).alias(mask))
-    probed = rows.join(F.broadcast(bits), slot(key) == F.col(number), "left")
-    return probed.withColumn(flag, F.coalesce(F.col(mask).bitwiseAND(bit(key)) != 0, F.lit(False))).drop(number, mask)
-
-
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not among the distinct keys of the stored table ``unwanted``.
 

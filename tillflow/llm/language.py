@@ -21,17 +21,20 @@ _TEMPERATURES = (1, 2, 4, 8, 16, 32, 64, 128)
 # The cross-entropy of a text this long varies as much by chance as by its subject.
 _STEADY_LENGTH = 200
 
+Calibration = dict[str | None, tuple[float, float]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A character model per language, with what held-out texts showed about their cross-entropies.
 
-    ``temperature`` softens the posterior. ``usual`` has the mean and spread for each calibrated language.
+    ``temperature`` softens the posterior. ``usual`` has the mean and spread for each calibrated language, and
+    under None for all together.
     """
 
     models: dict[str, CharacterModel]
     temperature: float
-    usual: dict[str, tuple[float, float]]
+    usual: Calibration
 
 
 def fit_languages(
@@ -63,14 +66,15 @@ def identify_language(
 
     A text is rejected if even the best model finds it much harder than held-out texts of that language. By
     Cantelli's inequality at most the share ``false_rejections`` of such texts are. A language with too few
-    held-out texts rejects nothing.
+    held-out texts is held to those of all languages; if those are too few as well, it rejects nothing.
 
     A null text, one without a letter, and any text under a model without languages are ``und``, score 0 and
     are rejected. A tie goes to the language that sorts first. Rows are scored one by one, so repeated rows
     get equal results. Other columns pass through, except that those named like the new ones are replaced.
     """
     names, models = np.array([*model.models, UNDETERMINED], object), list(model.models.values())
-    means, spreads = np.array([model.usual.get(name, (math.inf, 0)) for name in names]).T
+    overall = model.usual.get(None, (math.inf, 0))
+    means, spreads = np.array([model.usual.get(name, overall) for name in names]).T
     allowance = spreads * math.sqrt(1 / false_rejections - 1)
 
     def identify(texts: pa.Array) -> list:
@@ -93,7 +97,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: flo
     return bits - np.log2(np.exp2(bits).sum(axis=1, keepdims=True))
 
 
-def _calibrate(held_out: DataFrame, models: dict[str, CharacterModel]) -> tuple[float, dict[str, tuple[float, float]]]:
+def _calibrate(held_out: DataFrame, models: dict[str, CharacterModel]) -> tuple[float, Calibration]:
     """The temperature with the least squared error, and each language's usual cross-entropy."""
     names = list(models)
 
@@ -108,12 +112,12 @@ def _calibrate(held_out: DataFrame, models: dict[str, CharacterModel]) -> tuple[
     entropy, weight = F.col("entropy"), F.col("weight")
     mean = F.sum(weight * entropy) / F.sum(weight)
     variance = (F.sum(weight * entropy**2) - F.sum(weight) * mean**2) / F.greatest(F.count("*") - 1, F.lit(1))
-    languages = measured.where(weight > 0).groupBy("lang").agg(
+    summary = measured.where(weight > 0).rollup("lang").agg(
         F.count("*").alias("texts"),
         F.round(mean, 6).alias("mean"),
         F.round(F.sqrt(F.greatest(variance, F.lit(0.0))), 6).alias("spread"),
-        F.array(*(F.sum(F.col("errors")[n]) for n in range(len(_TEMPERATURES)))).alias("errors"),
-    ).collect()
-    errors = sum((np.array(row.errors) for row in languages), np.zeros(len(_TEMPERATURES)))
-    calibrated = [row for row in languages if row.texts >= _LEAST_CALIBRATION_TEXTS and row.spread > 0]
-    return _TEMPERATURES[errors.round(6).argmin()], {row.lang: (row.mean, row.spread) for row in calibrated}
+        F.array(*(F.round(F.sum(F.col("errors")[n]), 6) for n in range(len(_TEMPERATURES)))).alias("errors"),
+    )
+    rows = {row.lang: row for row in summary.collect() if row.texts >= _LEAST_CALIBRATION_TEXTS and row.spread > 0}
+    temperature = _TEMPERATURES[np.argmin(rows[None].errors) if rows else 0]
+    return temperature, {lang: (row.mean, row.spread) for lang, row in rows.items()}

@@ -7,8 +7,7 @@ ends.
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
-from os.path import commonprefix
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +17,10 @@ from tillflow.llm.markup import Line, text_lines
 
 _MENU_LINK_SHARE = 0.6
 # A stretch with the headline, or inside <article> or <main>, counts this many times its length.
-_MARKED_WEIGHT = 4
+_MARKED_WEIGHT = 3
+# What it is worth, in characters, that text follows the headline directly.
+_HEADLINE_CHARS = 100
+_PARAGRAPH_BOX = -1
 
 
 def extract_main_text(
@@ -45,24 +47,48 @@ def extract_main_text(
 
 def _main_text(page: str, window: int, surge: int) -> str:
     lines = text_lines(page)
-    stretches = list(_stretches(_laid_out(_without_furniture(lines), window), window))
+    stretches = list(_stretches(_laid_out(_placed(_without_furniture(lines)), window), window))
     surging = [own for own, peak in stretches if peak >= surge or _marks(own) or len(own) == len(lines)]
     if not surging:
         return ""
-    main = max(surging, key=lambda own: (_marks(own) == 2, _length(own) * _MARKED_WEIGHT ** _marks(own)))
+    main = max(surging, key=_prominence)
 
     # A dive at a nested box does not end the article, as long as the text stays inside its container.
-    home = min((line.element.path for line in main), key=len)
+    home = min((line.place for line in main), key=len)
     kept: list[Line] = []
     previous: list[Line] = []
     for own, _ in stretches:
         if own is main:
             lacks_headline = not kept and not any(map(_is_headline, main))
             kept += [*filter(_is_headline, previous if lacks_headline else []), *main]
-        elif len(home) > 1 and all(line.element.path[: len(home)] == home for line in own):
+        elif home and home[-1] != _PARAGRAPH_BOX and all(line.place[: len(home)] == home for line in own):
             kept += own
         previous = own
-    return " ".join(line.text for line in kept)
+    return " ".join(line.text for line in _trimmed(kept))
+
+
+def _prominence(lines: list[Line]) -> tuple[bool, int]:
+    """A stretch weighs as much as its fullest container, so that many comments do not outweigh one article."""
+    body = [line for line in lines if not _is_headline(line)]
+    headed = _HEADLINE_CHARS if 0 < len(body) < len(lines) else 0
+    return _marks(lines) == 2, (_fullest_container(body)[1] + headed) * _MARKED_WEIGHT ** _marks(lines)
+
+
+def _fullest_container(lines: list[Line]) -> tuple[tuple, int]:
+    """The place of the one container that directly holds the most text, and how much."""
+    lengths = Counter({((), ()): 0})
+    for line in lines:
+        depth = len(line.place) - line.place.count(_PARAGRAPH_BOX)
+        lengths[line.place[:depth], line.element.path[:depth]] += _length([line])
+    (((place, _), length),) = lengths.most_common(1)
+    return place, length
+
+
+def _trimmed(lines: list[Line]) -> list[Line]:
+    """Drop loose text around the place that holds both the headline and the bulk of the article."""
+    headlines = [line.place for line in lines if _is_headline(line)]
+    around = _common_start(_fullest_container(lines)[0], *headlines) if headlines else ()
+    return [line for line in lines if line.place[: len(around)] == around]
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
@@ -75,15 +101,22 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
     return [line for line in lines if line.element.furniture in wrappers and not _is_menu_entry(line)]
 
 
+def _placed(lines: list[Line]) -> list[Line]:
+    """Give each line a ``place``, in which containers of one label are alike, as are plain ones of one line."""
+    sizes = Counter(box for line in lines for box in line.element.path)
+    kinds = {box: box.label or (box.position if size > 1 else _PARAGRAPH_BOX) for box, size in sizes.items()}
+    return [line._replace(place=tuple(map(kinds.get, line.element.path))) for line in lines]
+
+
 def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
-    """Put blank lines between containers: one step in or out leaves a window some text, and two leave none."""
+    """Put blank lines between places: one step in or out leaves a window some text, and two leave none."""
     laid_out: list[Line | None] = []
     for previous, line in zip([*lines[:1], *lines], lines):
         before, after = previous.element, line.element
         if before.path != after.path:
-            steps = len(before.path) + len(after.path) - 2 * len(commonprefix([before.path, after.path]))
+            steps = len(previous.place) + len(line.place) - 2 * len(_common_start(previous.place, line.place))
             leaves_article = before.in_article or after.in_article or before.in_main != after.in_main
-            laid_out += [None] * (window if steps > 1 or leaves_article else window - 1)
+            laid_out += [None] * (window if steps > 1 or leaves_article else steps * (window - 1))
         laid_out.append(line)
     return laid_out
 
@@ -98,6 +131,10 @@ def _stretches(lines: list[Line | None], window: int) -> Iterator[tuple[list[Lin
             yield [line for line in own if line], max(own_sums)
 
 
+def _common_start(*paths: tuple) -> tuple:
+    return tuple(steps[0] for steps in takewhile(lambda steps: len(set(steps)) == 1, zip(*paths)))
+
+
 def _length(lines: list[Line]) -> int:
     return sum(max(len(line.text) - line.link_chars, 1) for line in lines)
 

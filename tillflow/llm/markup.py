@@ -6,18 +6,19 @@ from collections import Counter
 from typing import NamedTuple
 
 # Elements by what they mean for the text. Any other element is inline.
-_CONTAINERS = frozenset(
-    "article aside body center dialog div fieldset footer form header main menu nav section table td".split()
-)
+_CONTAINERS = frozenset("article aside center dialog div fieldset footer form header main menu nav section td".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | frozenset(
-    "address blockquote caption dd details dl dt figcaption figure hr html li ol pre summary th tr ul".split()
+    "address blockquote body caption dd details dl dt figcaption figure hr html li ol pre summary table th "
+    "tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _UNSEEN = frozenset("audio button canvas object select svg template video".split())
 # The open elements that a start tag ends by itself.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
+# Boxes nested deeper than this are read as plain blocks.
+_DEEPEST_LAYOUT = 64
 
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
@@ -45,16 +46,23 @@ _DESCRIBING_LABEL = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HUGE_REFERENCE = re.compile(r"&#0*+(\d{0,8}+)\d*+(?<=\d{9})")
 
 
+class Container(NamedTuple):
+    """A box of the page: where it opens, and a ``label`` that boxes of one kind share, if it has any."""
+
+    position: int
+    label: str | None
+
+
 class Element(NamedTuple):
     """An open element, with what it inherits from those around it.
 
-    ``path`` has a label for each container down to the article or the text. ``furniture`` is the position of
-    the nearest menu, advert or the like, and None outside them.
+    ``path`` has the containers down to the article or the text. ``furniture`` is the position of the nearest
+    menu, advert or the like, and None outside them.
     """
 
     tag: str = ""
     block: str = ""
-    path: tuple[str, ...] = ()
+    path: tuple[Container, ...] = ()
     furniture: int | None = None
     in_article: bool = False
     in_main: bool = False
@@ -66,6 +74,7 @@ class Line(NamedTuple):
     text: str
     link_chars: int
     element: Element
+    place: tuple[str | int, ...] = ()
 
 
 def text_lines(page: str) -> list[Line]:
@@ -126,8 +135,9 @@ def _open(tag: str, attribute_text: str, parent: Element, position: int) -> Elem
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
 
     path = parent.path
-    if (is_article or tag in _CONTAINERS) and not parent.in_article:
-        path += (f"{tag} {position if is_article else attributes.get('class') or attributes.get('id')}",)
+    if (is_article or tag in _CONTAINERS) and not parent.in_article and len(path) < _DEEPEST_LAYOUT:
+        label = attributes.get("class") or (tag if tag == "section" else None)
+        path += (Container(position, None if is_article or tag == "td" else label),)
     return Element(
         tag,
         tag if tag in _BLOCKS else parent.block,

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.batches import add_columns, lists_of, valid_text
 from tillflow.llm.blocks import LINKS, block_pairs
-from tillflow.llm.keys import row_key, sieve, unused_name
+from tillflow.llm.keys import row_key
 from tillflow.llm.shingles import MinMaxHash
 from tillflow.operators.components import connected_components
+from tillflow.operators.rows import unused_name
+from tillflow.operators.sieve import sieve
 from tillflow.operators.skew import lookup, min_block_rows
 from tillflow.storage import materialize
 

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,8 +78,8 @@ def write_packed(
     """Write the texts as packed shards below the new ``folder``, and return the index: a row per sequence.
 
     ``folder`` is an absolute path or a URI that both Spark and Arrow can reach. A task holds about
-    ``shard_tokens`` ids and one document at a time. A shard is named by its content and appears whole. The
-    index is committed last and only shards that it lists count, so a repeated task does no harm.
+    ``shard_tokens`` ids and one document at a time. A shard is named by its task and content and appears whole.
+    The index is committed last and only shards that it lists count, so a repeated task does no harm.
 
     In the index, ``cu_seqlens`` counts from the start of the row and leaves out the padding, and ``ids_sha256``
     is the digest of the row's bytes.
@@ -92,9 +93,10 @@ def write_packed(
     schema, padding = to_arrow_schema(StructType.fromDDL(INDEX)), vocabulary.end_of_text
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents in _shards(_tokenised(batches, vocabulary), shard_tokens):
+        for number, documents in enumerate(_shards(_tokenised(batches, vocabulary), shard_tokens)):
             arrays, doc_ids = _pack(documents, sequence_length, padding)
-            yield pa.record_batch(_index(_save(arrays, folder), arrays, doc_ids), schema.names).cast(schema)
+            shard = _save(arrays, folder, f"{TaskContext.get().partitionId():06d}-{number:03d}")
+            yield pa.record_batch(_index(shard, arrays, doc_ids), schema.names).cast(schema)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))
     texts.mapInArrow(pack, INDEX).write.parquet(f"{folder}/index")
@@ -216,11 +218,11 @@ def _index(shard: str, arrays: dict[str, np.ndarray], doc_ids: pa.Array) -> list
     ]
 
 
-def _save(arrays: dict[str, np.ndarray], folder: str) -> str:
+def _save(arrays: dict[str, np.ndarray], folder: str, origin: str) -> str:
     digest = hashlib.sha256()
     for values in arrays.values():
         digest.update(values)
-    name, (files, path) = f"{digest.hexdigest()[:32]}.npz", _file_system(folder)
+    name, (files, path) = f"{origin}-{digest.hexdigest()[:16]}.npz", _file_system(folder)
     files.create_dir(f"{path}/shards")
     draft = f"{path}/shards/_draft-{uuid4().hex}"
     with files.open_output_stream(draft) as sink:

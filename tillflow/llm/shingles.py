@@ -90,7 +90,7 @@ class MinMaxHash:
         quirks = [np.setxor1d(own, majority, assume_unique=True) for own in np.split(numbers, np.cumsum(sizes)[:-1])]
 
         right = np.flatnonzero(cell["is_right"].to_numpy())
-        right_quirks = np.array([len(quirks[member]) for member in right])
+        right_quirks = np.array([len(quirks[member]) for member in right], np.int64)
         indexed = np.concatenate([np.empty(0, np.int64), *(quirks[member] for member in right)])
         holders = np.repeat(np.arange(len(right)), right_quirks)[np.argsort(indexed)]
         index = lists_of(holders, offsets_of(np.bincount(indexed, minlength=len(frequencies))))

@@ -28,8 +28,8 @@ from tillflow.llm.batches import (
     split_words,
     valid_text,
 )
-from tillflow.llm.keys import unused_name
 from tillflow.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
+from tillflow.operators.rows import unused_name
 from tillflow.storage import materialize
 
 # Single words that name groups of people. Those of one kind can stand in for each other.
@@ -49,6 +49,8 @@ _STEM_LENGTHS = (4, 5, 7)
 _SWAPS_PER_TEXT = 2
 # A term enters the fit only if toxic texts hold it this many times as often as clean ones.
 _LEAST_LIFT = 3
+# A small scale makes length a costly explanation, to be used only where terms alone mislead.
+_LENGTH_SCALE = 0.1
 
 
 @dataclass(frozen=True)
@@ -153,7 +155,7 @@ def _features(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
     return SparseRows(
         np.concatenate([held, every_row, every_row]),
         np.concatenate([numbers, np.repeat([len(terms), len(terms) + 1], len(texts))]),
-        np.concatenate([np.log2(1 + counts), np.log2(1 + lengths / 100), np.ones(len(texts))]),
+        np.concatenate([np.log2(1 + counts), _LENGTH_SCALE * np.log2(1 + lengths / 100), np.ones(len(texts))]),
         (len(texts), len(terms) + 2),
     )
 
@@ -175,13 +177,16 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> l
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / (clean + 0.5))
     telling = totals.where((lift >= _LEAST_LIFT) & (F.col("toxic") >= min(2, toxic)))
-    return [row.term for row in telling.orderBy(-F.col("toxic") * F.log(lift), "term").limit(limit).collect()]
+    best = telling.orderBy(-F.col("toxic") * F.log(lift), "term").limit(limit).collect()
+    # A stem that finds no more toxic texts than a longer term could only add false alarms.
+    covered = {(f"{row.term[:n]}-", row.toxic) for row in best for n in _STEM_LENGTHS if row.term[n:] != "-"}
+    return [row.term for row in best if (row.term, row.toxic) not in covered]
 
 
 def _with_counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
     """Each example as ``version`` 0, followed by versions in which every identity term is swapped."""
     kinds = {term: kind for kind in identity_terms if len(kind) > 1 for term in kind}
-    any_term = "|".join(map(re.escape, kinds))
+    any_term = "|".join(kinds)
 
     def swapped(text: str, turn: int) -> str:
         def other(term: re.Match) -> str:
@@ -192,7 +197,8 @@ def _with_counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence
 
     def versions(texts: pa.Array) -> list[list[list[str]]]:
         lowered = pc.utf8_lower(texts)
-        naming = pc.if_else(pc.match_substring_regex(lowered, any_term), lowered, None).to_pylist()
+        names_a_group = pc.match_substring_regex(lowered, rf"(?:^|\PL)(?:{any_term})(?:$|\PL)")
+        naming = pc.if_else(names_a_group, lowered, None).to_pylist()
         turns = range(_SWAPS_PER_TEXT if kinds else 0)
         return [[[swapped(text, zlib.crc32(text.encode()) + n) for n in turns] if text else [] for text in naming]]
 

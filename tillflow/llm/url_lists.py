@@ -12,9 +12,9 @@ List entries have these columns:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.keys import sieve, unused_name
 from tillflow.operators.ordered import Ordering, Previous, RunningMax
-from tillflow.operators.rows import with_computed
+from tillflow.operators.rows import unused_name, with_computed
+from tillflow.operators.sieve import sieve
 from tillflow.operators.skew import lookup
 from tillflow.storage import materialize
 
