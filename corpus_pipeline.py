@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import drop_contaminated
-from tillflow.llm.keys import unused_name
 from tillflow.llm.near_duplicates import drop_near_duplicates
 from tillflow.llm.queries import piece_report
 from tillflow.llm.secrets import redact_secrets
 from tillflow.llm.tables import read_corpus_table
 from tillflow.llm.toxicity import drop_toxic, fit_toxicity
+from tillflow.operators.rows import unused_name
 from tillflow.storage import discarding_intermediates, work_folder
 
 
@@ -39,7 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     masked = redact_secrets(docs.withColumn(original, F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        masked = masked.withColumn("n_chars", F.when(F.col("text") != F.col(original), length).otherwise(masked.n_chars))
+        changed = F.col("text") != F.col(original)
+        masked = masked.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
     return masked.drop(original)
 
 
