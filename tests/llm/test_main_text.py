@@ -35,6 +35,11 @@ LAYOUTS = {
     "sections": f"<div class=c><h1>Title</h1><section><p>{FIRST}</section><section><p>{SECOND}<p>End.</section></div>",
     "split by an advert": f"<div class=c><h1>Title</h1><p>{FIRST}</div><div class=z>Buy!</div>"
     f"<div class=c><p>{SECOND}<p>End.</div>",
+    "flat": f"<div>{NOISE}</div>{BODY}<div>{NOISE}</div><div class=q><p>Ann<p>{NOISE}</div>",
+    "line breaks": f"<div>{NOISE}</div><div><b>Title</b><br>{FIRST}<br><br>{SECOND}<br>End.</div><div>(c) Site</div>",
+    "nested articles": f"<article>{BODY}<article><p>{NOISE}</article></article>",
+    "named header": f"<div class=c><div class=post-header><h1>Title</h1></div><p>{FIRST}<p>{SECOND}<p>End.</div>",
+    "last section": f"<div class=c><h1>Title</h1><p>{FIRST}<section><p>{SECOND}<p>End.</section></div>",
     "deep box": f"<div class=c><h1>Title</h1><p>{FIRST}</p><div><div><p>{SECOND}</div></div><p>End.</div>",
     "wrappers": f"<form><div class='page has-sidebar'><div>{BODY}</div><div class=sidebar>{NOISE}</div></div></form>",
     "unseen": f"<div>{BODY}<p hidden>{NOISE}</p><svg><text>x</text></svg><!-- <p>x --><noscript>No</noscript></div>",

@@ -7,7 +7,7 @@ ends.
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby, takewhile
+from itertools import filterfalse, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,31 +64,32 @@ def _main_text(page: str, window: int, surge: int) -> str:
         elif home and home[-1] != _PARAGRAPH_BOX and all(line.place[: len(home)] == home for line in own):
             kept += own
         previous = own
-    return " ".join(line.text for line in _trimmed(kept))
+    return " ".join(line.text for line in _trimmed(kept, surge))
 
 
 def _prominence(lines: list[Line]) -> tuple[bool, int]:
     """A stretch weighs as much as its fullest container, so that many comments do not outweigh one article."""
-    body = [line for line in lines if not _is_headline(line)]
-    headed = _HEADLINE_CHARS if 0 < len(body) < len(lines) else 0
-    return _marks(lines) == 2, (_fullest_container(body)[1] + headed) * _MARKED_WEIGHT ** _marks(lines)
+    lengths = Counter()
+    for line in filterfalse(_is_headline, lines):
+        lengths[line.element.path[: len(line.place) - line.place.count(_PARAGRAPH_BOX)]] += _length([line])
+    headed = _HEADLINE_CHARS if lengths and any(map(_is_headline, lines)) else 0
+    return _marks(lines) == 2, (max(lengths.values(), default=0) + headed) * _MARKED_WEIGHT ** _marks(lines)
 
 
-def _fullest_container(lines: list[Line]) -> tuple[tuple, int]:
-    """The place of the one container that directly holds the most text, and how much."""
-    lengths = Counter({((), ()): 0})
+def _trimmed(lines: list[Line], surge: int) -> list[Line]:
+    """Drop what stands at either end in another place than the headline and the bulk, unless it reads as text."""
+    lengths = Counter()
     for line in lines:
-        depth = len(line.place) - line.place.count(_PARAGRAPH_BOX)
-        lengths[line.place[:depth], line.element.path[:depth]] += _length([line])
-    (((place, _), length),) = lengths.most_common(1)
-    return place, length
+        lengths[line.place] += _length([line])
+    places = {max(lengths, key=lengths.get)} | {line.place for line in lines if _is_headline(line)}
 
+    def belongs(line: Line) -> bool:
+        is_paragraph = line.element.block in ("td", "th") or (line.element.block == "div" and len(line.text) >= surge)
+        is_inside = len(line.place) > 1 and line.place[:-1] in places
+        return line.place in places or (is_inside and (is_paragraph or line.place[-1] == "section"))
 
-def _trimmed(lines: list[Line]) -> list[Line]:
-    """Drop loose text around the place that holds both the headline and the bulk of the article."""
-    headlines = [line.place for line in lines if _is_headline(line)]
-    around = _common_start(_fullest_container(lines)[0], *headlines) if headlines else ()
-    return [line for line in lines if line.place[: len(around)] == around]
+    core = [number for number, line in enumerate(lines) if belongs(line)]
+    return lines[core[0] : core[-1] + 1]
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:

@@ -27,6 +27,8 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that make a header the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""
@@ -101,11 +103,9 @@ def text_lines(page: str) -> list[Line]:
         if markup.start() > position:
             add(page[position : markup.start()])
         position, tag = markup.end(), (markup["tag"] or "").lower()
-        if tag in _BLOCKS and pieces:
+        if pieces and (tag in _BLOCKS or tag == "br"):
             end_line()
-        if tag == "br":
-            add(" ")
-        elif markup["end"]:
+        if markup["end"]:
             while open_tags[tag] and close() != tag:
                 pass
         elif tag and tag not in _VOID and not (tag in _UNSEEN and markup["attributes"].endswith("/")):
@@ -127,8 +127,10 @@ def _open(tag: str, attribute_text: str, parent: Element, position: int) -> Elem
     labels = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
     words = {word.lower() for word in _LABEL_WORD.findall(_DESCRIBING_LABEL.sub("", labels))} if labels else set()
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
-    if parent.in_article or parent.in_main:
+    if parent.in_article or parent.in_main or words & _ARTICLE_WORDS:
         marks.discard("header")
+    if parent.in_article and tag == "article":
+        marks.add("comment")
     is_main = tag == "main" or attributes.get("role") == "main"
     is_furniture = bool(marks) and not is_main and tag not in ("html", "body", "h1")
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
