@@ -5,6 +5,8 @@ the last return the columns they were given. Null and empty texts pass through e
 reduced to one with the near copies, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillflow.llm.secrets import redact_secrets
 from tillflow.llm.tables import read_corpus_table
 from tillflow.llm.toxicity import drop_toxic, fit_toxicity
 from tillflow.operators.rows import unused_name
+from tillflow.session import create_session
 from tillflow.storage import discarding_intermediates, work_folder
 
 
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as SentencePiece ids.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
