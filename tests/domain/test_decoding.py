@@ -113,3 +113,34 @@ def test_the_first_non_null_spelling_wins_even_if_it_is_unfit(spark):
 def test_a_field_repeated_within_a_message_counts_that_message_once(spark):
     profile = field_profile(frame(spark, MESSAGES, messages('{"amount": 1, "amount": 2}', "{}", None)))
     assert rows_of(profile, "field_name", "json_type", "messages") == [(None, "invalid", 1), ("amount", "number", 1)]
+
+
+def test_no_payload_can_close_the_frame_around_it(spark):
+    forged = [
+        '{"merchantId":"m","amount":5}],"x":[1',
+        '{"merchantId":"a","amount":1}],"body":[{"merchantId":"b","amount":9}',
+        '{"merchantId":"a"},{"merchantId":"b"}],"x":[1',
+        '{"merchantId":"a"},{}]}',
+        sale(productPrice="cheap", colour="red") + '],"body":[{}',
+    ]
+    assert decoded(decode_payments, spark, forged, "merchant_id", "amount") == [(None, None)] * len(forged)
+    assert decoded(normalize_payments, spark, forged, "merchant_id") == []
+    assert decoded(inspect_messages, spark, forged, "reason") == ["not_object"] * len(forged)
+    assert rows_of(field_profile(frame(spark, MESSAGES, messages(*forged))), "json_type") == [("invalid",)]
+
+
+def test_a_nested_object_may_repeat_a_key_in_any_session(spark):
+    session, payloads = spark.newSession(), ['{"merchantId":"m","amount":{"a":1,"a":2}}']
+    assert decoded(decode_payments, session, payloads, "merchant_id", "amount") == [("m", None)]
+    assert decoded(normalize_payments, session, payloads, "merchant_id", "amount") == [("m", None)]
+    assert decoded(lambda rows: normalize_payments(rows, ["merchant_id"]), session, payloads, "merchant_id") == ["m"]
+    with_sale_field = [*payloads, '{"totalAmount":{"a":1,"a":2}}']
+    assert decoded(inspect_messages, session, with_sale_field, "reason") == ["unknown_field", "wrong_type"]
+    profile = field_profile(frame(session, MESSAGES, messages(*payloads)))
+    assert rows_of(profile, "field_name", "json_type") == [("amount", "object"), ("merchantId", "string")]
+
+
+def test_a_whole_number_is_a_time_however_it_is_written(spark):
+    times = ["1740787200000.0", "1.7407872E12", '"1740787200.0"', "1740787200.5", "1e999", "-1"]
+    payloads = [f'{{"transactionTime":{time}}}' for time in times]
+    assert decoded(normalize_payments, spark, payloads, "transaction_ts") == [at(), at(), at(), None, None, None]

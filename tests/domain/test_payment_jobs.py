@@ -9,8 +9,10 @@ from tests.messages import messages, payment
 from tillflow.payments.decoding import normalize_payments
 from tillflow.payments.merchants import start_merchant_totals
 from tillflow.payments.retries import PAYMENTS, SEEN_IDS, start_retry_removal
+from tillflow.payments.topic_health import PARTITION_RATES, start_partition_rates
 from tillflow.risk.anomalies import LIVE_ANOMALIES, merchant_amounts, start_anomaly_watch
 from tillflow.sinks.tables import AppendTable
+from tillflow.sinks.warehouse import open_table
 from tillflow.streaming.carry import CarriedState
 from tillflow.streaming.runner import wait_for
 
@@ -66,3 +68,11 @@ def test_a_payment_is_judged_by_enough_unequal_earlier_ones(source, topic, run):
     assert rows_of(topic.payloads(LIVE_ANOMALIES), "merchant_id", "history_count", "z_score") == [
         ("judged", 30, pytest.approx((1e9 + 9 - mean(history)) / stdev(history), rel=1e-12))
     ]
+
+
+def test_partition_counts_add_up_over_unsorted_batches_and_restarts(spark, source, run, output_path):
+    table = open_table(spark, output_path, PARTITION_RATES)
+    for offset, day in enumerate([0, 30, 60, 0]):
+        wait_for(start_partition_rates(source.deliver([(0, offset, at(offset, days=day), None, None)]), table, run))
+
+    assert rows_of(table.read()) == [(0, at(), 2, 0.4), (0, at(days=30), 1, 0.2), (0, at(days=60), 1, 0.2)]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from secrets import token_hex
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.logic import let
@@ -16,7 +16,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-# The last field of the frame around a parsed text. No sender can guess it and close the frame early.
+# The field name in the frame around a parsed text. No sender can guess it and forge the frame's end.
 _SEAL = f"end_{token_hex(8)}"
 
 
@@ -25,19 +25,25 @@ def fields_type(fields: Mapping[str, str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"
 
 
-def parse_object(text: Column | str, object_type: str) -> Column:
-    """``text`` as a struct or map, or null unless it is exactly one well-formed JSON object.
+def parse_object(rows: DataFrame, text: Column | str, fields: Mapping[str, str] | None = None) -> Column:
+    """The ``text`` of ``rows`` as a struct of ``fields``, or without them as a map of variants.
 
-    ``from_json`` alone ignores whatever follows the first value and keeps the readable part of a broken
-    one. Parsing the text inside a frame makes both an error. Use ``string`` and ``variant`` for the
-    values: they accept anything, so that one unfit field does not spoil the others.
+    It is null unless the text is exactly one well-formed JSON object. ``from_json`` alone ignores whatever
+    follows the first value and keeps the readable part of a broken one. So the text is parsed as the first of
+    two list elements, and the second must arrive as it was written. Use ``string`` and ``variant`` for the
+    fields: they accept anything, so that one unfit field does not spoil the others.
+
+    JSON may repeat a key, which Spark's variants refuse by default. That is switched off in the session.
     """
-    framed = F.concat(F.lit('{"body":['), text, F.lit(f'],"{_SEAL}":true}}'))
-    frame = F.from_json(framed, f"body array<{object_type}>, {_SEAL} boolean, fault string", _STANDARD_JSON)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    element = fields_type({**fields, _SEAL: "string"}) if fields is not None else "map<string, variant>"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    frame = F.from_json(framed, f"{_SEAL} array<{element}>, fault string", _STANDARD_JSON)
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed[_SEAL] & parsed["fault"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(whole, F.get(parsed["body"], 0))
+        value, seal = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)[_SEAL]
+        whole = parsed["fault"].isNull() & (F.size(parsed[_SEAL]) == 2) & seal.isNotNull()
+        return F.when(whole, value if fields is None else value.dropFields(_SEAL))
 
     return let(frame, only_value)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import fields_type, json_number, parse_object
+from tillflow.functions.logic import let
 from tillflow.operators.rows import with_computed
 from tillflow.schemas import POSITION
 
@@ -45,7 +46,7 @@ _MILLIS_LIMIT = 10**13
 def decode_payments(messages: DataFrame) -> DataFrame:
     """Every message, read with the declared schema alone: other spellings and time units go unnoticed."""
     types = dict.fromkeys(DECLARED_FIELDS, "string") | {"amount": "variant", "transactionTime": "variant"}
-    parsed = with_computed(messages, "sent", parse_object("payload", fields_type(types)))
+    parsed = with_computed(messages, "sent", parse_object(messages, "payload", types))
     fields = parsed.select(*POSITION, "sent.*").withColumnsRenamed(DECLARED_FIELDS)
     numbers = fields.withColumns({name: json_number(F.col(name)) for name in ("amount", "transaction_ts")})
     millis = F.col("transaction_ts")
@@ -62,7 +63,7 @@ def normalize_payments(messages: DataFrame, columns: Sequence[str] = tuple(SPELL
     types = {name: "variant" if name == "amount" else "string" for name in names}
     # Two spellings differ only in case, which Spark's column names cannot, so the fields go by number.
     numbered = {f"field_{names.index(name)}": kind for name, kind in types.items()}
-    parsed = with_computed(messages, "sent", parse_object("payload", fields_type(types)).cast(fields_type(numbered)))
+    parsed = with_computed(messages, "sent", parse_object(messages, "payload", types).cast(fields_type(numbered)))
 
     def value(column: str) -> Column:
         sent = F.coalesce(*(f"sent.field_{names.index(name)}" for name in SPELLINGS[column]))
@@ -77,9 +78,12 @@ def _amount(sent: Column) -> Column:
 
 
 def _epoch_time(text: Column) -> Column:
-    number = F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint"))
-    millis = F.when(number < _SECONDS_LIMIT, number * 1000).when(number < _MILLIS_LIMIT, number)
-    return F.timestamp_millis(millis)
+    def millis(number: Column) -> Column:
+        scaled = F.when(number < _SECONDS_LIMIT, number * 1000).when(number < _MILLIS_LIMIT, number)
+        return F.when(number % 1 == 0, scaled.cast("bigint"))
+
+    is_number = text.rlike(r"^\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z")
+    return F.timestamp_millis(let(F.when(is_number, text.try_cast("double")), millis))
 
 
 def _flag(text: Column) -> Column:

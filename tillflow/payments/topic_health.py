@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.json_values import json_type, parse_object
 from tillflow.functions.logic import holds
 from tillflow.functions.numbers import total
-from tillflow.functions.times import DAY, HOUR, SECOND, interval_number, interval_start, interval_text, micros_between
+from tillflow.functions.times import DAY, HOUR, SECOND, interval_number, interval_start, micros_between
 from tillflow.operators.ordered import Ordering, Previous, RunningSum
 from tillflow.payments.decoding import DECLARED_FIELDS
 from tillflow.sinks.warehouse import Table, TableSpec
@@ -32,23 +32,11 @@ def overall_throughput(messages: DataFrame) -> DataFrame:
 
 
 def start_partition_rates(
-    messages: DataFrame, output: Table, run: StreamRun, *, interval: timedelta = 5 * SECOND, max_lag: timedelta = DAY
+    messages: DataFrame, output: Table, run: StreamRun, *, interval: timedelta = 5 * SECOND
 ) -> StreamingQuery:
-    """Keep each partition's record count and rate per ``interval``.
-
-    An interval leaves the state once the stream is ``max_lag`` past it. That should be the topic's
-    retention, since no partition can be read further behind the others than that.
-    """
-    counts = (
-        messages.withWatermark("received_at", interval_text(max_lag))
-        .groupBy("partition_no", F.window("received_at", interval_text(interval)))
-        .agg(F.count("*").alias("records"))
-    )
-    rates = counts.select(
-        "partition_no",
-        F.col("window.start").alias("interval_start"),
-        "records",
-        (F.col("records") / interval.total_seconds()).alias("per_second"),
+    """Keep each partition's record count and rate per ``interval``. No record is too late to count."""
+    rates = messages.groupBy("partition_no", interval_start("received_at", interval).alias("interval_start")).agg(
+        F.count("*").alias("records"), (F.count("*") / interval.total_seconds()).alias("per_second")
     )
     return upsert_changes(rates, output, run)
 
@@ -78,12 +66,16 @@ def estimate_delays(payments: DataFrame, accuracy: int = 2000) -> DataFrame:
         interval_start("received_at", HOUR).alias("hour_start"),
         (micros_between("transaction_ts", "received_at") / 1000).alias("delay_ms"),
     )
-    sketched = delays.rollup("hour_start").agg(
-        F.count("*").alias("payments"),
+    # A blank row makes the overall row appear even if no payment has a time.
+    blank = payments.sparkSession.range(1, numPartitions=1).select()
+    sketched = delays.unionByName(blank, allowMissingColumns=True).rollup("hour_start").agg(
+        F.grouping("hour_start").alias("overall"),
+        F.count("delay_ms").alias("payments"),
         F.percentile_approx("delay_ms", list(quantiles.values()), accuracy).alias("estimates"),
     )
     estimates = (F.col("estimates")[place].alias(name) for place, name in enumerate(quantiles))
-    return sketched.select("hour_start", "payments", *estimates)
+    reported = sketched.where((F.col("overall") == 1) | (F.col("payments") > 0))
+    return reported.select("hour_start", "payments", *estimates)
 
 
 def storage_footprint(
@@ -109,7 +101,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     Messages that are no JSON object form one row of type ``invalid``.
     """
     fields = F.transform(
-        F.map_entries(parse_object("payload", "map<string, variant>")),
+        F.map_entries(parse_object(messages, "payload")),
         lambda field: F.struct(field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")),
     )
     invalid = F.array(F.struct(F.lit(None).cast("string").alias("field_name"), F.lit("invalid").alias("json_type")))

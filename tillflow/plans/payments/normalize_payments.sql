@@ -2,7 +2,8 @@
 WITH spelled AS (
     SELECT *,
         coalesce(sent ->> 'transactionTime', sent ->> 'transaction_time') AS time_text,
-        CASE WHEN time_text SIMILAR TO '\d+' THEN try_cast(time_text AS BIGINT) END AS epoch,
+        CASE WHEN time_text SIMILAR TO '\d+(\.\d+)?([eE][+-]?\d+)?' THEN try_cast(time_text AS DOUBLE) END AS number,
+        CASE WHEN number = floor(number) THEN try_cast(number AS BIGINT) END AS epoch,
         lower(coalesce(
             sent ->> 'isInternational', sent ->> 'international',
             sent ->> 'IsInternational', sent ->> 'is_international_txn'

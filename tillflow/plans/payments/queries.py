@@ -73,7 +73,7 @@ def throughput_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's record rate on the stream, in five-second intervals."""
     folder = work_folder(spark, "partition-rates")
     table = open_table(spark, folder, topic_health.PARTITION_RATES)
-    messages = replay_table(spark, data_dir, _TOPIC, ARRIVAL)
+    messages = replay_table(spark, data_dir, _TOPIC)
     wait_for(topic_health.start_partition_rates(messages, table, StreamRun(f"{folder}/checkpoint")))
     return table.read()
 

@@ -31,6 +31,7 @@ _FIELD_TYPES = dict.fromkeys(SALE_FIELDS, "string") | {
     "productQuantity": "int",
     "totalAmount": "double",
 }
+NUMBER_FIELDS = [name for name, kind in _FIELD_TYPES.items() if kind != "string"]
 # The everyday ways to write a JSON value of each type.
 _PLAIN_VALUES = {
     "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
@@ -63,7 +64,7 @@ def inspect_messages(messages: DataFrame, text_limit: int | None = None) -> Data
     # One pattern vouches for nearly all messages, so that only the rest are examined field by field.
     problems = [
         F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty"),
-        F.when(~F.col("payload").rlike(_plain_sale_pattern()), _shape_problem("payload")),
+        F.when(~F.col("payload").rlike(_plain_sale_pattern()), _shape_problem(parse_object(messages, "payload"))),
         F.when(sale["transactionId"].isNull(), "missing_id"),
         F.when(F.col("time.instant").isNull(), "bad_time"),
     ]
@@ -80,7 +81,7 @@ def inspect_messages(messages: DataFrame, text_limit: int | None = None) -> Data
             }
         )
         .drop("instant")
-        .fillna(0, _fields_of_type("double", "int"))
+        .fillna(0, NUMBER_FIELDS)
         .withColumnsRenamed(SALE_FIELDS)
     )
 
@@ -118,8 +119,8 @@ def _plain_sale_pattern() -> str:
     return rf"^\{{(?:(?:{member})(?:{comma_or_end}))*+\}}\z"
 
 
-def _shape_problem(payload: str) -> Column:
-    """Why a payload is not an object of properly typed sale fields, or null if it is."""
+def _shape_problem(fields: Column) -> Column:
+    """Why a parsed payload is not an object of properly typed sale fields, or null if it is."""
 
     def field_problem(field: Column) -> Column:
         name, sent_as = field["key"], json_type(field["value"])
@@ -131,7 +132,7 @@ def _shape_problem(payload: str) -> Column:
         unfit = ~fits & (sent_as != "null")
         return F.when(~name.isin(*SALE_FIELDS), "unknown_field").when(unfit, "wrong_type")
 
-    problems = F.transform(F.map_entries(parse_object(payload, "map<string, variant>")), field_problem)
+    problems = F.transform(F.map_entries(fields), field_problem)
     # Alphabetical order happens to be the order of precedence.
     return F.array_min(F.coalesce(problems, F.array(F.lit("not_object"))))
 
