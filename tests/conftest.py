@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests.building import STRAINED, session_with
 from tillflow.session import JOB_SETTINGS
+from tillflow.streaming.runner import LOCAL_DISK_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +13,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config(map=JOB_SETTINGS)
+        .config(map=JOB_SETTINGS | LOCAL_DISK_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         # Tiny inputs never repay the optimising compiler.

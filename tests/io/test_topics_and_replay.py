@@ -1,4 +1,5 @@
 import json
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from tillflow.sinks import console
 from tillflow.sinks.topics import FolderTopic, KafkaTopic, keyed_json, open_topic
 from tillflow.sources.replay import replay_table
 from tillflow.sources.topics import KafkaAddress, from_kafka_records, stream_topic
+from tillflow.storage import Location
 from tillflow.streaming.runner import StreamRun, each_batch, wait_for
 
 
@@ -72,6 +74,22 @@ def test_a_large_table_is_replayed_in_ordered_batches(spark, tmp_path):
     assert [offset for batch in batches for offset in batch] == list(range(900))
 
 
+def test_even_a_small_ordered_replay_has_a_second_batch(spark, tmp_path):
+    pq.write_table(arrow_table(MESSAGES, messages(*[None] * 90)[::-1]), tmp_path / "sale_messages.parquet")
+
+    stream = replay_table(spark, str(tmp_path), "sale_messages", ARRIVAL)
+    first, second = batches_of(stream, tmp_path / "checkpoint", "offset_no")
+
+    assert first + second == list(range(90))
+
+
+def test_storage_that_ignores_file_times_is_refused(spark, tmp_path):
+    file = Location(spark, str(tmp_path)).create_file("part", "")
+    file._files = Mock(getFileStatus=file._files.getFileStatus)
+    with pytest.raises(OSError, match="file times"):
+        file.set_modified(1000)
+
+
 def test_one_failing_query_stops_its_siblings(spark, tmp_path):
     stream = Feed(spark, tmp_path / "feed", "n int").deliver([(1,)])
     run = StreamRun(str(tmp_path / "checkpoint"), interval="1 second")

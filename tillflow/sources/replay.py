@@ -15,43 +15,47 @@ BATCHES_SETTING = "spark.tillflow.replay.batches"
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, order: Sequence[str] = ()) -> DataFrame:
-    """Stream a table in micro-batches of about one input split per task.
+    """Stream a table's own files, in micro-batches of about one input split per task.
 
-    With an ``order``, no row comes in an earlier batch than a row that sorts before it; inside a batch
-    rows are unordered. That takes a copy sorted into ranges, unless one batch holds the whole table.
-    ``spark.tillflow.replay.batches`` asks for a number of batches whatever the size.
+    Asking for an ``order``, or for a number of batches by ``spark.tillflow.replay.batches``, takes a
+    sorted copy instead; see ``replay_in_order``.
     """
-    table = read_table(spark, data_dir, name)
-    size = estimated_bytes(table)
-    split_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    batch_bytes = split_bytes * task_count(spark)
-    requested = int(spark.conf.get(BATCHES_SETTING, "0"))
-    batches = requested or math.ceil(size / batch_bytes)
-
-    reader = spark.readStream.schema(TABLES[name])
+    if order or _requested_batches(spark):
+        return replay_in_order(read_table(spark, data_dir, name), order or ROW_IDENTITY[name])
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _batch_bytes(spark))
     # The braces make the path a pattern, which a file stream accepts for a single file too.
-    in_place = f"{data_dir}/{{{name}.parquet}}"
-    if batches <= 1:
-        return reader.parquet(in_place)
-    if not order and not requested:
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(in_place)
-
-    files_per_batch = math.ceil(size / batches / split_bytes)
-    folder = _write_ranges(table, order or ROW_IDENTITY[name], batches * files_per_batch)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def replay_for_parsing(spark: SparkSession, data_dir: str, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Like ``replay_table``, for messages or log lines whose text is about to be parsed."""
-    return spread_for_parsing(replay_table(spark, data_dir, name, order), data_dir, name)
-
-
-def _write_ranges(table: DataFrame, order: Sequence[str], files: int) -> str:
-    """Write one file per range of ``order``, dated in sequence: a file stream takes the oldest first."""
-    folder = Location(table.sparkSession, work_folder(table.sparkSession, "replay"))
-    table.repartitionByRange(files, *order).write.option("maxRecordsPerFile", 0).parquet(folder.uri)
-    names = folder.names()
-    oldest = int(time.time() * 1000) - len(names)
-    for number, name in enumerate(names):
-        (folder / name).set_modified(oldest + number)
-    return folder.uri
+    stream = replay_table(spark, data_dir, name, order)
+    return stream if order else spread_for_parsing(stream, data_dir, name)
+
+
+def replay_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Stream ``rows`` so that none comes in an earlier batch than a row that sorts before it.
+
+    Rows that tie come in one batch, and inside a batch rows are unordered. This writes a copy in ranges
+    of ``order``, so pass only the rows and columns that the job needs.
+    """
+    spark = rows.sparkSession
+    batches = _requested_batches(spark) or 1 + math.ceil(estimated_bytes(rows) / _batch_bytes(spark))
+    files = batches * task_count(spark)
+    folder = Location(spark, work_folder(spark, "replay"))
+    rows.repartitionByRange(files, *order).write.option("maxRecordsPerFile", 0).parquet(folder.uri)
+
+    # A file stream takes the oldest file first.
+    in_order = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
+    for second, name in enumerate(in_order, int(time.time()) - files):
+        (folder / name).set_modified(1000 * second)
+    reader = spark.readStream.schema(rows.schema).options(maxFilesPerTrigger=task_count(spark), maxFileAge=f"{files}s")
+    return reader.parquet(folder.uri)
+
+
+def _requested_batches(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCHES_SETTING, "0"))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return byte_setting(spark, "spark.sql.files.maxPartitionBytes") * task_count(spark)

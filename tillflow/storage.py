@@ -52,6 +52,8 @@ class Location:
 
     def set_modified(self, epoch_millis: int) -> None:
         self._files.setTimes(self._path, epoch_millis, -1)
+        if self._files.getFileStatus(self._path).getModificationTime() != epoch_millis:
+            raise OSError(f"the storage of {self.uri} does not let file times be set")
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.session import default_settings, task_count
 from tillflow.sinks.warehouse import Table
-from tillflow.storage import Location
+
+log = logging.getLogger(__name__)
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,9 +20,9 @@ _STATE_SETTINGS = {
     # Merges a busy visitor's events into sessions inside each task, ahead of the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local or mounted disk, Hadoop keeps checksums of its own, and its default way of renaming starts
-# several processes per file. Together these take most of the time of a small micro-batch.
-_MOUNTED_DISK_SETTINGS = {
+# Settings to opt into for trial runs with checkpoints on a local disk. They give up Spark's checkpoint
+# checksums and its default way of renaming, which there take most of the time of a small micro-batch.
+LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -61,8 +63,6 @@ def each_batch(
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", run.checkpoint)
     writer = writer.trigger(processingTime=run.interval) if run.interval else writer.trigger(availableNow=True)
     settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    if Location(spark, run.checkpoint).scheme == "file":
-        settings |= _MOUNTED_DISK_SETTINGS
     with default_settings(spark, settings):
         return writer.start()
 
@@ -73,11 +73,31 @@ def upsert_changes(aggregate: DataFrame, table: Table, run: StreamRun) -> Stream
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    Rows that came too late for a query's watermark are reported in the log.
+    """
+    reported = dict.fromkeys(queries, -1)
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while reported:
+            for query in list(reported):
+                ended = query.awaitTermination(1)
+                reported[query] = _report_late_rows(query, reported[query])
+                if ended:
+                    del reported[query]
     finally:
         for query in queries:
             query.stop()
+
+
+def _report_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    latest = query.lastProgress
+    if latest is None or latest.batchId <= after_batch:
+        return after_batch
+    for progress in query.recentProgress:
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late and progress.batchId > after_batch:
+            log.warning("query %s, batch %d: %d rows came too late to count", query.id, progress.batchId, late)
+        if progress.numInputRows:
+            after_batch = max(after_batch, progress.batchId)
+    return after_batch
