@@ -3,10 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import at, frame
 from tests.comparing import rows_of
+from tillflow.sales.versions import ArrivalLedger
 from tillflow.sinks.tables import AppendTable, KeyedTable, segments_to_keep
 from tillflow.storage import Journal, Location, discarding_intermediates, materialize, shared_folder
+from tillflow.streaming.runner import StreamRun
 
 SCHEMA = "key string, value bigint"
 
@@ -83,11 +85,56 @@ def test_only_its_own_superseded_segments_are_removed(spark, table, tmp_path):
         previous = reopened.read()
         reopened.replace(frame(spark, SCHEMA, [("a", number)]))
 
-    assert Path(from_earlier_run).exists()
+    assert Path(from_earlier_run).exists() and from_earlier_run in reopened.unused_folders()
     assert len(list(tmp_path.glob("segment-*"))) == 3
     assert rows_of(previous) == [("a", 3)]
 
 
+@pytest.fixture
+def never_merging(monkeypatch):
+    monkeypatch.setattr("tillflow.sinks.tables.segments_to_keep", lambda sizes, *_: len(sizes))
+
+
+def scans_of(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan" in line], plan.count("LeftAnti")
+
+
+def test_a_batch_reads_each_segment_once_and_joins_none_with_another(spark, table, never_merging):
+    for number in range(4):
+        table.upsert(frame(spark, SCHEMA, [("a", number), (f"only-{number}", number)]))
+
+    found = table.read_for(frame(spark, "key string", [("a",), ("a",), ("only-1",), ("absent",)]))
+
+    assert [(len(scans), joins) for scans, joins in map(scans_of, (found, table.read()))] == [(4, 0), (4, 0)]
+    assert rows_of(found) == [("a", 3), ("only-1", 1)]
+
+
+def test_the_time_filter_reaches_every_segment_of_the_ledger(spark, tmp_path, never_merging):
+    def arriving(second):
+        schema = "transaction_id string, received_at timestamp, partition_no bigint, offset_no bigint"
+        return frame(spark, schema, [("t", at(second), 0, second)])
+
+    ledger = ArrivalLedger(spark, StreamRun(str(tmp_path)))
+    for second in range(4):
+        ledger.record(arriving(second))
+
+    scans, anti_joins = scans_of(ledger.latest(arriving(9)))
+
+    assert ["GreaterThanOrEqual(received_at" in scan for scan in scans] == [True] * 4 and anti_joins == 1
+    assert [ledger.latest(arriving(second)).count() for second in (2, 3, 9)] == [0, 1, 1]
+
+
+def test_a_deleted_key_stays_deleted_while_segments_merge(spark, table, monkeypatch):
+    table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
+    for kept, delete in [(1, frame(spark, "key string", [("a",)])), (1, None), (0, None)]:
+        monkeypatch.setattr("tillflow.sinks.tables.segments_to_keep", lambda *_, kept=kept: kept)
+        table.upsert(frame(spark, SCHEMA, [("c", 2)]), delete=delete)
+        assert rows_of(table.read()) == [("b", 1), ("c", 2)]
+
+    assert table.read_unmerged().count() == 2
+
+
 def test_a_journal_refuses_a_second_writer(spark, tmp_path):
     journal = Journal(Location(spark, str(tmp_path)))
     journal.add(1, {"by": "first"})

@@ -1,5 +1,7 @@
 """Resent and corrected sales: totals that count each transaction once, and how far they differ."""
 
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +22,7 @@ _VERSIONS = (
 )
 _TOTALS = (
     "sales_date date, category string, total_sales double, transactions bigint, "
-    "exact_part decimal(38, 12), outsize_part double"
+    "exact_part decimal(38, 12), outsize_part double, above_range bigint, below_range bigint"
 )
 
 
@@ -50,21 +52,27 @@ def start_corrected_totals(sales: DataFrame, totals: KeyedTable, run: StreamRun)
 
 
 def _entries(versions: DataFrame, sign: int) -> DataFrame:
-    """Amounts are booked as decimals wherever they fit, so that taking one out again leaves no residue."""
-    amount = F.col("total_amount") * sign
-    exact = amount.try_cast("decimal(28, 12)")
+    """Amounts are booked as decimals wherever they fit, so that taking one out again leaves no residue.
+
+    Those beyond the range of a double are counted instead of added.
+    """
+    amount = F.col("total_amount")
+    exact = (amount * sign).try_cast("decimal(28, 12)")
     return versions.select(
         *_GROUP,
         F.lit(sign).alias("transactions"),
         exact.alias("exact_part"),
-        F.when(exact.isNull(), amount).alias("outsize_part"),
+        F.when(exact.isNull() & (F.abs(amount) < inf), amount * sign).alias("outsize_part"),
+        F.when(amount == inf, sign).alias("above_range"),
+        F.when(amount == -inf, sign).alias("below_range"),
     )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    sums = [total(name).alias(name) for name in ("transactions", "exact_part", "outsize_part")]
+    sums = [total(name).alias(name) for name in entries.drop(*_GROUP).columns]
     groups = entries.groupBy(*_GROUP).agg(*sums).where(F.col("transactions") > 0)
-    return groups.withColumn("total_sales", F.col("exact_part").cast("double") + F.col("outsize_part"))
+    above, below = (F.when(F.col(name) > 0, inf).otherwise(0) for name in ("above_range", "below_range"))
+    return groups.withColumn("total_sales", F.col("exact_part").cast("double") + F.col("outsize_part") + above - below)
 
 
 def reconcile_days(sales: DataFrame) -> DataFrame:

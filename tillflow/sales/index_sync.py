@@ -11,11 +11,15 @@ from tillflow.sales.decoding import SALE_COLUMNS
 from tillflow.sales.enrichment import with_shopper
 from tillflow.sinks.index import Index, daily_index, documents
 from tillflow.sinks.layout import clustered_by_day
-from tillflow.storage import Journal, Location
+from tillflow.sinks.tables import KeyedTable
+from tillflow.storage import Journal, Location, materialize
 
 INDEX_PREFIX = "sales"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_PLACEMENTS = "doc_id string, index_name string"
+_PLACE = ["doc_id", "index_name"]
+
 
 def filing_time() -> Column:
     """The time under which a stored sale is filed: its own, or failing that its last update."""
@@ -28,7 +32,8 @@ def poll_warehouse(
     """Index the sales updated after the saved high-water mark; ``since`` is the mark of the first poll.
 
     The mark moves only after the documents are written, so a poll that fails is made up for by the next.
-    Both bounds on ``updated_at`` reach the source as filters, whether it is Parquet or a database.
+    Both bounds on ``updated_at`` reach the source as filters, whether it is Parquet or a database. A sale
+    whose date was corrected leaves the index of its old day.
     """
     journal = Journal(Location(sales.sparkSession, state_folder))
     polls_done, saved = journal.latest()
@@ -40,15 +45,25 @@ def poll_warehouse(
     if newest is not None:
         # Rows that change while the poll runs are left to the next one.
         taken = changed.where(F.col("updated_at") <= F.timestamp_micros(F.lit(newest)))
+        placements = KeyedTable(sales.sparkSession, f"{state_folder}/_index/placements", _PLACEMENTS, _PLACE)
+        places = taken.select("transaction_id", _index_name()).toDF(*_PLACE)
+        # Places are noted before they are filled, so even a failed poll leaves no copy that is not known.
+        moved = materialize(placements.read_for(places.select("doc_id")).join(places, _PLACE, "left_anti"), "moved")
+        placements.upsert(places)
         index.upsert(_daily_documents(taken, shoppers, poll_no))
+        index.withdraw(moved)
         mark = newest
     journal.add(poll_no, {"updated_at_micros": mark})
 
 
+def _index_name() -> Column:
+    return daily_index(INDEX_PREFIX, filing_time(), "yyyy-MM-dd")
+
+
 def _daily_documents(sales: DataFrame, shoppers: DataFrame, poll_no: int) -> DataFrame:
     return documents(
         clustered_by_day(with_shopper(sales, shoppers, "segment"), utc_date(filing_time()), "transaction_id"),
-        daily_index(INDEX_PREFIX, filing_time(), "yyyy-MM-dd"),
+        _index_name(),
         F.col("transaction_id"),
         json_object(*SALE_COLUMNS, "updated_at", "segment", F.lit(poll_no).alias("poll_no"), time_format=ISO_MILLIS),
     )

@@ -16,7 +16,7 @@ from tillflow.functions.times import utc_date
 from tillflow.operators.rows import with_computed
 from tillflow.session import ship_with_tasks
 from tillflow.sinks.layout import batched_listing
-from tillflow.sinks.tables import KeyedTable
+from tillflow.sinks.tables import DELETED, KeyedTable
 
 DOCUMENTS = "index_name string, doc_id string, document string"
 
@@ -44,28 +44,43 @@ def index_day(prefix: str) -> Column:
     return F.substr(F.col("index_name"), F.lit(len(prefix) + 2))
 
 
+def _action(name: str) -> Column:
+    return json_object(F.struct(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id")).alias(name))
+
+
 def _bulk_entry() -> Column:
     """A document's two lines in the bulk format: the action, then the document itself."""
-    target = F.struct(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id"))
-    return F.concat_ws("\n", json_object(target.alias("index")), "document").alias("entry")
+    return F.concat_ws("\n", _action("index"), "document").alias("entry")
 
 
 class Index(Protocol):
     def upsert(self, rows: DataFrame) -> None:
         """Store rows shaped by ``documents``, replacing any documents with the same ids."""
 
+    def refresh(self, rows: DataFrame) -> None:
+        """Like ``upsert``, for a job that may be run again over documents that are stored already."""
+
+    def withdraw(self, moved: DataFrame) -> None:
+        """Remove each ``doc_id`` from the ``index_name`` that it had before it was stored under another."""
+
 
 class BulkFileIndex(KeyedTable):
-    """Documents in bulk files, ready to load into a search cluster, with one folder per index.
+    """Documents in bulk files, with one folder per index in each of the ``segment_folders``.
 
-    The table's path is a stable alias: ``replace`` builds a whole new index folder and points readers at
-    it only once it is complete. Documents are written as they are partitioned, so those that span many
-    indices should come clustered.
+    To fill a search cluster, load those segments oldest first. The table's path is a stable alias:
+    ``replace`` builds a whole new segment and points readers at it only once it is complete. Documents are
+    written as they are partitioned, so those that span many indices should come clustered.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DOCUMENTS, ["doc_id"])
 
+    def withdraw(self, moved: DataFrame) -> None:
+        """Ids are unique across all indices here, so storing a document has already hidden its old copy."""
+
+    def _arranged(self, shuffled: DataFrame) -> DataFrame:
+        return shuffled.hint("rebalance", "index_name")
+
     def _write_segment(self, rows: DataFrame, folder: str) -> None:
         rows.select("index_name", _bulk_entry()).write.partitionBy("index_name").text(folder)
 
@@ -80,7 +95,8 @@ class BulkFileIndex(KeyedTable):
         target = F.from_json(action, "index struct<_index: string, _id: string>")["index"]
         document = F.substring_index(F.substring_index("value", "\n", 2), "\n", -1)
         entries = with_computed(entries, "target", target)
-        return documents(entries, F.col("target._index"), F.col("target._id"), document)
+        stored = documents(entries, F.col("target._index"), F.col("target._id"), document)
+        return stored.withColumn(DELETED, F.lit(False))
 
 
 class SearchCluster:
@@ -92,6 +108,11 @@ class SearchCluster:
     def upsert(self, rows: DataFrame) -> None:
         rows.select(_bulk_entry()).foreachPartition(self._send)
 
+    refresh = upsert
+
+    def withdraw(self, moved: DataFrame) -> None:
+        moved.select(_action("delete").alias("entry")).foreachPartition(self._send)
+
 
 def send_bulk(endpoint: str, request_bytes: int, retries: int, entries: Iterable[Row]) -> None:
     """Post one task's entries, backing off while the cluster is busy. Any other refusal fails the task."""
@@ -120,7 +141,8 @@ def _post(endpoint: str, body: bytes) -> bool:
     bulk = request.Request(endpoint, body, {"Content-Type": "application/x-ndjson"})
     try:
         with request.urlopen(bulk, timeout=120) as response:
-            failures = [item["index"] for item in json.load(response)["items"] if "error" in item["index"]]
+            outcomes = (outcome for item in json.load(response)["items"] for outcome in item.values())
+            failures = [outcome for outcome in outcomes if "error" in outcome]
     except HTTPError as error:
         if error.code in _BUSY_STATUSES:
             return False

@@ -2,26 +2,34 @@
 
 from collections import deque
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.rows import no_rows
+from tillflow.functions.logic import holds
+from tillflow.operators.rows import labelled_union, last_per_key, no_rows
+from tillflow.operators.sieve import sieve
 from tillflow.session import cached
 from tillflow.storage import Journal, Location, OwnLocation
 
+# Marks a stored row that only hides the older rows of its key.
+DELETED = "_deleted"
+_LAYER = "_layer"
 
-def segments_to_keep(sizes: Sequence[int], small_bytes: int) -> int:
+
+def segments_to_keep(sizes: Sequence[int], small_bytes: int, inherited: int = 0) -> int:
     """How many of a table's segments, given oldest first, the next upsert leaves as they are.
 
     A segment stays while it is not small and outweighs all newer ones together. So the number of segments,
     and the number of times that a row is rewritten, both grow with the logarithm of the table's size.
+    The first ``inherited`` are from earlier runs. Their files would stay behind, so being small is no reason
+    to copy them.
     """
-    outweighed = (age for age, size in enumerate(sizes) if size <= max(small_bytes, sum(sizes[age + 1 :])))
-    return next(outweighed, len(sizes))
+    for age, size in enumerate(sizes):
+        if size <= sum(sizes[age + 1 :]) or (age >= inherited and size <= small_bytes):
+            return age
+    return len(sizes)
 
 
 class KeyedTable:
@@ -54,32 +62,77 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
-        return self._overlay([self._read_segment(folder) for folder in self.segment_folders()])
+        layers = self._layers()
+        return self._current(self._stacked(layers), len(layers))
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of ``keys``, which has some or all key columns. Null matches nothing.
+
+        Each segment is scanned once, and other keys are dropped before anything is shuffled.
+        """
+        layers, key = self._layers(), F.struct(*keys.columns)
+        if not layers:
+            return no_rows(self.spark, self.schema)
+        likely = sieve(self._stacked(layers), key, keys.select(key), "_likely").where("_likely").drop("_likely")
+        return self._current(likely.join(keys.distinct(), keys.columns, "left_semi"), len(layers))
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows together with some that they replaced. Filters on it reach every segment's files."""
+        return self._stacked(self._layers()).select(*self.schema.names)
 
     def segment_folders(self) -> list[str]:
         """The folders that make up the table, oldest first."""
         return [f"{self._folder.uri}/{name}" for name in self._journal.latest()[1].get("segments", {})]
 
+    def unused_folders(self) -> list[str]:
+        """The segments that the table no longer needs. Those of earlier runs are left for its owner to remove."""
+        present = (f"{self._folder.uri}/{name}" for name in self._folder.names() if name.startswith("segment-"))
+        return sorted(set(present) - set(self.segment_folders()))
+
     def marks(self) -> dict:
         """The notes, such as a batch name, that the last write saved together with its rows."""
         return self._journal.latest()[1].get("marks", {})
 
-    def upsert(self, rows: DataFrame, *, marks: Mapping | None = None, keep: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        delete: DataFrame | None = None,
+        marks: Mapping | None = None,
+        keep: Column | None = None,
+    ) -> None:
         """Insert ``rows``, which hold each key once, in place of any stored rows with the same keys.
 
-        Rows that fail ``keep`` are left out of whatever this call writes, which lets old rows age out.
+        The same write removes the keys in ``delete``, which are others. Rows that fail ``keep`` are left out
+        of whatever this call writes, which lets old rows age out.
         """
         number, version = self._journal.latest()
         stored = list(version.get("segments", {}).items())
-        untouched = segments_to_keep([size for _, size in stored], self.small_segment_bytes)
+        inherited = sum(name not in self._own_segments for name, _ in stored) if keep is None else 0
+        untouched = segments_to_keep([size for _, size in stored], self.small_segment_bytes, inherited)
         absorbed = [self._read_segment(f"{self._folder.uri}/{name}") for name, _ in stored[untouched:]]
 
-        rows = rows.select(*self.schema.names)
-        with cached(rows) if absorbed else nullcontext():
-            merged = self._overlay([*absorbed, rows])
-            written = self._new_segment(merged if keep is None else merged.where(keep))
+        merged = rows.select(*self.schema.names, F.lit(False).alias(DELETED))
+        if delete is not None:
+            merged = merged.unionByName(delete.select(*self.keys, F.lit(True).alias(DELETED)), allowMissingColumns=True)
+        if absorbed:
+            merged = self._arranged(last_per_key(self._stacked([*absorbed, merged]), self.keys, [_LAYER]).drop(_LAYER))
+        if not untouched:
+            merged = merged.where(~holds(F.col(DELETED)))
+        written = self._new_segment(merged if keep is None else merged.where(keep | holds(F.col(DELETED))))
         self._publish(number + 1, dict(stored[:untouched]) | written, marks)
 
+    def refresh(self, rows: DataFrame) -> None:
+        """Upsert only those of ``rows`` that are not stored as they are, so that a rerun takes no more room."""
+        if not self.segment_folders():
+            self.upsert(rows)
+            return
+        whole_row = F.struct(*self.schema.names)
+        stored = self.read().select(whole_row.alias("_stored"))
+        with cached(rows.join(stored, whole_row == F.col("_stored"), "left_anti")) as changed:
+            if not changed.isEmpty():
+                self.upsert(self._arranged(changed))
+
     def replace(self, rows: DataFrame, *, marks: Mapping | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         number, _ = self._journal.latest()
@@ -89,18 +142,23 @@ class KeyedTable:
         rows.write.parquet(folder)
 
     def _read_segment(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.read.schema(StructType([*self.schema]).add(DELETED, "boolean")).parquet(folder)
 
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        """The rows of all layers, oldest first, without those whose key is in a later layer."""
-        if not layers:
-            return no_rows(self.spark, self.schema)
-        key = F.struct(*self.keys)
-        visible = [layers[-1]]
-        for age, layer in enumerate(layers[:-1]):
-            later = reduce(DataFrame.unionByName, layers[age + 1 :]).select(key.alias("_later_key"))
-            visible.append(layer.join(later, key == F.col("_later_key"), "left_anti"))
-        return reduce(DataFrame.unionByName, visible)
+    def _arranged(self, shuffled: DataFrame) -> DataFrame:
+        """Rows that were shuffled by key, partitioned as they should be written."""
+        return shuffled
+
+    def _layers(self) -> list[DataFrame]:
+        return [self._read_segment(folder) for folder in self.segment_folders()]
+
+    def _stacked(self, layers: list[DataFrame]) -> DataFrame:
+        """The rows of all layers, with their layer's number from the oldest."""
+        layers = layers or [no_rows(self.spark, self.schema).withColumn(DELETED, F.lit(False))]
+        return labelled_union(dict(enumerate(layers)), _LAYER)
+
+    def _current(self, stacked: DataFrame, layer_count: int) -> DataFrame:
+        newest = last_per_key(stacked, self.keys, [_LAYER]) if layer_count > 1 else stacked
+        return newest.where(~holds(F.col(DELETED))).select(*self.schema.names)
 
     def _new_segment(self, rows: DataFrame) -> dict[str, int]:
         segment = self._folder.new_child("segment")
@@ -158,3 +216,6 @@ class AppendTable:
         if not self._folder.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder.uri, recursiveFileLookup=True)
+
+    def read_batch(self, batch_name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((self._folder / batch_name).uri)

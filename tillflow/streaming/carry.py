@@ -5,16 +5,22 @@ on this module process each micro-batch with the ordinary, balanced DataFrame op
 keep what the next batch needs in a table inside the checkpoint folder.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.logic import holds
+from tillflow.operators.skew import lookup
 from tillflow.session import cached
 from tillflow.sinks.tables import KeyedTable
 from tillflow.streaming.runner import StreamRun, each_batch
 
+log = logging.getLogger(__name__)
+
 _CLOSING = "-closing"
 
 
@@ -24,6 +30,7 @@ class CarriedState:
     def __init__(self, spark: SparkSession, run: StreamRun, schema: str, keys: Sequence[str]):
         self._run = run
         self._table = KeyedTable(spark, f"{run.checkpoint}/carried", schema, keys)
+        self._pending_notes = {}
 
     def start(
         self, stream: DataFrame, step: Callable[[DataFrame, str], None], *, cache_rows: bool = True
@@ -56,12 +63,33 @@ class CarriedState:
 
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The state of just those non-null keys that occur in ``rows``."""
-        return self.read().join(rows.select(*self._table.keys).distinct(), self._table.keys, "left_semi")
+        return self._table.read_for(rows.select(*self._table.keys))
+
+    def beyond(self, rows: DataFrame, column: str, reached: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``column`` is past what their key has ``reached``: its key columns and that value.
 
-    def update(self, changed: DataFrame, batch_name: str, keep: Column | None = None) -> None:
+        The others are repeats or came out of order. They are logged, and counted in ``notes()["skipped_rows"]``.
+        """
+        if self.last_batch() is None:
+            return rows
+        compared = lookup(rows, reached.toDF(*self._table.keys, "_reached"), self._table.keys)
+        behind = holds(F.col(column) <= F.col("_reached"))
+        if skipped := compared.where(behind).count():
+            log.warning("%s: skipped %d repeated or out-of-order rows", self._run.checkpoint, skipped)
+            self._pending_notes = {"skipped_rows": self.notes().get("skipped_rows", 0) + skipped}
+        return compared.where(~behind).select(*rows.columns)
+
+    def notes(self) -> dict:
+        """What was last saved under each name together with the state."""
+        return self._table.marks()
+
+    def update(self, changed: DataFrame, batch_name: str | None, keep: Column | None = None, **notes: str) -> None:
         """Save the keys that changed. Rows that fail ``keep`` are forgotten as the table is rewritten."""
-        self._table.upsert(changed, marks={"batch": batch_name}, keep=keep)
+        self._table.upsert(changed, marks=self._next_notes(batch_name) | notes, keep=keep)
 
     def replace(self, state: DataFrame, batch_name: str) -> None:
         """Save the whole state."""
-        self._table.replace(state, marks={"batch": batch_name})
+        self._table.replace(state, marks=self._next_notes(batch_name))
+
+    def _next_notes(self, batch_name: str | None) -> dict:
+        return self.notes() | self._pending_notes | {"batch": batch_name}
