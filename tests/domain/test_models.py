@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from math import log
 from random import Random
 
 import pytest
@@ -8,8 +9,7 @@ from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.messages import messages, payment
 from tillflow.payments.decoding import normalize_payments
-from tillflow.risk.fraud import FraudModel, payment_features, train_and_report
-from tillflow.sales import recommendations
+from tillflow.risk.fraud import FraudModel, train_and_report
 from tillflow.sales.forecast import forecast_categories
 from tillflow.sales.recommendations import Recommender
 from tillflow.schemas import MESSAGES, TABLES
@@ -31,7 +31,7 @@ def test_test_verdicts_do_not_move_scores_and_a_saved_model_scores_alike(spark,
         return rows_of(scored, "transaction_id", "fraud_score")
 
     learned = scores("first", True)
-    rescored = FraudModel.load(str(tmp_path / "first")).score(payment_features(payments))
+    rescored = FraudModel.load(spark, str(tmp_path / "first")).score(payments)
 
     assert dict(learned)["t-36"] > 0.5 > dict(learned)["t-37"]
     assert 0 < dict(learned)["bare"] < 1
@@ -39,6 +39,18 @@ def test_test_verdicts_do_not_move_scores_and_a_saved_model_scores_alike(spark,
     assert_same_rows(rows_of(rescored, "transaction_id", "fraud_score"), learned)
 
 
+def test_a_payment_scored_alone_is_judged_against_the_saved_habits(spark, tmp_path):
+    def payments(*payloads):
+        return normalize_payments(frame(spark, MESSAGES, messages(*payloads)))
+
+    usual = payments(*(payment(f"t-{n}", 9, userId="u") for n in range(20)))
+    train_and_report(usual, frame(spark, TABLES["payment_reviews"], []), at(), str(tmp_path / "model"))
+
+    scored = FraudModel.load(spark, str(tmp_path / "model")).score(payments(payment("outsize", 999, userId="u")))
+
+    assert_same_rows(rows_of(scored, "above_merchant", "above_user", "user_activity"), [(log(100), log(100), log(20))])
+
+
 def test_customers_are_offered_what_people_like_them_buy(spark):
     random = Random(0)
     rows = [
@@ -56,9 +68,9 @@ def test_customers_are_offered_what_people_like_them_buy(spark):
     assert all(customer.split("-")[0] == product.split("-")[0] for customer, product in offered)
 
 
-@pytest.mark.parametrize("products_per_shard", [100, 1])
-def test_best_sellers_skip_what_was_bought_however_the_catalogue_is_sharded(spark, monkeypatch, products_per_shard):
-    monkeypatch.setattr(recommendations, "PRODUCTS_PER_SHARD", products_per_shard)
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_best_sellers_skip_what_was_bought_whether_or_not_the_catalogue_is_broadcast(request, session):
+    spark = request.getfixturevalue(session)
     baskets = {"has all": "abcd", "has most": "bcd", "has one": "dd"}
     recommender = Recommender(frame(spark, PURCHASES, [(name, item) for name in baskets for item in baskets[name]]))
 
@@ -83,3 +95,9 @@ def test_the_forecast_learns_trend_and_weekday_and_ignores_the_future(spark):
         assert forecast == pytest.approx(true_sales(day), rel=0.04)
     assert rows_of(forecasts.groupBy("category").count()) == [("once", 31), ("refunds", 31), ("steady", 31)]
     assert all(0 <= sales < 7 for (sales,) in rows_of(forecasts.where("category != 'steady'"), "forecast_sales"))
+
+
+def test_the_forecast_uses_history_however_old(spark):
+    days = [date(1, 1, 1), *(date(2021, 1, 1) + timedelta(n) for n in range(200))]
+    forecasts = forecast_categories(frame(spark, ACTUALS, [(day, "old", 100.0) for day in days]), OCTOBER, days=3)
+    assert_same_rows(rows_of(forecasts, "forecast_sales"), [(100.0,)] * 3)

@@ -75,6 +75,5 @@ def train_fraud_model(spark: SparkSession, args: Namespace) -> None:
 @JOBS.add(_MESSAGES, option("--model", "folder of a saved model"), OUTPUT)
 def score_payments(spark: SparkSession, args: Namespace) -> None:
     """Give payments a fraud score with a saved model."""
-    features = fraud.payment_features(normalize_payments(spark.read.parquet(args.messages)))
-    scored = fraud.FraudModel.load(args.model).score(features)
+    scored = fraud.FraudModel.load(spark, args.model).score(normalize_payments(spark.read.parquet(args.messages)))
     scored.select("transaction_id", "fraud_score").write.parquet(args.output)

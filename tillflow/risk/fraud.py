@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -35,28 +36,37 @@ FEATURES = (
     "currency",
 )
 
+_PARTIES = ("merchant", "user")
 _HASHED_FEATURES = 1 << 12
 _HOURS_PER_DAY_PART = 6
 
 
-def payment_features(payments: DataFrame) -> DataFrame:
-    """One row per transaction id, describing its first message. No verdict plays any part in this.
-
-    Besides its own fields, a payment is described by how its amount compares with its merchant's and its
-    user's usual ones, and by how many payments its user made in the minute before.
-    """
+def transactions_of(payments: DataFrame) -> DataFrame:
+    """Each transaction id's first message, with the ``magnitude`` of its amount."""
     firsts = first_attempts(payments.dropna(subset=["transaction_id"]))
     magnitude = F.log1p(F.abs("amount"))
-    transactions = materialize(
-        firsts.withColumn("magnitude", F.when(magnitude < float("inf"), magnitude)), "transactions"
-    )
+    return materialize(firsts.withColumn("magnitude", F.when(magnitude < float("inf"), magnitude)), "transactions")
+
+
+def habits_of(transactions: DataFrame) -> dict[str, DataFrame]:
+    """For merchants and for users, the usual magnitude and the number of each one's transactions."""
+
+    def habits(party: str) -> DataFrame:
+        usual = F.avg("magnitude").alias(f"{party}_magnitude"), F.count("*").alias(f"{party}_payments")
+        return materialize(transactions.groupBy(f"{party}_id").agg(*usual), f"{party}-habits")
 
+    return {party: habits(party) for party in _PARTIES}
+
+
+def payment_features(transactions: DataFrame, habits: Mapping[str, DataFrame]) -> DataFrame:
+    """Describe each transaction. No verdict plays any part in this.
+
+    Besides its own fields, a payment is described by how its amount compares with the ``habits`` of its
+    merchant and its user, and by how many of ``transactions`` its user made in the minute before.
+    """
     described = lookup(transactions, recent_activity(transactions).where("recent_count > 1"), USER_INSTANT)
-    for party in ("merchant", "user"):
-        habits = transactions.groupBy(f"{party}_id").agg(
-            F.avg("magnitude").alias(f"{party}_magnitude"), F.count("*").alias(f"{party}_payments")
-        )
-        described = lookup(described, habits, [f"{party}_id"], sample_from=transactions)
+    for party in _PARTIES:
+        described = lookup(described, habits[party], [f"{party}_id"], sample_from=transactions)
 
     def number(value: Column) -> Column:
         return F.zeroifnull(value).cast("double")
@@ -68,7 +78,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
         number(F.col("magnitude") - F.col("merchant_magnitude")).alias("above_merchant"),
         number(F.col("magnitude") - F.col("user_magnitude")).alias("above_user"),
         number(F.log("recent_count")).alias("velocity"),
-        number(F.col("recent_count") / F.col("user_payments")).alias("burst_share"),
+        number(F.col("recent_count") / F.greatest("user_payments", "recent_count")).alias("burst_share"),
         number(F.log("user_payments")).alias("user_activity"),
         F.col("amount").isNull().alias("lacks_amount"),
         is_refund().alias("is_refund"),
@@ -94,13 +104,14 @@ def with_verdicts(features: DataFrame, reviews: DataFrame, test_from: datetime)
 
 
 class FraudModel:
-    """Turns rows of ``payment_features`` into a ``fraud_score`` from 0 to 1."""
+    """A regression together with the habits that it was trained on, against which new payments are judged."""
 
-    def __init__(self, regression: LogisticRegressionModel):
+    def __init__(self, regression: LogisticRegressionModel, habits: Mapping[str, DataFrame]):
         self._regression = regression
+        self._habits = habits
 
     @classmethod
-    def train(cls, labelled: DataFrame) -> FraudModel:
+    def train(cls, labelled: DataFrame, habits: Mapping[str, DataFrame]) -> FraudModel:
         """Learn from the rows of ``with_verdicts`` whose split is ``train``."""
         examples = _with_vector(labelled.where(F.col("data_split") == "train")).select(
             "features", F.col("is_fraud").cast("double").alias("label")
@@ -109,26 +120,35 @@ class FraudModel:
         blanks = labelled.sparkSession.range(2, numPartitions=1).withColumn("blank", F.lit(0.0))
         prior = _hasher(["blank"]).transform(blanks).select("features", F.col("id").cast("double"))
         regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial")
-        return cls(regression.fit(examples.union(prior)))
+        return cls(regression.fit(examples.union(prior)), habits)
 
     @classmethod
-    def load(cls, path: str) -> FraudModel:
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> FraudModel:
+        habits = {party: spark.read.parquet(f"{path}/{party}_habits") for party in _PARTIES}
+        return cls(LogisticRegressionModel.load(path), habits)
 
     def save(self, path: str) -> None:
         self._regression.save(path)
+        for party, habits in self._habits.items():
+            habits.write.parquet(f"{path}/{party}_habits")
+
+    def score(self, payments: DataFrame) -> DataFrame:
+        """The features and a ``fraud_score`` from 0 to 1 for each transaction of the normalized ``payments``."""
+        return self.score_features(payment_features(transactions_of(payments), self._habits))
 
-    def score(self, features: DataFrame) -> DataFrame:
+    def score_features(self, features: DataFrame) -> DataFrame:
         scored = self._regression.transform(_with_vector(features))
         return scored.select(*features.columns, vector_to_array("probability")[1].alias("fraud_score"))
 
 
 def train_and_report(payments: DataFrame, reviews: DataFrame, test_from: datetime, folder: str) -> DataFrame:
     """Train a model, save it and its held-out quality in the new ``folder``, and score every transaction."""
-    labelled = materialize(with_verdicts(payment_features(payments), reviews, test_from), "features")
-    model = FraudModel.train(labelled)
+    transactions = transactions_of(payments)
+    habits = habits_of(transactions)
+    labelled = materialize(with_verdicts(payment_features(transactions, habits), reviews, test_from), "features")
+    model = FraudModel.train(labelled, habits)
     model.save(folder)
-    scored = model.score(labelled).select("transaction_id", "data_split", "is_fraud", "fraud_score")
+    scored = model.score_features(labelled).select("transaction_id", "data_split", "is_fraud", "fraud_score")
     report_quality(payments.sparkSession, folder, held_out_quality(scored))
     return scored
 

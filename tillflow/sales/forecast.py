@@ -1,6 +1,6 @@
 """Forecasting daily sales per category from trend, weekday and season."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -27,16 +27,17 @@ def daily_actuals(sales: DataFrame) -> DataFrame:
     return materialize(category_totals(sales).dropna(subset=["category"]), "actuals")
 
 
-def forecast_categories(actuals: DataFrame, start: date, days: int, *, history_days: int = 1095) -> DataFrame:
-    """Forecast ``days`` days from ``start`` for each category, from its actuals before ``start`` alone.
+def forecast_categories(actuals: DataFrame, start: date, days: int) -> DataFrame:
+    """Forecast ``days`` days from ``start`` for each category, from all its actuals before ``start``.
 
-    Each category gets a Poisson regression of its own on the last ``history_days``, so a task holds one
-    row per day. Days on which nothing at all was sold are taken as closures and left out of the fit.
+    Each category gets a Poisson regression of its own, so a task holds one row per day. Days on which
+    nothing at all was sold are taken as closures and left out of the fit, and the trend goes on from the
+    last open day.
     """
     history = actuals.where(F.col("sales_date") < start)
-    recent = history.where(F.col("sales_date") >= start - timedelta(days=history_days))
-    open_days = recent.agg(F.sort_array(F.collect_set("sales_date"))).first()[0]
-    fit = partial(_forecast_category, pd.DatetimeIndex(open_days), pd.date_range(start, periods=days))
+    day_numbers = history.agg(F.sort_array(F.collect_set(F.unix_date("sales_date")))).first()[0]
+    open_days = pd.DatetimeIndex(np.array(day_numbers, "datetime64[D]"))
+    fit = partial(_forecast_category, open_days, pd.date_range(start, periods=days))
     return history.groupBy("category").applyInPandas(
         lambda series: fit(series), "category string, forecast_date date, forecast_sales double"
     )
@@ -60,12 +61,12 @@ def forecast_errors(forecasts: DataFrame, actuals: DataFrame, start: date) -> di
 
 def _forecast_category(open_days: pd.DatetimeIndex, horizon: pd.DatetimeIndex, series: pd.DataFrame) -> pd.DataFrame:
     by_day = series.set_index(pd.DatetimeIndex(series["sales_date"].to_numpy("datetime64[D]")))["total_sales"]
-    observed = np.nan_to_num(by_day.reindex(open_days.as_unit("s")).to_numpy(), posinf=0.0).clip(min=0.0)
+    observed = np.nan_to_num(by_day.reindex(open_days).to_numpy(), posinf=0.0).clip(min=0.0)
     forecast = np.zeros(len(horizon))
     if observed.any():
         observed = observed.clip(max=_OUTLIER_FACTOR * np.quantile(observed[observed > 0], 0.9))
         level = observed.mean()
-        effects = _fit_effects(_calendar_features(open_days, horizon[0]), observed / level)
+        effects = _fit_effects(_calendar_features(open_days, open_days[-1]), observed / level)
         forecast = level * np.exp(_calendar_features(horizon, horizon[0]) @ effects)
     return pd.DataFrame(
         {"category": series["category"].iloc[0], "forecast_date": horizon.date, "forecast_sales": forecast}
@@ -85,5 +86,5 @@ def _fit_effects(features: np.ndarray, observed: np.ndarray) -> np.ndarray:
         expected = np.exp(features @ effects)
         gradient = features.T @ (observed - expected) - prior @ effects
         step = np.linalg.solve((features.T * expected) @ features + prior, gradient)
-        effects += step / max(1.0, np.abs(step).max())
+        effects += step / max(1.0, (features @ step).max())
     return effects
