@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, MINUTE, interval_start, micros
-from tillflow.functions.words import count_word
-from tillflow.logs.events import assemble_events, opens_event
+from tillflow.functions.words import count_word, has_word
+from tillflow.logs.events import marked_lines, opens_event
 from tillflow.logs.lines import event_time, with_header
 from tillflow.operators.ordered import Ordering, RunningMax, RunningSum
-from tillflow.operators.rows import with_computed
 from tillflow.storage import materialize
 
 # A line that names an exception, in the manner of a Java stack trace.
@@ -31,19 +32,15 @@ def level_counts(lines: DataFrame) -> DataFrame:
 
 def summarize_exceptions(lines: DataFrame) -> DataFrame:
     """Stack traces grouped by the first exception they name and by the last, their root cause."""
-    text = F.col("line_text")
-    # Each line shrinks to its opening bracket or the name it holds before any event is assembled.
-    gist = F.when(opens_event(text), "[").otherwise(F.regexp_extract(text, _EXCEPTION, 1))
-    events = assemble_events(lines.withColumn("line_text", gist))
-    named = with_computed(events, "names", F.regexp_extract_all("message", F.lit(r"[^\[\n]+"), 0))
-    traces = named.where(F.size("names") > 0).withColumns(
-        {"exception_name": F.element_at("names", 1), "root_cause": F.element_at("names", -1)}
+    name = F.when(~opens_event(F.col("line_text")), F.nullif(F.regexp_extract("line_text", _EXCEPTION, 1), F.lit("")))
+    traces = marked_lines(lines, name, "host", "read_at").groupBy("log_file", "head").agg(
+        F.min_by("mark", "line_no").alias("exception_name"), F.max_by("mark", "line_no").alias("root_cause")
     )
     return traces.groupBy("exception_name", "root_cause").agg(
         F.count("*").alias("event_count"),
-        F.count_distinct("host").alias("host_count"),
-        F.min("read_at").alias("first_seen"),
-        F.max("read_at").alias("last_seen"),
+        F.count_distinct("head.host").alias("host_count"),
+        F.min("head.read_at").alias("first_seen"),
+        F.max("head.read_at").alias("last_seen"),
     )
 
 
@@ -52,13 +49,16 @@ def search_events(lines: DataFrame, words: Sequence[str]) -> DataFrame:
     words = sorted({word.lower() for word in words})
     if not words:
         raise ValueError("give at least one word to search for")
-    counts = F.array(*(count_word("message", word) for word in words))
-    found = with_computed(assemble_events(lines), "counts", counts).where(F.array_min("counts") > 0)
-    return found.select(
+    text = F.col("line_text")
+    mentions = reduce(or_, (has_word(text, word) for word in words))
+    counts = F.when(mentions, F.array(*(count_word(text, word) for word in words)))
+    totals = F.array(*(F.sum(F.col("mark")[place]) for place in range(len(words))))
+    events = marked_lines(lines, counts, "host", "line_text").groupBy("log_file", "head").agg(totals.alias("counts"))
+    return events.where(F.array_min("counts") > 0).select(
         "log_file",
-        "first_line",
-        "host",
-        F.left("message", "headline_length").alias("headline"),
+        F.col("head.line_no").alias("first_line"),
+        "head.host",
+        F.col("head.line_text").alias("headline"),
         F.aggregate("counts", F.lit(0).cast("bigint"), lambda hits, count: hits + count).alias("hits"),
     )
 

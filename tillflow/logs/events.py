@@ -5,23 +5,24 @@ lines ahead of a file's first opener form one event. Events never cross files, a
 collected twice counts once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.logic import holds
 from tillflow.functions.numbers import floor_divide
 from tillflow.operators.ordered import Ordering, RunningMax
-from tillflow.operators.skew import lookup, min_block_rows
+from tillflow.operators.rows import with_computed
+from tillflow.operators.skew import min_block_rows
 from tillflow.session import cached
 from tillflow.sinks.tables import AppendTable
 from tillflow.streaming.carry import CarriedState
 from tillflow.streaming.runner import StreamRun
 
-# The last three columns describe the event's first line.
+# The last two columns describe the event's first line.
 LOG_EVENTS = (
     "log_file string, first_line bigint, last_line bigint, line_count bigint, message string, "
-    "host string, read_at timestamp, headline_length int"
+    "host string, read_at timestamp"
 )
 
 _LINES_PER_PAGE = 2048
@@ -36,8 +37,7 @@ def pages(lines: DataFrame) -> DataFrame:
 
     This one shuffle drops repeats on the way, spreads a long file evenly, and keeps neighbours together.
     """
-    page_size = min(_LINES_PER_PAGE, min_block_rows(lines.sparkSession))
-    return lines.groupBy("log_file", floor_divide(F.col("line_no"), page_size).alias("page_no")).agg(
+    return _by_page(lines).agg(
         F.sort_array(F.collect_set(F.struct("line_no", "host", "line_text", "read_at"))).alias("lines")
     )
 
@@ -56,6 +56,30 @@ def assemble_events(lines: DataFrame) -> DataFrame:
     return pieces.where("is_whole").drop("is_whole").unionByName(_join_pieces(pieces.where("NOT is_whole")))
 
 
+def marked_lines(lines: DataFrame, mark: Column, *head_columns: str) -> DataFrame:
+    """The distinct lines whose ``mark`` is not null, as ``log_file``, ``line_no``, ``mark`` and ``head``.
+
+    ``head`` holds the number and ``head_columns`` of the first line of the line's event. No event is put
+    together: only openers, marks and each page's first line are shuffled.
+    """
+    opens, marked, head = opens_event(F.col("line_text")), F.col("mark").isNotNull(), F.struct("line_no", *head_columns)
+    entry = F.struct("line_no", "mark", F.when(opens, head).alias("opener"))
+    paged = _by_page(with_computed(lines, "mark", mark)).agg(
+        F.sort_array(F.collect_set(F.when(opens | marked, entry))).alias("entries"), F.min(head).alias("top")
+    )
+
+    def matters(own: Column, place: Column) -> Column:
+        return own["mark"].isNotNull() | F.get("entries", place + 1)["opener"].isNull()
+
+    entries = paged.select("log_file", "top", F.inline_outer(F.filter("entries", matters)))
+    entries = entries.withColumn("line_no", F.coalesce("line_no", "top.line_no"))
+    placed = Ordering.numbered(entries, ["log_file"], ["line_no"]).annotate(
+        entries, last_opener=RunningMax("opener"), earliest=RunningMax(F.struct(-F.col("top.line_no"), "top"))
+    )
+    head_of_event = F.coalesce("last_opener", "earliest.top").alias("head")
+    return placed.where(marked).select("log_file", "line_no", "mark", head_of_event)
+
+
 class EventAssembly:
     """Assembles events from a stream in which each file's lines arrive in order.
 
@@ -74,10 +98,10 @@ class EventAssembly:
         self._state.finish(self._close_all)
 
     def _step(self, lines: DataFrame, batch_name: str) -> None:
-        carried = self._state.read_for(lines)
-        progress = carried.select("log_file", F.col("last_line").alias("_taken"))
-        fresh = lookup(lines, progress, ["log_file"]).where(~holds(F.col("line_no") <= F.col("_taken")))
-        with cached(_pieces(fresh)) as pieces:
+        with (
+            cached(self._state.read_for(lines)) as carried,
+            cached(_pieces(self._state.beyond(lines, "line_no", carried.select("log_file", "last_line")))) as pieces,
+        ):
             edges = pieces.where("NOT is_whole").drop("is_whole").unionByName(carried.dropna(subset=["message"]))
             with cached(_join_pieces(edges)) as joined:
                 file_ends = joined.groupBy("log_file").agg(F.max("last_line").alias("last_line"))
@@ -92,6 +116,11 @@ class EventAssembly:
         self._state.replace(carried.withColumn("message", F.lit(None).cast("string")), batch_name)
 
 
+def _by_page(lines: DataFrame) -> GroupedData:
+    page_size = min(_LINES_PER_PAGE, min_block_rows(lines.sparkSession))
+    return lines.groupBy("log_file", floor_divide(F.col("line_no"), page_size).alias("page_no"))
+
+
 def _pieces(lines: DataFrame) -> DataFrame:
     """Cut every page at its openers. A piece ``is_whole`` unless its event may go on in another page."""
     page, starts = F.col("lines"), F.col("starts")
@@ -118,7 +147,6 @@ def _pieces(lines: DataFrame) -> DataFrame:
         F.array_join("piece.line_text", "\n").alias("message"),
         head["host"].alias("host"),
         head["read_at"].alias("read_at"),
-        F.length(head["line_text"]).alias("headline_length"),
         (opens_event(head["line_text"]) & F.col("has_ended")).alias("is_whole"),
     )
 
@@ -127,7 +155,7 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Join every piece that does not open an event to the piece before it."""
     opener = RunningMax(F.when(opens_event(F.col("message")), F.col("first_line")))
     placed = Ordering.numbered(pieces, ["log_file"], ["first_line"]).annotate(pieces, opener=opener)
-    from_head = ["first_line", "host", "read_at", "headline_length"]
+    from_head = ["first_line", "host", "read_at"]
     events = placed.groupBy("log_file", "opener").agg(
         F.max("last_line").alias("last_line"),
         F.sum("line_count").alias("line_count"),

@@ -1,4 +1,4 @@
-"""The two log jobs: shipping whole events, and parsing single lines, into daily search indices.
+"""The log jobs: shipping whole events, parsing single lines and following growing files, into search indices.
 
 A document's id is its file and line number, so running a job again replaces documents instead of adding
 copies.
@@ -6,31 +6,44 @@ copies.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.json_values import json_object
-from tillflow.logs.events import assemble_events, distinct_lines
+from tillflow.logs.events import assemble_events, distinct_lines, opens_event
 from tillflow.logs.lines import parse_lines
 from tillflow.sinks import console
 from tillflow.sinks.index import Index, daily_index, documents
+from tillflow.sinks.tables import KeyedTable
+from tillflow.sources.growing_logs import GENERATION, POSITIONS, read_new_lines
+from tillflow.sources.log_files import LOG_FILES
+from tillflow.storage import discarding_intermediates
 from tillflow.streaming.runner import StreamRun, each_batch
 
 EVENT_INDEX_PREFIX = "log-events"
 LINE_INDEX_PREFIX = "log-lines"
+FOLLOWED_INDEX = "followed-log-lines"
 DEFAULT_TAGS = {"log_type": "kafka"}
 
 _DAY_FORMAT = "yyyy.MM.dd"
-# The layout of a whole event, and the names of its four parts.
-_EVENT = r"(?s)^\[(.*?)\] (.*?) \[(.*?)\] (.*)"
-_EVENT_PARTS = ("timestamp", "log_level", "raft_manager", "message")
+# An event reads "[timestamp] log_level [raft_manager] message": each part but the last, and what ends it.
+_PART_ENDS = {"timestamp": "] ", "log_level": " [", "raft_manager": "] "}
 
 
 def dissect_events(events: DataFrame) -> DataFrame:
-    """Add the struct ``parsed`` with the four parts of each message, or null if it has another layout."""
-    parts = (F.regexp_extract("message", _EVENT, group).alias(name) for group, name in enumerate(_EVENT_PARTS, 1))
-    return events.withColumn("parsed", F.when(F.col("message").rlike(_EVENT), F.struct(*parts)))
+    """Add the struct ``parsed`` with the four parts of each message, or null if it has another layout.
+
+    Each part runs to the first of its delimiter, so the time is linear in the message's length.
+    """
+    message, start, parts = F.col("message"), F.lit(2), []
+    located, fits = events, opens_event(message)
+    for name, delimiter in _PART_ENDS.items():
+        located, end = located.withColumn(f"_{name}", F.position(F.lit(delimiter), message, start)), F.col(f"_{name}")
+        parts.append(F.substr(message, start, end - start).alias(name))
+        start, fits = end + len(delimiter), fits & (end > 0)
+    parsed = F.when(fits, F.struct(*parts, F.substr(message, start).alias("message")))
+    return located.select(*events.columns, parsed.alias("parsed"))
 
 
 def tag_and_drop(events: DataFrame, tags: Mapping[str, str], drop: Sequence[str]) -> DataFrame:
@@ -49,7 +62,7 @@ def ship_events(
     lines: DataFrame, index: Index, *, tags: Mapping[str, str] = DEFAULT_TAGS, drop: Sequence[str] = ()
 ) -> None:
     """Assemble, dissect and tag the events in ``lines``, and index each under the day it was collected."""
-    events = dissect_events(assemble_events(lines).drop("headline_length"))
+    events = dissect_events(assemble_events(lines))
     routed = events.withColumns(
         {
             "_index": daily_index(EVENT_INDEX_PREFIX, "read_at", _DAY_FORMAT),
@@ -58,7 +71,7 @@ def ship_events(
     )
     shaped = tag_and_drop(routed, tags, drop)
     document = json_object(*shaped.drop("_index", "_id").columns, keep_nulls=False)
-    index.upsert(documents(shaped, F.col("_index"), F.col("_id"), document))
+    index.refresh(documents(shaped, F.col("_index"), F.col("_id"), document))
 
 
 def start_line_parsing(
@@ -88,3 +101,23 @@ def start_line_parsing(
         )
 
     return each_batch(lines, run, write_batch)
+
+
+def poll_log_files(
+    spark: SparkSession, folders: Sequence[str], index: Index, state_folder: str, pattern: str = LOG_FILES
+) -> None:
+    """Parse and index the complete lines that the logs in ``folders`` have gained since the last poll.
+
+    A rotated file is read to its end under its new name. A document's id holds its file's generation, so the
+    lines of a new active file overwrite none of the old one's. Positions are saved only after the documents are
+    written, so a poll that fails is made up for by the next.
+    """
+    positions = KeyedTable(spark, state_folder, POSITIONS, GENERATION)
+    poll_no = positions.marks().get("polls", 0) + 1
+    with discarding_intermediates():
+        lines, moved = read_new_lines(positions.read(), folders, pattern)
+        parsed = parse_lines(lines.withColumn("poll_no", F.lit(poll_no)))
+        doc_id, document = F.concat_ws(":", *GENERATION, "line_no"), json_object(*parsed.columns, keep_nulls=False)
+        if not moved.isEmpty():
+            index.upsert(documents(parsed, F.lit(FOLLOWED_INDEX), doc_id, document))
+        positions.upsert(moved, marks={"polls": poll_no})

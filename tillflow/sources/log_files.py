@@ -23,7 +23,7 @@ def read_log_files(spark: SparkSession, folders: Sequence[str], pattern: str = L
 def stream_log_files(spark: SparkSession, folders: Sequence[str], pattern: str = LOG_FILES) -> DataFrame:
     """Stream each file once, from its beginning; pass every micro-batch through ``number_lines``.
 
-    Spark does not come back for lines appended later, so the pattern should match rotated files.
+    Spark does not come back for lines appended later. For files that still grow, see ``read_new_lines``.
     """
     streams = (_with_origin(spark.readStream.text(folder, pathGlobFilter=pattern)) for folder in folders)
     return reduce(DataFrame.unionByName, streams)
