@@ -1,13 +1,20 @@
 import json
+import random
+import re
+import time
+from pathlib import Path
 
 from tests.building import Feed, at, frame
 from tests.comparing import rows_of
 from tests.domain.failures import run_through_crashes
 from tillflow.logs.events import LOG_EVENTS, EventAssembly
-from tillflow.logs.indexing import ship_events
+from tillflow.logs.indexing import dissect_events, ship_events
 from tillflow.logs.lines import parse_lines
 from tillflow.metrics.alerts import NOTIFICATIONS, AlertRule, start_alerting
 from tillflow.metrics.export import TIME_SERIES, export_metrics
+from tillflow.metrics.named_alerts import NAMED_NOTIFICATIONS, parse_alerts, start_named_alerts
+from tillflow.metrics.rules import Rule
+from tillflow.metrics.targets import ScrapeJob, target_uptime
 from tillflow.schemas import LOG_LINES, METRIC_SAMPLES
 from tillflow.sinks.index import BulkFileIndex
 from tillflow.sinks.tables import AppendTable
@@ -90,7 +97,7 @@ def test_the_first_matching_rule_names_a_reading_and_a_rerun_adds_nothing(spark,
     assert rows_of(store.read(), "metric_name", "labels") == list(names.values())
 
 
-def test_an_alert_fires_once_and_resolves_across_batches_and_crashes(spark, tmp_path, topic, run):
+def test_an_alert_fires_once_and_resolves_across_batches_and_crashes(spark, tmp_path, topic, run, caplog):
     feed = Feed(spark, tmp_path / "samples", METRIC_SAMPLES)
 
     def deliver(values_by_second):
@@ -110,3 +117,63 @@ def test_an_alert_fires_once_and_resolves_across_batches_and_crashes(spark, tmp_
         (at(20), "firing", at(80)),
         (at(20), "resolved", at(131)),
     ]
+    assert "skipped 1 repeated or out-of-order rows" in caplog.text
+
+
+def test_shipping_again_from_a_new_run_takes_room_only_for_what_changed(spark, output_path):
+    for texts in (["[one", "[two"], ["[one", "[two"], ["[one", "[two", "[three"], ["[one", "[two", "[three"]):
+        ship_events(frame(spark, LOG_LINES, log_lines(*texts)), BulkFileIndex(spark, output_path))
+
+    assert sum(file.read_text().count('"_id"') for file in Path(output_path).rglob("part-*")) == 3
+
+
+def test_events_are_dissected_like_the_lazy_pattern_but_in_linear_time(spark):
+    chance, layout = random.Random(0), re.compile(r"(?s)\[(.*?)\] (.*?) \[(.*?)\] (.*)")
+    texts = {"".join(chance.choices(["[", "[", "] ", " [", "]", " ", "é", "\n"], k=9)) for _ in range(2000)}
+    dissected = dissect_events(frame(spark, "message string", zip(texts))).collect()
+    assert dict(dissected) == {text: (match := layout.fullmatch(text)) and match.groups() for text in texts}
+
+    hostile, began = "[" + "a] b\n" * 50_000 + " [c\n" * 50_000, time.monotonic()
+    assert dissect_events(frame(spark, "message string", [(hostile,)])).first().parsed is None
+    assert time.monotonic() - began < 10
+
+
+def test_named_alerts_keep_their_own_runs_and_carry_their_annotations(spark, tmp_path, topic, run):
+    feed = Feed(spark, tmp_path / "samples", METRIC_SAMPLES)
+    alerts = parse_alerts(
+        """[{"name": "Low", "metric_name": "free", "limit": 5, "below": true, "hold": 10, "summary": "Nearly full"},
+            {"name": "Out", "metric_name": "free", "limit": 1, "below": true, "hold": 0, "severity": "page"}]"""
+    )
+    settings = {"alerts": alerts, "naming": [Rule("free.", "free")], "jobs": [ScrapeJob("disks", 7, ["disk*"])]}
+
+    def start():
+        return start_named_alerts(feed.stream(), topic, run, **settings)
+
+    feed.deliver([(at(0), "disk-1", "freeA", 4.0), (at(0), "disk-1", "freeB", 9.0)])
+    wait_for(start())
+    feed.deliver([(at(10), "disk-1", "freeA", 0.0), (at(20), "disk-1", "freeB", 1.0)])
+    run_through_crashes(start, run)
+
+    sent = topic.payloads(NAMED_NOTIFICATIONS)
+    assert rows_of(sent, "alert_name", "status", "pending_since", "notified_at", "severity", "summary", "instance") == [
+        ("Low", "firing", at(0), at(10), "warning", "Nearly full", "disk-1:7"),
+        ("Out", "firing", at(10), at(10), "page", None, "disk-1:7"),
+        ("Out", "resolved", at(10), at(20), "page", None, "disk-1:7"),
+    ]
+
+
+def test_uptime_covers_silent_targets_and_unlisted_hosts(spark):
+    seen = [("a-1", 0), ("a-1", 0), ("a-1", 19.9), ("a-1", 40), ("stranger", 20)]
+    samples = frame(spark, METRIC_SAMPLES, [(at(second), host, "load", None) for host, second in seen])
+    jobs = [ScrapeJob("first", 1, ["a*"]), ScrapeJob("second", 2, ["a-1"]), ScrapeJob("third", 3, ["silent"])]
+
+    assert rows_of(target_uptime(samples, jobs)) == [
+        ("a-1", "first", "a-1:1", at(0), at(20), True, 2),
+        ("a-1", "first", "a-1:1", at(20), at(40), False, 0),
+        ("a-1", "first", "a-1:1", at(40), at(50), True, 1),
+        ("silent", "third", "silent:3", at(0), at(50), False, 0),
+        ("stranger", None, None, at(0), at(20), False, 0),
+        ("stranger", None, None, at(20), at(30), True, 1),
+        ("stranger", None, None, at(30), at(50), False, 0),
+    ]
+    assert rows_of(target_uptime(samples.limit(0), jobs)) == []

@@ -1,6 +1,7 @@
 """The jobs on server logs and metrics."""
 
 from argparse import Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +20,16 @@ from tillflow.cli.options import (
 )
 from tillflow.logs import indexing
 from tillflow.logs.events import LOG_EVENTS, EventAssembly, distinct_lines
-from tillflow.metrics import export
+from tillflow.metrics import export, targets
 from tillflow.metrics.alerts import REQUEST_LATENCY, AlertRule, start_alerting
-from tillflow.metrics.rules import SERVER_RULES, parse_rules
+from tillflow.metrics.named_alerts import SERVER_ALERTS, parse_alerts, start_named_alerts
+from tillflow.metrics.rules import SERVER_RULES, Rule, parse_rules
 from tillflow.schemas import LOG_LINES, METRIC_SAMPLES
 from tillflow.sinks.index import open_index
 from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.topics import open_topic
 from tillflow.sinks.warehouse import open_table
-from tillflow.sources.log_files import number_lines, read_log_files, stream_log_files
+from tillflow.sources.log_files import LOG_FILES, number_lines, read_log_files, stream_log_files
 from tillflow.sources.tables import read_folder, stream_folder
 from tillflow.storage import Location
 from tillflow.streaming.runner import wait_for
@@ -38,6 +40,9 @@ _LOG_SOURCE = (
     option("--source", "Parquet table of log lines, or with --files a pattern for the folders of text files"),
     option("--files", "read text files with names like this, e.g. '*.log'", default=None),
 )
+_LIVE_READINGS = option("--source", "Parquet folder in which readings arrive")
+_RULES = option("--rules", "JSON file with the ordered naming rules, in place of the standard ones", default=None)
+_TARGETS = option("--targets", "JSON file with the scrape jobs, their ports and their hosts", default=None)
 
 
 @JOBS.add(
@@ -76,20 +81,60 @@ def assemble_logs(spark: SparkSession, args: Namespace) -> None:
         assembly.finish()
 
 
+@JOBS.add(
+    option("--source", "pattern for the folders of the log files"),
+    option("--files", "names of the active files; rotated ones add .1, .2 and so on", default=LOG_FILES),
+    INDEX,
+    option("--state", "folder for each file's position; reuse it for every poll"),
+)
+def follow_logs(spark: SparkSession, args: Namespace) -> None:
+    """Index the lines that growing and rotating log files have gained since the last poll."""
+    indexing.poll_log_files(spark, [args.source], open_index(spark, args.index), args.state, args.files)
+
+
 @JOBS.add(
     option("--readings", "Parquet tables of raw readings, e.g. one per scrape target", nargs="+"),
     option("--store", "folder that holds the table time_series"),
-    option("--rules", "JSON file with the ordered naming rules, in place of the standard ones", default=None),
+    _RULES,
+    _TARGETS,
 )
 def export_metrics(spark: SparkSession, args: Namespace) -> None:
     """Turn raw readings into named, typed and labelled time series."""
-    rules = parse_rules(Location(spark, args.rules).read_text()) if args.rules else SERVER_RULES
     readings = [read_folder(spark, path, METRIC_SAMPLES) for path in args.readings]
-    export.export_metrics(readings, open_table(spark, args.store, export.TIME_SERIES), rules)
+    store = open_table(spark, args.store, export.TIME_SERIES)
+    export.export_metrics(readings, store, _naming_rules(spark, args), _scrape_jobs(spark, args))
+
+
+@JOBS.add(
+    option("--readings", "Parquet table of raw readings"),
+    _TARGETS,
+    option("--every", "seconds between scrapes", type=seconds, default=targets.SCRAPE_INTERVAL),
+    OUTPUT,
+)
+def target_uptime(spark: SparkSession, args: Namespace) -> None:
+    """Write each scrape target's up and down periods."""
+    readings = read_folder(spark, args.readings, METRIC_SAMPLES)
+    targets.target_uptime(readings, _scrape_jobs(spark, args), args.every).write.parquet(args.output)
 
 
 @JOBS.add(
-    option("--source", "Parquet folder in which readings arrive"),
+    _LIVE_READINGS,
+    TOPIC,
+    *STREAMING,
+    option("--alerts", "JSON file with the named alerts, in place of the standard ones", default=None),
+    _RULES,
+    _TARGETS,
+)
+def watch_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate named alerts on the exported series, and notify when one fires or resolves."""
+    alerts = parse_alerts(Location(spark, args.alerts).read_text()) if args.alerts else SERVER_ALERTS
+    readings, topic = stream_folder(spark, args.source, METRIC_SAMPLES), open_topic(spark, args.topic)
+    naming, jobs = _naming_rules(spark, args), _scrape_jobs(spark, args)
+    wait_for(start_named_alerts(readings, topic, stream_run(args), alerts=alerts, naming=naming, jobs=jobs))
+
+
+@JOBS.add(
+    _LIVE_READINGS,
     TOPIC,
     *STREAMING,
     option("--metric", "pattern for the whole bean; request latency by default", default=REQUEST_LATENCY.bean_pattern),
@@ -101,3 +146,11 @@ def watch_metric(spark: SparkSession, args: Namespace) -> None:
     samples = stream_folder(spark, args.source, METRIC_SAMPLES)
     rule = AlertRule(args.metric, args.limit, args.hold)
     wait_for(start_alerting(samples, rule, open_topic(spark, args.topic), stream_run(args)))
+
+
+def _naming_rules(spark: SparkSession, args: Namespace) -> Sequence[Rule]:
+    return parse_rules(Location(spark, args.rules).read_text()) if args.rules else SERVER_RULES
+
+
+def _scrape_jobs(spark: SparkSession, args: Namespace) -> Sequence[targets.ScrapeJob]:
+    return targets.parse_scrape_jobs(Location(spark, args.targets).read_text()) if args.targets else targets.SCRAPE_JOBS

@@ -1,5 +1,6 @@
 """Alerting on series that stay above a limit, over stored history and on the live stream."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,10 +13,9 @@ from tillflow.functions.times import MINUTE, SECOND, micros, micros_between
 from tillflow.metrics.series import SERIES, has_value
 from tillflow.operators.ordered import Ordering, Previous, RunningMax
 from tillflow.operators.rows import last_per_key
-from tillflow.operators.skew import lookup
-from tillflow.schemas import METRIC_SAMPLES
 from tillflow.session import cached
 from tillflow.sinks.topics import Topic, keyed_json
+from tillflow.storage import discarding_intermediates
 from tillflow.streaming.carry import CarriedState
 from tillflow.streaming.runner import StreamRun
 
@@ -24,6 +24,20 @@ NOTIFICATIONS = (
 )
 
 
+@dataclass(frozen=True)
+class Watch:
+    """The text columns that name a series, and for each sample whether it breaches and two spans in microseconds."""
+
+    series: Sequence[str]
+    breached: Column
+    hold: Column
+    max_gap: Column
+
+    def held(self, since: str, until: str) -> Column:
+        """Whether a run that began at ``since`` has fired by ``until``; false if there is no such run."""
+        return holds(micros_between(since, until) >= self.hold)
+
+
 @dataclass(frozen=True)
 class AlertRule:
     """Fires when a series whose whole bean matches ``bean_pattern`` has been above ``limit`` for ``hold``.
@@ -44,9 +58,8 @@ class AlertRule:
     def breached(self) -> Column:
         return has_value() & (F.col("sample_value") > self.limit)
 
-    def held(self, since: str, until: str) -> Column:
-        """Whether a run that began at ``since`` has fired by ``until``; false if there is no such run."""
-        return holds(micros_between(since, until) >= micros(self.hold))
+    def watch(self) -> Watch:
+        return Watch(SERIES, self.breached(), F.lit(micros(self.hold)), F.lit(micros(self.max_gap)))
 
 
 REQUEST_LATENCY = AlertRule(r"kafka[.]request<type=Latency, name=Ms(, .+)?><>Value", limit=100)
@@ -60,7 +73,7 @@ def breaching_samples(samples: DataFrame, rule: AlertRule) -> DataFrame:
 def breach_runs(samples: DataFrame, rule: AlertRule) -> DataFrame:
     """Every breach run in stored history, with when it fired and ended; null if it did not."""
     watched = samples.where(rule.watches()).withColumn("pending_at", F.lit(None).cast("timestamp"))
-    traced = _trace_runs(watched, rule)
+    traced = _trace_runs(watched, rule.watch())
     # A sample may end the run before it and, after a long silence, begin the next one too.
     roles = F.array(
         F.struct(F.col("pending_at").alias("run"), F.lit(True).alias("member")),
@@ -72,7 +85,7 @@ def breach_runs(samples: DataFrame, rule: AlertRule) -> DataFrame:
         .where(F.col("run").isNotNull())
         .groupBy(*SERIES, F.col("run").alias("pending_at"))
         .agg(
-            F.min(F.when(member & rule.held("run", "scraped_at"), time)).alias("fired_at"),
+            F.min(F.when(member & rule.watch().held("run", "scraped_at"), time)).alias("fired_at"),
             F.max(F.when(member, time)).alias("last_breach_at"),
             F.max(F.when(~member, time)).alias("ended_at"),
             F.count_if(member).alias("samples"),
@@ -82,37 +95,55 @@ def breach_runs(samples: DataFrame, rule: AlertRule) -> DataFrame:
 
 
 def start_alerting(samples: DataFrame, rule: AlertRule, topic: Topic, run: StreamRun) -> StreamingQuery:
-    """Publish a ``firing`` notification when a run has held, and a ``resolved`` one when it ends.
+    """Publish a ``firing`` notification when a run has held, and a ``resolved`` one when it ends."""
+
+    def publish(changes: DataFrame, batch_name: str) -> None:
+        topic.publish(keyed_json(changes.withColumn("severity", F.lit(rule.severity)), "host"), batch_name)
+
+    return start_watch(samples.where(rule.watches()), rule.watch(), publish, run)
+
 
-    Each series' last sample is carried to the next batch, with the start of the run it is in. Samples
-    that are no newer than it are repeats, and are ignored.
+def start_watch(
+    stream: DataFrame,
+    watch: Watch,
+    publish: Callable[[DataFrame, str], None],
+    run: StreamRun,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Call ``publish(changes, batch_name)`` with the runs that fire or resolve in each micro-batch.
+
+    ``prepare`` turns a batch into the series' columns, ``scraped_at`` and ``sample_value``. Each series' last
+    sample is carried to the next batch, with the start of the run it is in. Samples that are no newer than it
+    are skipped and counted.
     """
-    state = CarriedState(samples.sparkSession, run, f"{METRIC_SAMPLES}, pending_at timestamp", SERIES)
+    series = ", ".join(f"{name} string" for name in watch.series)
+    schema = f"{series}, scraped_at timestamp, sample_value double, pending_at timestamp"
+    state = CarriedState(stream.sparkSession, run, schema, watch.series)
+
+    def advance(samples: DataFrame, carried: DataFrame, batch_name: str) -> None:
+        fresh = state.beyond(samples, "scraped_at", carried.select(*watch.series, "scraped_at"))
+        resumed = fresh.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+        with cached(_trace_runs(resumed, watch)) as traced:
+            publish(_changes(traced.where("is_new"), watch), batch_name)
+            state.update(last_per_key(traced.select(*carried.columns), watch.series, ["scraped_at"]), batch_name)
 
     def step(batch: DataFrame, batch_name: str) -> None:
-        carried = state.read_for(batch)
-        progress = carried.select(*SERIES, F.col("scraped_at").alias("_seen"))
-        fresh = lookup(batch, progress, SERIES).where(~holds(F.col("scraped_at") <= F.col("_seen")))
-        resumed = fresh.drop("_seen").withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-        with cached(resumed), cached(_trace_runs(resumed, rule)) as traced:
-            topic.publish(keyed_json(_notifications(traced.where("is_new"), rule), "host"), batch_name)
-            state.update(last_per_key(traced.select(*carried.columns), SERIES, ["scraped_at"]), batch_name)
+        with discarding_intermediates(), cached(prepare(batch)) as samples, cached(state.read_for(samples)) as carried:
+            advance(samples, carried, batch_name)
 
-    return state.start(samples.where(rule.watches()), step, cache_rows=False)
+    return state.start(stream, step, cache_rows=False)
 
 
-def _trace_runs(samples: DataFrame, rule: AlertRule) -> DataFrame:
+def _trace_runs(samples: DataFrame, watch: Watch) -> DataFrame:
     """Give each distinct sample the start of the run it is in and of the run it ends, if any.
 
     These are ``pending_at`` and ``ends_run``. A sample that comes with a ``pending_at`` keeps it.
     """
-    ordering = Ordering.balanced(samples, SERIES, ["scraped_at"])
-    stepped = ordering.annotate(
-        samples.distinct(), breach_before=Previous(F.when(rule.breached(), F.col("scraped_at")))
-    )
-    close_behind = micros_between("breach_before", "scraped_at") <= micros(rule.max_gap)
-    continues = rule.breached() & holds(close_behind)
-    own_start = F.when(rule.breached() & ~continues, F.coalesce("pending_at", "scraped_at"))
+    ordering = Ordering.balanced(samples, watch.series, ["scraped_at"])
+    stepped = ordering.annotate(samples.distinct(), breach_before=Previous(F.when(watch.breached, F.col("scraped_at"))))
+    continues = watch.breached & holds(micros_between("breach_before", "scraped_at") <= watch.max_gap)
+    own_start = F.when(watch.breached & ~continues, F.coalesce("pending_at", "scraped_at"))
     started = ordering.annotate(stepped, start_before=RunningMax(own_start, inclusive=False))
     return started.withColumns(
         {
@@ -122,13 +153,12 @@ def _trace_runs(samples: DataFrame, rule: AlertRule) -> DataFrame:
     )
 
 
-def _notifications(traced: DataFrame, rule: AlertRule) -> DataFrame:
-    fires = rule.held("pending_at", "scraped_at") & ~rule.held("pending_at", "breach_before")
-    resolves = rule.held("ends_run", "breach_before")
+def _changes(traced: DataFrame, watch: Watch) -> DataFrame:
+    fires = watch.held("pending_at", "scraped_at") & ~watch.held("pending_at", "breach_before")
+    resolves = watch.held("ends_run", "breach_before")
     changes = F.array(
         F.struct(F.when(fires, F.col("pending_at")).alias("pending_since"), F.lit("firing").alias("status")),
         F.struct(F.when(resolves, F.col("ends_run")).alias("pending_since"), F.lit("resolved").alias("status")),
     )
-    return traced.select(
-        *SERIES, F.inline(changes), F.col("scraped_at").alias("notified_at"), F.lit(rule.severity).alias("severity")
-    ).where(F.col("pending_since").isNotNull())
+    listed = traced.select(*watch.series, F.inline(changes), F.col("scraped_at").alias("notified_at"))
+    return listed.where(F.col("pending_since").isNotNull())

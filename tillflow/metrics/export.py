@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.metrics.rules import SERVER_RULES, Rule
-from tillflow.metrics.targets import with_target
+from tillflow.metrics.targets import SCRAPE_JOBS, ScrapeJob, with_target
 from tillflow.operators.rows import with_computed
 from tillflow.operators.skew import lookup
 from tillflow.sinks.warehouse import Table, TableSpec
@@ -25,18 +25,29 @@ TIME_SERIES = TableSpec(
 def name_samples(samples: DataFrame, rules: Sequence[Rule], *, taken_by: Sequence[Rule] = ()) -> DataFrame:
     """The distinct samples that a rule matches, with ``metric_name``, ``metric_type`` and ``labels``.
 
-    Beans that match one of ``taken_by`` are left to those rules. The patterns backtrack heavily, so they
-    run once per distinct bean rather than once per sample.
+    Beans that match one of ``taken_by`` are left to those rules.
     """
-    # Storing the names gives them a known size, which decides whether they can be broadcast.
-    names = materialize(_name_beans(samples.select("bean").distinct(), rules, taken_by), "metric-names")
-    named = lookup(samples, names, ["bean"], "inner")
+    named = lookup(samples, name_beans(samples, rules, taken_by), ["bean"], "inner")
     return named.select(*SAMPLE_KEY, "metric_name", "metric_type", "labels", "sample_value").distinct()
 
 
-def export_metrics(readings: Sequence[DataFrame], store: Table, rules: Sequence[Rule] = SERVER_RULES) -> None:
+def export_metrics(
+    readings: Sequence[DataFrame],
+    store: Table,
+    rules: Sequence[Rule] = SERVER_RULES,
+    jobs: Sequence[ScrapeJob] = SCRAPE_JOBS,
+) -> None:
     """Merge the readings of all scrape targets, name them, and upsert them into the time-series table."""
-    store.upsert(with_target(name_samples(reduce(DataFrame.unionByName, readings), rules)))
+    store.refresh(with_target(name_samples(reduce(DataFrame.unionByName, readings), rules), jobs))
+
+
+def name_beans(samples: DataFrame, rules: Sequence[Rule], taken_by: Sequence[Rule] = ()) -> DataFrame:
+    """The ``metric_name``, ``metric_type`` and ``labels`` of each bean in ``samples`` that a rule matches.
+
+    The patterns backtrack heavily, so they run once per distinct bean rather than once per sample. Storing the
+    names gives them a known size, which decides whether they can be broadcast.
+    """
+    return materialize(_name_beans(samples.select("bean").distinct(), rules, taken_by), "metric-names")
 
 
 def _name_beans(beans: DataFrame, rules: Sequence[Rule], taken_by: Sequence[Rule]) -> DataFrame:

@@ -1,32 +1,103 @@
 """Scrape targets: which job a server belongs to, and how reliably it answers."""
 
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import floor_divide
-from tillflow.functions.times import SECOND, micros, micros_between
-from tillflow.operators.ordered import Ordering, Previous
+from tillflow.functions.times import SECOND, interval_number, micros, micros_between
+from tillflow.operators.ordered import Ordering, Previous, RunningSum
+from tillflow.storage import materialize
 
-# The scrape configuration: job names, the port that servers expose, and how often they are asked.
-CONTROLLER_JOB = "kafka-controllers"
-BROKER_JOB = "kafka-brokers"
-METRICS_PORT = 9300
 SCRAPE_INTERVAL = 10 * SECOND
 
 
-def with_target(rows: DataFrame) -> DataFrame:
-    """Add the ``job`` and ``instance`` of each row's ``host``."""
+@dataclass(frozen=True)
+class ScrapeJob:
+    """Hosts that are scraped on one port. A host that ends in ``*`` stands for all names that begin so."""
+
+    name: str
+    port: int
+    hosts: Sequence[str]
+
+    @property
+    def named_hosts(self) -> list[str]:
+        return [host for host in self.hosts if not host.endswith("*")]
+
+    def lists(self, host: Column) -> Column:
+        listed = host.isin(self.named_hosts)
+        for pattern in sorted(set(self.hosts) - set(self.named_hosts)):
+            listed |= host.startswith(pattern[:-1])
+        return listed
+
+
+# The jobs and the port of a cluster whose hosts are told apart by name alone.
+SCRAPE_JOBS = (ScrapeJob("kafka-controllers", 9300, ["controller*"]), ScrapeJob("kafka-brokers", 9300, ["*"]))
+
+
+def parse_scrape_jobs(text: str) -> list[ScrapeJob]:
+    """Jobs from a JSON list of objects with ``name``, ``port`` and ``hosts``."""
+    return [ScrapeJob(**entry) for entry in json.loads(text)]
+
+
+def with_target(rows: DataFrame, jobs: Sequence[ScrapeJob] = SCRAPE_JOBS) -> DataFrame:
+    """Add the first ``job`` that lists each row's ``host``, and its ``instance``; nulls if none does."""
+    host, unlisted = F.col("host"), F.lit(None).cast("string")
+    names = (F.when(job.lists(host), job.name) for job in jobs)
+    ports = (F.when(job.lists(host), f":{job.port}") for job in jobs)
     return rows.withColumns(
-        {
-            "job": F.when(F.col("host").startswith("controller"), CONTROLLER_JOB).otherwise(BROKER_JOB),
-            "instance": F.concat("host", F.lit(f":{METRICS_PORT}")),
-        }
+        {"job": F.coalesce(*names, unlisted), "instance": F.concat(host, F.coalesce(*ports, unlisted))}
+    )
+
+
+def target_uptime(samples: DataFrame, jobs: Sequence[ScrapeJob], interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+    """The periods in which each host was up or down, over the whole time that ``samples`` cover.
+
+    A host is up in each slot of ``interval`` in which it has a sample. Hosts that a job names are reported even
+    if they never answered. Down periods are the gaps between slots with samples, so no empty slot is listed.
+    """
+    slot = F.col("slot")
+    readings = samples.select("host", "bean", "scraped_at").distinct()
+    in_slots = readings.withColumn("slot", interval_number("scraped_at", interval))
+    slots = materialize(in_slots.groupBy("host", "slot").count(), "slots")
+    first, end = (F.lit(bound).cast("bigint") for bound in slots.agg(F.min(slot), F.max(slot) + 1).first())
+
+    # One more slot at the very end closes each host's last gap.
+    named = F.lit([host for job in jobs for host in job.named_hosts]).cast("array<string>")
+    hosts = slots.select("host").union(samples.sparkSession.range(1, numPartitions=1).select(F.explode(named)))
+    closed = slots.unionByName(hosts.distinct().withColumn("slot", end), allowMissingColumns=True)
+    stepped = Ordering.numbered(closed, ["host"], ["slot"]).annotate(
+        closed, before=Previous("slot"), number=RunningSum(F.lit(1))
+    )
+    gap_start = F.coalesce(F.col("before") + 1, first)
+
+    def period(is_up: bool, start: Column, stop: Column, count: Column) -> Column:
+        return F.struct(F.lit(is_up).alias("is_up"), start.alias("start"), stop.alias("stop"), count.alias("samples"))
+
+    pieces = F.array(
+        F.when(gap_start < slot, period(False, gap_start, slot, F.lit(0).cast("bigint"))),
+        F.when(slot < end, period(True, slot, slot + 1, F.col("count"))),
+    )
+    periods = (
+        stepped.select("host", (slot - F.col("number")).alias("stretch"), F.inline(F.array_compact(pieces)))
+        .groupBy("host", "stretch", "is_up")
+        .agg(
+            F.timestamp_micros(F.min("start") * micros(interval)).alias("period_start"),
+            F.timestamp_micros(F.max("stop") * micros(interval)).alias("period_end"),
+            F.sum("samples").alias("samples"),
+        )
     )
+    labelled = with_target(periods, jobs)
+    return labelled.select("host", "job", "instance", "period_start", "period_end", "is_up", "samples")
 
 
-def target_health(samples: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+def target_health(
+    samples: DataFrame, jobs: Sequence[ScrapeJob] = SCRAPE_JOBS, interval: timedelta = SCRAPE_INTERVAL
+) -> DataFrame:
     """Per host, how much it reported and how many of the scrapes due every ``interval`` it missed."""
     readings = samples.select("host", "bean", "scraped_at").distinct()
     scrapes = readings.groupBy("host", "scraped_at").agg(F.count("*").alias("samples"))
@@ -41,6 +112,6 @@ def target_health(samples: DataFrame, interval: timedelta = SCRAPE_INTERVAL) ->
         F.sum(F.greatest(intervals - 1, F.lit(0))).alias("missed_scrapes"),
     )
     series = samples.groupBy("host").agg(F.count_distinct("bean").alias("series"))
-    return with_target(hosts.join(series, "host")).select(
+    return with_target(hosts.join(series, "host"), jobs).select(
         "host", "job", "instance", "samples", "series", "scrapes", "last_scrape_at", "missed_scrapes"
     )

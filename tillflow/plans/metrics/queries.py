@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.metrics import alerts, export, rules, series, targets
+from tillflow.metrics import alerts, export, named_alerts, rules, series, targets
 from tillflow.sinks.topics import FolderTopic
 from tillflow.sinks.warehouse import open_table
-from tillflow.sources.replay import replay_table
+from tillflow.sources.replay import replay_in_order
 from tillflow.sources.tables import read_table
-from tillflow.storage import work_folder
+from tillflow.storage import materialize, work_folder
 from tillflow.streaming.runner import StreamRun, wait_for
 
+# The cluster's scrape configuration: each job with its port and hosts.
+_CLUSTER = (
+    targets.ScrapeJob("kafka-controllers", 9300, [*(f"kafka-controller-{n}" for n in (1, 2, 3)), "controller*"]),
+    targets.ScrapeJob("kafka-brokers", 9300, [*(f"kafka-broker-{n}" for n in (1, 2, 3)), "broker1*"]),
+    targets.ScrapeJob("standby", 9400, ["broker2*"]),
+)
+
 
 def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw readings as named and labelled time series, and read them back."""
@@ -22,11 +29,26 @@ def latency_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the streamed request latency, and return the notifications that were sent."""
     folder = work_folder(spark, "latency-alerts")
     topic = FolderTopic(spark, f"{folder}/topic")
-    samples = replay_table(spark, data_dir, "metric_samples", ["scraped_at"])
+    samples = replay_in_order(_samples(spark, data_dir).where(alerts.REQUEST_LATENCY.watches()), ["scraped_at"])
     wait_for(alerts.start_alerting(samples, alerts.REQUEST_LATENCY, topic, StreamRun(f"{folder}/checkpoint")))
     return topic.payloads(alerts.NOTIFICATIONS)
 
 
+def alert_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the servers' named alerts on the streamed readings, and return the notifications that were sent."""
+    folder, samples = work_folder(spark, "named-alerts"), _samples(spark, data_dir)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    watched = named_alerts.watched_readings(samples, named_alerts.SERVER_ALERTS, rules.SERVER_RULES)
+    readings = replay_in_order(materialize(watched.select(*samples.columns), "watched-readings"), ["scraped_at"])
+    wait_for(named_alerts.start_named_alerts(readings, topic, StreamRun(f"{folder}/checkpoint")))
+    return topic.payloads(named_alerts.NAMED_NOTIFICATIONS)
+
+
+def target_uptime_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up and down periods of every configured target, silent or not, and of every unlisted host."""
+    return targets.target_uptime(_samples(spark, data_dir), _CLUSTER)
+
+
 def metrics_client_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-client and coordinator readings as labelled gauges."""
     return export.name_samples(_samples(spark, data_dir), rules.CLIENT_GAUGES)
