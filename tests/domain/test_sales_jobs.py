@@ -1,6 +1,7 @@
+import io
 import json
 from datetime import UTC, date, datetime
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -13,12 +14,13 @@ from tillflow.sales.corrections import open_corrected_totals, start_corrected_to
 from tillflow.sales.decoding import decode_sales
 from tillflow.sales.index_sync import poll_warehouse
 from tillflow.sales.totals import PER_CATEGORY, PER_DAY, PER_MONTH, WALL_CLOCK
-from tillflow.sales.warehouse import SalesStores, start_warehouse
+from tillflow.sales.warehouse import SalesStores, replay_dead_letters, start_warehouse
 from tillflow.schemas import TABLES
-from tillflow.sinks.index import BulkFileIndex
+from tillflow.sinks.index import BulkFileIndex, SearchCluster
 from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.warehouse import open_table
 from tillflow.sources.database import embedded_database
+from tillflow.streaming.carry import CarriedState
 from tillflow.streaming.runner import StreamRun, wait_for
 
 MARCH_1, MARCH_2 = date(2025, 3, 1), date(2025, 3, 2)
@@ -151,3 +153,57 @@ def test_the_high_water_mark_moves_only_after_a_successful_write(spark, output_p
 
     documents = rows_of(index.read(), "doc_id", "document")
     assert [(doc_id, json.loads(document)["poll_no"]) for doc_id, document in documents] == [("a", 2), ("b", 1)]
+
+
+def test_an_amount_beyond_the_range_of_a_double_can_be_corrected(spark, source, run, output_path):
+    totals, results = open_corrected_totals(spark, output_path), []
+    endless = sale("typo", 7).replace('"totalAmount": 7', '"totalAmount": 7e999')
+    for delivery in (messages(sale("kept", 1), endless), messages(sale("typo", 7), first_offset=2)):
+        wait_for(start_corrected_totals(decode_sales(source.deliver(delivery)), totals, run))
+        results += rows_of(totals.read(), "total_sales")
+
+    assert results == [(float("inf"),), (8,)]
+
+
+def test_a_sale_that_changes_its_day_leaves_its_old_index(spark, output_path, monkeypatch):
+    stored = set()
+
+    def bulk(request, timeout):
+        for line in map(json.loads, request.data.splitlines()):
+            for action in line.keys() & {"index", "delete"}:
+                (stored.add if action == "index" else stored.discard)(tuple(line[action].values()))
+        return io.BytesIO(b'{"items": [{"delete": {"_id": "a", "status": 404}}]}')
+
+    # The HTTP call is faked in this process, so the tasks' part has to run here too.
+    monkeypatch.setattr("urllib.request.urlopen", bulk)
+    monkeypatch.setattr(type(spark.range(0)), "foreachPartition", lambda rows, send: send(rows.collect()))
+    for poll, days in enumerate([{"a": 0, "b": 0}, {"a": 1, "b": 0}, {"a": 2}], 1):
+        rows = [{"transaction_id": it, "transaction_date": at(days=days[it]), "updated_at": at(poll)} for it in days]
+        sales, shoppers = frame(spark, TABLES["stored_sales"], rows), frame(spark, TABLES["shoppers"], [])
+        poll_warehouse(sales, shoppers, SearchCluster("http://search.example"), output_path)
+
+    assert stored == {("sales-2025-03-03", "a"), ("sales-2025-03-01", "b")}
+
+
+def test_mended_sales_count_once_and_overwrite_no_later_version(spark, source, run, output_path):
+    stores = open_stores(spark, output_path, output_path)
+    # The slips in these messages are made up for the test.
+    mendable = [f" [{sale('wrapped', 1)}]", sale("twice", "2", colour="red"), sale("twice", 4)]
+    hopeless = [sale("x", productQuantity="2.0"), sale("y", " 3"), f"[{sale()},{sale()}]", sale(None), "{"]
+    delivery = [*messages(*mendable, *hopeless), (1, 0, at(), 'keyed "é"', sale(None, 8))]
+    wait_for(start_warehouse(source.deliver(delivery), stores, run))
+
+    for target, step in [(CarriedState, "update"), (stores.dead_letters._released, "append")]:
+        with patch.object(target, step, side_effect=OSError("crashed")), pytest.raises(OSError, match="crashed"):
+            replay_dead_letters(stores, run)
+        assert stores.dead_letters.read().count() == 8
+    later = messages(sale("next", 16), sale("also", "32"), first_offset=20)
+    wait_for(start_warehouse(source.deliver(later), stores, run))
+    for _ in range(2):
+        replay_dead_letters(stores, run)
+
+    amounts = {"also": 32, 'keyed "é"': 8, "next": 16, "twice": 4, "wrapped": 1}
+    assert dict(rows_of(stores.transactions.read(), "transaction_id", "total_amount")) == amounts
+    assert rows_of(stores.index.read(), "doc_id") == [(name,) for name in amounts]
+    assert rows_of(stores.totals[PER_MONTH].read()) == [(2025, 3, 63)]
+    assert rows_of(stores.dead_letters.read(), "offset_no", "payload") == list(enumerate(hopeless, 3))

@@ -182,7 +182,7 @@ class TableMaker(Random):
                 "product_price": self.choice(AMOUNTS),
                 "product_quantity": self.choice([1, 1, 3, 0, None]),
                 "total_amount": self.choice(AMOUNTS),
-                "currency": self.choice(["USD", None]),
+                "currency": self.choice(["USD", "EUR", "EUR", "JPY", "eur", None]),
                 "customer_id": self.key("c", 25),
                 "transaction_date": moment() if self.random() < 0.95 else None,
                 "updated_at": moment(),
@@ -291,6 +291,21 @@ class TableMaker(Random):
         rows = series("broker-0", "kafka.request<type=Latency, name=Ms, request=Write><>Value", 150, latencies)
         for host in ("broker-0", "broker-1", "controller-1"):
             rows += series(host, "kafka.request<type=Latency, name=Ms><>Value", 50, latencies)
+        for name in ("WorkerPool", "workerpool"):
+            idle = [0.1, 0.1, 0.1, 0.2, 0.5, None, float("nan")]
+            rows += series("broker2", f"kafka.server<type={name}, name=IdlePercent><>MeanRate", 60, idle)
         for bean in BEANS:
             rows += series("controller-1", bean, 12, [1.0, 5.0, 20.0, 20.0, None, float("nan")])
         return self.with_copies(rows + series("lonely", BEANS[0], 1, [1.0]))
+
+    def exchange_rates(self) -> list:
+        starts = [datetime(*day, tzinfo=UTC) for day in [(2023, 3, 31), (2024, 3, 9), (2024, 6, 30)]]
+        rates = [0.5, 1.25, 2.0, 3.0, 0.0, -1.0, None, float("nan"), float("inf")]
+        return self.with_copies(
+            [
+                (currency, start + timedelta(hours=hour), self.choice(rates))
+                for currency in ("EUR", "EUR ", "JPY", "USD")
+                for start in starts
+                for hour in self.sample(range(60), 12)
+            ]
+        )

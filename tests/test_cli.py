@@ -30,6 +30,9 @@ JOBS_THAT_FILL_A_FOLDER = [
     "late-sales --source @sale_messages --warehouse ~out --checkpoint ~c",
     "assemble-logs --source @log_lines --output ~out --checkpoint ~c --finish",
     "watch-metric --source @metric_samples --topic ~out --checkpoint ~c --limit 1 --hold 20",
+    "watch-alerts --source @metric_samples --topic ~out --checkpoint ~c",
+    "target-uptime --readings @metric_samples --output ~out --every 30",
+    "order-warehouse --source @order_events --output ~out --checkpoint ~c",
     "sliding-windows --source @shop_events --warehouse ~out --set-aside ~aside --checkpoint ~c",
     "track-sessions --source @shop_events --output ~out --set-aside ~aside --checkpoint ~c",
     "watch-carts --source @shop_events --topic ~out --checkpoint ~c --finish",
@@ -61,6 +64,7 @@ def test_the_job_writes_rows(spark, run_job, tmp_path, command):
 def test_published_sales_reach_the_warehouse(spark, run_job, sample, tmp_path):
     run_job("publish-sales --sales @stored_sales --topic ~topic")
     run_job("sales-warehouse --source ~topic --warehouse ~tables --index ~index --dead-letters ~dead --checkpoint ~c")
+    run_job("replay-dead-letters --warehouse ~tables --index ~index --dead-letters ~dead --checkpoint ~c")
 
     dated = read_table(spark, sample, "stored_sales").where(F.col("transaction_date").isNotNull())
     loaded = open_table(spark, f"{tmp_path}/tables", TRANSACTIONS).read()
@@ -86,7 +90,10 @@ def test_a_database_is_polled_like_a_parquet_table(spark, run_job, sample, tmp_p
     assert first and first == second
 
 
-@pytest.mark.parametrize(("job", "documents"), [("ship-logs --tag site=north", 1), ("parse-logs --checkpoint ~c", 2)])
+@pytest.mark.parametrize(
+    ("job", "documents"),
+    [("ship-logs --tag site=north", 1), ("parse-logs --checkpoint ~c", 2), ("follow-logs --state ~s", 2)],
+)
 def test_the_log_jobs_read_text_files(spark, run_job, tmp_path, job, documents):
     (tmp_path / "broker-1").mkdir()
     (tmp_path / "broker-1" / "server.log").write_text("[noon] ERROR [Shelf] full\n\tat somewhere\n")

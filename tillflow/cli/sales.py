@@ -20,17 +20,20 @@ from tillflow.cli.options import (
     utc_time,
     warehouse_at,
 )
+from tillflow.orders.warehouse import OrderWarehouse
 from tillflow.sales import corrections, index_sync, streams, tiers, validation, warehouse
 from tillflow.sales.decoding import SALE_COLUMNS, decode_sales
 from tillflow.sales.encoding import sale_messages
 from tillflow.sales.totals import SALE_CLOCK, WALL_CLOCK
+from tillflow.schemas import TABLES
 from tillflow.sinks.index import open_index
 from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.topics import open_topic
 from tillflow.sinks.warehouse import open_table
 from tillflow.sources.database import Database
+from tillflow.sources.tables import stream_folder
 from tillflow.sources.topics import stream_topic
-from tillflow.streaming.runner import wait_for
+from tillflow.streaming.runner import StreamRun, wait_for
 
 JOBS = Jobs()
 
@@ -50,12 +53,23 @@ _SALES_STREAM = (
 @JOBS.add(SOURCE_TOPIC, WAREHOUSE, INDEX, _DEAD_LETTERS, *STREAMING, _CLOCK, ECHO)
 def sales_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Keep the transactions, the three totals tables and the document index current."""
-    index = open_index(spark, args.index)
-    stores = warehouse.SalesStores.open(spark, warehouse_at(args.warehouse), index, args.dead_letters)
-    messages = stream_topic(spark, args.source)
+    messages, stores = stream_topic(spark, args.source), _sales_stores(spark, args)
     wait_for(warehouse.start_warehouse(messages, stores, stream_run(args), clock=args.clock, echo=args.echo))
 
 
+@JOBS.add(WAREHOUSE, INDEX, _DEAD_LETTERS, option("--checkpoint", "checkpoint of the stopped sales job"), _CLOCK)
+def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Mend quarantined sale messages and merge them into the warehouse, its totals and its index."""
+    warehouse.replay_dead_letters(_sales_stores(spark, args), StreamRun(args.checkpoint), clock=args.clock)
+
+
+@JOBS.add(option("--source", "Parquet folder in which order revisions arrive"), OUTPUT, *STREAMING)
+def order_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Keep the tables orders and order_lines current."""
+    revisions = stream_folder(spark, args.source, TABLES["order_events"])
+    wait_for(OrderWarehouse(spark, args.output).start(revisions, stream_run(args)))
+
+
 @JOBS.add(SOURCE_TOPIC, WAREHOUSE, _DEAD_LETTERS, *STREAMING)
 def load_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep just the transactions table current."""
@@ -138,5 +152,10 @@ def late_sales(spark: SparkSession, args: Namespace) -> None:
     wait_for(streams.start_late_sales(_streamed_sales(spark, args), table, stream_run(args)))
 
 
+def _sales_stores(spark: SparkSession, args: Namespace) -> warehouse.SalesStores:
+    index = open_index(spark, args.index)
+    return warehouse.SalesStores.open(spark, warehouse_at(args.warehouse), index, args.dead_letters)
+
+
 def _streamed_sales(spark: SparkSession, args: Namespace) -> DataFrame:
     return decode_sales(stream_topic(spark, args.source), strict=args.strict)

@@ -32,11 +32,15 @@ def reference_sql(name: str) -> str | None:
 
 
 def expand_sql(text: str) -> str:
-    """Make a statement complete: each file named in its ``-- uses:`` line becomes a table expression."""
+    """Make a statement complete: each file named in its ``-- uses:`` line becomes a table expression.
+
+    ``file as name`` gives the expression another name, such as that of an input table that it stands in for.
+    """
     uses = _USES.search(text)
     if uses is None:
         return text
-    tables = ",\n".join(f"{name} AS (\n{reference_sql(name)})" for name in uses[1].split(", "))
+    entries = (entry.split(" as ") for entry in uses[1].split(", "))
+    tables = ",\n".join(f"{names[-1]} AS (\n{reference_sql(names[0])})" for names in entries)
     return f"WITH {tables}\nSELECT * FROM (\n{_USES.sub('', text)})"
 
 

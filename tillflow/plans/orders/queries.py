@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.rows import with_json_fields
-from tillflow.orders import attribution, documents, values
+from tillflow.orders import attribution, documents, integrity, values, warehouse
 from tillflow.sinks.index import BulkFileIndex
+from tillflow.sources.replay import replay_table
 from tillflow.sources.tables import read_tables
 from tillflow.storage import work_folder
+from tillflow.streaming.runner import StreamRun, wait_for
 
 
 def transaction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +49,17 @@ def denormalized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("lines").alias("line_count"),
         F.array_join("lines.product_name", "|", "?").alias("product_names"),
     )
+
+
+def order_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order feed into an orders table and a lines table, and read both back."""
+    folder = work_folder(spark, "order-warehouse")
+    tables = warehouse.OrderWarehouse(spark, folder)
+    wait_for(tables.start(replay_table(spark, data_dir, "order_events"), StreamRun(f"{folder}/checkpoint")))
+    return tables.read()
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and products that sales, orders or shop events name but the master tables lack."""
+    tables = read_tables(spark, data_dir, "stored_sales", "order_events", "shop_events", "shoppers", "products")
+    return integrity.orphan_references(*tables)

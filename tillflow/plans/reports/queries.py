@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sales import breakdowns, forecast, periods, search, tiers
+from tillflow.sales import breakdowns, currencies, forecast, periods, search, tiers
 from tillflow.sales.recommendations import Recommender
 from tillflow.sinks.quality import report_quality
 from tillflow.sources.tables import read_table
@@ -22,6 +22,11 @@ def fiscal_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.fiscal_period_sales(_sales(spark, data_dir), first_month=4)
 
 
+def sales_in_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, category and month totals in US dollars, at the rate in force when each sale was made."""
+    return currencies.converted_totals(_sales(spark, data_dir), read_table(spark, data_dir, "exchange_rates"))
+
+
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales against the day, the week and the year before."""
     return periods.compare_periods(_sales(spark, data_dir))

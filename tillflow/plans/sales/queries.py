@@ -10,7 +10,7 @@ from tillflow.functions.times import utc_date
 from tillflow.operators.rows import labelled_union, with_json_fields
 from tillflow.sales import corrections, decoding, encoding, index_sync, streams, totals, validation, warehouse
 from tillflow.sales.versions import latest_sales
-from tillflow.schemas import ARRIVAL, TABLES
+from tillflow.schemas import ARRIVAL, POSITION, TABLES
 from tillflow.sinks.index import BulkFileIndex, index_day
 from tillflow.sinks.tables import AppendTable
 from tillflow.sinks.topics import FolderTopic
@@ -23,40 +23,21 @@ from tillflow.streaming.runner import StreamRun, wait_for
 
 DATABASE_SETTING = "spark.tillflow.database.url"
 
+_STORED_ROW = ("target", "transaction_id", "period", "category", "amount")
+
 
 def sales_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales job into empty stores, and list every row that they hold afterwards."""
-    folder = work_folder(spark, "sales-warehouse")
-    index = BulkFileIndex(spark, f"{folder}/index")
-    stores = warehouse.SalesStores.open(spark, f"{folder}/tables", index, f"{folder}/dead_letters")
-    messages = replay_for_parsing(spark, data_dir, "sale_messages", ARRIVAL)
-    wait_for(warehouse.start_warehouse(messages, stores, StreamRun(f"{folder}/checkpoint")))
+    stores, _ = _filled_stores(spark, data_dir)
+    return labelled_union(_store_contents(stores), "target").select(*_STORED_ROW)
 
-    indexed = with_json_fields(
-        index.read(), "document", "productCategory string, totalAmount double, transactionDate bigint"
-    )
-    stored = {level: table.read().withColumnRenamed("total_sales", "amount") for level, table in stores.totals.items()}
-    day = F.col("sales_date").cast("string")
-    contents = {
-        "transactions": stores.transactions.read().select(
-            "transaction_id",
-            utc_date("transaction_date").cast("string").alias("period"),
-            F.col("product_category").alias("category"),
-            F.col("total_amount").alias("amount"),
-        ),
-        "documents": indexed.select(
-            F.col("doc_id").alias("transaction_id"),
-            utc_date(F.timestamp_millis("transactionDate")).cast("string").alias("period"),
-            F.col("productCategory").alias("category"),
-            F.col("totalAmount").alias("amount"),
-        ),
-        "sales_per_category": stored[totals.PER_CATEGORY].withColumn("period", day),
-        "sales_per_day": stored[totals.PER_DAY].withColumn("period", day),
-        "sales_per_month": stored[totals.PER_MONTH].withColumn(
-            "period", F.format_string("%04d-%02d", "sales_year", "sales_month")
-        ),
-    }
-    return labelled_union(contents, "target").select("target", "transaction_id", "period", "category", "amount")
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sales job, mend and merge what it quarantined, and list the stores and what is still held."""
+    stores, run = _filled_stores(spark, data_dir)
+    warehouse.replay_dead_letters(stores, run)
+    contents = _store_contents(stores) | {"quarantine": stores.dead_letters.read()}
+    return labelled_union(contents, "target").select(*_STORED_ROW, "product_price", *POSITION, "reason")
 
 
 def sales_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +107,7 @@ def database_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_table(spark, Database(url) if url else embedded_database(spark), warehouse.TRANSACTIONS)
     folder = work_folder(spark, "database-load")
     dead_letters = warehouse.open_dead_letters(spark, f"{folder}/dead_letters")
-    messages = replay_for_parsing(spark, data_dir, "sale_messages", ARRIVAL)
+    messages = replay_for_parsing(spark, data_dir, "sale_messages")
     wait_for(warehouse.start_transactions_load(messages, table, dead_letters, StreamRun(f"{folder}/checkpoint")))
     return table.read()
 
@@ -226,6 +207,42 @@ def running_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read()
 
 
+def _filled_stores(spark: SparkSession, data_dir: str) -> tuple[warehouse.SalesStores, StreamRun]:
+    folder = work_folder(spark, "sales-warehouse")
+    index, run = BulkFileIndex(spark, f"{folder}/index"), StreamRun(f"{folder}/checkpoint")
+    stores = warehouse.SalesStores.open(spark, f"{folder}/tables", index, f"{folder}/dead_letters")
+    wait_for(warehouse.start_warehouse(replay_for_parsing(spark, data_dir, "sale_messages"), stores, run))
+    return stores, run
+
+
+def _store_contents(stores: warehouse.SalesStores) -> dict[str, DataFrame]:
+    fields = "productCategory string, productPrice double, totalAmount double, transactionDate bigint"
+    indexed = with_json_fields(stores.index.read(), "document", fields)
+    stored = {level: table.read().withColumnRenamed("total_sales", "amount") for level, table in stores.totals.items()}
+    day = F.col("sales_date").cast("string")
+    return {
+        "transactions": stores.transactions.read().select(
+            "transaction_id",
+            utc_date("transaction_date").cast("string").alias("period"),
+            F.col("product_category").alias("category"),
+            F.col("total_amount").alias("amount"),
+            "product_price",
+        ),
+        "documents": indexed.select(
+            F.col("doc_id").alias("transaction_id"),
+            utc_date(F.timestamp_millis("transactionDate")).cast("string").alias("period"),
+            F.col("productCategory").alias("category"),
+            F.col("totalAmount").alias("amount"),
+            F.col("productPrice").alias("product_price"),
+        ),
+        "sales_per_category": stored[totals.PER_CATEGORY].withColumn("period", day),
+        "sales_per_day": stored[totals.PER_DAY].withColumn("period", day),
+        "sales_per_month": stored[totals.PER_MONTH].withColumn(
+            "period", F.format_string("%04d-%02d", "sales_year", "sales_month")
+        ),
+    }
+
+
 def _streamed_sales(spark: SparkSession, data_dir: str, order: Sequence[str] = ()) -> DataFrame:
     return decoding.decode_sales(replay_for_parsing(spark, data_dir, "sale_messages", order))
 

@@ -45,12 +45,14 @@ TABLES = {
     ),
     "log_lines": LOG_LINES,
     "metric_samples": METRIC_SAMPLES,
+    "exchange_rates": "currency string, valid_from timestamp, rate double",
 }
 
 # The columns that tell the rows of the streamed tables apart. Rows that are equal in them are copies.
 ROW_IDENTITY = {
     "payment_messages": POSITION,
     "sale_messages": POSITION,
+    "order_events": ("revision", "order_id"),
     "shop_events": ("event_id",),
     "log_lines": ("log_file", "line_no"),
     "metric_samples": ("scraped_at", "host", "bean"),
