@@ -83,3 +83,11 @@ def test_a_cart_is_judged_only_when_no_settlement_can_still_arrive(spark, feed,
 
     CartWatch(spark, topic, run).finish()
     assert published() == [("too slow", at(minutes=60)), ("waiting", at(minutes=560))]
+
+
+def test_events_behind_the_watermark_are_reported(spark, feed, set_aside, run, output_path, caplog):
+    windows = open_table(spark, output_path, WINDOWS)
+    for delivery in ([event(1, 600)], [event(2, 601)], [event(3, 0)]):
+        wait_for(*start_sliding_windows(feed.deliver(delivery), windows, set_aside, run))
+
+    assert caplog.text.count("1 rows came too late to count") == 1

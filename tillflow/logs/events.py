@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.logic import holds
 from tillflow.functions.numbers import floor_divide
 from tillflow.operators.ordered import Ordering, RunningMax
 from tillflow.operators.rows import with_computed

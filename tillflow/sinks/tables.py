@@ -128,10 +128,11 @@ class KeyedTable:
             self.upsert(rows)
             return
         whole_row = F.struct(*self.schema.names)
-        stored = self.read().select(whole_row.alias("_stored"))
-        with cached(rows.join(stored, whole_row == F.col("_stored"), "left_anti")) as changed:
-            if not changed.isEmpty():
-                self.upsert(self._arranged(changed))
+        with cached(rows):
+            stored = self.read_for(rows.select(*self.keys)).select(whole_row.alias("_stored"))
+            with cached(rows.join(stored, whole_row == F.col("_stored"), "left_anti")) as changed:
+                if not changed.isEmpty():
+                    self.upsert(self._arranged(changed))
 
     def replace(self, rows: DataFrame, *, marks: Mapping | None = None) -> None:
         """Make ``rows`` the table's whole content."""

@@ -30,15 +30,18 @@ def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     as it is.
     """
     spark = rows.sparkSession
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(table)
-    few_splits = size < byte_setting(spark, "spark.sql.files.maxPartitionBytes") * cores / 2
-    if size > _WORTH_SPREADING_BYTES and few_splits and len(table.inputFiles()) < cores / 2:
-        return rows.repartition(cores, *ROW_IDENTITY[name])
+    if is_worth_spreading(read_table(spark, data_dir, name)):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *ROW_IDENTITY[name])
     return rows
 
 
+def is_worth_spreading(table: DataFrame, least_bytes: int = _WORTH_SPREADING_BYTES) -> bool:
+    """Whether a stored table has too few splits to occupy the cores, yet more than ``least_bytes``."""
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    few_splits = size < byte_setting(table.sparkSession, "spark.sql.files.maxPartitionBytes") * cores / 2
+    return size > least_bytes and few_splits and len(table.inputFiles()) < cores / 2
+
+
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the Parquet files anywhere below ``path``."""
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)

@@ -32,10 +32,6 @@ class Location:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
-    @property
-    def scheme(self) -> str:
-        return self._files.getUri().getScheme()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

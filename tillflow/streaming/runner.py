@@ -77,7 +77,7 @@ def wait_for(*queries: StreamingQuery) -> None:
 
     Rows that came too late for a query's watermark are reported in the log.
     """
-    reported = dict.fromkeys(queries, -1)
+    reported = dict.fromkeys(queries, "")
     try:
         while reported:
             for query in list(reported):
@@ -90,14 +90,13 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _report_late_rows(query: StreamingQuery, after_batch: int) -> int:
+def _report_late_rows(query: StreamingQuery, since: str) -> str:
+    """Log the late rows of the batches begun after the ISO time ``since``, and return the last one's time."""
     latest = query.lastProgress
-    if latest is None or latest.batchId <= after_batch:
-        return after_batch
+    if latest is None or latest.timestamp == since:
+        return since
     for progress in query.recentProgress:
         late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if late and progress.batchId > after_batch:
+        if late and since < progress.timestamp <= latest.timestamp:
             log.warning("query %s, batch %d: %d rows came too late to count", query.id, progress.batchId, late)
-        if progress.numInputRows:
-            after_batch = max(after_batch, progress.batchId)
-    return after_batch
+    return latest.timestamp
