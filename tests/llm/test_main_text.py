@@ -40,6 +40,8 @@ LAYOUTS = {
     "nested articles": f"<article>{BODY}<article><p>{NOISE}</article></article>",
     "named header": f"<div class=c><div class=post-header><h1>Title</h1></div><p>{FIRST}<p>{SECOND}<p>End.</div>",
     "last section": f"<div class=c><h1>Title</h1><p>{FIRST}<section><p>{SECOND}<p>End.</section></div>",
+    "plain parts": f"<main><h1>Title</h1><div class=a><p>{FIRST}</div><div><p>{SECOND}<p>End.</div></main>",
+    "generated names": f"<div class=c3ad9><h1>Title</h1><p id=7ad2f>{FIRST}<p class=ad2>Buy!<p>{SECOND}<p>End.</div>",
     "deep box": f"<div class=c><h1>Title</h1><p>{FIRST}</p><div><div><p>{SECOND}</div></div><p>End.</div>",
     "wrappers": f"<form><div class='page has-sidebar'><div>{BODY}</div><div class=sidebar>{NOISE}</div></div></form>",
     "unseen": f"<div>{BODY}<p hidden>{NOISE}</p><svg><text>x</text></svg><!-- <p>x --><noscript>No</noscript></div>",
@@ -67,6 +69,7 @@ def test_pages_without_an_article_or_with_broken_markup(spark):
         f"<nav>{MENU}</nav><footer>{NOISE}</footer>": "",
         f"<div>{MENU}</div><div class=z>(c) Site</div>": "",
         "just text": "just text",
+        f"{MENU}<div class=t><h1>Title</h1></div><div class=c>Short.</div>": "Title Short.",
         "<p>cut <a href='x": "cut",
         "<p>open</div></b><script>never closed": "open",
         f"<p>&#{'9' * 5000};": "�",

@@ -48,7 +48,12 @@ def extract_main_text(
 def _main_text(page: str, window: int, surge: int) -> str:
     lines = text_lines(page)
     stretches = list(_stretches(_laid_out(_placed(_without_furniture(lines)), window), window))
-    surging = [own for own, peak in stretches if peak >= surge or _marks(own) or len(own) == len(lines)]
+    after_headline = [False, *(_is_headline(own[-1]) for own, _ in stretches)]
+    surging = [
+        own
+        for (own, peak), announced in zip(stretches, after_headline)
+        if peak >= surge or announced or _marks(own) or len(own) == len(lines)
+    ]
     if not surging:
         return ""
     main = max(surging, key=_prominence)
@@ -77,16 +82,15 @@ def _prominence(lines: list[Line]) -> tuple[bool, int]:
 
 
 def _trimmed(lines: list[Line], surge: int) -> list[Line]:
-    """Drop what stands at either end in another place than the headline and the bulk, unless it reads as text."""
+    """Cut both ends back to the places of the headline and of the bulk, and to sizeable boxes right inside them."""
     lengths = Counter()
     for line in lines:
         lengths[line.place] += _length([line])
     places = {max(lengths, key=lengths.get)} | {line.place for line in lines if _is_headline(line)}
 
     def belongs(line: Line) -> bool:
-        is_paragraph = line.element.block in ("td", "th") or (line.element.block == "div" and len(line.text) >= surge)
-        is_inside = len(line.place) > 1 and line.place[:-1] in places
-        return line.place in places or (is_inside and (is_paragraph or line.place[-1] == "section"))
+        is_part = lengths[line.place] >= surge or line.element.block in ("td", "th") or "section" in line.place[-1:]
+        return line.place in places or (len(line.place) > 1 and line.place[:-1] in places and is_part)
 
     core = [number for number, line in enumerate(lines) if belongs(line)]
     return lines[core[0] : core[-1] + 1]

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from string import digits
 from typing import NamedTuple
 
 # Elements by what they mean for the text. Any other element is inline.
@@ -41,7 +42,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden")
-_LABEL_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_LABEL_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 # Labels such as has-sidebar describe what is around or inside an element, not the element.
 _DESCRIBING_LABEL = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 # Python refuses to read very long numbers, and any number this long is out of range.
@@ -125,7 +126,7 @@ def _decoded(text: str) -> str:
 def _open(tag: str, attribute_text: str, parent: Element, position: int) -> Element:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     labels = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    words = {word.lower() for word in _LABEL_WORD.findall(_DESCRIBING_LABEL.sub("", labels))} if labels else set()
+    words = {word.lower().rstrip(digits) for word in _LABEL_WORD.findall(_DESCRIBING_LABEL.sub("", labels))}
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
     if parent.in_article or parent.in_main or words & _ARTICLE_WORDS:
         marks.discard("header")

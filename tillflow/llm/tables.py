@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.session import byte_setting, estimated_bytes
+from tillflow.sources.tables import is_worth_spreading
 
 # Below this size one core reads a table faster than a shuffle could hand it out.
 _WORTH_SPREADING_BYTES = 2 << 20
@@ -13,10 +13,8 @@ _WORTH_SPREADING_BYTES = 2 << 20
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. A few small files are dealt to all cores by the table's first column."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(table)
-    few_splits = size < byte_setting(spark, "spark.sql.files.maxPartitionBytes") * cores / 2
-    if size > _WORTH_SPREADING_BYTES and few_splits and len(table.inputFiles()) < cores / 2:
-        return table.repartition(cores, table[0])
+    if is_worth_spreading(table, _WORTH_SPREADING_BYTES):
+        return table.repartition(spark.sparkContext.defaultParallelism, table[0])
     return table
 
 
