@@ -18,7 +18,7 @@ from tillflow.llm.tables import read_corpus_table
 from tillflow.llm.toxicity import drop_toxic, fit_toxicity
 from tillflow.operators.rows import unused_name
 from tillflow.session import create_session
-from tillflow.storage import discarding_intermediates, work_folder
+from tillflow.storage import discarding_intermediates, shared_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,13 +62,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder and read again. What this run wrote before it is then removed, so
+    at most two copies of the corpus are stored at a time.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
+        output = shared_folder(spark).new_child(f"corpus-{name}")
         with discarding_intermediates():
             result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+            result.write.parquet(output.uri)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(output.uri), output
     return docs
 
 
