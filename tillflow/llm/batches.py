@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from tillflow.operators.rows import unused_name, with_computed
 
 SPACE = ord(" ")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def add_columns(
     df: DataFrame, compute: Callable[..., Sequence], inputs: Sequence[Column], schema: str, slice_size: int = 1 << 20
@@ -26,6 +28,7 @@ def add_columns(
     about ``slice_size`` bytes or list elements of the first input at a time, so its memory follows that
     size and the longest row.
     """
+    use_small_batches(df.sparkSession)
     fields = list(to_arrow_schema(StructType.fromDDL(schema)))
 
     @F.arrow_udf(schema)
@@ -36,12 +39,22 @@ def add_columns(
                 results = compute(*(column[start:end] for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     result = unused_name()
     computed = with_computed(df, result, in_slices(F.struct(*(c.alias(f"_{n}") for n, c in enumerate(inputs)))))
     return computed.withColumns({field.name: F.col(result)[field.name] for field in fields}).drop(result)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, have the session hand Python a few megabytes at a time.
+
+    A batch of documents is held several times over outside the heap, both in the JVM and in the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def valid_text(column: str) -> Column:
     """The column as text that Python can read: broken UTF-8 sequences become U+FFFD."""
     return F.make_valid_utf8(F.col(column).cast("string"))

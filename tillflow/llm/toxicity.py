@@ -26,6 +26,7 @@ from tillflow.llm.batches import (
     offsets_of,
     row_slices,
     split_words,
+    use_small_batches,
     valid_text,
 )
 from tillflow.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
@@ -165,7 +166,7 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> l
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in row_slices(batch["text"], 2 << 20):
+            for start, end in row_slices(batch["text"], 1 << 20):
                 rows, words, vocabulary = _words(batch["text"][start:end])
                 terms = _terms(vocabulary).dictionary_encode()
                 held, numbers, _ = _count(rows, words, terms.indices)
@@ -173,6 +174,7 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> l
                 columns = [terms.dictionary, in_toxic, np.bincount(numbers) - in_toxic]
                 yield pa.record_batch(columns, ["term", "toxic", "clean"])
 
+    use_small_batches(examples.sparkSession)
     counted = examples.mapInArrow(count, "term string, toxic long, clean long")
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / (clean + 0.5))
