@@ -3,11 +3,13 @@ import math
 import numpy as np
 import pytest
 
-from tests.building import frame
+from tests.building import frame, session_with
 from tests.comparing import rows_of
 from tests.llm.building import column, with_clutter
+from tillflow.llm import embeddings
 from tillflow.llm.embeddings import find_similar_vectors, passes_needed
 from tillflow.llm.queries import near_duplicate_vectors
+from tillflow.llm.sign_sketches import SKETCH, most_differing_signs, screen_neighbours, sign_words
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -41,6 +43,51 @@ def test_links_equal_those_of_all_pairs_although_groups_exceed_the_window(reques
     assert rows_of(find_similar_vectors(vectors, window=16)) == brute_force(matrix)
 
 
+def test_sketches_of_a_pair_at_the_threshold_differ_as_much_as_is_allowed_for():
+    chance = np.random.default_rng(1)
+    vector = chance.standard_normal(16)
+    words = sign_words(np.array([vector, turned(vector, 0.9, chance)]), ([seed] for seed in range(8_000)))
+    differing = np.bitwise_count((words[0] ^ words[1]).view(np.uint64)).reshape(-1, len(SKETCH)).sum(axis=1)
+    assert 0.02 < np.mean(differing > most_differing_signs(0.9, 0.05)) < 0.06
+    assert differing.max() <= most_differing_signs(0.9, 1e-6)
+    assert most_differing_signs(1.0, 1e-6) == 0
+
+
+@pytest.mark.parametrize("batch_rows", [3, 1_000])
+def test_screening_keeps_close_neighbours_across_batches_and_ranges(spark, batch_rows):
+    ranges, window = 4, 5
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+        "spark.sql.shuffle.partitions": ranges,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    chance = np.random.default_rng(2)
+    kinds, clusters = chance.integers(40, size=600), chance.integers(3, size=600).tolist()
+    sketches = chance.integers(-(2**63), 2**63, size=(40, len(SKETCH)))[kinds].tolist()
+    schema = ", ".join(f"{name} long" for name in ["place", "cluster", *SKETCH])
+    rows = frame(session_with(spark, settings), schema, [(n, clusters[n], *sketches[n]) for n in range(600)])
+    neighbours = [(a, b) for a in range(600) for b in range(600) if abs(a - b) <= window]
+    needed = {a for a, b in neighbours if kinds[a] == kinds[b] and clusters[a] != clusters[b]}
+    kept = [row.place for row in screen_neighbours(rows, ["place"], window, 10).collect()]
+    assert needed <= set(kept)
+    assert len(set(kept)) == len(kept) <= len(needed) + 2 * ranges * window
+
+
+def test_later_waves_leave_lone_vectors_and_a_joined_group_in_place(spark, monkeypatch):
+    chance, moved, window_links = np.random.default_rng(3), [], embeddings._window_links
+
+    def counting(codes, *others):
+        moved.append(codes.count())
+        return window_links(codes, *others)
+
+    monkeypatch.setattr(embeddings, "_window_links", counting)
+    rows = list(chance.standard_normal((2_000, 64)))
+    matrix = np.array(rows + [turned(rows[0], 0.995, chance) for _ in range(1_000)])
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    assert rows_of(find_similar_vectors(vectors, window=32)) == brute_force(matrix)
+    assert len(moved) == 2 and moved[1] < 1_000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e200, 2e200]), (None, [1e-200, 2e-200])]

@@ -4,10 +4,14 @@ Each pass sorts all vectors by a word of random hyperplane signs and compares ev
 window of its successors. Tasks return only enough verified links to span what they found, and the links of
 all passes are joined into components. A group may be far larger than the window, so the direct links inside
 each component are then counted exactly.
+
+What is sorted is a 32-byte sketch of each vector. The vector itself follows only if its window holds a close
+sketch from another component. Passes run in waves, so a group that one wave has joined stays put in the next.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +22,18 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import floor_divide
 from tillflow.llm.batches import add_columns, lists_of, offsets_of
 from tillflow.llm.blocks import LINKS, block_pairs, spanning_links
+from tillflow.llm.sign_sketches import SKETCH, most_differing_signs, screen_neighbours, sign_words
 from tillflow.operators.components import connected_components
 from tillflow.operators.ordered import Ordering, RunningSum
 from tillflow.operators.skew import lookup
 from tillflow.storage import materialize
 
-_CODE_BITS = 64
 _WINDOWS_PER_BLOCK = 8
+# A few passes join most groups. Later waves are as long as is fit for one shuffle.
+_FIRST_WAVE_PASSES = 3
+_WAVE_PASSES = 16
+# Sketches may lose this share of the pairs that the passes are allowed to miss.
+_SKETCH_MISS_SHARE = 0.001
 
 
 def find_similar_vectors(
@@ -41,7 +50,7 @@ def find_similar_vectors(
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold``. ``component_id``
     is the least id that a chain of links leads to, and rows with that id are kept. The number of passes
-    follows from ``recall``, see ``passes_needed``; each shuffles the vectors once.
+    follows from ``recall``, see ``passes_needed``; each shuffles the sketches once.
 
     A vector that is null, empty or zero, or holds a null or a non-finite number, is linked with nothing, and
     so are two of different lengths. Every row is a vector of its own, so repeated rows are linked with each
@@ -51,13 +60,12 @@ def find_similar_vectors(
         raise ValueError("threshold and recall must lie between 0 and 1, and window must be positive")
     passes = passes_needed(vectors.count(), threshold, window, recall)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    coded = add_columns(
-        rows, lambda batch: _project(batch, passes, seed), [F.col("vector")], "dims int, norm double, codes array<long>"
-    )
+    projected = ", ".join(["dims int, norm double, codes array<long>", *(f"{name} long" for name in SKETCH)])
+    coded = add_columns(rows, lambda batch: _project(batch, passes, seed), [F.col("vector")], projected)
     # The numbers are stored before anything reads them, so a lost task cannot change them.
     nodes = materialize(coded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    components = connected_components(_window_links(nodes, threshold, window))
+    components = _find_components(nodes, passes, threshold, window, recall)
     members = materialize(nodes.select("node", "id", "vector", "norm").join(components, "node"), "members")
     described = _describe_members(members, threshold, window * _WINDOWS_PER_BLOCK // 2)
     component_id = F.coalesce("least_id", "id")
@@ -94,24 +102,45 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products
 
 
-def _project(vectors: pa.Array, passes: int, seed: int) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """Per vector: its length, its norm, and one word of hyperplane signs for each pass if it is usable."""
+def _project(vectors: pa.Array, passes: int, seed: int) -> list:
+    """Per vector: its length, its norm, one word of hyperplane signs for each pass if it is usable, and its sketch."""
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    norms, codes = np.zeros(len(vectors)), np.zeros((len(vectors), passes), np.int64)
+    # The sketch has hyperplanes of its own, so that sharing a window says nothing about its signs.
+    seeds = [(seed, number) for number in range(passes)] + [(seed, number, 1) for number in range(len(SKETCH))]
+    norms, words = np.zeros(len(vectors)), np.zeros((len(vectors), len(seeds)), np.int64)
     for dims in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == dims)
         matrix, powers = _matrix(vectors.take(rows))
         norms[rows] = np.ldexp(np.linalg.norm(matrix, axis=1), powers)
-        for number in range(passes):
-            planes = np.random.default_rng([seed, number]).standard_normal((dims, _CODE_BITS))
-            codes[rows, number] = np.packbits(matrix @ planes > 0, axis=1).view(">i8").ravel()
-    return lengths, norms, lists_of(codes[norms > 0].ravel(), offsets_of((norms > 0) * passes))
-
-
-def _window_links(nodes: DataFrame, threshold: float, window: int) -> DataFrame:
-    """Rank the codes alone, then send the vectors to blocks of ranks that overlap by one window."""
-    codes = nodes.select("node", "id", "dims", F.posexplode("codes").alias("pass", "code"))
-    ordering = Ordering.balanced(codes, ["pass", "dims"], ["code", "id", "node"])
+        words[rows] = sign_words(matrix, seeds)
+    codes = lists_of(words[norms > 0, :passes].ravel(), offsets_of((norms > 0) * passes))
+    return [lengths, norms, codes, *np.ascontiguousarray(words[:, passes:].T)]
+
+
+def _find_components(nodes: DataFrame, passes: int, threshold: float, window: int, recall: float) -> DataFrame:
+    """``node`` and ``component`` for each vector that some pass links with another."""
+    most_differing = most_differing_signs(threshold, (1 - recall) * _SKETCH_MISS_SHARE)
+    components = nodes.select("node", F.col("node").alias("component")).limit(0)
+    for first, end in pairwise([0, *range(_FIRST_WAVE_PASSES, passes, _WAVE_PASSES), passes]):
+        wave = nodes.join(components, "node", "left").select(
+            "node",
+            "dims",
+            *SKETCH,
+            F.coalesce("component", "node").alias("cluster"),
+            F.posexplode(F.slice("codes", first + 1, end - first)).alias("pass", "code"),
+        )
+        suspects = screen_neighbours(wave, ["pass", "dims", "code", "node"], window, most_differing)
+        links = _window_links(materialize(suspects, "suspects"), nodes, threshold, window)
+        components = connected_components(links.union(components))
+    return components
+
+
+def _window_links(codes: DataFrame, nodes: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Rank the codes alone, then send the vectors to blocks of ranks that overlap by one window.
+
+    Leaving codes out of a pass only brings the others closer, so those that shared a window still do.
+    """
+    ordering = Ordering.balanced(codes, ["pass", "dims"], ["code", "node"])
     ranked = ordering.annotate(codes, rank=RunningSum(F.lit(1), inclusive=False))
     rank, block_rows = F.col("rank"), window * _WINDOWS_PER_BLOCK
     blocks = F.sequence(floor_divide(F.greatest(rank - window, F.lit(0)), block_rows), floor_divide(rank, block_rows))
