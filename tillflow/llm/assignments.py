@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Iterator
+from string import ascii_letters, digits
 
 Span = tuple[int, int]
 
+_WORD_CHARACTERS = ascii_letters + digits + "_"
 _NAME = r"[A-Za-z_][\w.-]*+"
 
 # The ways of giving a name a value.
@@ -14,6 +16,8 @@ _TARGET = re.compile(
         (?: :[ \t]*+&?[A-Za-z_][\w.\[\]]*+[ \t]++=(?!=) | := | => | =(?!=) | :(?![:/]) )
     | (?:\#define|\bENV|\bsetenv) [ \t]++ (?P<defined>{_NAME}) [ \t]
     | <(?P<element>{_NAME})>(?=[^<>\s]++</)
+    | \b(?i:define|fetch|setdefault|(?:get|put|set)(?:env|property)?) \( \s*+ ["'](?P<argument>{_NAME})["'] [ \t]*+,
+    | \b(?P<setter>(?:[Ss]et|[Ww]ith)[A-Z_]\w*+) \( (?!\s*+\w++\s*+[:=])
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -26,6 +30,12 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _CONCATENATION = re.compile(r"""[ \t]*+(?:(?:\+|\|\||\.\.?[ \t])\s*+|\\\n\s*+|(?=["']))""")
+_LONG_STRING = re.compile(r"""(?s)[ \t]*+[A-Za-z]{0,2}(?P<quote>"{3}|'{3}|`)\\?\s*+(?P<body>.*?)(?P=quote)""")
+_BLOCK_HEADER = re.compile(r"[ \t]*+[|>][+-]?[ \t]*+\r?\n(?=(?P<indent>[ ]++)\S)")
+_BLOCK = re.compile(r"(?P<indent>[ ]++)(?P<body>.*+(?:\n[\r\n]*+(?P=indent).*+)*+)")
+# Assignments within a value, as in connection strings and queries, and the password in front of a URL's host.
+_INNER_SETTING = re.compile(rf"""(?<![\w.-])(?P<name>{_NAME})=(?P<value>[^\s;&"'`\\]++)""", re.ASCII)
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
 _INTERPOLATION = re.compile(r"[$#]?\{\{?[ ]*+([A-Za-z_][\w.]*+)[ ]*+\}\}?|\$([A-Za-z_]\w*+)", re.ASCII)
 
 
@@ -34,18 +44,39 @@ def bound_literals(text: str) -> Iterator[tuple[str, list[Span], bool]]:
 
     A plain assignment is one unquoted word after a colon, which may as well be prose. Names that were given
     literals earlier stand for them, also inside concatenations and interpolated strings. A ``value`` that
-    follows a ``name`` or ``key`` belongs to the name given there.
+    follows a ``name`` or ``key`` belongs to the name given there. Setters, calls that take a name and its value
+    or default, settings inside a connection string and the password of a URL count as assignments.
     """
     constants: dict[str, list[Span]] = {}
     subject, position = None, 0
     while target := _TARGET.search(text, position):
         name = target[target.lastgroup]
-        spans, position, lone_word = _read_value(text, target.end(), constants)
+        if lines := _several_lines(text, target.end()):
+            # Such a value may be a whole configuration file, so reading goes on inside it.
+            spans, position, lone_word = [lines], lines[0], False
+        else:
+            spans, position, lone_word = _read_value(text, target.end(), constants)
+            # In a call, an unquoted word is a variable.
+            spans = [] if lone_word and target.lastgroup in ("argument", "setter") else spans
         constants[name] = constants[name.rpartition(".")[2]] = spans
         if spans:
             is_value = subject and name.lower() == "value"
             yield subject if is_value else name, spans, lone_word and target[0].endswith(":")
         subject = text[slice(*spans[0])] if spans and name.lower() in ("name", "key") else None
+        for setting in _INNER_SETTING.finditer(text, target.end(), position):
+            yield setting["name"], _interpolate(text, *setting.span("value"), constants), False
+    for address in _URL_PASSWORD.finditer(text):
+        yield "password", _interpolate(text, *address.span(1), constants), False
+
+
+def _several_lines(text: str, position: int) -> Span | None:
+    """The content of the indented YAML block or of the string with line breaks at ``position``, if there is one."""
+    if header := _BLOCK_HEADER.match(text, position):
+        line = text[text.rfind("\n", 0, position) + 1 : position]
+        value = None if line.startswith(header["indent"]) else _BLOCK.match(text, header.end())
+    elif (value := _LONG_STRING.match(text, position)) and "\n" not in value[0]:
+        value = None
+    return value and (value.start("body"), value.start("body") + len(value["body"].rstrip()))
 
 
 def _read_value(text: str, position: int, constants: dict[str, list[Span]]) -> tuple[list[Span], int, bool]:
@@ -57,6 +88,8 @@ def _read_value(text: str, position: int, constants: dict[str, list[Span]]) -> t
             break
         position = term.end()
         if term["call"]:
+            # The function that is called may itself give a name a value.
+            position = term.start("bare") + len(term["bare"].rstrip(_WORD_CHARACTERS))
             break
         if term["quote"]:
             spans += _interpolate(text, *term.span("quoted"), constants)

@@ -45,7 +45,7 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[a-z]+(?:[_.][a-z]+)+|[A-Z]+(?:_[A-Z]+)+")
 _CHARACTER_CLASSES = (str.islower, str.isupper, str.isdigit)
 # A text without any of these holds neither a shape nor an assignment.
-_WORTH_READING = r"[:=]|</|#define|ENV|setenv|AKIA|[0-9a-f]{16}"
+_WORTH_READING = r"""[:=]|</|\(\s*\w{0,2}["'`]|#define|ENV|setenv|AKIA|[0-9a-f]{16}"""
 _FINDINGS = "secrets array<struct<kind: string, start: int, end: int, target: string, score: double>>"
 
 
