@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.assignments import bound_literals
+from tillflow.llm.assignments import Span, bound_literals
 from tillflow.llm.batches import add_columns, valid_text
 from tillflow.operators.rows import unused_name
 
@@ -44,6 +45,8 @@ _PLACEHOLDER = re.compile(
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[a-z]+(?:[_.][a-z]+)+|[A-Z]+(?:_[A-Z]+)+")
 _CHARACTER_CLASSES = (str.islower, str.isupper, str.isdigit)
+# A literal this long is judged by itself, and only once however many values include it.
+_LONG_LITERAL = 256
 # A text without any of these holds neither a shape nor an assignment.
 _WORTH_READING = r"""[:=]|</|\(\s*\w{0,2}["'`]|#define|ENV|setenv|AKIA|[0-9a-f]{16}"""
 _FINDINGS = "secrets array<struct<kind: string, start: int, end: int, target: string, score: double>>"
@@ -91,13 +94,19 @@ def _scan(texts: pa.Array, min_score: float) -> list[list[Finding]]:
 
 
 def _findings(text: str, min_score: float) -> list[Finding]:
+    @cache
+    def judged_alone(start: int, end: int, plain: bool) -> float:
+        return _unguessability(text[start:end], plain)
+
     shaped = list(_shaped(text))
     known = {(finding.start, finding.end) for finding in shaped}
-    literals: dict[tuple[int, int], Finding] = {}
+    literals: dict[Span, Finding] = {}
     for target, spans, plain in bound_literals(text):
         if not (sensitivity := _sensitivity(target)):
             continue
-        score = sensitivity * _unguessability("".join(text[start:end] for start, end in spans), plain)
+        short = "".join(text[start:end] for start, end in spans if end - start < _LONG_LITERAL)
+        long = (judged_alone(start, end, plain) for start, end in spans if end - start >= _LONG_LITERAL)
+        score = sensitivity * max([_unguessability(short, plain), *long])
         for span in spans if score >= min_score else []:
             if span not in known and (span not in literals or literals[span].score < score):
                 literals[span] = Finding("literal", *span, target, score)
