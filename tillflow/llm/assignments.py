@@ -1,11 +1,15 @@
 """Reading the name-literal pairs out of source code and configuration text."""
 
 import re
-from collections.abc import Iterator
 from string import ascii_letters, digits
+from typing import NamedTuple
 
 Span = tuple[int, int]
+# A part of a value: the span of a literal, or the number of the earlier assignment that a name stands for.
+Part = Span | int
 
+# Values this long are not spelled out, so that one that grows line by line is never copied.
+_LONG_VALUE = 256
 _WORD_CHARACTERS = ascii_letters + digits + "_"
 _NAME = r"[A-Za-z_][\w.-]*+"
 
@@ -13,7 +17,7 @@ _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""
       (?<![\w.]) (?<![\w.-]-) -*+ (?P<assigned>{_NAME}) ["']?\]? [ \t]*+
-        (?: :[ \t]*+&?[A-Za-z_][\w.\[\]]*+[ \t]++=(?!=) | := | => | =(?!=) | :(?![:/]) )
+        (?: :[ \t]*+&?[A-Za-z_][\w.\[\]]*+[ \t]++=(?!=) | [:+.]= | => | =(?!=) | :(?![:/]) )
     | (?:\#define|\bENV|\bsetenv) [ \t]++ (?P<defined>{_NAME}) [ \t]
     | <(?P<element>{_NAME})>(?=[^<>\s]++</)
     | \b(?i:define|fetch|setdefault|(?:get|put|set)(?:env|property)?) \( \s*+ ["'](?P<argument>{_NAME})["'] [ \t]*+,
@@ -39,34 +43,65 @@ _URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
 _INTERPOLATION = re.compile(r"[$#]?\{\{?[ ]*+([A-Za-z_][\w.]*+)[ ]*+\}\}?|\$([A-Za-z_]\w*+)", re.ASCII)
 
 
-def bound_literals(text: str) -> Iterator[tuple[str, list[Span], bool]]:
-    """Each assignment's target, the spans of the literals that make up its value, and whether it is plain.
+class Assignment(NamedTuple):
+    """A name and the parts of its value. ``spelled`` is the value itself, unless it is long.
 
-    A plain assignment is one unquoted word after a colon, which may as well be prose. Names that were given
-    literals earlier stand for them, also inside concatenations and interpolated strings. A ``value`` that
-    follows a ``name`` or ``key`` belongs to the name given there. Setters, calls that take a name and its value
-    or default, settings inside a connection string and the password of a URL count as assignments.
+    A ``plain`` assignment is one unquoted word after a colon, which may as well be prose.
     """
-    constants: dict[str, list[Span]] = {}
+
+    target: str
+    parts: list[Part]
+    plain: bool
+    spelled: str | None
+
+
+def read_assignments(text: str) -> list[Assignment]:
+    """The assignments whose values hold a literal, each after those that it draws on.
+
+    Names that were given literals earlier stand for them, also inside concatenations and interpolated strings,
+    and ``+=`` extends what a name holds. A ``value`` that follows a ``name`` or ``key`` belongs to the name given
+    there. Setters, calls that take a name and its value or default, settings inside a connection string and the
+    password of a URL count as assignments.
+    """
+    assignments: list[Assignment] = []
+    constants: dict[str, list[Part]] = {}
+
+    def record(name: str, parts: list[Part], plain: bool = False) -> list[Part]:
+        if not parts:
+            return []
+        strings = [spell(part, text, assignments) for part in parts]
+        is_short = None not in strings and sum(map(len, strings)) < _LONG_VALUE
+        assignments.append(Assignment(name, parts, plain, "".join(strings) if is_short else None))
+        return [len(assignments) - 1]
+
     subject, position = None, 0
     while target := _TARGET.search(text, position):
-        name = target[target.lastgroup]
+        name, extends = target[target.lastgroup], target[0].endswith(("+=", " .="))
         if lines := _several_lines(text, target.end()):
             # Such a value may be a whole configuration file, so reading goes on inside it.
-            spans, position, lone_word = [lines], lines[0], False
+            parts, position, lone_word = [lines], lines[0], False
         else:
-            spans, position, lone_word = _read_value(text, target.end(), constants)
-            # In a call, an unquoted word is a variable.
-            spans = [] if lone_word and target.lastgroup in ("argument", "setter") else spans
-        constants[name] = constants[name.rpartition(".")[2]] = spans
-        if spans:
-            is_value = subject and name.lower() == "value"
-            yield subject if is_value else name, spans, lone_word and target[0].endswith(":")
-        subject = text[slice(*spans[0])] if spans and name.lower() in ("name", "key") else None
+            parts, position, lone_word = _read_value(text, target.end(), constants)
+            # In a call or after +=, an unquoted word is a variable.
+            parts = [] if lone_word and (extends or target.lastgroup in ("argument", "setter")) else parts
+        held = constants.get(name, []) if extends else []
+        is_value = subject and name.lower() == "value"
+        value = record(subject if is_value else name, held + parts, lone_word and target[0].endswith(":"))
+        constants[name] = constants[name.rpartition(".")[2]] = value
+        subject = assignments[-1].spelled if value and name.lower() in ("name", "key") else None
         for setting in _INNER_SETTING.finditer(text, target.end(), position):
-            yield setting["name"], _interpolate(text, *setting.span("value"), constants), False
+            record(setting["name"], _interpolate(text, *setting.span("value"), constants))
     for address in _URL_PASSWORD.finditer(text):
-        yield "password", _interpolate(text, *address.span(1), constants), False
+        record("password", _interpolate(text, *address.span(1), constants))
+    return assignments
+
+
+def spell(part: Part, text: str, assignments: list[Assignment]) -> str | None:
+    """The string that a part stands for, or None if it is long."""
+    if isinstance(part, int):
+        return assignments[part].spelled
+    start, end = part
+    return text[start:end] if end - start < _LONG_VALUE else None
 
 
 def _several_lines(text: str, position: int) -> Span | None:
@@ -79,9 +114,9 @@ def _several_lines(text: str, position: int) -> Span | None:
     return value and (value.start("body"), value.start("body") + len(value["body"].rstrip()))
 
 
-def _read_value(text: str, position: int, constants: dict[str, list[Span]]) -> tuple[list[Span], int, bool]:
+def _read_value(text: str, position: int, constants: dict[str, list[Part]]) -> tuple[list[Part], int, bool]:
     """The literals of the expression at ``position``, where to read on, and whether it is one unknown word."""
-    spans: list[Span] = []
+    parts: list[Part] = []
     lone_word, first = False, True
     while term := _TERM.match(text, position):
         if term["quote"] and text.startswith(":", term.end()):
@@ -92,26 +127,26 @@ def _read_value(text: str, position: int, constants: dict[str, list[Span]]) -> t
             position = term.start("bare") + len(term["bare"].rstrip(_WORD_CHARACTERS))
             break
         if term["quote"]:
-            spans += _interpolate(text, *term.span("quoted"), constants)
+            parts += _interpolate(text, *term.span("quoted"), constants)
         elif term["bare"] in constants:
-            spans += constants[term["bare"]]
+            parts += constants[term["bare"]]
         elif first:
-            spans += _interpolate(text, *term.span("bare"), constants)
-            lone_word = spans == [term.span("bare")]
+            parts += _interpolate(text, *term.span("bare"), constants)
+            lone_word = parts == [term.span("bare")]
         if not (joint := _CONCATENATION.match(text, position)):
             break
         position, first = joint.end(), False
         if lone_word and joint[0].strip():
-            spans, lone_word = [], False
-    return list(dict.fromkeys(spans)), position, lone_word
+            parts, lone_word = [], False
+    return list(dict.fromkeys(parts)), position, lone_word
 
 
-def _interpolate(text: str, start: int, end: int, constants: dict[str, list[Span]]) -> list[Span]:
-    """The fixed stretches of a literal, with the literals of the names that it mentions in between."""
-    spans, whole = [], (start, end)
+def _interpolate(text: str, start: int, end: int, constants: dict[str, list[Part]]) -> list[Part]:
+    """The fixed stretches of a literal, with the values of the names that it mentions in between."""
+    parts, whole = [], (start, end)
     for mention in _INTERPOLATION.finditer(text, start, end):
         name = mention[1] or mention[2]
         if mention[1] or name in constants or mention.span() == whole:
-            spans += [(start, mention.start()), *constants.get(name, [])]
+            parts += [(start, mention.start()), *constants.get(name, [])]
             start = mention.end()
-    return [(first, last) for first, last in [*spans, (start, end)] if first < last]
+    return [part for part in [*parts, (start, end)] if isinstance(part, int) or part[0] < part[1]]

@@ -4,7 +4,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.assignments import Span, bound_literals
+from tillflow.llm.assignments import Assignment, Part, read_assignments, spell
 from tillflow.llm.batches import add_columns, valid_text
 from tillflow.operators.rows import unused_name
 
@@ -45,8 +44,6 @@ _PLACEHOLDER = re.compile(
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[a-z]+(?:[_.][a-z]+)+|[A-Z]+(?:_[A-Z]+)+")
 _CHARACTER_CLASSES = (str.islower, str.isupper, str.isdigit)
-# A literal this long is judged by itself, and only once however many values include it.
-_LONG_LITERAL = 256
 # A text without any of these holds neither a shape nor an assignment.
 _WORTH_READING = r"""[:=]|</|\(\s*\w{0,2}["'`]|#define|ENV|setenv|AKIA|[0-9a-f]{16}"""
 _FINDINGS = "secrets array<struct<kind: string, start: int, end: int, target: string, score: double>>"
@@ -94,23 +91,44 @@ def _scan(texts: pa.Array, min_score: float) -> list[list[Finding]]:
 
 
 def _findings(text: str, min_score: float) -> list[Finding]:
-    @cache
-    def judged_alone(start: int, end: int, plain: bool) -> float:
-        return _unguessability(text[start:end], plain)
-
     shaped = list(_shaped(text))
     known = {(finding.start, finding.end) for finding in shaped}
-    literals: dict[Span, Finding] = {}
-    for target, spans, plain in bound_literals(text):
-        if not (sensitivity := _sensitivity(target)):
-            continue
-        short = "".join(text[start:end] for start, end in spans if end - start < _LONG_LITERAL)
-        long = (judged_alone(start, end, plain) for start, end in spans if end - start >= _LONG_LITERAL)
-        score = sensitivity * max([_unguessability(short, plain), *long])
-        for span in spans if score >= min_score else []:
-            if span not in known and (span not in literals or literals[span].score < score):
-                literals[span] = Finding("literal", *span, target, score)
-    return sorted([*shaped, *literals.values()], key=lambda found: (found.start, KINDS.index(found.kind), found.end))
+    literals = (finding for finding in _literals(text, min_score) if (finding.start, finding.end) not in known)
+    return sorted([*shaped, *literals], key=lambda found: (found.start, KINDS.index(found.kind), found.end))
+
+
+def _literals(text: str, min_score: float) -> Iterator[Finding]:
+    """Each literal under the best-scoring name that it reaches. No assignment is followed twice."""
+    assignments, visited = read_assignments(text), set()
+    scores = _scores(text, assignments)
+    for number in sorted(scores, key=scores.get, reverse=True):
+        pending: list[Part] = [number] if scores[number] >= min_score else []
+        while pending:
+            if (part := pending.pop()) not in visited:
+                visited.add(part)
+                if isinstance(part, int):
+                    pending += assignments[part].parts
+                else:
+                    yield Finding("literal", *part, assignments[number].target, scores[number])
+
+
+def _scores(text: str, assignments: list[Assignment]) -> dict[int, float]:
+    """The score of each assignment to a sensitive name. Short parts are judged together, and a long one by itself."""
+    sensitive = {n: weight for n, own in enumerate(assignments) if (weight := _sensitivity(own.target))}
+    strengths: list[float] = []
+
+    def strength(parts: list[Part], plain: bool) -> float:
+        strings = {part: spell(part, text, assignments) for part in parts}
+        long = (
+            strengths[part] if isinstance(part, int) else _unguessability(text[slice(*part)], plain)
+            for part, string in strings.items()
+            if string is None
+        )
+        return max([_unguessability("".join(filter(None, strings.values())), plain), *long])
+
+    for assignment in assignments[: max(sensitive, default=0)]:
+        strengths.append(strength(assignment.parts, plain=False))
+    return {n: weight * strength(assignments[n].parts, assignments[n].plain) for n, weight in sensitive.items()}
 
 
 def _shaped(text: str) -> Iterator[Finding]:
