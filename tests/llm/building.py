@@ -1,6 +1,8 @@
 """Small corpora for tests. All texts are made up."""
 
 import random
+import tracemalloc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +36,13 @@ def with_clutter(df: DataFrame, *names: str) -> DataFrame:
 def column(df: DataFrame, name: str, key: str = "doc_id") -> list:
     """One column's values in the order of ``key``."""
     return [value for _, value in sorted(df.select(key, name).collect(), key=lambda row: row[0])]
+
+
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and numpy hold for ``action`` at one time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.building import frame
 from tests.comparing import rows_of
-from tests.llm.building import DOCUMENTS, column, documents, prose, with_clutter
+from tests.llm.building import DOCUMENTS, column, documents, peak_bytes, prose, with_clutter
 from tillflow.llm import pieces
 from tillflow.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
 from tillflow.llm.queries import PIECE_MODEL, document_pieces
@@ -68,6 +68,20 @@ def test_both_kinds_of_agenda_skip_the_same_merges(vocabulary, monkeypatch):
     assert results[0] == results[1]
 
 
+@pytest.mark.parametrize("stretch", [1, 37])
+def test_cutting_texts_into_stretches_changes_no_id(vocabulary, monkeypatch, stretch):
+    texts = pa.array([None, *jumbles(50), "", None])
+    keys = np.arange(len(texts)) << 50
+    whole = vocabulary.encode(texts, keys, dropout=0.3)
+    monkeypatch.setattr(pieces, "_STRETCH_CHARS", stretch)
+    assert vocabulary.encode(texts, keys, dropout=0.3) == whole
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size(vocabulary):
+    texts = pa.array([SENTENCE * 100_000])
+    assert peak_bytes(lambda: vocabulary.encode(texts, np.array([7]), dropout=0.1)) < 12 * texts.nbytes
+
+
 def test_odd_rows(spark, vocabulary):
     long = prose(150_000, 1)
     rows = [(1, None), (2, ""), (None, SENTENCE), (None, SENTENCE), (3, long)]

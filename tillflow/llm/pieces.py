@@ -9,6 +9,7 @@ same ids.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,6 +30,8 @@ _PLACE = (1 << 32) - 1
 _NO_MERGE = 1 << 62
 # Runs up to this long search their agendas side by side; a longer one is faster with a heap of its own.
 _SHORT_RUN = 64
+# Merging takes some 80 bytes a character, so it is done on about this many at a time.
+_STRETCH_CHARS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -82,18 +85,14 @@ class PieceVocabulary:
         """The ids of each text, with merges skipped by a hash of its 64-bit key."""
         strings = [self.prefix + text if text else "" for text in texts.to_pylist()]
         joined, offsets = "".join(strings), offsets_of([len(text) for text in strings])
-        symbols = self.character_ids.take(code_points(joined), mode="clip").astype(np.int64)
-        salts = np.repeat(keys - offsets[:-1], np.diff(offsets)) + np.arange(len(symbols))
-        _Agendas(self, symbols, salts.view(np.uint64), int(dropout * 2**53)).work_off(offsets)
-
-        encoded = np.frombuffer(joined.encode(), np.uint8)
-        first_bytes = np.append(np.flatnonzero(encoded & 0xC0 != 0x80), len(encoded))
-        remaining = np.flatnonzero(symbols != _ABSORBED)
-        unknown = symbols[remaining] == _UNKNOWN
-        widths = np.where(unknown, first_bytes[remaining + 1] - first_bytes[remaining], 1)
-        ids = np.repeat(symbols[remaining].astype(np.int32), widths)
-        ids[ids == _UNKNOWN] = self.byte_ids[encoded[np.repeat(symbols == _UNKNOWN, np.diff(first_bytes))]]
-        lists = lists_of(ids, offsets_of(widths)[np.searchsorted(remaining, offsets)])
+        stretches, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+        for start, end in self._stretches(joined):
+            bounds = offsets.clip(start, end) - start
+            salts = np.repeat(keys - offsets[:-1], np.diff(bounds)) + np.arange(start, end)
+            ids, id_bounds = self._encode_stretch(joined[start:end], bounds, salts, dropout)
+            stretches.append(ids)
+            counts += np.diff(id_bounds)
+        lists = lists_of(np.concatenate(stretches), offsets_of(counts))
         return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=texts.is_null())
 
     def decode(self, ids: pa.Array) -> list[str | None]:
@@ -104,6 +103,35 @@ class PieceVocabulary:
         rows = zip(pc.binary_join(lists_of(surfaces, offsets), b"").to_pylist(), ids.is_valid().to_pylist())
         return [raw.decode(errors="replace").removeprefix(self.prefix) if valid else None for raw, valid in rows]
 
+    def _symbols(self, text: str) -> np.ndarray:
+        return self.character_ids.take(code_points(text), mode="clip").astype(np.int64)
+
+    def _stretches(self, text: str) -> Iterator[tuple[int, int]]:
+        """Cut only between characters that no piece spans, which leaves the ids as they are."""
+        start = 0
+        while start < len(text):
+            end = min(start + _STRETCH_CHARS, len(text))
+            while end < len(text) and _pair(*self._symbols(text[end - 1 : end + 1])) in self.pairs:
+                end += 1
+            yield start, end
+            start = end
+
+    def _encode_stretch(
+        self, text: str, bounds: np.ndarray, salts: np.ndarray, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts that lie between ``bounds``, end to end, and those bounds counted in ids."""
+        symbols = self._symbols(text)
+        _Agendas(self, symbols, salts.view(np.uint64), int(dropout * 2**53)).work_off(bounds)
+
+        encoded = np.frombuffer(text.encode(), np.uint8)
+        first_bytes = np.append(np.flatnonzero(encoded & 0xC0 != 0x80), len(encoded))
+        remaining = np.flatnonzero(symbols != _ABSORBED)
+        unknown = symbols[remaining] == _UNKNOWN
+        widths = np.where(unknown, first_bytes[remaining + 1] - first_bytes[remaining], 1)
+        ids = np.repeat(symbols[remaining].astype(np.int32), widths)
+        ids[ids == _UNKNOWN] = self.byte_ids[encoded[np.repeat(symbols == _UNKNOWN, np.diff(first_bytes))]]
+        return ids, offsets_of(widths)[np.searchsorted(remaining, bounds)]
+
 
 def encode_pieces(
     docs: DataFrame,
