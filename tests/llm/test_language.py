@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import rows_of
-from tests.llm.building import DOCUMENTS, column, documents, prose, with_clutter
+from tests.llm.building import DOCUMENTS, column, documents, peak_bytes, prose, with_clutter
+from tillflow.llm import kneser_ney
 from tillflow.llm.kneser_ney import ORDER, cross_entropies
 from tillflow.llm.language import fit_languages, identify_language
 from tillflow.llm.queries import document_languages
@@ -60,6 +61,20 @@ def test_cross_entropies_follow_the_textbook_recursion(model):
     assert entropies == pytest.approx(np.array([[textbook_entropy(own, text) for own in corpora] for text in texts]))
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 5, 23])
+def test_cutting_texts_into_stretches_changes_no_cross_entropy(model, monkeypatch, stretch):
+    texts = pa.array([*(text for text, _ in TRAINING), "", "a b ---------- c", "x"])
+    entropies, lengths = cross_entropies(texts, list(model.models.values()))
+    monkeypatch.setattr(kneser_ney, "_STRETCH_CHARS", stretch)
+    cut_entropies, cut_lengths = cross_entropies(texts, list(model.models.values()))
+    assert cut_entropies == pytest.approx(entropies) and (cut_lengths == lengths).all()
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size(model):
+    texts = pa.array(["the other north " * 1_000_000])
+    assert peak_bytes(lambda: cross_entropies(texts, list(model.models.values()))) < 12 * texts.nbytes
+
+
 def test_odd_rows(spark, model):
     long = "zwischen Zwergen " * 10 + "the other north " * 200_000
     rows = [(1, None), (2, ""), (3, "12 ?! ́"), (None, "Zwerge"), (4, long), (4, long)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ _DISCOUNT = 0.75
 _UNSEEN_ALPHABET = 1000
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 _PENDING_COUNTS = 1 << 19
+# Listing n-grams takes some 35 bytes a character, so it is done on at most this many at a time.
+_STRETCH_CHARS = SLICE_BYTES * 9 // 8
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for corpus in batch["corpus"].unique():
                 own = batch["text"].filter(pc.equal(batch["corpus"], corpus))
-                for start, end in row_slices(own, SLICE_BYTES):
-                    codes, numbers, _ = _ngrams(own[start:end])
+                slices = (own[start:end] for start, end in row_slices(own, SLICE_BYTES))
+                for codes, numbers, _ in chain.from_iterable(map(_ngrams, slices)):
                     grams = pa.array(np.ascontiguousarray(codes.T).view(f"<U{ORDER}").ravel(), pa.string())
                     columns = [pa.repeat(corpus, len(grams)), grams, np.bincount(numbers)]
                     pending.append(pa.table(columns, ["corpus", "gram", "count"]))
@@ -111,16 +114,17 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
 
 def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character, with a row per text and a column per model, and the characters counted in each text."""
-    codes, numbers, lengths = _ngrams(texts)
-    parts = [_hash(codes[start:end]) for end in (ORDER, ORDER - 1) for start in reversed(range(ORDER))]
-    places, strings = pd.factorize(np.concatenate(parts), sort=True)
-    grams, contexts = places.reshape(2, ORDER, codes.shape[1])
-    entropies, filled = np.zeros((len(texts), len(models))), lengths > 0
-    starts = offsets_of(lengths)[:-1][filled]
-    for column, model in enumerate(models):
-        bits = -np.log2(model.interpolate(strings, grams, contexts))
-        entropies[filled, column] = np.add.reduceat(bits.take(numbers), starts) / lengths[filled]
-    return entropies, lengths
+    totals, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
+    for codes, numbers, counts in _ngrams(texts):
+        parts = [_hash(codes[start:end]) for end in (ORDER, ORDER - 1) for start in reversed(range(ORDER))]
+        places, strings = pd.factorize(np.concatenate(parts), sort=True)
+        grams, contexts = places.reshape(2, ORDER, codes.shape[1])
+        starts = offsets_of(counts)[:-1][counts > 0]
+        for column, model in enumerate(models):
+            bits = -np.log2(model.interpolate(strings, grams, contexts))
+            totals[counts > 0, column] += np.add.reduceat(bits.take(numbers), starts)
+        lengths += counts
+    return totals / np.maximum(lengths, 1)[:, None], lengths
 
 
 def _hash(codes: np.ndarray) -> np.ndarray:
@@ -132,22 +136,29 @@ def _hash(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The distinct n-grams as columns of code points, which of them each character ends, and how many a text has.
 
     A text is read as its lower-cased words, each followed by one space, and starts from a context of spaces.
+    There is one result for each stretch of the texts, and a stretch takes its context from the one before.
     """
     padded = [f"{' ' * (ORDER - 1)}{text or ''} " for text in texts.to_pylist()]
-    codes, starts = fold_letters(code_points("".join(padded))), offsets_of([len(text) for text in padded])[:-1]
-    counted = codes != SPACE
-    counted[1:] |= codes[:-1] != SPACE
-    lengths = np.add.reduceat(counted, starts, dtype=np.int64)
-    kept = counted.copy()
-    kept[(starts[:, None] + np.arange(ORDER - 1)).ravel()] = kept[-1] = True
-
-    windows = np.lib.stride_tricks.sliding_window_view(codes[kept], ORDER).T
-    places = np.flatnonzero(counted[kept][ORDER - 1 :])
-    numbers, distinct = pd.factorize(_hash(windows).take(places), size_hint=1 << 16)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = places
-    return windows[:, examples], numbers, lengths
+    joined, offsets = "".join(padded), offsets_of([len(text) for text in padded])
+    context = np.full(ORDER - 1, SPACE, np.uint32)
+    for start in range(0, len(joined), _STRETCH_CHARS):
+        codes = np.concatenate([context, fold_letters(code_points(joined[start : start + _STRETCH_CHARS]))])
+        bounds = offsets - start + len(context)
+        counted = codes != SPACE
+        counted[1:] |= codes[:-1] != SPACE
+        counted[: len(context)] = False
+        kept, padding = counted.copy(), (np.append(0, bounds)[:, None] + np.arange(ORDER - 1)).ravel()
+        kept[padding[(padding >= 0) & (padding < len(kept))]] = True
+        codes = codes[kept]
+        context = codes[-len(context) :]
+
+        if (places := np.flatnonzero(counted[kept][ORDER - 1 :])).size:
+            windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER).T
+            numbers, distinct = pd.factorize(_hash(windows).take(places), size_hint=1 << 16)
+            examples = np.empty(len(distinct), np.int64)
+            examples[numbers] = places
+            yield windows[:, examples], numbers, np.diff(np.searchsorted(np.flatnonzero(counted), bounds))
