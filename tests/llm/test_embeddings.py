@@ -9,7 +9,7 @@ from tests.llm.building import column, with_clutter
 from tillflow.llm import embeddings
 from tillflow.llm.embeddings import find_similar_vectors, passes_needed
 from tillflow.llm.queries import near_duplicate_vectors
-from tillflow.llm.sign_sketches import SKETCH, most_differing_signs, screen_neighbours, sign_words
+from tillflow.llm.sign_sketches import SKETCH, Screen, most_differing_signs, sign_words
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -53,26 +53,43 @@ def test_sketches_of_a_pair_at_the_threshold_differ_as_much_as_is_allowed_for():
     assert most_differing_signs(1.0, 1e-6) == 0
 
 
-@pytest.mark.parametrize("batch_rows", [3, 1_000])
-def test_screening_keeps_close_neighbours_across_batches_and_ranges(spark, batch_rows):
+def sketched(spark, kinds, clusters):
+    """Rows numbered by ``place``, with equal sketches for those of one kind and unrelated ones otherwise."""
+    sketches = np.random.default_rng(0).integers(-(2**63), 2**63, size=(max(kinds) + 1, len(SKETCH)))[kinds].tolist()
+    schema = ", ".join(f"{name} long" for name in ["place", "cluster", *SKETCH])
+    return frame(spark, schema, [(n, clusters[n], *sketch) for n, sketch in enumerate(sketches)])
+
+
+@pytest.mark.parametrize(("batch_rows", "stretch_rows"), [(3, 50), (1_000, 3)])
+def test_screening_keeps_close_neighbours_across_batches_stretches_and_ranges(spark, batch_rows, stretch_rows):
     ranges, window = 4, 5
-    settings = {
-        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
-        "spark.sql.shuffle.partitions": ranges,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
     chance = np.random.default_rng(2)
     kinds, clusters = chance.integers(40, size=600), chance.integers(3, size=600).tolist()
-    sketches = chance.integers(-(2**63), 2**63, size=(40, len(SKETCH)))[kinds].tolist()
-    schema = ", ".join(f"{name} long" for name in ["place", "cluster", *SKETCH])
-    rows = frame(session_with(spark, settings), schema, [(n, clusters[n], *sketches[n]) for n in range(600)])
+    rows = sketched(session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}), kinds, clusters)
     neighbours = [(a, b) for a in range(600) for b in range(600) if abs(a - b) <= window]
     needed = {a for a, b in neighbours if kinds[a] == kinds[b] and clusters[a] != clusters[b]}
-    kept = [row.place for row in screen_neighbours(rows, ["place"], window, 10).collect()]
+    suspects = Screen(window, 10, stretch_rows, resorts=2).suspects(rows, ["place"], ranges)
+    kept = [row.place for row in suspects.where("lane = 0").collect()]
     assert needed <= set(kept)
     assert len(set(kept)) == len(kept) <= len(needed) + 2 * ranges * window
 
 
+def test_resorts_list_distant_twins_side_by_side_and_only_once(spark):
+    rows = sketched(spark, np.arange(600) % 300, range(600))
+    suspects = Screen(5, 10, stretch_rows=600, resorts=4).suspects(rows, ["place"], ranges=1)
+    places = column(suspects.where("lane > 0"), "place", "lane")
+    assert sorted(places) == list(range(600))
+    assert [place + 300 for place in places[::2]] == places[1::2]
+
+
+def test_lone_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
+    chance = np.random.default_rng(4)
+    rows = list(chance.standard_normal((14_000, 64)))
+    matrix = np.array(rows + [turned(row, 0.9001, chance) for row in rows[:2_000]])
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), window=2, recall=0.99)
+    assert found.where("component_id = vec_id - 14000").count() >= 0.985 * 2_000
+
+
 def test_later_waves_leave_lone_vectors_and_a_joined_group_in_place(spark, monkeypatch):
     chance, moved, window_links = np.random.default_rng(3), [], embeddings._window_links
 
@@ -110,7 +127,7 @@ def test_a_table_without_vectors(spark, rows):
 
 
 def test_passes_grow_slowly_with_the_table():
-    assert [passes_needed(rows, 0.9, 256, 0.999) for rows in (0, 256, 10**4, 10**6)] == [1, 1, 12, 41]
+    assert [passes_needed(rows, 0.9, 256, 0.999) for rows in (0, 256, 10**4, 10**6, 10**9)] == [1, 1, 11, 14, 53]
 
 
 def test_the_query_equals_all_pairs_of_the_sample(spark, data_root):

@@ -7,10 +7,12 @@ each component are then counted exactly.
 
 What is sorted is a 32-byte sketch of each vector. The vector itself follows only if its window holds a close
 sketch from another component. Passes run in waves, so a group that one wave has joined stays put in the next.
+After the first wave, tasks also sort their stretch of a pass in further ways, which saves most of the shuffles.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import floor_divide
 from tillflow.llm.batches import add_columns, lists_of, offsets_of
 from tillflow.llm.blocks import LINKS, block_pairs, spanning_links
-from tillflow.llm.sign_sketches import SKETCH, most_differing_signs, screen_neighbours, sign_words
+from tillflow.llm.sign_sketches import SKETCH, Screen, differing_chances, meeting_chance, sign_agreement, sign_words
 from tillflow.operators.components import connected_components
 from tillflow.operators.ordered import Ordering, RunningSum
 from tillflow.operators.skew import lookup
+from tillflow.session import task_count
 from tillflow.storage import materialize
 
 _WINDOWS_PER_BLOCK = 8
@@ -34,6 +37,10 @@ _FIRST_WAVE_PASSES = 3
 _WAVE_PASSES = 16
 # Sketches may lose this share of the pairs that the passes are allowed to miss.
 _SKETCH_MISS_SHARE = 0.001
+# The ends of stretches and ranges part some pairs. With this many stretches to a range, a stretch still holds
+# as many pairs as a window of a third of its length.
+_LEAST_STRETCHES_PER_RANGE = 4
+_STRETCH_REACH = 1 / 3
 
 
 def find_similar_vectors(
@@ -58,14 +65,15 @@ def find_similar_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and window >= 1):
         raise ValueError("threshold and recall must lie between 0 and 1, and window must be positive")
-    passes = passes_needed(vectors.count(), threshold, window, recall)
+    count = vectors.count()
+    passes, screen = passes_needed(count, threshold, window, recall), _screen(count, threshold, window, recall)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     projected = ", ".join(["dims int, norm double, codes array<long>", *(f"{name} long" for name in SKETCH)])
     coded = add_columns(rows, lambda batch: _project(batch, passes, seed), [F.col("vector")], projected)
     # The numbers are stored before anything reads them, so a lost task cannot change them.
     nodes = materialize(coded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    components = _find_components(nodes, passes, threshold, window, recall)
+    components = _find_components(nodes, count, passes, threshold, screen)
     members = materialize(nodes.select("node", "id", "vector", "norm").join(components, "node"), "members")
     described = _describe_members(members, threshold, window * _WINDOWS_PER_BLOCK // 2)
     component_id = F.coalesce("least_id", "id")
@@ -83,9 +91,20 @@ def passes_needed(rows: int, threshold: float, window: int, recall: float) -> in
     This assumes that the other vectors point in all directions. Closer pairs, and pairs in larger groups,
     are found more surely. Vectors that crowd into a narrow cone need a wider window.
     """
-    leading_bits = math.log2(max(rows / window, 1))
-    found = (1 - math.acos(threshold) / math.pi) ** leading_bits
-    return 1 if found == 1 else math.ceil(math.log(1 - recall) / math.log(1 - found))
+    screen, agreement = _screen(rows, threshold, window, recall), sign_agreement(threshold)
+    in_window = meeting_chance(agreement, rows, window)
+    in_stretch = meeting_chance(agreement, rows, max(screen.stretch_rows * _STRETCH_REACH, window))
+    # A pair takes the same sketches into every re-sort, so each number of differing signs is followed apart.
+    with_resorts = in_window + (in_stretch - in_window) * screen.resort_chances()
+    missed, passes = differing_chances(threshold), 0
+    while missed.sum() > 1 - recall:
+        missed *= 1 - (in_window if passes < _FIRST_WAVE_PASSES else with_resorts)
+        passes += 1
+    return passes
+
+
+def _screen(rows: int, threshold: float, window: int, recall: float) -> Screen:
+    return Screen.for_table(rows, threshold, window, (1 - recall) * _SKETCH_MISS_SHARE)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +136,8 @@ def _project(vectors: pa.Array, passes: int, seed: int) -> list:
     return [lengths, norms, codes, *np.ascontiguousarray(words[:, passes:].T)]
 
 
-def _find_components(nodes: DataFrame, passes: int, threshold: float, window: int, recall: float) -> DataFrame:
+def _find_components(nodes: DataFrame, rows: int, passes: int, threshold: float, screen: Screen) -> DataFrame:
     """``node`` and ``component`` for each vector that some pass links with another."""
-    most_differing = most_differing_signs(threshold, (1 - recall) * _SKETCH_MISS_SHARE)
     components = nodes.select("node", F.col("node").alias("component")).limit(0)
     for first, end in pairwise([0, *range(_FIRST_WAVE_PASSES, passes, _WAVE_PASSES), passes]):
         wave = nodes.join(components, "node", "left").select(
@@ -129,8 +147,12 @@ def _find_components(nodes: DataFrame, passes: int, threshold: float, window: in
             F.coalesce("component", "node").alias("cluster"),
             F.posexplode(F.slice("codes", first + 1, end - first)).alias("pass", "code"),
         )
-        suspects = screen_neighbours(wave, ["pass", "dims", "code", "node"], window, most_differing)
-        links = _window_links(materialize(suspects, "suspects"), nodes, threshold, window)
+        stretches = rows * (end - first) // screen.stretch_rows
+        ranges = max(min(stretches // _LEAST_STRETCHES_PER_RANGE, task_count(nodes.sparkSession)), 1)
+        # Until a flood of copies has been joined, every re-sort would list all of it again.
+        own_screen = screen if first else replace(screen, resorts=0)
+        suspects = own_screen.suspects(wave, ["pass", "dims", "code", "node"], ranges)
+        links = _window_links(materialize(suspects, "suspects"), nodes, threshold, screen.window)
         components = connected_components(links.union(components))
     return components
 
@@ -140,7 +162,7 @@ def _window_links(codes: DataFrame, nodes: DataFrame, threshold: float, window:
 
     Leaving codes out of a pass only brings the others closer, so those that shared a window still do.
     """
-    ordering = Ordering.balanced(codes, ["pass", "dims"], ["code", "node"])
+    ordering = Ordering.balanced(codes, ["pass", "dims"], ["lane", "code", "node"])
     ranked = ordering.annotate(codes, rank=RunningSum(F.lit(1), inclusive=False))
     rank, block_rows = F.col("rank"), window * _WINDOWS_PER_BLOCK
     blocks = F.sequence(floor_divide(F.greatest(rank - window, F.lit(0)), block_rows), floor_divide(rank, block_rows))

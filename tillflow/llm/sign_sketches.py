@@ -4,19 +4,31 @@ A random hyperplane separates two vectors with a probability of their angle over
 which two sketches differ is binomial, and a high count shows that the angle is too wide for a link.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SKETCH = [f"signs_{number}" for number in range(4)]
 
 _WORD_BITS = 64
 _SKETCH_BITS = _WORD_BITS * len(SKETCH)
 
+_LEAST_STRETCHES_PER_PASS = 8
+_MOST_STRETCH_ROWS = 1 << 19
+# Sorting within a task is cheap, so many narrow windows find more for the same work than a few wide ones.
+_RESORT_WINDOW = 32
+_RESORT_BITS = 24
+# The share of a stretch's pairs at the threshold that its re-sorts leave to other passes.
+_RESORT_MISS = 0.1
+
 
 def sign_words(matrix: np.ndarray, seeds: Iterable[Sequence[int]]) -> np.ndarray:
     """For each row and each of ``seeds``, the row's sides of 64 random hyperplanes as one integer."""
@@ -24,45 +36,136 @@ def sign_words(matrix: np.ndarray, seeds: Iterable[Sequence[int]]) -> np.ndarray
     return np.hstack([np.packbits(matrix @ own > 0, axis=1).view(">i8") for own in planes])
 
 
+def sign_agreement(cosine: float) -> float:
+    """The chance that two vectors lie on the same side of a random hyperplane."""
+    return 1 - math.acos(cosine) / math.pi
+
+
+def differing_chances(cosine: float) -> np.ndarray:
+    """The chance that the sketches of two vectors differ in 0, 1, 2 and so on signs."""
+    same, bits = sign_agreement(cosine), _SKETCH_BITS
+    return np.array([math.comb(bits, n) * (1 - same) ** n * same ** (bits - n) for n in range(bits + 1)])
+
+
 def most_differing_signs(threshold: float, miss: float) -> int:
     """The least count that the sketches of a pair at the cosine ``threshold`` exceed with at most that chance."""
-    chance, bits = math.acos(threshold) / math.pi, _SKETCH_BITS
-    from_the_top = (math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits, 0, -1))
-    return sum(tail > miss for tail in accumulate(from_the_top))
+    return int((differing_chances(threshold)[:0:-1].cumsum() > miss).sum())
+
+
+def meeting_chance(agreement: float | np.ndarray, rows: int, window: float) -> float | np.ndarray:
+    """The chance that a sort by random signs puts a pair within ``window`` places, among ``rows`` unrelated ones."""
+    return agreement ** math.log2(max(rows / window, 1))
 
 
-def screen_neighbours(rows: DataFrame, order: Sequence[str], window: int, most_differing: int) -> DataFrame:
-    """The ``order`` columns of the rows that may be linked with another ``cluster`` within ``window`` places.
+@dataclass(frozen=True)
+class Screen:
+    """How sorted sketches are searched for rows that may be linked.
 
-    ``rows`` also have the ``SKETCH`` columns. No two may tie in ``order``, which lets Spark cut even a flood of
-    copies into ranges. A task holds one batch and one window. It cannot see beyond its range, so it returns
-    the first and last window of that range unscreened.
+    A task holds ``stretch_rows`` consecutive rows at a time and compares each with ``window`` successors. It then
+    sorts the stretch ``resorts`` more times by random signs of the sketches and compares neighbours again. So one
+    shuffle finds nearly as much as if its window were as wide as the stretch.
     """
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, flags, passed = [], np.zeros(0, bool), 0
-        for batch in batches:
-            stretch = pa.Table.from_batches([*held, batch])
-            close = _has_close_neighbour(stretch, window, most_differing)
-            close[: len(flags)] |= flags
-            close[: max(window - passed, 0)] = True
-            done = max(len(stretch) - window, 0)
-            yield from stretch.select(order).take(np.flatnonzero(close[:done])).to_batches()
-            held, flags, passed = stretch[done:].to_batches(), close[done:], passed + done
-        yield from (batch.select(order) for batch in held)
-
-    ordered = rows.select(*order, *SKETCH, "cluster").repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(screen, rows.select(*order).schema)
-
-
-def _has_close_neighbour(stretch: pa.Table, window: int, most_differing: int) -> np.ndarray:
-    words, clusters = [stretch[name].to_numpy().view(np.uint64) for name in SKETCH], stretch["cluster"].to_numpy()
-    found = np.zeros(len(stretch), bool)
-    for step in range(1, min(window + 1, len(stretch))):
-        differing = np.zeros(len(stretch) - step, np.uint16)
+    window: int
+    most_differing: int
+    stretch_rows: int
+    resorts: int
+
+    @classmethod
+    def for_table(cls, rows: int, threshold: float, window: int, miss: float) -> Screen:
+        """The screen for ``rows`` vectors that rejects a pair of linked neighbours with at most the chance ``miss``."""
+        stretch_rows = max(min(rows // _LEAST_STRETCHES_PER_PASS, _MOST_STRETCH_ROWS), window)
+        once = meeting_chance(sign_agreement(threshold), stretch_rows, min(window, _RESORT_WINDOW))
+        resorts = 0 if once == 1 else math.ceil(math.log(_RESORT_MISS, 1 - once))
+        return cls(window, most_differing_signs(threshold, miss), stretch_rows, resorts)
+
+    def resort_chances(self) -> np.ndarray:
+        """The chance that two rows of a stretch meet in a re-sort, if they differ in 0, 1, 2 and so on signs."""
+        agreements = np.linspace(1, 0, _SKETCH_BITS + 1)
+        return 1 - (1 - meeting_chance(agreements, self.stretch_rows, min(self.window, _RESORT_WINDOW))) ** self.resorts
+
+    def suspects(self, rows: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
+        """The ``order`` columns and a ``lane`` for the rows that met a close sketch from another ``cluster``.
+
+        Sorted by ``lane`` and then ``order``, any two that met are at most ``window`` places apart. Lane 0 has those
+        that met in ``order`` itself. A row is listed again for each re-sort in which it met one for the first time.
+
+        ``rows`` also have the ``SKETCH`` columns. No two may tie in ``order``, which lets Spark cut even a flood of
+        copies into ``ranges``. A task cannot see beyond its range, so it returns the first and last window of that
+        range unscreened.
+        """
+
+        def listed(chosen: pa.Table, lanes: np.ndarray | int) -> list[pa.RecordBatch]:
+            return chosen.select(order).append_column("lane", pa.array(np.full(len(chosen), lanes))).to_batches()
+
+        def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, flags, passed = [], np.zeros(0, bool), 0
+            next_lane = (TaskContext.get().partitionId() << 40) + 1
+            for fresh in _regrouped(batches, self.stretch_rows):
+                stretch = pa.concat_tables([*held, fresh]).combine_chunks()
+                meetings = self._first_meetings(stretch)
+                close = np.arange(len(stretch)) < self.window - passed
+                close[: len(flags)] |= flags
+                close[next(meetings)] = True
+                done = max(len(stretch) - self.window, 0)
+                yield from listed(stretch.take(np.flatnonzero(close[:done])), 0)
+                for places in filter(len, meetings):
+                    yield from listed(stretch.take(places), next_lane + np.arange(len(places)))
+                    next_lane += len(places)
+                held, flags, passed = [stretch[done:]], close[done:], passed + done
+            for last_window in held:
+                yield from listed(last_window, 0)
+
+        ranged = rows.select(*order, *SKETCH, "cluster").repartitionByRange(ranges, *order)
+        schema = StructType([*rows.select(*order).schema]).add("lane", "long")
+        return ranged.sortWithinPartitions(*order).mapInArrow(screen, schema)
+
+    def _first_meetings(self, stretch: pa.Table) -> Iterator[np.ndarray]:
+        """For the stretch as it is and then for each re-sort: in that order, the rows that meet a new close one."""
+        words = np.array([stretch[name].to_numpy() for name in SKETCH]).view(np.uint64)
+        clusters, chance = stretch["cluster"].to_numpy(), np.random.default_rng(words.sum())
+        order, window, earlier = np.arange(len(stretch)), self.window, []
+        for turn in range(self.resorts + 1):
+            if turn:
+                order, window = np.argsort(_random_signs(words, chance), kind="stable"), min(window, _RESORT_WINDOW)
+            found = np.zeros(len(order), bool)
+            for pairs in _close_pairs(words.take(order, axis=1), clusters.take(order), window, self.most_differing):
+                for ranks, reach in earlier:
+                    pairs = pairs[:, np.ptp(ranks[order[pairs]], axis=0) > reach]
+                found[pairs] = True
+            yield order[found]
+            ranks = np.empty(len(order), np.int32)
+            ranks[order] = np.arange(len(order))
+            earlier.append((ranks, window))
+
+
+def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of just that many, and then the rest."""
+    pending = []
+    for batch in batches:
+        table = pa.Table.from_batches([*pending, batch])
+        whole = len(table) - len(table) % rows
+        yield from (table[start : start + rows] for start in range(0, whole, rows))
+        pending = table[whole:].to_batches()
+    if sum(map(len, pending)):
+        yield pa.Table.from_batches(pending)
+
+
+def _random_signs(words: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """For each sketch, the same random choice of its signs as one integer."""
+    codes = np.zeros(words.shape[1], np.uint64)
+    for bit in chance.choice(_SKETCH_BITS, _RESORT_BITS, replace=False).tolist():
+        codes <<= 1
+        codes |= words[bit // _WORD_BITS] >> bit % _WORD_BITS & 1
+    return codes
+
+
+def _close_pairs(words: np.ndarray, clusters: np.ndarray, window: int, most_differing: int) -> Iterator[np.ndarray]:
+    """For each distance up to ``window``, the places of the close pairs from two clusters: firsts above seconds."""
+    for step in range(1, min(window + 1, len(clusters))):
+        differing = np.zeros(len(clusters) - step, np.uint16)
         for word in words:
             differing += np.bitwise_count(word[:-step] ^ word[step:])
-        close = (differing <= most_differing) & (clusters[:-step] != clusters[step:])
-        found[:-step] |= close
-        found[step:] |= close
-    return found
+        firsts = np.flatnonzero(differing <= most_differing)
+        if len(firsts := firsts[clusters[firsts] != clusters[firsts + step]]):
+            yield np.array([firsts, firsts + step])
