@@ -5,8 +5,8 @@ window of its successors. Tasks return only enough verified links to span what t
 all passes are joined into components. A group may be far larger than the window, so the direct links inside
 each component are then counted exactly.
 
-What is sorted is a 32-byte sketch of each vector. The vector itself follows only if its window holds a close
-sketch from another component. Passes run in waves, so a group that one wave has joined stays put in the next.
+What is sorted is a 32-byte sketch of each vector. The vector itself is compared only if its window holds a close
+sketch from another component. Passes run in waves, so a group that one wave has joined is skipped in the next.
 After the first wave, tasks also sort their stretch of a pass in further ways, which saves most of the shuffles.
 """
 
