@@ -90,6 +90,25 @@ def test_lone_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     assert found.where("component_id = vec_id - 14000").count() >= 0.985 * 2_000
 
 
+def test_lone_near_copies_are_found_in_a_crowded_third(spark):
+    chance = np.random.default_rng(5)
+    centre = chance.standard_normal(64)
+    crowd = [turned(centre, math.sqrt(0.8), chance) for _ in range(2_000)]
+    copies = [turned(row, 0.9005, chance) for row in crowd[:300]]
+    matrix = np.array([*crowd, *chance.standard_normal((3_700, 64)), *copies])
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    assert rows_of(find_similar_vectors(vectors, window=4)) == brute_force(matrix)
+
+
+def test_a_vector_linked_with_one_member_of_a_flood_joins_it(spark):
+    chance = np.random.default_rng(6)
+    rows = list(chance.standard_normal((2_000, 64)))
+    flood = [turned(rows[0], 0.98, chance) for _ in range(1_000)]
+    matrix = np.array(rows + flood + [turned(row, 0.9005, chance) for row in flood[:100]])
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    assert rows_of(find_similar_vectors(vectors, window=8)) == brute_force(matrix)
+
+
 def test_later_waves_leave_lone_vectors_and_a_joined_group_in_place(spark, monkeypatch):
     chance, moved, window_links = np.random.default_rng(3), [], embeddings._window_links
 

@@ -8,10 +8,12 @@ each component are then counted exactly.
 What is sorted is a 32-byte sketch of each vector. The vector itself is compared only if its window holds a close
 sketch from another component. Passes run in waves, so a group that one wave has joined is skipped in the next.
 After the first wave, tasks also sort their stretch of a pass in further ways, which saves most of the shuffles.
+
+Where vectors crowd together and the windows overflow, passes are added or the comparison is exact; see ``crowds``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import pairwise
 
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import floor_divide
 from tillflow.llm.batches import add_columns, lists_of, offsets_of
 from tillflow.llm.blocks import LINKS, block_pairs, spanning_links
+from tillflow.llm.crowds import find_crowded, join_crowded
 from tillflow.llm.sign_sketches import SKETCH, Screen, differing_chances, meeting_chance, sign_agreement, sign_words
+from tillflow.llm.vectors import cosines, scaled_matrix
 from tillflow.operators.components import connected_components
 from tillflow.operators.ordered import Ordering, RunningSum
 from tillflow.operators.skew import lookup
@@ -32,6 +36,7 @@ from tillflow.session import task_count
 from tillflow.storage import materialize
 
 _WINDOWS_PER_BLOCK = 8
+_WINDOWS_PER_CROWDED_BLOCK = 16
 # A few passes join most groups. Later waves are as long as is fit for one shuffle.
 _FIRST_WAVE_PASSES = 3
 _WAVE_PASSES = 16
@@ -57,7 +62,8 @@ def find_similar_vectors(
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold``. ``component_id``
     is the least id that a chain of links leads to, and rows with that id are kept. The number of passes
-    follows from ``recall``, see ``passes_needed``; each shuffles the sketches once.
+    follows from ``recall`` and from how crowded the vectors are; each shuffles the sketches once. Vectors too
+    crowded for the passes are compared exactly, at a cost that grows with the square of their crowd.
 
     A vector that is null, empty or zero, or holds a null or a non-finite number, is linked with nothing, and
     so are two of different lengths. Every row is a vector of its own, so repeated rows are linked with each
@@ -66,14 +72,21 @@ def find_similar_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1 and window >= 1):
         raise ValueError("threshold and recall must lie between 0 and 1, and window must be positive")
     count = vectors.count()
-    passes, screen = passes_needed(count, threshold, window, recall), _screen(count, threshold, window, recall)
+    least_passes, screen = passes_needed(count, threshold, window, recall), _screen(count, threshold, window, recall)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    projected = ", ".join(["dims int, norm double, codes array<long>", *(f"{name} long" for name in SKETCH)])
-    coded = add_columns(rows, lambda batch: _project(batch, passes, seed), [F.col("vector")], projected)
+    coded = _coded(rows, range(least_passes), seed)
     # The numbers are stored before anything reads them, so a lost task cannot change them.
     nodes = materialize(coded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    components = _find_components(nodes, count, passes, threshold, screen)
+    def with_codes(first: int, end: int) -> DataFrame:
+        if end > least_passes:
+            return _coded(nodes, range(first, end), seed)
+        return nodes.withColumn("codes", F.slice("codes", first + 1, end - first))
+
+    block_rows = window * _WINDOWS_PER_CROWDED_BLOCK
+    passes, crowded = find_crowded(nodes, count, least_passes, screen, block_rows)
+    components = _find_components(nodes, with_codes, count, passes, threshold, screen)
+    components = join_crowded(nodes, crowded, components, threshold, block_rows)
     members = materialize(nodes.select("node", "id", "vector", "norm").join(components, "node"), "members")
     described = _describe_members(members, threshold, window * _WINDOWS_PER_BLOCK // 2)
     component_id = F.coalesce("least_id", "id")
@@ -89,7 +102,7 @@ def passes_needed(rows: int, threshold: float, window: int, recall: float) -> in
     """How many passes find a lone pair right at the threshold with probability ``recall``.
 
     This assumes that the other vectors point in all directions. Closer pairs, and pairs in larger groups,
-    are found more surely. Vectors that crowd into a narrow cone need a wider window.
+    are found more surely. ``find_crowded`` tells which vectors need more.
     """
     screen, agreement = _screen(rows, threshold, window, recall), sign_agreement(threshold)
     in_window = meeting_chance(agreement, rows, window)
@@ -107,45 +120,43 @@ def _screen(rows: int, threshold: float, window: int, recall: float) -> Screen:
     return Screen.for_table(rows, threshold, window, (1 - recall) * _SKETCH_MISS_SHARE)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one length as rows, each divided by a power of two so that squares stay in range, and the powers."""
-    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
-    values[~np.isfinite(values).all(axis=1)] = 0
-    _, powers = np.frexp(np.abs(values).max(axis=1))
-    return np.ldexp(values, -powers[:, None]), powers
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    products = left @ right.T
-    products /= np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-    return products
+def _coded(rows: DataFrame, passes: range, seed: int) -> DataFrame:
+    projected = ", ".join(["dims int, norm double, codes array<long>", *(f"{name} long" for name in SKETCH)])
+    return add_columns(rows, lambda batch: _project(batch, passes, seed), [F.col("vector")], projected)
 
 
-def _project(vectors: pa.Array, passes: int, seed: int) -> list:
+def _project(vectors: pa.Array, numbers: range, seed: int) -> list:
     """Per vector: its length, its norm, one word of hyperplane signs for each pass if it is usable, and its sketch."""
-    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    lengths, passes = pc.list_value_length(vectors).fill_null(0).to_numpy(), len(numbers)
     # The sketch has hyperplanes of its own, so that sharing a window says nothing about its signs.
-    seeds = [(seed, number) for number in range(passes)] + [(seed, number, 1) for number in range(len(SKETCH))]
+    seeds = [(seed, number) for number in numbers] + [(seed, number, 1) for number in range(len(SKETCH))]
     norms, words = np.zeros(len(vectors)), np.zeros((len(vectors), len(seeds)), np.int64)
     for dims in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == dims)
-        matrix, powers = _matrix(vectors.take(rows))
+        matrix, powers = scaled_matrix(vectors.take(rows))
         norms[rows] = np.ldexp(np.linalg.norm(matrix, axis=1), powers)
         words[rows] = sign_words(matrix, seeds)
     codes = lists_of(words[norms > 0, :passes].ravel(), offsets_of((norms > 0) * passes))
     return [lengths, norms, codes, *np.ascontiguousarray(words[:, passes:].T)]
 
 
-def _find_components(nodes: DataFrame, rows: int, passes: int, threshold: float, screen: Screen) -> DataFrame:
+def _find_components(
+    nodes: DataFrame,
+    with_codes: Callable[[int, int], DataFrame],
+    rows: int,
+    passes: int,
+    threshold: float,
+    screen: Screen,
+) -> DataFrame:
     """``node`` and ``component`` for each vector that some pass links with another."""
     components = nodes.select("node", F.col("node").alias("component")).limit(0)
     for first, end in pairwise([0, *range(_FIRST_WAVE_PASSES, passes, _WAVE_PASSES), passes]):
-        wave = nodes.join(components, "node", "left").select(
+        wave = with_codes(first, end).join(components, "node", "left").select(
             "node",
             "dims",
             *SKETCH,
             F.coalesce("component", "node").alias("cluster"),
-            F.posexplode(F.slice("codes", first + 1, end - first)).alias("pass", "code"),
+            F.posexplode("codes").alias("pass", "code"),
         )
         stretches = rows * (end - first) // screen.stretch_rows
         ranges = max(min(stretches // _LEAST_STRETCHES_PER_RANGE, task_count(nodes.sparkSession)), 1)
@@ -170,14 +181,14 @@ def _window_links(codes: DataFrame, nodes: DataFrame, threshold: float, window:
 
     def partners(matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         for start in range(0, len(matrix), window):
-            close = _cosines(matrix[start : start + window], matrix[start : start + 2 * window]) >= threshold
+            close = cosines(matrix[start : start + window], matrix[start : start + 2 * window]) >= threshold
             in_window = np.tril(np.triu(close, 1), window)
             for row in np.flatnonzero(in_window.any(axis=1)):
                 yield start + row, start + np.flatnonzero(in_window[row])
 
     def link(block: pa.Table) -> pa.Table:
         ordered = block.sort_by("rank")
-        return spanning_links(ordered["node"].to_numpy(), partners(_matrix(ordered["vector"])[0]))
+        return spanning_links(ordered["node"].to_numpy(), partners(scaled_matrix(ordered["vector"])[0]))
 
     filled = placed.join(nodes.select("node", "vector").hint("shuffle_merge"), "node")
     return filled.groupBy("pass", "dims", "block").applyInArrow(link, LINKS)
@@ -211,9 +222,9 @@ def _describe_members(members: DataFrame, threshold: float, block_rows: int) ->
     placed = materialize(placed, "placed")
 
     def count_links(cell: pa.Table) -> pa.Table:
-        matrix, nodes = _matrix(cell["vector"])[0], cell["node"].to_numpy()
+        matrix, nodes = scaled_matrix(cell["vector"])[0], cell["node"].to_numpy()
         left, right = cell["is_left"].to_numpy(), cell["is_right"].to_numpy()
-        close = _cosines(matrix[left], matrix[right]) >= threshold
+        close = cosines(matrix[left], matrix[right]) >= threshold
         if (left & right).any():
             close = np.triu(close, 1)
         counts = np.concatenate([close.sum(axis=1), close.sum(axis=0)])

@@ -79,10 +79,15 @@ class Screen:
         resorts = 0 if once == 1 else math.ceil(math.log(_RESORT_MISS, 1 - once))
         return cls(window, most_differing_signs(threshold, miss), stretch_rows, resorts)
 
+    @property
+    def narrow_window(self) -> int:
+        """The window of the re-sorts."""
+        return min(self.window, _RESORT_WINDOW)
+
     def resort_chances(self) -> np.ndarray:
         """The chance that two rows of a stretch meet in a re-sort, if they differ in 0, 1, 2 and so on signs."""
         agreements = np.linspace(1, 0, _SKETCH_BITS + 1)
-        return 1 - (1 - meeting_chance(agreements, self.stretch_rows, min(self.window, _RESORT_WINDOW))) ** self.resorts
+        return 1 - (1 - meeting_chance(agreements, self.stretch_rows, self.narrow_window)) ** self.resorts
 
     def suspects(self, rows: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
         """The ``order`` columns and a ``lane`` for the rows that met a close sketch from another ``cluster``.
