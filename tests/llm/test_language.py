@@ -61,6 +61,23 @@ def test_cross_entropies_follow_the_textbook_recursion(model):
     assert entropies == pytest.approx(np.array([[textbook_entropy(own, text) for own in corpora] for text in texts]))
 
 
+def test_a_large_alphabet_keeps_all_its_ngrams(spark):
+    # Random ideographs, made up for the test.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x4E00 + 3_000, 120_000)))
+    own = fit_languages(frame(spark, LABELLED, [(text, "zh")])).models["zh"]
+    entropies, _ = cross_entropies(pa.array([text[500:510]]), [own])
+    assert entropies[0, 0] == pytest.approx(textbook_entropy([text], text[500:510]))
+    assert np.count_nonzero(own.shares) == len({gram[start:] for gram in ngrams(text) for start in range(ORDER)})
+
+
+def test_cutting_models_into_shards_changes_no_cross_entropy(spark, model, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_SHARD_NGRAMS", 10)
+    sharded = list(fit_languages(frame(spark, LABELLED, TRAINING)).models.values())
+    texts = pa.array([*(text for text, _ in TRAINING), "x"])
+    assert all(len(own.shards) > 5 for own in sharded)
+    assert (cross_entropies(texts, sharded)[0] == cross_entropies(texts, list(model.models.values()))[0]).all()
+
+
 @pytest.mark.parametrize("stretch", [1, 2, 5, 23])
 def test_cutting_texts_into_stretches_changes_no_cross_entropy(model, monkeypatch, stretch):
     texts = pa.array([*(text for text, _ in TRAINING), "", "a b ---------- c", "x"])

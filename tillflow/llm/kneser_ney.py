@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, groupby, pairwise
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import SPACE, code_points, fold_letters, offsets_of, row_slices
-from tillflow.storage import materialize
+from tillflow.storage import arrow_file_system, materialize, work_folder
 
 ORDER = 4
 SLICE_BYTES = 2 << 20
@@ -24,6 +28,9 @@ _DISCOUNT = 0.75
 _UNSEEN_ALPHABET = 1000
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 _PENDING_COUNTS = 1 << 19
+_SHARD_NGRAMS = 1 << 19
+# Each open shard holds a file descriptor.
+_OPEN_SHARDS = 512
 # Listing n-grams takes some 35 bytes a character, so it is done on at most this many at a time.
 _STRETCH_CHARS = SLICE_BYTES * 9 // 8
 
@@ -31,27 +38,33 @@ _STRETCH_CHARS = SLICE_BYTES * 9 // 8
 @dataclass(frozen=True)
 class CharacterModel:
     """One language's model. For each string, by sorted hash: its discounted share as an n-gram, and the share
-    that it leaves to shorter contexts when it is a context itself."""
+    that it leaves to shorter contexts when it is a context itself.
 
-    hashes: np.ndarray
-    shares: np.ndarray
-    leftovers: np.ndarray
+    The arrays lie in the files ``shards`` in the shared folder, which begin at the hashes ``first_hashes``.
+    """
+
+    first_hashes: np.ndarray
+    shards: Sequence[str]
 
-    @classmethod
-    def from_shares(cls, grams: Sequence[str], shares: np.ndarray) -> CharacterModel:
-        codes = code_points("".join(gram.rjust(ORDER, "\0") for gram in grams)).reshape(-1, ORDER).T
-        hashes, places = np.unique(np.concatenate([_hash(codes), _hash(codes[:-1])]), return_inverse=True)
-        as_gram, as_context = (np.bincount(half, shares, len(hashes)) for half in np.split(places, 2))
-        return cls(hashes, as_gram.astype(np.float32), np.maximum(1 - as_context, 1e-12).astype(np.float32))
+    @property
+    def shares(self) -> np.ndarray:
+        """The shares of all shards, read into memory."""
+        return np.concatenate([_open_shard(shard)[1] for shard in self.shards])
 
     def interpolate(self, strings: np.ndarray, grams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last character.
 
-        ``grams`` and ``contexts`` have a row per length, shortest first, of places in the hashes ``strings``.
+        ``grams`` and ``contexts`` have a row per length, shortest first, of places in the sorted hashes ``strings``.
         """
-        places = np.minimum(np.searchsorted(self.hashes, strings), len(self.hashes) - 1)
-        known = self.hashes[places] == strings
-        shares, leftovers = np.where(known, self.shares[places], 0), np.where(known, self.leftovers[places], 1)
+        shares, leftovers = np.zeros(len(strings), np.float32), np.ones(len(strings), np.float32)
+        bounds = pairwise([*np.searchsorted(strings, self.first_hashes), len(strings)])
+        for shard, (start, end) in zip(self.shards, bounds):
+            if start < end:
+                hashes, own_shares, own_leftovers = _open_shard(shard)
+                places = np.minimum(np.searchsorted(hashes, strings[start:end]), len(hashes) - 1)
+                known = hashes[places] == strings[start:end]
+                shares[start:end] = np.where(known, own_shares[places], 0)
+                leftovers[start:end] = np.where(known, own_leftovers[places], 1)
         probabilities = np.full(grams.shape[1], 1 / _UNSEEN_ALPHABET)
         for gram, context in zip(grams, contexts):
             probabilities = shares[gram] + leftovers[context] * probabilities
@@ -84,12 +97,14 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return partial.groupBy("corpus", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
+def estimate_models(counts: DataFrame, max_ngrams: int | None = None) -> dict[str, CharacterModel]:
     """A model for each ``corpus`` of the stored ``counts``.
 
     A shorter n-gram counts the different characters seen before it. All shares come from the full counts.
-    A model then keeps at most ``max_ngrams``, the most frequent ones, and the shares of the others go to their
-    shorter contexts, so it remains a distribution. That bounds what is gathered here and sent to every task.
+    Tasks write the models to the shared folder in shards, and only the names of those are gathered here.
+
+    A model keeps every n-gram, unless ``max_ngrams`` asks for just the most frequent ones. The shares of the others
+    then go to their shorter contexts, so it remains a distribution.
     """
     suffixes = F.array(*(F.right("gram", F.lit(length)) for length in range(2, ORDER + 1)))
     extended = counts.select("corpus", F.explode(suffixes).alias("longer")).distinct()
@@ -101,15 +116,7 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
     grade = F.floor(4 * F.log2("count")) * 16 + F.pmod(F.xxhash64("gram"), F.lit(16))
     shares = counts.unionByName(shorter).select("corpus", "gram", share.alias("share"), grade.alias("grade"))
     shares = materialize(shares, "ngram-shares")
-
-    so_far = F.sum("count").over(Window.partitionBy("corpus").orderBy(F.desc("grade")))
-    fitting = shares.groupBy("corpus", "grade").count().withColumn("size", so_far).where(F.col("size") <= max_ngrams)
-    models = {}
-    for corpus, least_grade in sorted(fitting.groupBy("corpus").agg(F.min("grade")).collect()):
-        own = shares.where((F.col("corpus") == corpus) & (F.col("grade") >= least_grade))
-        kept = own.select("gram", "share").toArrow().sort_by("gram")
-        models[corpus] = CharacterModel.from_shares(kept["gram"].to_pylist(), kept["share"].to_numpy())
-    return models
+    return _write_models(shares if max_ngrams is None else _most_frequent(shares, max_ngrams))
 
 
 def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +134,65 @@ def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel]) -> tuple[
     return totals / np.maximum(lengths, 1)[:, None], lengths
 
 
+def _most_frequent(shares: DataFrame, max_ngrams: int) -> DataFrame:
+    so_far = F.sum("count").over(Window.partitionBy("corpus").orderBy(F.desc("grade")))
+    fitting = shares.groupBy("corpus", "grade").count().withColumn("size", so_far).where(F.col("size") <= max_ngrams)
+    return shares.join(F.broadcast(fitting), ["corpus", "grade"], "left_semi")
+
+
+def _write_models(shares: DataFrame) -> dict[str, CharacterModel]:
+    """Deal each corpus's n-grams and their contexts into equal ranges of hashes, and write a shard per range."""
+    sizes, folder = shares.groupBy("corpus").count(), work_folder(shares.sparkSession, "character-models")
+    shard_counts = sizes.select("corpus", F.ceil(F.col("count") / _SHARD_NGRAMS).alias("shards"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            padded = "".join(gram.rjust(ORDER, "\0") for gram in batch["gram"].to_pylist())
+            codes, share = code_points(padded).reshape(-1, ORDER).T, batch["share"].to_numpy()
+            for hashes, *roles in (_hash(codes), share, 0 * share), (_hash(codes[:-1]), 0 * share, share):
+                shard = (hashes >> 32).view(np.int64) * batch["shards"].to_numpy() >> 32
+                columns = [batch["corpus"], shard, hashes.view(np.int64), *roles]
+                yield pa.record_batch(columns, ["corpus", "shard", "hash", "as_gram", "as_context"])
+
+    def write(shard: pa.Table) -> pa.Table:
+        # Adding in a fixed order gives the same model in every run.
+        shard = shard.sort_by("as_context")
+        hashes, places = np.unique(shard["hash"].to_numpy().view(np.uint64), return_inverse=True)
+        as_gram, as_context = (np.bincount(places, shard[name].to_numpy()) for name in ("as_gram", "as_context"))
+        # Each attempt has a file of its own, and only the one that it returns counts.
+        name, (files, path) = uuid4().hex, arrow_file_system(folder)
+        files.create_dir(path)
+        with files.open_output_stream(f"{path}/{name}") as sink:
+            for values in hashes.astype("<u8"), as_gram.astype("<f4"), np.maximum(1 - as_context, 1e-12).astype("<f4"):
+                sink.write(values.tobytes())
+        key = shard.select(["corpus", "shard"])[:1].to_pydict()
+        return pa.table(key | {"first_hash": hashes[:1].view(np.int64), "uri": [f"{folder}/{name}"]})
+
+    schema = "corpus string, shard long, hash long, as_gram double, as_context double"
+    strings = shares.join(F.broadcast(shard_counts), "corpus").mapInArrow(hashed, schema).groupBy("corpus", "shard")
+    written = sorted(strings.applyInArrow(write, "corpus string, shard long, first_hash long, uri string").collect())
+    models = {}
+    for corpus, rows in groupby(written, lambda row: row.corpus):
+        _, _, first_hashes, uris = zip(*rows)
+        models[corpus] = CharacterModel(np.array(first_hashes, np.int64).view(np.uint64), uris)
+    return models
+
+
+@lru_cache(_OPEN_SHARDS)
+def _open_shard(uri: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's hashes, shares and leftovers. They are mapped from disk, so a model need not fit in memory."""
+    files, path = arrow_file_system(uri)
+    if files.type_name == "local":
+        content = np.memmap(path, mode="r")
+    else:
+        with files.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
+            shutil.copyfileobj(source, copy)
+            copy.flush()
+            content = np.memmap(copy, mode="r")
+    hashes, numbers = np.split(np.asarray(content), 2)
+    return hashes.view("<u8"), *np.split(numbers.view("<f4"), 2)
+
+
 def _hash(codes: np.ndarray) -> np.ndarray:
     """The hash of each column of code points. Leading zeros do not change it."""
     hashes = np.zeros(codes.shape[1], np.uint64)

@@ -38,11 +38,12 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, *, max_ngrams: int = 250_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, *, max_ngrams: int | None = None, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
     """Learn from the whole text of every row that has a text and a language. Repeated rows count each time.
 
-    A language's model keeps at most ``max_ngrams`` n-grams of 32 bytes or less. A second set of models is
+    A language's model keeps all its n-grams, unless ``max_ngrams`` asks for fewer. The models lie in the shared
+    folder, which Arrow must be able to reach, and last as long as its files. A second set of models is
     estimated without a tenth of the texts, and calibrated on that tenth. The tenth is chosen by text, so that
     copies do not vouch for each other.
     """

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import is_local
@@ -122,6 +124,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return _new_work_location(spark, purpose).uri
 
 
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code in a task reaches ``uri``."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
