@@ -70,6 +70,20 @@ def test_only_overlong_documents_are_cut_and_the_index_describes_the_files(spark
             assert ids[start:end].tolist() == expected[doc_id][offset : offset + 64]
 
 
+def test_long_texts_without_spaces_get_the_ids_of_the_whole_text(spark, vocabulary, encoder, tmp_path):
+    # All texts are made up for the test.
+    texts = [
+        "今日はいい天気ですね。それでは、ドラゴンを見に行きましょう。" * 5_000,
+        "information\nunderstanding\tinternational\n\n" * 3_000,
+        '{"description":"something","number":12345},' * 3_000,
+        "we'll\n\n\nthey're\r\n" * 8_000,
+        "a " + "international" * 9_000 + "\n" * 40_001 + "end",
+    ]
+    index = write_packed(documents(spark, texts), vocabulary, str(tmp_path))
+    ids = unpacked(str(tmp_path), index)
+    assert [ids[n] == [*encoder.encode_ordinary(text), END] for n, text in enumerate(texts)] == [True] * len(texts)
+
+
 def test_odd_rows(spark, vocabulary, encoder, tmp_path):
     endless = "a" * 100_000 + " " * 100_000
     rows = [(1, None), (2, ""), (None, "a"), (3, "b"), (3, "b"), (4, endless)]

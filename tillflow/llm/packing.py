@@ -19,14 +19,15 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow.llm.batches import lists_of, offsets_of, valid_text
+from tillflow.storage import arrow_file_system
 
 # How the 50,257-id byte-level vocabularies cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,6 +47,7 @@ INDEX = (
 
 _PASSAGE_CHARS = 1 << 14
 _LAST_WORD_START = re.compile(r"(?s).+(?= \S)")
+_ONE_PRE_TOKEN = r"(?s).+"
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ def write_packed(
 
 def read_shard(folder: str, shard: str) -> dict[str, np.ndarray]:
     """A shard's arrays, with ``position_ids``: each token's place in its segment or padding."""
-    files, path = _file_system(folder)
+    files, path = arrow_file_system(folder)
     with files.open_input_file(f"{path}/shards/{shard}") as source:
         arrays = dict(np.load(source))
     bounds, shape = arrays["cu_seqlens"], arrays["input_ids"].shape
@@ -148,25 +151,48 @@ Document = tuple[int | None, np.ndarray]
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: ByteVocabulary) -> Iterator[Document]:
-    encoder = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    @cache
+    def encoder(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+
     end = np.array([vocabulary.end_of_text], np.uint32)
     id_type = "<u2" if end[0] < 1 << 16 else "<u4"
     for batch in batches:
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
             if text.is_valid:
-                parts = [encoder.encode_to_numpy(part, disallowed_special=()) for part in _passages(text.as_py())]
+                passages = _passages(text.as_py(), vocabulary.pattern)
+                parts = [encoder(pattern).encode_to_numpy(part, disallowed_special=()) for part, pattern in passages]
                 yield doc_id, np.concatenate([*parts, end]).astype(id_type)
 
 
-def _passages(text: str) -> Iterator[str]:
-    """Cut a long text before a word, which leaves its ids as they are. Only an endless word is cut inside."""
+def _passages(text: str, pattern: str) -> Iterator[tuple[str, str]]:
+    """Cut a long text between pre-tokens, which leaves its ids as they are. Each part comes with its split pattern.
+
+    A pre-token that is longer than a passage is merged whole, because any cut inside could change its ids.
+    """
     start = 0
     while len(text) - start > _PASSAGE_CHARS:
-        words = _LAST_WORD_START.match(text, start, start + _PASSAGE_CHARS)
-        end = words.end() if words else start + _PASSAGE_CHARS
-        yield text[start:end]
+        if words := _LAST_WORD_START.match(text, start, start + _PASSAGE_CHARS):
+            end, own_pattern = words.end(), pattern
+        else:
+            end, own_pattern = _last_boundary(text, start, pattern)
+        yield text[start:end], own_pattern
         start = end
-    yield text[start:]
+    yield text[start:], pattern
+
+
+def _last_boundary(text: str, start: int, pattern: str) -> tuple[int, str]:
+    """Where a passage without a word start ends, and the pattern that splits it as within the whole text."""
+    pre_tokens = regex.finditer(pattern, text, pos=start)
+    first = next(pre_tokens, None)
+    boundary = first.end() if first else len(text), _ONE_PRE_TOKEN
+    for pre_token in pre_tokens:
+        if (end := pre_token.end()) > start + _PASSAGE_CHARS:
+            break
+        # White space splits by what follows it, so it would split differently at the end of a passage.
+        if not text[end - 1].isspace():
+            boundary = end, pattern
+    return boundary
 
 
 def _shards(documents: Iterable[Document], shard_tokens: int) -> Iterator[list[Document]]:
@@ -222,14 +248,10 @@ def _save(arrays: dict[str, np.ndarray], folder: str, origin: str) -> str:
     digest = hashlib.sha256()
     for values in arrays.values():
         digest.update(values)
-    name, (files, path) = f"{origin}-{digest.hexdigest()[:16]}.npz", _file_system(folder)
+    name, (files, path) = f"{origin}-{digest.hexdigest()[:16]}.npz", arrow_file_system(folder)
     files.create_dir(f"{path}/shards")
     draft = f"{path}/shards/_draft-{uuid4().hex}"
     with files.open_output_stream(draft) as sink:
         np.savez(sink, **arrays)
     files.move(draft, f"{path}/shards/{name}")
     return name
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
