@@ -1,15 +1,17 @@
 from datetime import date, timedelta
 from math import log
+from operator import mul
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame
+from tests.building import at, frame, session_with
 from tests.comparing import assert_same_rows, rows_of
 from tests.messages import messages, payment
 from tillflow.payments.decoding import normalize_payments
 from tillflow.risk.fraud import FraudModel, train_and_report
+from tillflow.sales import recommendations
 from tillflow.sales.forecast import forecast_categories
 from tillflow.sales.recommendations import Recommender
 from tillflow.schemas import MESSAGES, TABLES
@@ -81,6 +83,47 @@ def test_best_sellers_skip_what_was_bought_whether_or_not_the_catalogue_is_broad
     ]
 
 
+def shuffled_bytes(plan):
+    """The size before compression of all that an executed plan has shuffled."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_only_a_short_list_per_customer_is_shuffled(spark):
+    spark, random = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Random(0)
+    rows = [(f"c-{n}", f"p-{item}") for n in range(300) for item in random.sample(range(400), 4)]
+    offered = Recommender(frame(spark, PURCHASES, rows)).by_taste(iterations=1)
+
+    assert len(offered.collect()) == 3_000
+    assert shuffled_bytes(offered._jdf.queryExecution().executedPlan()) / 300 < 3_000
+
+
+def test_short_lists_lose_no_best_candidate_however_much_was_bought(spark, monkeypatch):
+    random, leading, count, rank = Random(0), 12, 3, 8
+    baskets = {f"c-{n}": {f"p-{item}" for item in random.sample(range(40), n)} for n in range(1, 41)}
+    recommender = Recommender(frame(spark, PURCHASES, [(name, item) for name in baskets for item in baskets[name]]))
+    factors = recommender._factorise(rank, 2)
+    monkeypatch.setattr(recommender, "_factorise", lambda *_: factors)
+    monkeypatch.setattr(recommendations, "_LEADING_PRODUCTS", leading)
+
+    products, expected = sorted(factors[1].collect()), []
+    for name, bought, likes in factors[0].collect():
+        candidates = sorted(products, key=lambda it: -it.buyers)[: bought + count]
+        for taste in sorted(range(rank), key=lambda taste: -abs(likes[taste]))[:6]:
+            alike = [it for it in products if (it.traits[taste] < 0) == (likes[taste] < 0)]
+            candidates += sorted(alike, key=lambda it: -abs(it.traits[taste]))[: min(bought + 2 * count, leading)]
+        scores = {it.product_id: sum(map(mul, likes, it.traits)) + it.buyers / len(baskets) for it in candidates}
+        best = sorted(scores.keys() - baskets[name], key=lambda item: (-scores[item], item))[:count]
+        expected += [(name, place, item, scores[item]) for place, item in enumerate(best, 1)]
+
+    assert_same_rows(rows_of(recommender.by_taste(count, rank=rank)), sorted(expected))
+
+
 def test_the_forecast_learns_trend_and_weekday_and_ignores_the_future(spark):
     def true_sales(day):
         return 1000 * 1.2 ** ((day - OCTOBER).days / 365) * (2 if day.weekday() == 5 else 1)
