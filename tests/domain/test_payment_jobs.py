@@ -1,6 +1,8 @@
 from statistics import mean, stdev
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at, forget_last_commit
 from tests.comparing import rows_of
@@ -52,6 +54,52 @@ def test_a_retry_renews_its_id_and_silent_ids_are_forgotten(spark, source, run,
     assert rows_of(CarriedState(spark, run, SEEN_IDS, ["transaction_id"]).read(), "transaction_id") == [("chain",)]
 
 
+def test_a_batch_is_decoded_before_its_readers_branch_and_is_not_joined_to_the_seen_ids(spark, source, run):
+    decoded, offered = spark.sparkContext.accumulator(0), []
+
+    @F.udf("double")
+    def counted(amount):
+        decoded.add(1)
+        return amount
+
+    def append(rows, _):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        offered.append((decoded.value, "LeftAnti" in plan or "LeftSemi" in plan, rows_of(rows, "transaction_id")))
+
+    for delivery in (messages(payment("a"), payment("a")), messages(payment("a"), payment("b"), first_offset=2)):
+        payments = normalize_payments(source.deliver(delivery)).withColumn("amount", counted("amount"))
+        wait_for(start_retry_removal(payments, Mock(append=append), run))
+
+    assert offered == [(2, False, [("a",)]), (4, False, [("b",)])]
+    assert decoded.value == 4
+
+
+@pytest.mark.parametrize("merging", [True, False])
+def test_retries_among_lagging_repeated_and_unreadable_messages(spark, source, run, output_path, monkeypatch, merging):
+    monkeypatch.setattr("tillflow.sinks.tables.segments_to_keep", lambda sizes, *_: 0 if merging else len(sizes))
+    output = AppendTable(spark, output_path, PAYMENTS)
+
+    def sent(partition, offset, hours, name):
+        return (partition, offset, None if hours is None else at(hours=hours), None, payment(name))
+
+    deliveries = [
+        [sent(0, 0, 100, "ahead"), sent(0, 1, 100, "untimed"), sent(0, 2, 100, ""), *[sent(0, 3, 100, None)] * 2],
+        # The broken payloads are made up for the test.
+        messages("{", "", None, first_offset=4),
+        [
+            *(sent(1, offset, hours, "ahead") for offset, hours in enumerate([0, 50, 124, 149], 10)),
+            *(sent(1, offset, hours, "untimed") for offset, hours in enumerate([None, None, 101], 20)),
+            sent(1, 30, 101, ""),
+            sent(1, 31, 101, None),
+            *[sent(1, 32, 101, "copied")] * 2,
+        ],
+    ]
+    for delivery in deliveries:
+        wait_for(start_retry_removal(normalize_payments(source.deliver(delivery)), output, run))
+
+    assert rows_of(output.read(), "offset_no") == [(0,), (1,), (2,), (3,), (13,), (20,), (31,), (32,)]
+
+
 def test_a_payment_is_judged_by_enough_unequal_earlier_ones(source, topic, run):
     history = [1e9 + number % 3 for number in range(30)]
     histories = {"judged": history, "too few": history[1:], "all equal": [0.1] * 40}

@@ -110,6 +110,18 @@ def test_a_batch_reads_each_segment_once_and_joins_none_with_another(spark, tabl
     assert rows_of(found) == [("a", 3), ("only-1", 1)]
 
 
+def test_keys_that_slip_through_the_sieve_come_only_where_allowed(spark, table, never_merging, monkeypatch):
+    monkeypatch.setattr("tillflow.operators.sieve._SLOTS", 1)
+    stored, wanted = [(str(number), number) for number in range(500)], frame(spark, "key string", [("7",)])
+    table.upsert(frame(spark, SCHEMA, stored))
+
+    assert rows_of(table.read_for(wanted)) == [("7", 7)]
+    assert {("7", 7)} < set(rows_of(table.read_for(wanted, allow_others=True))) < set(stored)
+
+    table.upsert(frame(spark, SCHEMA, [("7", 0)]))
+    assert rows_of(table.read_for(wanted, allow_others=True)) == [("7", 0)]
+
+
 def test_the_time_filter_reaches_every_segment_of_the_ledger(spark, tmp_path, never_merging):
     def arriving(second):
         schema = "transaction_id string, received_at timestamp, partition_no bigint, offset_no bigint"

@@ -40,11 +40,12 @@ def start_retry_removal(
     state = CarriedState(payments.sparkSession, run, SEEN_IDS, ["transaction_id"])
 
     def step(batch: DataFrame, batch_name: str) -> None:
-        output.append(_unseen_payments(batch, state.read_for(batch), retention), batch_name)
-
-        # Ids are forgotten by the clock of the partition that is furthest behind.
+        # Ids are forgotten by the clock of the partition that is furthest behind. Asking for it first fills the
+        # batch's cache, which the branches of the output's plan would otherwise each decode for themselves.
         progress = batch.groupBy("partition_no").agg(F.unix_micros(F.max("received_at")).alias("reached"))
         reached = progress.agg(F.min("reached")).first()[0] or 0
+
+        output.append(_unseen_payments(batch, state.read_for(batch, allow_others=True), retention), batch_name)
         seen = batch.dropna(subset=["transaction_id"]).groupBy("transaction_id")
         state.update(
             seen.agg(F.max("received_at").alias("seen_at")),
@@ -65,7 +66,8 @@ def _unseen_payments(batch: DataFrame, seen: DataFrame, retention: timedelta) ->
     """The payments of ``batch`` that follow a silence of more than ``retention`` under their id.
 
     Within an interval as long as the retention only an id's first payment can qualify. So a retry storm
-    shrinks to one row per interval before the shuffle, and those few rows are compared.
+    shrinks to one row per interval before the shuffle, and those few rows are compared. An id's row in
+    ``seen`` has no interval and so sorts ahead of them, which spares the payments the shuffle of a join.
     """
     intervals = (
         _with_identity(batch)
@@ -75,11 +77,8 @@ def _unseen_payments(batch: DataFrame, seen: DataFrame, retention: timedelta) ->
             F.max("received_at").alias("last_at"),
         )
     )
-    interval_before = F.lag("last_at").over(Window.partitionBy(*_IDENTITY).orderBy("interval"))
-    is_retry = micros_between(interval_before, "first.received_at") <= micros(retention)
-    firsts = intervals.withColumn("is_retry", holds(is_retry)).where("NOT is_retry")
-    earlier = seen.toDF("seen_id", "seen_at")
-    seen_lately = (F.col("transaction_id") == F.col("seen_id")) & (
-        micros_between("seen_at", "received_at") <= micros(retention)
-    )
-    return firsts.select("first.*").join(earlier, seen_lately, "left_anti")
+    sightings = intervals.unionByName(seen.toDF("transaction_id", "last_at"), allowMissingColumns=True)
+    before = Window.partitionBy(*_IDENTITY).orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
+    is_retry = micros_between(F.max("last_at").over(before), "first.received_at") <= micros(retention)
+    judged = sightings.withColumn("is_retry", holds(is_retry))
+    return judged.where(F.col("first").isNotNull() & ~F.col("is_retry")).select("first.*")

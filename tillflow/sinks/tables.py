@@ -65,16 +65,20 @@ class KeyedTable:
         layers = self._layers()
         return self._current(self._stacked(layers), len(layers))
 
-    def read_for(self, keys: DataFrame) -> DataFrame:
+    def read_for(self, keys: DataFrame, *, allow_others: bool = False) -> DataFrame:
         """The stored rows that match a row of ``keys``, which has some or all key columns. Null matches nothing.
 
-        Each segment is scanned once, and other keys are dropped before anything is shuffled.
+        Each segment is scanned once, and a sieve drops most other keys before anything is shuffled. A join drops
+        the rest. A caller that goes on to group by key can ``allow_others``, which saves that join unless
+        segments have to be merged.
         """
         layers, key = self._layers(), F.struct(*keys.columns)
         if not layers:
             return no_rows(self.spark, self.schema)
         likely = sieve(self._stacked(layers), key, keys.select(key), "_likely").where("_likely").drop("_likely")
-        return self._current(likely.join(keys.distinct(), keys.columns, "left_semi"), len(layers))
+        if len(layers) > 1 or not allow_others:
+            likely = likely.join(keys.distinct(), keys.columns, "left_semi")
+        return self._current(likely, len(layers))
 
     def read_unmerged(self) -> DataFrame:
         """The current rows together with some that they replaced. Filters on it reach every segment's files."""

@@ -61,9 +61,9 @@ class CarriedState:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def read_for(self, rows: DataFrame) -> DataFrame:
-        """The state of just those non-null keys that occur in ``rows``."""
-        return self._table.read_for(rows.select(*self._table.keys))
+    def read_for(self, rows: DataFrame, *, allow_others: bool = False) -> DataFrame:
+        """The state of the non-null keys that occur in ``rows``, and if ``allow_others`` perhaps of some more."""
+        return self._table.read_for(rows.select(*self._table.keys), allow_others=allow_others)
 
     def beyond(self, rows: DataFrame, column: str, reached: DataFrame) -> DataFrame:
         """The ``rows`` whose ``column`` is past what their key has ``reached``: its key columns and that value.
