@@ -17,7 +17,7 @@ from tillflow.sales.totals import PER_CATEGORY, PER_DAY, PER_MONTH, WALL_CLOCK
 from tillflow.sales.warehouse import SalesStores, replay_dead_letters, start_warehouse
 from tillflow.schemas import TABLES
 from tillflow.sinks.index import BulkFileIndex, SearchCluster
-from tillflow.sinks.tables import AppendTable
+from tillflow.sinks.tables import AppendTable, KeyedTable
 from tillflow.sinks.warehouse import open_table
 from tillflow.sources.database import embedded_database
 from tillflow.streaming.carry import CarriedState
@@ -66,6 +66,33 @@ def test_an_older_sale_in_a_later_batch_counts_but_overwrites_nothing(spark, sou
     assert rows_of(stores.totals[PER_DAY].read()) == [(MARCH_1, 3)]
 
 
+def test_only_one_write_finds_each_shared_result_uncomputed(spark, source, run, output_path, monkeypatch):
+    stores, upsert, found = open_stores(spark, output_path, output_path), KeyedTable.upsert, []
+
+    def watched(table, rows, **options):
+        cache = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().cacheBuilder()
+        found.append((cache.isCachedColumnBuffersLoaded(), len(stores.dead_letters.batch_names())))
+        upsert(table, rows, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    wait_for(start_warehouse(source.deliver(messages(sale("a"), sale("b"))), stores, run))
+
+    # One write computes the latest sales and one the totals, both after the dead letters have decoded the batch.
+    assert found == [(False, 1)] * 2 + [(True, 1)] * 5
+
+
+def test_the_warehouse_takes_batches_of_rejects_copies_and_nothing(spark, source, run, output_path):
+    stores = open_stores(spark, output_path, output_path)
+    copies = messages(sale("a", 2, productCategory=None), first_offset=3) * 2
+
+    for delivery in (messages(None, "", sale(None)), copies, []):
+        wait_for(start_warehouse(source.deliver(delivery), stores, run))
+
+    assert rows_of(stores.dead_letters.read(), "offset_no", "reason") == [(0, "empty"), (1, "empty"), (2, "missing_id")]
+    assert rows_of(stores.transactions.read(), "transaction_id") == rows_of(stores.index.read(), "doc_id") == [("a",)]
+    assert rows_of(stores.totals[PER_CATEGORY].read()) == [(MARCH_1, None, 4)]
+
+
 def test_the_warehouse_can_book_by_the_wall_clock(spark, source, run, output_path):
     stores = open_stores(spark, output_path, output_path)
     started_on = datetime.now(UTC).date()
