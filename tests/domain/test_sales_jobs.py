@@ -1,9 +1,11 @@
 import io
 import json
 from datetime import UTC, date, datetime
+from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.building import at, frame
 from tests.comparing import rows_of
@@ -81,6 +83,22 @@ def test_only_one_write_finds_each_shared_result_uncomputed(spark, source, run,
     assert found == [(False, 1)] * 2 + [(True, 1)] * 5
 
 
+def test_an_interrupted_batch_is_written_again_but_its_arrivals_are_recorded_once(spark, source, run, output_path):
+    stores = open_stores(spark, output_path, output_path)
+    source.deliver([(1, 0, at(), None, sale("a", 1))])
+    with patch.object(stores.index, "upsert", side_effect=OSError("crashed")):
+        with pytest.raises(StreamingQueryException, match="crashed"):
+            wait_for(start_warehouse(source.stream(), stores, run))
+
+    wait_for(start_warehouse(source.stream(), stores, run))
+
+    assert len(list(Path(output_path, "transactions").glob("segment-*"))) == 2
+    assert len(list(Path(run.checkpoint, "arrivals").glob("segment-*"))) == 1
+    wait_for(start_warehouse(source.deliver([(0, 9, at(), None, sale("a", 2))]), stores, run))
+    assert rows_of(stores.transactions.read(), "total_amount") == [(1,)]
+    assert rows_of(stores.index.read(), "doc_id") == [("a",)]
+
+
 def test_the_warehouse_takes_batches_of_rejects_copies_and_nothing(spark, source, run, output_path):
     stores = open_stores(spark, output_path, output_path)
     copies = messages(sale("a", 2, productCategory=None), first_offset=3) * 2

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame
+from tests.building import at, frame, session_with
 from tests.comparing import rows_of
 from tillflow.sales.versions import ArrivalLedger
 from tillflow.sinks.tables import AppendTable, KeyedTable, segments_to_keep
@@ -137,6 +137,23 @@ def test_the_time_filter_reaches_every_segment_of_the_ledger(spark, tmp_path, ne
     assert [ledger.latest(arriving(second)).count() for second in (2, 3, 9)] == [0, 1, 1]
 
 
+@pytest.mark.parametrize(("settings", "rows_read"), [({}, 0), ({"spark.sql.parquet.outputTimestampType": "INT96"}, 3)])
+def test_a_batch_in_order_skips_the_ledger_unless_its_times_are_int96(spark, tmp_path, settings, rows_read):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false", **settings})
+    schema = "transaction_id string, received_at timestamp, partition_no bigint, offset_no bigint"
+    ledger = ArrivalLedger(session, StreamRun(str(tmp_path)))
+    for rows in ([("a", at(1), 0, 1), ("untimed", None, 0, 2)], [("b", at(2.000001), 1, 3)]):
+        ledger.record(frame(session, schema, rows))
+
+    in_order = ledger.latest(frame(session, schema, [("b", at(2.000002), 0, 4)]))
+
+    assert len(in_order.collect()) == 1
+    ledger_scan = in_order._jdf.queryExecution().executedPlan().collectLeaves().last()
+    assert ledger_scan.metrics().apply("numOutputRows").value() == rows_read
+    tied = frame(session, schema, [("b", at(2.000001), 0, 5), ("untimed", None, 0, 6)])
+    assert rows_of(ledger.latest(tied), "transaction_id") == [("untimed",)]
+
+
 def test_a_deleted_key_stays_deleted_while_segments_merge(spark, table, monkeypatch):
     table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
     for kept, delete in [(1, frame(spark, "key string", [("a",)])), (1, None), (0, None)]:
