@@ -1,5 +1,5 @@
 import json
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -7,6 +7,7 @@ from tests.building import frame
 from tests.comparing import rows_of
 from tillflow.logs.indexing import poll_log_files
 from tillflow.sinks.index import BulkFileIndex
+from tillflow.sinks.tables import KeyedTable
 from tillflow.sources.growing_logs import POSITIONS, read_new_lines
 
 
@@ -59,6 +60,27 @@ def test_every_line_is_indexed_once_through_appends_rotations_and_failures(spark
     assert {document["host"] for document in documents} == {"broker é"}
 
 
+def test_polls_leave_indexed_lines_in_place_and_a_repeated_one_adds_no_copies(spark, tmp_path, log):
+    def poll():
+        index = BulkFileIndex(spark, f"{tmp_path}/index")
+        poll_log_files(spark, [f"{tmp_path}/broker*"], index, f"{tmp_path}/positions")
+        return index
+
+    class UnwritablePositions(KeyedTable):
+        upsert = Mock(side_effect=OSError("crashed"))
+
+    append(log, "same\n")
+    with patch("tillflow.logs.indexing.KeyedTable", UnwritablePositions), pytest.raises(OSError, match="crashed"):
+        poll()
+    for text in ("same\n", "\n"):
+        append(log, text)
+        index = poll()
+
+    documents = [json.loads(document) for (document,) in rows_of(index.read(), "document")]
+    assert sorted((it["line_no"], it["line_text"]) for it in documents) == [(1, "same"), (2, "same"), (3, "")]
+    assert len(index.segment_folders()) == 3 and index.unused_folders() == []
+
+
 @pytest.mark.parametrize("split_bytes", [1, 7, 1000])
 def test_lines_survive_wherever_new_text_is_split(spark, log, split_bytes):
     lines = ["", "é🫖", "", "", "a" * 30, "same", "same"]

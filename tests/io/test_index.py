@@ -10,6 +10,7 @@ from tests.building import frame, session_with
 from tests.comparing import rows_of
 from tillflow.sinks import index as indices
 from tillflow.sinks.index import DOCUMENTS, BulkFileIndex, SearchCluster, open_index, send_bulk
+from tillflow.sinks.tables import segments_to_keep
 
 
 def bulk_lines(index):
@@ -38,6 +39,18 @@ def test_documents_survive_wherever_a_file_is_split(spark, tmp_path):
     assert rows_of(index.read()) == sorted(rows)
 
 
+@pytest.mark.parametrize("write_sizes", [[500] * 1000, range(2000, 1000, -1), range(1, 1001)])
+def test_a_thousand_writes_copy_each_document_only_a_few_times(write_sizes):
+    sizes, written = [], 0
+    for write_size in write_sizes:
+        kept = segments_to_keep(sizes, small_bytes=0, ratio=BulkFileIndex.merge_ratio)
+        sizes[kept:] = [sum(sizes[kept:]) + write_size]
+        written += sizes[-1]
+        assert len(sizes) <= 20
+
+    assert written <= 5 * sum(write_sizes)
+
+
 def test_addresses_choose_the_kind_of_index(spark, tmp_path):
     assert isinstance(open_index(spark, "https://search.example:9200"), SearchCluster)
     assert isinstance(open_index(spark, str(tmp_path)), BulkFileIndex)

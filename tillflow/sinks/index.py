follow_logs_job: merge the index's segments less often

Symptom: As early as the third poll, the follower read back, shuffled twice and rewrote every line that it had indexed so far.
Evidence: The index merged a segment as soon as newer ones matched its size, which frees nothing where lines are only added. Of 297,091 lines, 222,846 were read again, and the merge shuffled 57 MB.
Fix: A bulk-file index waits for four segments of a size instead of two. Its segments still grow only logarithmically in number, and a reader resolves them in one shuffle; the read-back samples hot files ahead of that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 797 -> 629 s, shuffle 1.20 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 520 -> 210 MB; at 6 GB of input CPU 2361 -> 2116 s, shuffle 7.27 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 26.19 -> 15.94 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 716 -> 728 s, shuffle 1.20 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 520 -> 210 MB.

@@ -72,6 +72,10 @@ class BulkFileIndex(KeyedTable):
     written as they are partitioned, so those that span many indices should come clustered.
     """
 
+    # A merge reads the documents back as text and shuffles them twice, and frees nothing where documents
+    # are only added. So it waits for four segments of a size instead of two.
+    merge_ratio = 3
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DOCUMENTS, ["doc_id"])
 

@@ -18,16 +18,17 @@ DELETED = "_deleted"
 _LAYER = "_layer"
 
 
-def segments_to_keep(sizes: Sequence[int], small_bytes: int, inherited: int = 0) -> int:
+def segments_to_keep(sizes: Sequence[int], small_bytes: int, inherited: int = 0, ratio: int = 1) -> int:
     """How many of a table's segments, given oldest first, the next upsert leaves as they are.
 
-    A segment stays while it is not small and outweighs all newer ones together. So the number of segments,
-    and the number of times that a row is rewritten, both grow with the logarithm of the table's size.
+    A segment stays while it is not small and all newer ones together weigh less than ``ratio`` times as much.
+    So the number of segments, and the number of times that a row is rewritten, both grow with the logarithm of
+    the table's size. A higher ratio means fewer rewrites and more segments.
     The first ``inherited`` are from earlier runs. Their files would stay behind, so being small is no reason
     to copy them.
     """
     for age, size in enumerate(sizes):
-        if size <= sum(sizes[age + 1 :]) or (age >= inherited and size <= small_bytes):
+        if size * ratio <= sum(sizes[age + 1 :]) or (age >= inherited and size <= small_bytes):
             return age
     return len(sizes)
 
@@ -42,6 +43,7 @@ class KeyedTable:
 
     text_limit = None
     small_segment_bytes = 32 << 20
+    merge_ratio = 1
     # A reader can outlast this many later writes before the files of its version go.
     readable_versions = 20
 
@@ -113,7 +115,8 @@ class KeyedTable:
         number, version = self._journal.latest()
         stored = list(version.get("segments", {}).items())
         inherited = sum(name not in self._own_segments for name, _ in stored) if keep is None else 0
-        untouched = segments_to_keep([size for _, size in stored], self.small_segment_bytes, inherited)
+        sizes = [size for _, size in stored]
+        untouched = segments_to_keep(sizes, self.small_segment_bytes, inherited, self.merge_ratio)
         absorbed = [self._read_segment(f"{self._folder.uri}/{name}") for name, _ in stored[untouched:]]
 
         merged = rows.select(*self.schema.names, F.lit(False).alias(DELETED))
