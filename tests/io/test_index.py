@@ -51,6 +51,15 @@ def test_a_thousand_writes_copy_each_document_only_a_few_times(write_sizes):
     assert written <= 5 * sum(write_sizes)
 
 
+def test_chosen_fields_come_from_the_newest_copy_of_each_document(spark, tmp_path):
+    for rows in ([("i", "a", '{"n":1}'), ("i", "b", '{"n":2,"other":0}')], [("i", "a", "{}")]):
+        index = BulkFileIndex(spark, str(tmp_path))
+        index.upsert(frame(spark, DOCUMENTS, rows))
+
+    assert len(index.segment_folders()) == 2
+    assert rows_of(index.read("n int"), "doc_id", "document.*") == [("a", None), ("b", 2)]
+
+
 def test_addresses_choose_the_kind_of_index(spark, tmp_path):
     assert isinstance(open_index(spark, "https://search.example:9200"), SearchCluster)
     assert isinstance(open_index(spark, str(tmp_path)), BulkFileIndex)

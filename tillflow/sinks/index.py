follow_logs_job: shuffle only the wanted fields when reading an index

Symptom: Reading back an index of several segments shuffled and sorted whole documents, although only five fields were used.
Evidence: That shuffle took 30 of the job's 84 MB, and the stage after it had the largest task memory, 69 MB.
Fix: A bulk-file index can be read with a list of fields, which are picked out before the newest copy of each document is chosen.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 797 -> 629 s, shuffle 1.20 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 520 -> 210 MB; at 6 GB of input CPU 2361 -> 2116 s, shuffle 7.27 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 26.19 -> 15.94 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 716 -> 728 s, shuffle 1.20 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 520 -> 210 MB.

@@ -79,6 +79,13 @@ class BulkFileIndex(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DOCUMENTS, ["doc_id"])
 
+    def read(self, fields: str | None = None) -> DataFrame:
+        """The current documents. Given ``fields`` as DDL text, each is a struct of those, and no more is shuffled."""
+        if fields is None:
+            return super().read()
+        layers = self._layers()
+        return self._current(self._stacked(layers).withColumn("document", F.from_json("document", fields)), len(layers))
+
     def withdraw(self, moved: DataFrame) -> None:
         """Ids are unique across all indices here, so storing a document has already hidden its old copy."""
 
